@@ -1,0 +1,73 @@
+"""A wide history of weekly safety events whose columns follow the data."""
+
+from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadtally.operators.scores import distinct_events, event_cells, event_list, weekly_scores
+from roadtally.rules import DEFAULT_RULES, Rules
+from roadtally.sinks.parquet import AppendOnceTable
+from roadtally.workspace import materialize
+
+_KEY = ["week_start", "tag_id"]
+_PREFIX = "event_"
+
+
+def _column_name(event: str) -> str:
+    """A name that cannot clash with a key column or, ignoring case, with another event's."""
+    return _PREFIX + quote(event, safe="")
+
+
+class ScoreHistory:
+    """One row per week and tag, with a column `event_<name>` for each event of that week.
+
+    Names are lower-cased, since columns cannot differ by case alone. A week's files have only its
+    own events' columns; reading merges them, and a column that a week lacks is null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
+        self.rules = rules
+        self.table = AppendOnceTable(spark, path, "tag_id STRING, week_start DATE", "week_start")
+
+    def append(self, scores: DataFrame) -> int:
+        """Add the weeks that are not stored yet; return the rows written.
+
+        Weeks with the same events share a write, so the number of jobs follows the changes of
+        schema and not the length of the history.
+        """
+        weekly = weekly_scores(scores, "behaviors", "speeding", rules=self.rules)
+        events = materialize(
+            weekly.select(*_KEY, F.inline(event_list(self.rules)))
+            .dropna(subset="event")
+            .select(*_KEY, F.translate("event", ascii_uppercase, ascii_lowercase).alias("event"), "event_count")
+        )
+        names = distinct_events(events)
+        has_event = [F.bool_or(F.col("event") == name) for name in names]
+        layouts = (
+            events.groupBy("week_start")
+            .agg(F.array(*has_event).alias("present"))
+            .groupBy("present")
+            .agg(F.collect_list("week_start"))
+        )
+        written = 0
+        for present, weeks in layouts.collect():
+            columns = {name: _column_name(name) for name, has in zip(names, present) if has}
+            alike = events.where(F.col("week_start").isin(weeks))
+            written += self.table.append(alike.groupBy(*_KEY).agg(*event_cells(columns)))
+        return written
+
+    def read(self) -> DataFrame:
+        return self.table.read(evolving=True)
+
+    def cells(self) -> DataFrame:
+        """The history in long form: one row per week, tag and event that occurred."""
+        wide = self.read()
+        pairs = [
+            F.struct(F.lit(unquote(name.removeprefix(_PREFIX))).alias("event"), F.col(f"`{name}`").alias("event_count"))
+            for name in wide.columns
+            if name not in _KEY
+        ]
+        entries = F.array(*pairs).cast("ARRAY<STRUCT<event: STRING, event_count: BIGINT>>")
+        return wide.select(*_KEY, F.inline(entries)).dropna(subset="event_count")
