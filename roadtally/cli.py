@@ -1,0 +1,135 @@
+"""The publishing jobs as commands. Any failure ends the process with a status other than 0."""
+
+import argparse
+import logging
+import os
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import SparkSession
+
+from roadtally.operators.periods import InvalidPeriod, Period
+from roadtally.plans.extract import extract
+from roadtally.plans.ingest import PageLoader, page_scorecard_schema
+from roadtally.plans.loads import Loader
+from roadtally.plans.scorecard import scorecard_schema
+from roadtally.rules import DEFAULT_RULES, Rules
+from roadtally.session import build_session
+from roadtally.sinks.jdbc import JdbcTarget
+from roadtally.sinks.targets import ParquetTarget, Target
+from roadtally.sources import lists
+from roadtally.sources.landing import Landing
+from roadtally.sources.service import Client, FetchPolicy, HttpTransport
+from roadtally.sources.tables import Tables
+from roadtally.sources.trip_responses import TRIPS
+
+# Secrets come from the environment, so that they never show in a process list.
+TOKEN_VARIABLE = "ROADTALLY_API_TOKEN"
+LOGIN_VARIABLES = {"user": "ROADTALLY_DB_USER", "password": "ROADTALLY_DB_PASSWORD"}
+
+_ENDPOINTS = (lists.TAGS, lists.VEHICLES, lists.SCORES, TRIPS)
+
+
+def _add_options(command: argparse.ArgumentParser, takes_responses: bool) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", metavar="DIR", help="folder of typed Parquet tables")
+    if takes_responses:
+        source.add_argument("--landing", metavar="DIR", help="raw responses, in a folder per period")
+        command.add_argument(
+            "--fetch",
+            nargs=len(_ENDPOINTS),
+            metavar=tuple(f"{name.upper()}_URL" for name in _ENDPOINTS),
+            help=f"first fetch what the landing lacks, with the token in ${TOKEN_VARIABLE}",
+        )
+        command.add_argument("--connections", type=int, default=FetchPolicy.connections)
+        command.add_argument(
+            "--tolerant",
+            action="store_true",
+            help="publish despite unanswered requests, with a column skipped_vehicles",
+        )
+    target = command.add_mutually_exclusive_group(required=True)
+    target.add_argument("--target", metavar="DIR", help="Parquet table to append to")
+    target.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="SQL table to append to")
+    command.add_argument("--db-schema", help="schema of the SQL table")
+    command.add_argument("--zone", default=DEFAULT_RULES.zone)
+    command.add_argument("--groups", nargs="+", metavar="NAME", default=DEFAULT_RULES.group_names)
+    command.add_argument("--events", nargs="+", metavar="NAME", default=DEFAULT_RULES.events)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("roadtally", description="Publish fleet scorecards, each once.")
+    parser.set_defaults(landing=None, fetch=None, tolerant=False)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    weekly = commands.add_parser("weekly", help="load the last complete week")
+    weekly.add_argument("--as-of", type=datetime.fromisoformat, help="UTC instant; default: now")
+    _add_options(weekly, takes_responses=True)
+
+    one_range = commands.add_parser("range", help="load a range of days as one period")
+    one_range.add_argument("numbers", type=int, nargs=6, metavar="N", help="day month year, twice")
+    _add_options(one_range, takes_responses=True)
+
+    backfill = commands.add_parser("backfill", help="load the missing weeks between two days")
+    backfill.add_argument("days", type=date.fromisoformat, nargs=2, metavar="YYYY-MM-DD")
+    _add_options(backfill, takes_responses=False)
+
+    queue = commands.add_parser("queue", help="load every pending run of the table report_runs")
+    queue.add_argument("--rejected", metavar="DIR", required=True, help="table for refused runs")
+    _add_options(queue, takes_responses=False)
+    return parser
+
+
+def _period(args: argparse.Namespace) -> Period | None:
+    if args.command == "weekly":
+        return Period.previous_week(args.as_of or datetime.now(timezone.utc), args.zone)
+    if args.command == "range":
+        return Period.from_numbers(args.numbers)
+    return Period(*args.days) if args.command == "backfill" else None
+
+
+def _target(spark: SparkSession, args: argparse.Namespace, rules: Rules) -> Target:
+    schema = page_scorecard_schema(rules) if args.tolerant else scorecard_schema(rules)
+    if args.target:
+        return ParquetTarget(spark, args.target, schema)
+    login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
+    return JdbcTarget(spark, *args.jdbc, schema, args.db_schema, login)
+
+
+def _load_responses(spark: SparkSession, args: argparse.Namespace, period: Period, rules: Rules) -> int:
+    target = _target(spark, args, rules)
+    folder = f"{args.landing}/{period.first_day}_{period.last_day}"
+    landing = Landing(spark, folder)
+    if args.fetch and target.stored_days(Period(period.last_day, period.last_day)).isEmpty():
+        transport = HttpTransport(dict(zip(_ENDPOINTS, args.fetch)), os.environ[TOKEN_VARIABLE])
+        client = Client(transport, FetchPolicy(connections=args.connections))
+        extract(client, landing, [period], rules=rules)
+    loader = PageLoader(landing, target, f"{folder}/set_aside", rules=rules, strict=not args.tolerant)
+    return loader.load(period)
+
+
+def _load_tables(spark: SparkSession, args: argparse.Namespace, period: Period | None, rules: Rules) -> int:
+    tables = Tables(spark, args.tables)
+    loader = Loader(tables.fleet, _target(spark, args, rules), rules=rules)
+    if args.command == "queue":
+        return loader.serve(tables.report_runs, args.rejected)
+    return sum(loader.backfill(period)) if args.command == "backfill" else loader.load([period])
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Check the arguments before Spark starts, run one job and print the rows that it wrote."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if (args.fetch or args.tolerant) and not args.landing:
+        parser.error("--fetch and --tolerant need --landing")
+    if args.fetch and TOKEN_VARIABLE not in os.environ:
+        parser.error(f"--fetch needs the service's token in ${TOKEN_VARIABLE}")
+    try:
+        period = _period(args)
+    except InvalidPeriod as error:
+        parser.error(str(error))
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("roadtally").setLevel(logging.INFO)
+    rules = Rules(zone=args.zone, group_names=tuple(args.groups), events=tuple(args.events))
+    load = _load_responses if args.landing else _load_tables
+    print(f"{load(build_session(), args, period, rules)} rows written")

@@ -8,9 +8,9 @@ by the zone's offset, which turns local days and hours into plain division.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadtally.functions.units import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, MS_PER_SECOND
+from roadtally.functions.units import MS_PER_DAY, MS_PER_HOUR, MS_PER_SECOND
 
-ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
+_ISO_LENGTH = len("2022-11-07T06:00:00.000Z")
 _LAST_SECOND_OF_DAY_MS = MS_PER_DAY - MS_PER_SECOND
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -24,22 +24,14 @@ def _instant(day: Column | str, ms_into_day: int, zone: str) -> Column:
     return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_clock), zone))
 
 
-def _date(ms: Column) -> Column:
-    return F.date_from_unix_date(F.floor(ms / MS_PER_DAY).cast("int"))
-
-
-def _part(ms: Column, unit: int, within: int) -> Column:
-    return F.floor(F.pmod(ms, within) / unit).cast("int")
-
-
 def local_date(instant_ms: Column | str, zone: str) -> Column:
     """The calendar day in `zone` on which an instant falls."""
-    return _date(_wall_clock(instant_ms, zone))
+    return F.date_from_unix_date(F.floor(_wall_clock(instant_ms, zone) / MS_PER_DAY).cast("int"))
 
 
 def local_hour(instant_ms: Column | str, zone: str) -> Column:
     """The hour, 0 to 23, that clocks in `zone` show at an instant."""
-    return _part(_wall_clock(instant_ms, zone), MS_PER_HOUR, MS_PER_DAY)
+    return (F.pmod(_wall_clock(instant_ms, zone), MS_PER_DAY) / MS_PER_HOUR).cast("int")
 
 
 def local_timestamp(instant_ms: Column | str, zone: str) -> Column:
@@ -90,20 +82,13 @@ def behind_utc(instant_ms: Column, hours: int) -> Column:
 
 def format_iso(ms: Column) -> Column:
     """Epoch milliseconds as text like `2022-11-07T06:00:00.000Z`."""
-    return F.when(
-        ms.isNotNull(),
-        F.format_string(
-            "%sT%02d:%02d:%02d.%03dZ",
-            _date(ms).cast("string"),
-            _part(ms, MS_PER_HOUR, MS_PER_DAY),
-            _part(ms, MS_PER_MINUTE, MS_PER_HOUR),
-            _part(ms, MS_PER_SECOND, MS_PER_MINUTE),
-            _part(ms, 1, MS_PER_SECOND),
-        ),
-    )
-
-
-def parse_iso(text: Column | str) -> Column:
+    whole_seconds = F.substring_index(to_timestamp(ms).cast("string"), ".", 1)
+    fraction = F.format_string(".%03dZ", F.pmod(ms, MS_PER_SECOND))
+    return F.concat(F.translate(whole_seconds, " ", "T"), fraction)
+
+
+def parse_iso(column: str) -> Column:
     """The inverse of `format_iso`; null for text of any other form."""
-    instant = F.try_to_timestamp(text, F.lit(ISO_PATTERN))
-    return F.unix_millis(instant)
+    text = F.col(column)
+    has_the_form = (F.octet_length(text) == _ISO_LENGTH) & text.endswith("Z")
+    return F.when(has_the_form, F.unix_millis(text.try_cast("timestamp_ltz")))

@@ -1,6 +1,6 @@
 """Reading the nested lists of vehicles and scores without exploding them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,20 +11,28 @@ def first_tag(field: str) -> Column:
     return F.get(F.col("tags").getField(field), 0)
 
 
-def _total(entries: str, kind: str, amount: str, kinds: Sequence[str]) -> Column:
+def _total(entries: str, kind: str, amount: str, wanted: Callable[[Column], Column]) -> Column:
     def add(total: Column, entry: Column) -> Column:
-        counted = F.when(entry[kind].isin(*kinds), entry[amount]) if kinds else entry[amount]
-        return total + F.coalesce(counted, F.lit(0))
+        return F.coalesce(F.when(wanted(entry[kind]), total + entry[amount]), total)
 
-    zero = F.lit(0).cast("long")
+    zero = F.expr("0L")
     return F.coalesce(F.aggregate(entries, zero, add), zero)
 
 
+def _any_of(types: Sequence[str]) -> Callable[[Column], Column]:
+    return lambda kind: kind.isin(*types) if types else F.lit(True)
+
+
 def behavior_count(*types: str) -> Column:
     """A score's events of the given behavior types, or of all types. Never null."""
-    return _total("behaviors", "behavior_type", "count", types)
+    return _total("behaviors", "behavior_type", "count", _any_of(types))
+
+
+def other_behavior_count(*types: str) -> Column:
+    """A score's events of any type but the given ones, missing types included. Never null."""
+    return _total("behaviors", "behavior_type", "count", lambda kind: kind.isNull() | ~kind.isin(*types))
 
 
 def speeding_ms(*types: str) -> Column:
     """A score's time in the given speeding types, or in all types. Never null."""
-    return _total("speeding", "speeding_type", "duration_milliseconds", types)
+    return _total("speeding", "speeding_type", "duration_milliseconds", _any_of(types))

@@ -1,97 +1,113 @@
-"""Weeks in which a tag's events or speeding depart from what is usual for it."""
+"""Weeks in which a tag's events or speeding depart from what is usual for it.
+
+A signal is a behavior, counted against distance, or the minutes of one speeding type, counted
+against driving time. Each is a column, so a tag's whole history is one window of a row per week.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.functions.units import METERS_PER_KM, MS_PER_HOUR, MS_PER_MINUTE
-from roadtally.operators.scores import weekly_scores
+from roadtally.functions.nested import behavior_count, other_behavior_count, speeding_ms
+from roadtally.functions.units import MS_PER_MINUTE
+from roadtally.operators.safety import SEVERITY_COLUMNS
+from roadtally.operators.scores import commonest_behaviors, weekly_scores
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.workspace import materialize
 
-# The median absolute value of a standard normal variable.
-_NORMAL_MAD = 0.6745
+# The commonest behavior types are a signal each, and all others make one together.
+_OWN_SIGNALS = 16
+# The mean absolute value of a standard normal variable.
+_NORMAL_SCATTER = 0.798
+_METERS, _DRIVE_MS = "drive_distance_meters", "drive_time_milliseconds"
 
 
-def _signals(weekly: DataFrame) -> DataFrame:
-    """One row per tag, week and signal that the tag ever shows, with 0 where a week lacks it.
+class _Signal(NamedTuple):
+    name: str
+    observed: Column
+    exposure: str
 
-    A signal is a behavior, counted against kilometers, or minutes of one speeding type, counted
-    against hours driven.
-    """
 
-    def entries(column: str, kind: str, amount: str, unit: int) -> Column:
-        listed = F.transform(
-            column,
-            lambda entry: F.struct(
-                F.concat(F.lit(f"{column}."), F.lower(entry[kind])).alias("signal"),
-                F.greatest(entry[amount] / unit, F.lit(0.0)).alias("observed"),
-            ),
-        )
-        return F.coalesce(listed, F.array())
-
-    both = F.concat(
-        entries("behaviors", "behavior_type", "count", 1),
-        entries("speeding", "speeding_type", "duration_milliseconds", MS_PER_MINUTE),
-    )
-    observed = (
-        weekly.select("tag_id", "week_start", F.inline(both))
-        .dropna(subset="signal")
-        .groupBy("tag_id", "week_start", "signal")
-        .agg(F.sum("observed").alias("observed"))
-    )
-    exposure = F.when(
-        F.col("signal").startswith("behaviors."), F.col("drive_distance_meters") / METERS_PER_KM
-    ).otherwise(F.col("drive_time_milliseconds") / MS_PER_HOUR)
-    return (
-        weekly.join(observed.select("tag_id", "signal").distinct(), "tag_id")
-        .select("tag_id", "week_start", "signal", exposure.alias("exposure"))
-        .join(observed, ["tag_id", "week_start", "signal"], "left")
-        .fillna(0.0, ["observed"])
-    )
+def _signals(behaviors: Sequence[str]) -> list[_Signal]:
+    return [
+        *(_Signal(name, behavior_count(name), _METERS) for name in behaviors),
+        _Signal("other behaviors", other_behavior_count(*behaviors), _METERS),
+        *(
+            _Signal(f"{name} speeding minutes", speeding_ms(name) / MS_PER_MINUTE, _DRIVE_MS)
+            for name in SEVERITY_COLUMNS
+        ),
+    ]
 
 
-def _with_expectation(signals: DataFrame) -> DataFrame:
-    """Add what the tag's other weeks lead one to expect, at this week's fleet-wide rate.
+def _observations(weekly: DataFrame, signals: Sequence[_Signal]) -> DataFrame:
+    """`observed_<n>` for the n-th signal; null in a week in which no tag at all shows it.
 
-    The fleet's rate absorbs seasons, and behaviors that the service begins or ceases to report.
+    The service begins and ceases to report behaviors, which is no anomaly of any one tag.
     """
-    fleet = signals.groupBy("week_start", "signal").agg(
-        F.sum("observed").alias("fleet_observed"), F.sum("exposure").alias("fleet_exposure")
+    values = {f"observed_{n}": F.greatest(s.observed, F.lit(0.0)) for n, s in enumerate(signals)}
+    counted = materialize(weekly.withColumns(values).drop("behaviors", "speeding"))
+    reported = counted.groupBy("week_start").agg(
+        F.array(*(F.max(name) > 0 for name in values)).alias("reported")
+    )
+    return counted.join(materialize(reported), "week_start").withColumns(
+        {name: F.when(F.col("reported")[n], F.col(name)) for n, name in enumerate(values)}
     )
-    reported = fleet.where(F.col("fleet_observed") > 0).select("week_start", "signal")
-    history = Window.partitionBy("tag_id", "signal")
 
-    def in_other_weeks(name: str) -> Column:
-        return F.sum(name).over(history) - F.col(name)
 
-    usual_rate = F.try_divide(in_other_weeks("observed"), in_other_weeks("exposure"))
-    return signals.join(reported, ["week_start", "signal"]).withColumns(
-        {"expected": usual_rate * F.col("exposure"), "weeks": F.count("*").over(history)}
+def _in_other_weeks(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("tag_id")) - value
+
+
+def _expected(n: int, signal: _Signal) -> Column:
+    """This week's exposure at the rate of the tag's other weeks."""
+    observed = F.col(f"observed_{n}")
+    exposure = F.when(observed.isNotNull(), F.col(signal.exposure))
+    return exposure * F.try_divide(_in_other_weeks(observed), _in_other_weeks(exposure))
+
+
+def _finding(n: int, signal: _Signal, min_weeks: int) -> Column:
+    """The gap between observed and expected, in units of the tag's scatter in its other weeks.
+
+    The square roots (Anscombe's transform) give pure counting noise a scatter of 1 at any size.
+    """
+    observed, expected = F.col(f"observed_{n}"), F.col(f"expected_{n}")
+    gap = 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(expected + 3 / 8))
+    other_weeks = _in_other_weeks(expected.isNotNull().cast("int"))
+    scatter = F.try_divide(_in_other_weeks(F.abs(gap)), other_weeks) / _NORMAL_SCATTER
+    deviation = F.when(other_weeks >= min_weeks, gap / F.greatest(scatter, F.lit(1.0)))
+    return F.struct(
+        F.lit(signal.name).alias("signal"),
+        observed.alias("observed"),
+        expected.alias("expected"),
+        deviation.alias("deviation"),
     )
 
 
 def weekly_anomalies(
-    scores: DataFrame, threshold: float = 4.0, min_weeks: int = 5, rules: Rules = DEFAULT_RULES
+    scores: DataFrame, threshold: float = 4.5, min_weeks: int = 4, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per tag and week: the signal furthest from its expectation, and whether that is an anomaly.
+    """Per tag and week driven: the signal furthest from its norm, and whether that is an anomaly.
 
-    Square roots make the noise of counts about the same at every size, so small and large tags
-    compare. `deviation` is that gap in units of the tag's own usual scatter, taken from a median
-    so that the anomalies do not widen it. Signals with fewer than `min_weeks` are not judged.
+    A week is judged by the tag's other weeks only, so it cannot hide itself. `deviation` is
+    negative for a drop. With fewer than `min_weeks` other weeks the finding is null.
     """
-    moved = (F.col("drive_time_milliseconds") > 0) & (F.col("drive_distance_meters") > 0)
-    measures = ["drive_time_milliseconds", "drive_distance_meters", "behaviors", "speeding"]
-    weekly = weekly_scores(scores.where(moved), *measures, rules=rules)
-    judged = _with_expectation(materialize(_signals(weekly))).where(F.col("weeks") >= min_weeks)
-
-    gap = 2 * (F.sqrt(F.col("observed") + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8))
-    scatter = F.percentile(F.abs("gap"), 0.5).over(Window.partitionBy("tag_id", "signal")) / _NORMAL_MAD
-    finding = F.struct("signal", "observed", "expected", "deviation")
+    moved = (F.col(_METERS) > 0) & (F.col(_DRIVE_MS) > 0)
+    weekly = materialize(
+        weekly_scores(scores.where(moved), _METERS, _DRIVE_MS, "behaviors", "speeding", rules=rules)
+    )
+    signals = _signals(commonest_behaviors(weekly, _OWN_SIGNALS))
+    findings = F.array(*(_finding(n, signal, min_weeks) for n, signal in enumerate(signals)))
+    ranked = F.transform(
+        "findings", lambda found: F.struct(F.abs(found["deviation"]).alias("size"), found.alias("found"))
+    )
     return (
-        judged.withColumn("gap", gap)
-        .withColumn("deviation", F.col("gap") / F.greatest(scatter, F.lit(1.0)))
-        .groupBy("tag_id", "week_start")
-        .agg(F.max_by(finding, F.struct(F.abs("deviation"), "signal")).alias("finding"))
-        .select("tag_id", "week_start", "finding.*")
-        .withColumn("is_anomaly", F.abs("deviation") >= threshold)
+        _observations(weekly, signals)
+        .withColumns({f"expected_{n}": _expected(n, signal) for n, signal in enumerate(signals)})
+        .withColumn("findings", findings)
+        .withColumn("top", F.array_max(ranked))
+        .withColumn("found", F.when(F.isnotnull("top.size"), F.col("top.found")))
+        .withColumn("is_anomaly", F.coalesce(F.col("top.size") >= threshold, F.lit(False)))
+        .select("tag_id", "week_start", "found.*", "is_anomaly")
     )

@@ -7,6 +7,7 @@ from roadtally.operators.assignment import per_group
 from roadtally.operators.periods import Period
 from roadtally.operators.trips import with_date
 from roadtally.rules import DEFAULT_RULES, Rules
+from roadtally.workspace import materialize
 
 
 def daily_trips(
@@ -14,7 +15,7 @@ def daily_trips(
 ) -> DataFrame:
     """`actual_trips` on every day of `period`, 0 included, for each group name that has any."""
     within = with_date(trips.where(period.holds(F.col("start_ms"), rules.zone)), rules)
-    counts = per_group(within, members, "trip_date", rules=rules)
+    counts = materialize(per_group(within, members, "trip_date", rules=rules))
     every_day = F.explode(F.sequence(F.lit(period.first_day), F.lit(period.last_day)))
     calendar = counts.select("group_name").distinct().withColumn("trip_date", every_day)
     return calendar.join(counts, ["group_name", "trip_date"], "left").select(

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.nested import behavior_count, speeding_ms
+from roadtally.functions.nested import behavior_count, other_behavior_count, speeding_ms
 from roadtally.functions.units import METERS_PER_KM
 from roadtally.models.linear import LinearModel, fit_linear
 from roadtally.operators.safety import SEVERITY_COLUMNS
-from roadtally.operators.scores import SCORE_KEY
+from roadtally.operators.scores import SCORE_KEY, commonest_behaviors
 from roadtally.workspace import materialize_measuring
 
 BEST_SCORE = 100
@@ -32,10 +32,9 @@ def _driven(scores: DataFrame) -> DataFrame:
 
 def _features(behaviors: Sequence[str]) -> dict[str, Column]:
     thousand_km = F.col("drive_distance_meters") / (1000 * METERS_PER_KM)
-    others = behavior_count() - behavior_count(*behaviors) if behaviors else behavior_count()
     return {
         **{f"{name} per 1,000 km": behavior_count(name) / thousand_km for name in behaviors},
-        "other events": others / thousand_km,
+        "other events": other_behavior_count(*behaviors) / thousand_km,
         **{
             f"share of {name} speeding": speeding_ms(name) / F.col("drive_time_milliseconds")
             for name in SEVERITY_COLUMNS
@@ -62,9 +61,7 @@ class ScoreModel:
         if not found["varies"]:
             return cls((), LinearModel(found["typical"], {}))
 
-        types = examples.select(F.explode("behaviors.behavior_type").alias("name")).dropna()
-        commonest = types.groupBy("name").count().orderBy(F.desc("count"), "name").take(_OWN_WEIGHTS)
-        behaviors = tuple(row.name for row in commonest)
+        behaviors = commonest_behaviors(examples, _OWN_WEIGHTS)
         reliability = F.least(F.col("drive_distance_meters") / (_RELIABLE_KM * METERS_PER_KM), F.lit(1))
         weight = (reliability * F.exp(log_score) / BEST_SCORE) ** 2
         return cls(behaviors, fit_linear(examples, _features(behaviors), log_score, weight, "gaussian", 1e-5))

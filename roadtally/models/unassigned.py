@@ -15,7 +15,7 @@ from roadtally.functions import localtime
 from roadtally.functions.assignment import is_unassigned
 from roadtally.functions.units import MS_PER_MINUTE
 from roadtally.models.linear import LinearModel, fit_linear
-from roadtally.operators.skew import hot_keys, salted_join
+from roadtally.operators.skew import lookup
 from roadtally.operators.trips import TRIP_KEY, started
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.workspace import materialize, materialize_measuring
@@ -77,35 +77,37 @@ class UnassignedModel:
         """Learn from `labelled_trips`.
 
         A trip's own label is left out of its vehicle's record. Trips that look alike are merged
-        into weighted cells, so the solver iterates over a table whose size is fixed.
+        into weighted cells: a few hundred per vehicle at most, and then a table of fixed size for
+        the solver to iterate over.
         """
-        examples, found = materialize_measuring(
-            examples.drop("start_ms"), trips=F.count("*"), unassigned=F.count_if("unassigned")
+        driverless = F.col("unassigned").cast("int") * F.col("count")
+        cells, found = materialize_measuring(
+            examples.groupBy("vehicle_id", *_BANDS, "unassigned").count(),
+            trips=F.coalesce(F.sum("count"), F.lit(0)),
+            unassigned=F.coalesce(F.sum(driverless), F.lit(0)),
         )
         fleet_rate = (found["unassigned"] + 1) / (found["trips"] + 2)
-        records = examples.groupBy("vehicle_id").agg(
-            F.count_if("unassigned").alias("past_unassigned"), F.count("*").alias("past_trips")
+        records = cells.groupBy("vehicle_id").agg(
+            F.sum(driverless).alias("past_unassigned"), F.sum("count").alias("past_trips")
         )
         if found["unassigned"] in (0, found["trips"]):
             return cls(records, fleet_rate, LinearModel(math.log(fleet_rate / (1 - fleet_rate)), {}))
 
         others_unassigned = F.col("past_unassigned") - F.col("unassigned").cast("int")
         record = F.round(_record(others_unassigned, F.col("past_trips") - 1, fleet_rate), 1)
-        cells = (
-            salted_join(examples, records, "vehicle_id")
+        alike = materialize(
+            cells.join(records, "vehicle_id")
             .groupBy(record.alias("record"), *_BANDS, "unassigned")
-            .count()
-        )
-        weights = fit_linear(
-            materialize(cells), _features(), F.col("unassigned"), F.col("count"), "binomial", 1e-3
+            .agg(F.sum("count").alias("trips"))
         )
+        weights = fit_linear(alike, _features(), F.col("unassigned"), F.col("trips"), "binomial", 1e-3)
         return cls(records, fleet_rate, weights)
 
-    def predict(self, examples: DataFrame, hot_vehicles: list[str] | None = None) -> DataFrame:
-        """Add `probability` to `labelled_trips`. An unseen vehicle has the fleet's record."""
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """The `probability` for each of `labelled_trips`. An unseen vehicle has the fleet's record."""
         record = _record(F.col("past_unassigned"), F.col("past_trips"), self.fleet_rate)
         return (
-            salted_join(examples, self.records, "vehicle_id", "left", hot_vehicles)
+            lookup(examples, self.records, "vehicle_id", "left")
             .fillna(0, ["past_unassigned", "past_trips"])
             .withColumn("record", record)
             .withColumn("probability", 1 / (1 + F.exp(-self.weights.apply(_features()))))
@@ -117,5 +119,4 @@ def predict_unassigned(trips: DataFrame, split_day: date, rules: Rules = DEFAULT
     """Learn from the trips before a local day and score all trips from that day on."""
     is_past = F.col("start_ms") < localtime.day_start_ms(F.lit(split_day), rules.zone)
     model = UnassignedModel.fit(labelled_trips(trips.where(is_past), rules))
-    upcoming = trips.where(~is_past)
-    return model.predict(labelled_trips(upcoming, rules), hot_keys(upcoming, "vehicle_id"))
+    return model.predict(labelled_trips(trips.where(~is_past), rules))

@@ -11,13 +11,15 @@ from roadtally.functions import localtime
 from roadtally.functions.assignment import has_known_driver, is_unassigned
 from roadtally.functions.units import MS_PER_HOUR, hours
 from roadtally.operators.graph import component_roots
-from roadtally.operators.intervals import overlapping_pairs, uncovered_length
+from roadtally.operators.intervals import overlapping_pairs, pause_before, uncovered_length
 from roadtally.operators.periods import Period
 from roadtally.operators.skew import with_group_totals
 from roadtally.operators.trips import started
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.workspace import materialize
 
+_DRIVER_DAY = ["drive_date", "driver_id"]
+
 
 def idle_members(
     trips: DataFrame, members: DataFrame, period: Period, rules: Rules = DEFAULT_RULES
@@ -59,9 +61,8 @@ def shifts(
         )
     )
     in_order = Window.partitionBy("vehicle_id").orderBy("start_ms")
-    busy_until = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_pause", F.col("start_ms") - busy_until > max_pause_ms)
+        slots.withColumn("after_pause", pause_before(["vehicle_id"]) > max_pause_ms)
         .withColumn("shift", F.count_if("after_pause").over(in_order))
         .groupBy("vehicle_id", "shift")
         .agg(
@@ -79,51 +80,47 @@ def suggest_drivers(
 ) -> DataFrame:
     """For each driverless trip, who drove the same vehicle nearest in time, within `reach_ms`.
 
-    Ties go to the earlier start, then to the lowest id. Time is cut into slots of twice the
-    reach, and a candidate is shown in the two slots that it can reach. Sorting a slot then finds
-    both neighbors of a trip without pairing any rows.
+    Ties go to the earlier start, then to the lowest id. Time is cut into slots, and a candidate
+    near an edge is also shown in the slot next door. One sort of a slot then finds both neighbors
+    of a trip without pairing any rows.
     """
+    start = F.col("start_ms")
     starts = (
         started(trips)
-        .where(is_unassigned(rules) | has_known_driver(rules))
-        .select(
-            "vehicle_id",
-            "start_ms",
-            is_unassigned(rules).alias("needs_driver"),
-            F.when(has_known_driver(rules), F.col("driver_id")).alias("driver_id"),
+        .groupBy("start_ms", "vehicle_id")
+        .agg(
+            F.bool_or(is_unassigned(rules)).alias("needs_driver"),
+            F.min(F.when(has_known_driver(rules), F.col("driver_id"))).alias("driver_id"),
         )
     )
-    margin = F.when(F.col("needs_driver"), 0).otherwise(reach_ms)
-    first_slot, last_slot = (
-        F.floor((F.col("start_ms") + side * margin) / max(2 * reach_ms, 1)) for side in (-1, 1)
-    )
-    slotted = (
-        starts.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
-        .groupBy("vehicle_id", "slot", "start_ms")
-        .agg(F.bool_or("needs_driver").alias("needs_driver"), F.min("driver_id").alias("driver_id"))
-    )
 
-    def neighbor(order: Column) -> Column:
-        candidate = F.when(F.isnotnull("driver_id"), F.struct("start_ms", "driver_id"))
-        so_far = Window.partitionBy("vehicle_id", "slot").orderBy(order)
-        return F.last(candidate, ignorenulls=True).over(so_far)
+    def slot_of(instant: Column) -> Column:
+        return F.floor(instant / max(4 * reach_ms, 1))
 
     def distance(side: str) -> Column:
-        return F.abs(F.col(f"{side}.start_ms") - F.col("start_ms"))
-
-    nearest = F.when(distance("after") < distance("before"), F.col("after")).otherwise(
-        F.coalesce("before", "after")
-    )
+        return F.abs(F.col(f"{side}.start_ms") - start)
+
+    margin = F.when(F.isnull("driver_id"), 0).otherwise(reach_ms)
+    in_order = Window.partitionBy("slot", "vehicle_id").orderBy("start_ms")
+    neighbors = {
+        "before": F.last("candidate", ignorenulls=True).over(
+            in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+        "after": F.expr("lead(candidate) IGNORE NULLS").over(in_order),
+    }
+    nearest = F.when(distance("after") < distance("before"), F.col("after"))
     return (
-        slotted.withColumns({"before": neighbor(F.asc("start_ms")), "after": neighbor(F.desc("start_ms"))})
-        .where("needs_driver")
-        .withColumn("nearest", nearest)
+        starts.withColumn("slot", F.explode(F.sequence(slot_of(start - margin), slot_of(start + margin))))
+        .withColumn("candidate", F.when(F.isnotnull("driver_id"), F.struct("start_ms", "driver_id")))
+        .withColumns(neighbors)
+        .where(F.col("needs_driver") & (F.col("slot") == slot_of(start)))
+        .withColumn("nearest", F.coalesce(nearest, "before", "after"))
         .withColumn("nearest", F.when(distance("nearest") <= reach_ms, F.col("nearest")))
         .select(
             "vehicle_id",
             "start_ms",
             F.col("nearest.driver_id").alias("suggested_driver_id"),
-            (F.col("nearest.start_ms") - F.col("start_ms")).alias("gap_ms"),
+            (F.col("nearest.start_ms") - start).alias("gap_ms"),
         )
     )
 
@@ -149,7 +146,7 @@ def daily_driving(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .withColumns(
             {"start_ms": F.greatest("start_ms", midnight), "end_ms": F.least("end_ms", next_midnight)}
         )
-        .withColumn("added_ms", uncovered_length(["driver_id", "drive_date"]))
+        .withColumn("added_ms", uncovered_length(_DRIVER_DAY))
         .groupBy("driver_id", "drive_date")
         .agg(F.sum("added_ms").alias("drive_ms"))
         .withColumn("drive_hours", hours(F.col("drive_ms")))
@@ -159,7 +156,7 @@ def daily_driving(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def double_bookings(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pairs of overlapping trips that name one driver on two vehicles, the lower vehicle first."""
     spans = _driven_spans(trips, "vehicle_id", rules=rules)
-    pairs = overlapping_pairs(spans, ["driver_id", "drive_date"], "vehicle_id")
+    pairs = overlapping_pairs(spans, _DRIVER_DAY, "vehicle_id")
     overlap_begins = localtime.local_date("later.start_ms", rules.zone)
     a, b = F.least("earlier", "later"), F.greatest("earlier", "later")
     return pairs.where(overlap_begins == F.col("drive_date")).select(

@@ -15,7 +15,7 @@ from roadtally.functions.assignment import (
     summed_trip_counts,
     trip_counts,
 )
-from roadtally.operators.skew import salted_join, top_rows
+from roadtally.operators.skew import lookup, top_rows
 from roadtally.operators.trips import current_versions, started, with_week
 from roadtally.rules import DEFAULT_RULES, Rules
 
@@ -60,7 +60,7 @@ def per_group_and_hour(
 
 def trip_details(trips: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every trip row of the groups' vehicles, with its group, its week and how it is counted."""
-    return salted_join(
+    return lookup(
         trips.select("vehicle_id", "start_ms", "end_ms", "driver_id"),
         members.select("vehicle_id", "tag_id", "group_id", "group_name"),
         "vehicle_id",
@@ -149,7 +149,7 @@ def per_group_at_the_time(
     during_stay = (start >= F.col("valid_from")) & (F.isnull("valid_to") | (start < F.col("valid_to")))
     facts = started(trips).select("vehicle_id", "start_ms", "driver_id")
     return (
-        salted_join(facts, stays, "vehicle_id")
+        lookup(facts, stays, "vehicle_id")
         .where(during_stay)
         .groupBy(localtime.local_week("start_ms", rules.zone).alias("week_start"), "group_name")
         .agg(*trip_counts(rules))

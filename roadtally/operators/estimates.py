@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.assignment import has_known_driver, is_assigned, is_unassigned
-from roadtally.operators.skew import salted_join, top_rows
+from roadtally.operators.skew import lookup, top_rows
 from roadtally.operators.trips import TRIP_KEY, started, with_week
 from roadtally.rules import DEFAULT_RULES, Rules
 
@@ -28,7 +28,7 @@ def driver_sketches(trips: DataFrame, members: DataFrame, rules: Rules = DEFAULT
     driver_id = F.when(has_known_driver(rules), F.col("driver_id")).alias("driver_id")
     rows = with_week(trips, rules).select("vehicle_id", "week_start", driver_id)
     return (
-        salted_join(rows, _group_names(members), "vehicle_id")
+        lookup(rows, _group_names(members), "vehicle_id")
         .groupBy(*_STRATUM)
         .agg(
             F.count("*").alias("total_trips"),
@@ -63,7 +63,7 @@ def duration_quantiles(
     )
     quantiles = F.percentile_approx("duration_ms", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        salted_join(durations, _group_names(members), "vehicle_id")
+        lookup(durations, _group_names(members), "vehicle_id")
         .groupBy("group_name", "assigned")
         .agg(
             F.count("*").alias("trips"),
@@ -98,7 +98,7 @@ def audit_sample(
     row order, partitioning or repeated deliveries.
     """
     deliveries = started(trips).where(is_unassigned(rules)).select(*TRIP_KEY)
-    grouped = salted_join(deliveries, _group_names(members), "vehicle_id")
+    grouped = lookup(deliveries, _group_names(members), "vehicle_id")
     eligible = with_week(grouped.distinct(), rules)
     sizes = eligible.groupBy(*_STRATUM).agg(F.count("*").alias("population"))
     drawn = top_rows(eligible, _STRATUM, [F.xxhash64(F.lit(seed), *TRIP_KEY), *TRIP_KEY], size)

@@ -11,37 +11,30 @@ from roadtally.operators.skew import with_group_totals
 from roadtally.workspace import materialize_measuring
 
 
-def follow_chains(links: DataFrame) -> DataFrame:
-    """The nodes on the chains that begin at the start nodes. Chains may merge or loop.
+def follow_chains(links: DataFrame, node: str) -> DataFrame:
+    """The rows of `links` on the chains that begin at the start nodes. Chains may merge or loop.
 
     `links` has one row per `node`, with its `successor` (null at an end) and `is_start`.
-    Returns the column `node`.
     """
     can_go_on = F.col("reached") & F.isnotnull("jump")
-    nodes, found = materialize_measuring(
-        links.select(
-            "node", F.nullif("successor", "node").alias("jump"), F.col("is_start").alias("reached")
-        ),
-        gained=F.count_if("reached"),
-        open=F.count_if(can_go_on),
+    nodes = links.withColumns(
+        {"jump": F.nullif("successor", node), "reached": F.col("is_start"), "is_new": F.col("is_start")}
     )
-    while found["gained"] and found["open"]:
-        landings = nodes.where(can_go_on).select(F.col("jump").alias("node"), F.lit(True).alias("hit"))
-        onward = nodes.select(F.col("node").alias("jump"), F.col("jump").alias("double_jump"))
-        advanced = (
-            nodes.join(landings.distinct(), "node", "left")
-            .join(onward, "jump", "left")
-            .select(
-                "node",
-                F.col("double_jump").alias("jump"),
-                (F.col("reached") | F.isnotnull("hit")).alias("reached"),
-                (~F.col("reached") & F.isnotnull("hit")).alias("is_new"),
-            )
-        )
-        nodes, found = materialize_measuring(
-            advanced, gained=F.count_if("is_new"), open=F.count_if(can_go_on)
+    while True:
+        nodes, found = materialize_measuring(nodes, new=F.count_if("is_new"), open=F.count_if(can_go_on))
+        if not (found["new"] and found["open"]):
+            return nodes.where("reached").select(links.columns)
+        landings = nodes.where(can_go_on).select(F.col("jump").alias(node), F.lit(True).alias("hit"))
+        onward = nodes.select(F.col(node).alias("jump"), F.col("jump").alias("double_jump"))
+        jumping = nodes.dropna(subset="jump").join(onward, "jump", "left").drop("jump")
+        is_new = ~F.col("reached") & F.isnotnull("hit")
+        nodes = (
+            jumping.withColumnRenamed("double_jump", "jump")
+            .unionByName(nodes.where(F.isnull("jump")))
+            .join(landings.distinct(), node, "left")
+            .withColumns({"is_new": is_new, "reached": F.col("reached") | is_new})
+            .drop("hit")
         )
-    return nodes.where("reached").select("node")
 
 
 def ancestry(links: DataFrame) -> DataFrame:

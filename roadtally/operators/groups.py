@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.nested import first_tag
-from roadtally.operators.skew import salted_join
+from roadtally.operators.skew import lookup
 from roadtally.rules import DEFAULT_RULES, Rules
 
 
@@ -122,7 +122,7 @@ def stale_copies(vehicles: DataFrame, tags: DataFrame) -> DataFrame:
     )
     copies = tag_entries(vehicles).drop("vehicle_name").where(F.isnotnull("tag_id"))
     return (
-        salted_join(copies, listed, "tag_id", "left")
+        lookup(copies, listed, "tag_id", "left")
         .select(
             "vehicle_id",
             "position",

@@ -7,7 +7,7 @@ from roadtally.functions.assignment import summed_trip_counts
 from roadtally.operators.assignment import per_vehicle
 from roadtally.operators.graph import ancestry
 from roadtally.operators.groups import tag_entries
-from roadtally.operators.skew import salted_join
+from roadtally.operators.skew import lookup
 from roadtally.rules import DEFAULT_RULES, Rules
 
 
@@ -20,7 +20,7 @@ def ancestors(tags: DataFrame) -> DataFrame:
         F.isnull("parent_tag_id").alias("is_root"),
     )
     paths = paths.withColumnsRenamed({"node": "tag_id", "ancestor": "ancestor_id"})
-    return salted_join(paths, listed, "ancestor_id").select(
+    return lookup(paths, listed, "ancestor_id").select(
         "tag_id", "ancestor_id", "ancestor_name", "depth", "is_root"
     )
 
@@ -35,7 +35,7 @@ def subtree_assignment(
     carried = tag_entries(vehicles).select("vehicle_id", "tag_id")
     above = ancestors(tags).select("tag_id", "ancestor_id")
     return (
-        salted_join(carried, above, "tag_id")
+        lookup(carried, above, "tag_id")
         .select("vehicle_id", F.col("ancestor_id").alias("tag_id"))
         .distinct()
         .join(per_vehicle(trips, rules=rules), "vehicle_id", "left")

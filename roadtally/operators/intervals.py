@@ -8,15 +8,31 @@ from pyspark.sql import functions as F
 from roadtally.workspace import materialize
 
 
+def _covered_until(keys: Sequence[str]) -> Column:
+    by_start = Window.partitionBy(*keys).orderBy("start_ms")
+    return F.max("end_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def uncovered_length(keys: Sequence[str]) -> Column:
     """The part of an interval that no earlier one of its key covers. The parts sum to the union."""
-    earlier = Window.partitionBy(*keys).orderBy("start_ms").rowsBetween(Window.unboundedPreceding, -1)
-    begins = F.greatest("start_ms", F.max("end_ms").over(earlier))
-    return F.greatest(F.col("end_ms") - begins, F.lit(0))
+    return F.greatest(F.col("end_ms") - F.greatest("start_ms", _covered_until(keys)), F.lit(0))
+
+
+def pause_before(keys: Sequence[str]) -> Column:
+    """The time from the latest end of all earlier intervals to this start; null for the first."""
+    return F.col("start_ms") - _covered_until(keys)
+
+
+def _entangled(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The intervals that overlap any other of their key. Usually that is very few."""
+    by_start = Window.partitionBy(*keys).orderBy("start_ms")
+    meets_earlier = F.col("start_ms") < _covered_until(keys)
+    meets_next = F.lead("start_ms").over(by_start) < F.col("end_ms")
+    return intervals.withColumn("meets", meets_earlier | meets_next).where("meets").drop("meets")
 
 
 def _numbered(intervals: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
-    """The intervals that overlap any other, numbered by start.
+    """The intervals, numbered by start.
 
     `seat` counts intervals, and `run` counts stretches of seats with one owner. `last_seat` and
     `last_run` are what those counters show when the interval ends.
@@ -30,22 +46,15 @@ def _numbered(intervals: DataFrame, keys: Sequence[str], owner: str) -> DataFram
         intervals.withColumn("opens", F.explode(F.lit([True, False])))
         .withColumn("moment", moment)
         .withColumn("begins_run", opens & ~previous_owner.eqNullSafe(F.col(owner)))
-        .withColumns(
-            {
-                "seat": F.count_if(opens).over(sweep),
-                "run": F.count_if("begins_run").over(sweep),
-                "closed": F.count_if(~opens).over(sweep),
-            }
-        )
+        .withColumn("seat", F.count_if(opens).over(sweep))
+        .withColumn("run", F.count_if("begins_run").over(sweep))
         .groupBy(*keys, F.struct(owner, "start_ms", "end_ms").alias("interval"))
         .agg(
             F.min("seat").alias("seat"),
             F.max("seat").alias("last_seat"),
             F.min("run").alias("run"),
             F.max("run").alias("last_run"),
-            F.min("closed").alias("closed"),
         )
-        .where(F.col("last_seat") - F.col("closed") > 1)
     )
 
 
@@ -58,7 +67,7 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], owner: str) ->
     Its own owner's seats are skipped a run at a time. The work therefore follows the number of
     pairs found, where a self-join would compare all pairs of a key.
     """
-    numbered = materialize(_numbered(intervals, keys, owner))
+    numbered = materialize(_numbered(_entangled(intervals, keys), keys, owner))
     runs = numbered.groupBy(*keys, "run", F.col("interval")[owner].alias("run_owner")).agg(
         F.min("seat").alias("run_begins"), F.max("seat").alias("run_ends")
     )

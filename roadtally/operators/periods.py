@@ -94,15 +94,15 @@ class Periods:
 
     Attributes:
         frame: One row per period, with `first_day` and `last_day`.
-        span: A period that encloses them all, if one is known. It narrows the scans.
+        span: The period that encloses them all. It narrows the scans.
         single: There is just one period, which is `span`.
         weekly: Each is a Monday-to-Sunday week.
     """
 
     frame: DataFrame
-    span: Period | None = None
-    single: bool = False
-    weekly: bool = False
+    span: Period
+    single: bool
+    weekly: bool
 
     @classmethod
     def of(cls, spark: SparkSession, periods: Sequence[Period]) -> "Periods":
@@ -135,21 +135,8 @@ class Periods:
         span = Period(found["first_day"], found["last_day"])
         return cls(frame, span, found["periods"] == 1, found["periods"] == found["weeks"])
 
-    def stand_in_day(self, instant_ms: str, zone: str) -> Column:
-        """For an instant inside the span, a day that lies in exactly the same periods.
-
-        The fewer such days there are, the further rows can be aggregated before a shuffle.
-        """
-        if self.single:
-            return F.lit(self.span.first_day)
-        if self.weekly:
-            return localtime.local_week(instant_ms, zone)
-        return localtime.local_date(instant_ms, zone)
-
     def days(self) -> DataFrame:
-        """Each stand-in `day` with the `last_day` of its periods: a range join as an equi-join."""
-        if self.single or self.weekly:
-            return self.frame.select(F.col("first_day").alias("day"), "last_day")
+        """Each `day` with the `last_day` of its periods, which makes a range join an equi-join."""
         every_day = F.explode(F.sequence("first_day", "last_day"))
         return self.frame.select(every_day.alias("day"), "last_day")
 
@@ -162,6 +149,15 @@ def cutoff(last_day: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return localtime.behind_utc(end_ms, rules.fixed_offset_hours)
 
 
+def require_recognizable_cutoffs(periods: Periods, rules: Rules) -> None:
+    """Fail if a fixed offset moves a cutoff off its last day, where no later run would look for it."""
+    if rules.fixed_offset_hours is None:
+        return
+    last_day = F.col("last_day")
+    if not periods.frame.where(cutoff(last_day, rules).cast("date") != last_day).isEmpty():
+        raise InvalidPeriod(f"{rules.fixed_offset_hours} hours behind UTC, a cutoff falls on another day")
+
+
 def _date_argument(offset: int) -> Column:
     day, month, year = (F.get("args", offset + index).try_cast("int") for index in range(3))
     midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
@@ -202,12 +198,10 @@ def with_bounds(periods: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add a period's ends as the service takes them (ISO text, milliseconds) and its cutoff."""
     start_ms = localtime.day_start_ms("first_day", rules.zone)
     end_ms = localtime.day_end_ms("last_day", rules.zone)
-    local_end = localtime.end_of_day(F.col("last_day"))
     return periods.withColumns({"start_ms": start_ms, "end_ms": end_ms}).withColumns(
         {
             "start_iso": localtime.format_iso(F.col("start_ms")),
             "end_iso": localtime.format_iso(F.col("end_ms")),
-            "local_end_iso": localtime.format_iso(localtime.to_ms(local_end)),
             "cutoff_ts": cutoff(F.col("last_day"), rules),
         }
     )

@@ -14,6 +14,7 @@ from roadtally.operators.groups import primary_tags
 from roadtally.operators.scores import weekly_scores
 from roadtally.operators.trips import TRIP_KEY, with_week
 from roadtally.rules import DEFAULT_RULES, Rules
+from roadtally.workspace import materialize
 
 # The service's speeding types, mildest first, and the column for the hours of each.
 SEVERITY_COLUMNS = {
@@ -66,7 +67,7 @@ def sibling_ranks(scores: DataFrame, tags: DataFrame, rules: Rules = DEFAULT_RUL
     Places come from a histogram of each league's scores, so a parent with a vast number of
     children is never sorted in one task.
     """
-    weekly = weekly_scores(scores.dropna(subset="tag_score"), "tag_score", rules=rules)
+    weekly = materialize(weekly_scores(scores.dropna(subset="tag_score"), "tag_score", rules=rules))
     parents = tags.select(F.col("id").alias("tag_id"), "parent_tag_id").dropna()
     entrants = weekly.join(parents, "tag_id")
     league = Window.partitionBy("week_start", "parent_tag_id")

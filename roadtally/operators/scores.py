@@ -6,20 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions import localtime
-from roadtally.functions.nested import behavior_count, speeding_ms
+from roadtally.functions.nested import behavior_count, other_behavior_count, speeding_ms
 from roadtally.functions.units import hours, kilometers
 from roadtally.operators.groups import for_each_group
 from roadtally.operators.history import LEGACY_OFFSET_HOURS
+from roadtally.operators.periods import Period
 from roadtally.rules import DEFAULT_RULES, Rules
 
 REQUEST = ("score_type", "start_time", "end_time")
 SCORE_KEY = ("tag_id", *REQUEST)
 MEASURES = ("tag_score", "drive_hours", "drive_km")
 
-_EVENT = "STRUCT<event: STRING, event_count: BIGINT, duration_ms: BIGINT>"
+_ENTRIES = "ARRAY<STRUCT<event: STRING, amount: BIGINT>>"
 
 
-def _measures() -> list[Column]:
+def measures() -> list[Column]:
+    """The `MEASURES` of a score row, in the units of the reports."""
     return [
         F.col("tag_score"),
         hours(F.col("drive_time_milliseconds")).alias("drive_hours"),
@@ -27,36 +29,53 @@ def _measures() -> list[Column]:
     ]
 
 
-def event_list(rules: Rules = DEFAULT_RULES) -> Column:
-    """A score's behaviors and top-speed entries as one list, so that one scan flattens both.
+def is_request_for(period: Period, rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a score, or a page of scores, is of the reported type and for exactly `period`."""
+    return (
+        (F.col("score_type") == rules.score_type)
+        & (F.col("start_time") == localtime.format_iso(period.start_ms(rules.zone)))
+        & (F.col("end_time") == localtime.format_iso(period.end_ms(rules.zone)))
+    )
+
 
-    A score without behaviors gets a null entry in their place and is therefore never lost.
+def explode_events(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replace both nested lists by rows with `event`, `event_count` and `duration_ms`.
+
+    Each behavior gives a row, and so does each top-speed entry. A score without behaviors gets an
+    empty row in their place and is therefore never lost. The lists are joined end to end first,
+    so one scan flattens both.
     """
-    nothing = F.lit(None)
-    behaviors = F.transform(
-        "behaviors",
-        lambda entry: F.struct(entry["behavior_type"], entry["count"], nothing).cast(_EVENT),
-    )
-    top_speed = F.transform(
-        F.filter("speeding", lambda entry: entry["speeding_type"] == rules.top_speed_type),
-        lambda entry: F.struct(entry["speeding_type"], nothing, entry["duration_milliseconds"]).cast(
-            _EVENT
-        ),
+    behaviors = F.arrays_zip("behaviors.behavior_type", "behaviors.count").cast(_ENTRIES)
+    speeding = F.arrays_zip("speeding.speeding_type", "speeding.duration_milliseconds").cast(_ENTRIES)
+    both = F.concat(
+        F.when(F.array_size("behaviors") > 0, behaviors).otherwise(F.array(F.lit(None))),
+        F.coalesce(speeding, F.array()),
     )
-    return F.concat(
-        F.when(F.array_size("behaviors") > 0, behaviors).otherwise(F.array(nothing)),
-        F.coalesce(top_speed, F.array()),
+    is_behavior = F.col("index") < F.greatest(F.array_size("behaviors"), F.lit(1))
+    event, amount = F.col("entry.event"), F.col("entry.amount")
+    return (
+        scores.select("*", F.posexplode(both).alias("index", "entry"))
+        .where(is_behavior | (event == rules.top_speed_type))
+        .withColumns(
+            {
+                "event": event,
+                "event_count": F.when(is_behavior, amount),
+                "duration_ms": F.when(~is_behavior, amount),
+            }
+        )
+        .drop("behaviors", "speeding", "index", "entry")
     )
 
 
 def flatten_events(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The long table: a row per behavior entry with its count, and per top-speed entry in hours."""
-    return (
-        scores.select(*SCORE_KEY, *_measures(), "behaviors", "speeding")
-        .select(*SCORE_KEY, *MEASURES, F.inline(event_list(rules)))
-        .withColumn("duration_hours", hours(F.col("duration_ms")))
-        .drop("duration_ms")
-    )
+    events = explode_events(scores.select(*SCORE_KEY, *measures(), "behaviors", "speeding"), rules)
+    return events.withColumn("duration_hours", hours(F.col("duration_ms"))).drop("duration_ms")
+
+
+def reported_events(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Drop the rows without an event, and so the scores without any, unless the rules keep them."""
+    return events if rules.keep_eventless else events.where(F.isnotnull("event"))
 
 
 def event_cells(columns: Mapping[str, str], fill: int | None = None) -> list[Column]:
@@ -107,24 +126,21 @@ def pivot_events(
     Repeated entries and repeated scores add up. Top-speed entries have no count, so their column
     only tells presence (0) from absence. With `discover`, every event found gets a column.
     """
-    events = flatten_events(scores, rules)
-    if not rules.keep_eventless:
-        events = events.where(F.isnotnull("event"))
+    events = reported_events(flatten_events(scores, rules), rules)
     names = distinct_events(events) if discover else rules.events
     columns = event_columns(names, reserved=SCORE_KEY + MEASURES)
-    measures = [F.max(name).alias(name) for name in MEASURES]
-    return events.groupBy(*SCORE_KEY).agg(*measures, *event_cells(columns, fill))
+    copied = [F.max(name).alias(name) for name in MEASURES]
+    return events.groupBy(*SCORE_KEY).agg(*copied, *event_cells(columns, fill))
 
 
 def complete_matrix(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The wide table with nothing lost: every score once, all counts, and hours at top speed."""
     behaviors = [event for event in rules.events if event != rules.top_speed_type]
-    listed = behavior_count(*behaviors) if behaviors else F.lit(0)
     return scores.select(
         *SCORE_KEY,
-        *_measures(),
+        *measures(),
         *(behavior_count(name).alias(name) for name in behaviors),
-        (behavior_count() - listed).alias("other_events"),
+        other_behavior_count(*behaviors).alias("other_events"),
         hours(speeding_ms(rules.top_speed_type)).alias("max_speed_hours"),
     ).distinct()
 
@@ -161,17 +177,13 @@ def group_score_grid(
 
 def only_weekly(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reported score rows that span exactly one local week, with its `week_start`."""
-
-    def is_whole_week(monday: Column) -> Column:
-        start_ms = localtime.day_start_ms(monday, rules.zone)
-        end_ms = localtime.day_end_ms(F.date_add(monday, 6), rules.zone)
-        return (localtime.parse_iso("start_time") == start_ms) & (
-            localtime.parse_iso("end_time") == end_ms
-        )
-
-    week = localtime.local_week(localtime.parse_iso("start_time"), rules.zone)
-    reported = scores.where(F.col("score_type") == rules.score_type)
-    return reported.withColumn("week_start", week).where(is_whole_week(F.col("week_start")))
+    start_ms, end_ms = localtime.parse_iso("start_time"), localtime.parse_iso("end_time")
+    return (
+        scores.where(F.col("score_type") == rules.score_type)
+        .withColumn("week_start", localtime.local_week(start_ms, rules.zone))
+        .where(start_ms == localtime.day_start_ms("week_start", rules.zone))
+        .where(end_ms == localtime.day_end_ms(F.date_add("week_start", 6), rules.zone))
+    )
 
 
 def weekly_scores(
@@ -179,3 +191,10 @@ def weekly_scores(
 ) -> DataFrame:
     """One row per `tag_id` and `week_start`. Only `measures` are carried through the shuffle."""
     return only_weekly(scores, rules).select("tag_id", "week_start", *measures).distinct()
+
+
+def commonest_behaviors(scores: DataFrame, limit: int) -> tuple[str, ...]:
+    """The `limit` behavior types with the most entries, commonest first."""
+    types = scores.select(F.explode("behaviors.behavior_type").alias("name")).dropna()
+    ranked = types.groupBy("name").count().orderBy(F.desc("count"), "name")
+    return tuple(row.name for row in ranked.take(limit))

@@ -5,13 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.workspace import materialize_measuring
+
+BROADCAST_BYTES = 64 * 1024**2
 HOT_SHARE = 0.005
-_PROBE_FRACTION = 0.02
 
 
 def _salts(rows: DataFrame) -> int:
-    """Enough salts to spread one key over the whole of a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Enough salts to spread one key over the whole of a shuffle, although some will collide."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[str]:
@@ -21,35 +23,39 @@ def hot_keys(rows: DataFrame, key: str) -> list[str]:
     how work is spread, so an estimate will do.
     """
     top = F.expr(f"approx_top_k(`{key}`, {int(1 / HOT_SHARE)})")
-    probe = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0)
-    frequent, probed = probe.agg(top, F.count("*")).first()
-    return sorted(value for value, count in frequent if count > max(1, HOT_SHARE * probed))
+    frequent, total = rows.select(key).dropna().agg(top, F.count("*")).first()
+    return sorted(value for value, count in frequent if count >= HOT_SHARE * total)
 
 
 def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    how: str = "inner",
-    hot: Sequence[str] | None = None,
+    facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join for facts that cannot be aggregated first.
+    """An inner or left join that deals the rows of `hot` keys out over all shuffle partitions.
 
-    Rows of a hot key are dealt out over all shuffle partitions, and only those keys' dimension
-    rows are copied to meet them. Spark still broadcasts a dimension that it finds small enough.
-
-    The salt comes from a row's content and its input partition. That parts even exact copies,
-    and comes out the same when a lost task is run again.
+    Only those keys' dimension rows are copied to meet them. The salt comes from a row's content
+    and its input partition, which parts even exact copies. It comes out the same when a lost task
+    is run again, provided that `facts` is partitioned repeatably, as scans and aggregates are.
     """
-    hot = hot_keys(facts, key) if hot is None else hot
-    if not hot:
-        return facts.join(dimension, key, how)
     salts = F.when(F.col(key).isin(*hot), _salts(facts)).otherwise(1)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts).cast("int")
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.withColumn("salt", salt).join(copies, [key, "salt"], how).drop("salt")
 
 
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join for facts that cannot be aggregated first.
+
+    The dimension is measured. Up to `BROADCAST_BYTES` it is broadcast and the facts are not
+    shuffled at all. Beyond that, or where the session forbids broadcasts, hot keys are salted.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct(*dimension.columns)))
+    dimension, found = materialize_measuring(dimension, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
+    forbidden = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if found["size"] <= BROADCAST_BYTES and not forbidden:
+        return facts.join(F.broadcast(dimension), key, how)
+    return salted_join(facts, dimension, key, hot_keys(facts, key), how)
+
+
 def with_group_totals(
     rows: DataFrame,
     key: str,
@@ -90,8 +96,8 @@ def greatest_rows(
 
     It is an aggregate and not a window, so each map task sends on one row per key.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("winner")
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    winner = F.max(F.struct(*order, *others)).alias("winner")
     won = rows.groupBy(*keys).agg(winner, *also)
     in_order = [name if name in keys else f"winner.{name}" for name in rows.columns]
     return won.select(*in_order, *won.columns[len(keys) + 1 :])

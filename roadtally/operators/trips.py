@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions import localtime
-from roadtally.operators.skew import greatest_rows, salted_join
+from roadtally.operators.skew import greatest_rows, lookup
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sources.tables import require_columns
 
@@ -44,7 +44,9 @@ def current_versions(trips: DataFrame, *also: Column) -> DataFrame:
     Deliveries that landed together are ordered by their content, filled-in values first, so the
     choice never depends on row order. `also` are aggregates over all deliveries of a trip.
     """
-    return greatest_rows(started(trips), TRIP_KEY, ("landed_at", *TRIP_FACTS), *also)
+    # The start leads the key because Spark sorts numbers much faster than ids that begin alike.
+    key = ("start_ms", "vehicle_id")
+    return greatest_rows(started(trips), key, ("landed_at", *TRIP_FACTS), *also)
 
 
 def with_rejection_reason(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -57,5 +59,5 @@ def with_rejection_reason(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
         .when(F.col("end_ms") < F.col("start_ms"), "ends_before_start")
         .when(F.isnull("is_listed"), "unknown_vehicle")
     )
-    checked = salted_join(trips.select(*TRIP_COLUMNS), listed.distinct(), "vehicle_id", "left")
+    checked = lookup(trips.select(*TRIP_COLUMNS), listed.distinct(), "vehicle_id", "left")
     return checked.select(*TRIP_COLUMNS, reason.alias("reason"))

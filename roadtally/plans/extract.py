@@ -1,12 +1,13 @@
 """The extract: everything that some periods' scorecards need, from the service to a landing."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.operators.groups import group_members
-from roadtally.operators.periods import Period, Periods, with_bounds
+from roadtally.operators.periods import InvalidPeriod, Period, Periods, with_bounds
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sources import lists
 from roadtally.sources.cursors import CursorWalk
@@ -54,9 +55,12 @@ def extract(
 ) -> None:
     """Land the lists, and then the trips of just those vehicles that belong to a group.
 
-    Run again on the same landing, it asks only for what is still missing. Pass `scans` to walk
-    other lists than `missing_scans`, for instance a long list in several slices.
+    A landing holds one extract: run again on it, this asks only for what is still missing. Pass
+    `scans` to walk other lists than `missing_scans`, for instance a long list in several slices.
     """
+    for earlier, later in pairwise(sorted(periods)):
+        if later.first_day in earlier:
+            raise InvalidPeriod(f"{earlier} and {later} overlap, so their trips would land twice")
     scans = missing_scans(landing, periods, rules) if scans is None else scans
     landing.add_list_pages(fetch_lists(scans, client, _next_id(landing.list_pages, "response_id")))
 

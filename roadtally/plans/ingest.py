@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions import localtime, responses
+from roadtally.functions import responses
 from roadtally.operators.groups import group_members
-from roadtally.operators.periods import Period, Periods
+from roadtally.operators.periods import Period, Periods, require_recognizable_cutoffs
+from roadtally.operators.scores import is_request_for
 from roadtally.plans.loads import load_once
 from roadtally.plans.scorecard import scorecard, scorecard_schema
 from roadtally.rules import DEFAULT_RULES, Rules
@@ -51,6 +52,7 @@ class PageLoader:
     What could not be used is written below `side_path`, in a folder per last day:
     `malformed_responses`, `unfinished_scans` and `skipped_vehicles`. With `strict`, a skipped
     vehicle or a list without a finished scan fails the job before anything is published.
+    Otherwise the rows are published with the extra column of `page_scorecard_schema`.
     """
 
     landing: Landing
@@ -63,10 +65,11 @@ class PageLoader:
     def load(self, period: Period) -> int:
         """Load `period` unless it is stored; return the rows written."""
         wanted = Periods.of(self.landing.spark, [period])
-        return load_once(wanted, self.build, self.target, self.earlier_loads)
+        return load_once(wanted, self._build, self.target, self.earlier_loads)
 
-    def build(self, periods: Periods) -> DataFrame:
+    def _build(self, periods: Periods) -> DataFrame:
         """The rows of a single period. The side tables are written on the way."""
+        require_recognizable_cutoffs(periods, self.rules)
         period = periods.span
         list_pages, trip_pages = self.landing.list_pages, self.landing.trip_pages
         walk = CursorWalk(list_pages)
@@ -81,12 +84,12 @@ class PageLoader:
         self._set_aside(malformed, period, "malformed_responses")
         self._set_aside(walk.summary().where(~F.col("finished")), period, "unfinished_scans")
         skipped = self._set_aside(self._unanswered(fleet, trip_pages, period), period, "skipped_vehicles")
+        rows = scorecard(fleet, periods, self.rules)
         if self.strict:
             self._require_complete(pages, skipped, period)
-
+            return rows
         per_group = skipped.groupBy("group_id").agg(F.count("*").alias("skipped_vehicles"))
-        rows = scorecard(fleet, periods, self.rules).join(per_group, "group_id", "left")
-        return rows.fillna(0, ["skipped_vehicles"])
+        return rows.join(per_group, "group_id", "left").fillna(0, ["skipped_vehicles"])
 
     def _unanswered(self, fleet: Fleet, trip_pages: DataFrame, period: Period) -> DataFrame:
         for_period = F.col("period_start_ms") == period.start_ms(self.rules.zone)
@@ -95,17 +98,16 @@ class PageLoader:
         return members.join(answered, "vehicle_id", "left_anti")
 
     def _require_complete(self, pages: DataFrame, skipped: DataFrame, period: Period) -> None:
-        zone = self.rules.zone
-        is_needed = (F.col("endpoint") != lists.SCORES) | (
-            (F.col("score_type") == self.rules.score_type)
-            & (F.col("start_time") == localtime.format_iso(period.start_ms(zone)))
-            & (F.col("end_time") == localtime.format_iso(period.end_ms(zone)))
-        )
-        for endpoint in (lists.TAGS, lists.VEHICLES, lists.SCORES):
-            if pages.where(is_needed & (F.col("endpoint") == endpoint)).isEmpty():
-                raise IncompleteExtract(f"no scan of {endpoint} finished for {period}")
-        if not skipped.isEmpty():
-            raise IncompleteExtract(f"the trips of {skipped.count()} vehicles are missing for {period}")
+        is_needed = (F.col("endpoint") != lists.SCORES) | is_request_for(period, self.rules)
+        gaps = [
+            f"no finished scan of {endpoint}"
+            for endpoint in (lists.TAGS, lists.VEHICLES, lists.SCORES)
+            if pages.where(is_needed & (F.col("endpoint") == endpoint)).isEmpty()
+        ]
+        if unanswered := skipped.count():
+            gaps.append(f"no trips of {unanswered} vehicles")
+        if gaps:
+            raise IncompleteExtract(f"the landing for {period} has {'; '.join(gaps)}")
 
     def _set_aside(self, rows: DataFrame, period: Period, name: str) -> DataFrame:
         return replace_table(rows, f"{self.side_path}/{period.last_day}/{name}")

@@ -6,7 +6,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.operators.scores import distinct_events, event_cells, event_list, weekly_scores
+from roadtally.operators.scores import distinct_events, event_cells, explode_events, weekly_scores
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import AppendOnceTable
 from roadtally.workspace import materialize
@@ -20,6 +20,10 @@ def _column_name(event: str) -> str:
     return _PREFIX + quote(event, safe="")
 
 
+def _event_name(column: str) -> str:
+    return unquote(column.removeprefix(_PREFIX))
+
+
 class ScoreHistory:
     """One row per week and tag, with a column `event_<name>` for each event of that week.
 
@@ -38,10 +42,11 @@ class ScoreHistory:
         schema and not the length of the history.
         """
         weekly = weekly_scores(scores, "behaviors", "speeding", rules=self.rules)
+        lower_case = F.translate("event", ascii_uppercase, ascii_lowercase)
         events = materialize(
-            weekly.select(*_KEY, F.inline(event_list(self.rules)))
+            explode_events(weekly, self.rules)
             .dropna(subset="event")
-            .select(*_KEY, F.translate("event", ascii_uppercase, ascii_lowercase).alias("event"), "event_count")
+            .select(*_KEY, lower_case.alias("event"), "event_count")
         )
         names = distinct_events(events)
         has_event = [F.bool_or(F.col("event") == name) for name in names]
@@ -65,7 +70,7 @@ class ScoreHistory:
         """The history in long form: one row per week, tag and event that occurred."""
         wide = self.read()
         pairs = [
-            F.struct(F.lit(unquote(name.removeprefix(_PREFIX))).alias("event"), F.col(f"`{name}`").alias("event_count"))
+            F.struct(F.lit(_event_name(name)).alias("event"), F.col(f"`{name}`").alias("event_count"))
             for name in wide.columns
             if name not in _KEY
         ]

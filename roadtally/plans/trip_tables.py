@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadtally import schemas
 from roadtally.functions.assignment import is_unassigned
 from roadtally.operators.trips import (
+    TRIP_COLUMNS,
     TRIP_FACTS,
     TRIP_KEY,
     current_versions,
@@ -13,7 +14,7 @@ from roadtally.operators.trips import (
     with_rejection_reason,
 )
 from roadtally.rules import DEFAULT_RULES, Rules
-from roadtally.sinks.versioned import VersionedTable, replace_table
+from roadtally.sinks.versioned import VersionedTable
 from roadtally.workspace import cached
 
 ARCHIVE = f"{schemas.TRIPS}, deliveries BIGINT, trip_date DATE"
@@ -38,10 +39,16 @@ def compact_trips(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES) ->
     """Archive one current version of each trip by local start date, and return the archive.
 
     The dates that `trips` covers are replaced and all others stay, so pass all deliveries of a
-    date. Rows without a start go to the table `undated` beside the `archive`.
+    date. Rows without a start are added to the table `undated` beside the `archive`, unless it
+    holds them already.
     """
-    archive = VersionedTable(trips.sparkSession, f"{path}/archive", ARCHIVE, "trip_date")
-    replace_table(trips.where(F.isnull("start_ms")), f"{path}/undated")
+    spark = trips.sparkSession
+    undated = VersionedTable(spark, f"{path}/undated", schemas.TRIPS)
+    undated.fold(
+        trips.where(F.isnull("start_ms")).select(*TRIP_COLUMNS),
+        lambda stored, new: stored.union(new.exceptAll(stored)),
+    )
+    archive = VersionedTable(spark, f"{path}/archive", ARCHIVE, "trip_date")
     archive.replace(with_date(current_versions(trips, F.count("*").alias("deliveries")), rules))
     return archive.read()
 

@@ -233,3 +233,15 @@ SELECT source, field,
        count(*) AS records, count(*) / any_value(total) AS share
 FROM fields GROUP BY ALL
 """
+
+
+def scan_records(spark: SparkSession, data_dir: str, source: str = "trips") -> DataFrame:
+    """One source's records under an inferred schema, with the fields that no declared one has.
+
+    Nested values are shown as JSON text.
+    """
+    tables = Tables(spark, data_dir)
+    pages = records.all_responses(tables.list_pages, tables.trip_pages)
+    inferred = records.inferred_table(pages, source)
+    nested = [name for name, kind in inferred.dtypes if kind.startswith(("struct", "array"))]
+    return inferred.withColumns({name: F.to_json(f"`{name}`") for name in nested})

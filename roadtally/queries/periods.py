@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.functions.localtime import format_iso, to_ms
 from roadtally.operators import history
 from roadtally.operators.periods import cutoff, loaded_days, pending_runs, requested_periods, with_bounds
 from roadtally.queries import sql_parts as sql
@@ -21,7 +22,8 @@ epoch_ms({_START}) AS start_ms, epoch_ms({_END}) AS end_ms, {sql.end_of("last_da
 def previous_week_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week of every scheduled run, in each form that the service and the target take."""
     requests = requested_periods(Tables(spark, data_dir).report_runs)
-    return with_bounds(requests.where("scheduled")).select("run_id", *_BOUNDS, "local_end_iso")
+    local_end = format_iso(to_ms(F.col("cutoff_ts"))).alias("local_end_iso")
+    return with_bounds(requests.where("scheduled")).select("run_id", *_BOUNDS, local_end)
 
 
 PREVIOUS_WEEK_BOUNDS_SQL = f"""

@@ -21,15 +21,13 @@ from roadtally.streaming.vehicles import GroupMoves
 from roadtally.workspace import scratch_folder
 
 
-def _feed(rows: DataFrame, schema: str, arrival: Column | str) -> Feed:
-    """`arrival` is a timestamp column's name, or an expression in milliseconds."""
+def _feed(rows: DataFrame, schema: str, arrival: Column) -> Feed:
     spark = rows.sparkSession
-    arrival_ms = localtime.to_ms(F.col(arrival)) if isinstance(arrival, str) else arrival
-    return Feed(rows, arrival_ms, Inbox(spark, scratch_folder(spark, "inbox"), schema))
+    return Feed(rows, arrival, Inbox(spark, scratch_folder(spark, "inbox"), schema))
 
 
 def _trip_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return _feed(Tables(spark, data_dir).trips, schemas.TRIPS, "landed_at")
+    return _feed(Tables(spark, data_dir).trips, schemas.TRIPS, F.col("landed_at"))
 
 
 def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +91,7 @@ QUALIFY row_number() OVER (PARTITION BY vehicle_id, trip_date ORDER BY alerted_a
 
 def stream_trip_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trip counts per vehicle and requested period, from responses as they land."""
-    pages = _feed(Tables(spark, data_dir).trip_pages, schemas.TRIP_PAGES, "fetched_at")
+    pages = _feed(Tables(spark, data_dir).trip_pages, schemas.TRIP_PAGES, F.col("fetched_at"))
     job = RunningAssignment(spark, scratch_folder(spark, "running-assignment"))
     replay([pages], job.writer(pages.inbox.stream()))
     return job.read()
@@ -113,7 +111,7 @@ QUALIFY row_number() OVER (
 
 def stream_group_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that joined, left or changed a reporting group, as each new list showed it."""
-    pulls = _feed(Tables(spark, data_dir).snapshots, schemas.VEHICLE_SNAPSHOTS, "pulled_at")
+    pulls = _feed(Tables(spark, data_dir).snapshots, schemas.VEHICLE_SNAPSHOTS, F.col("pulled_at"))
     job = GroupMoves(reporting_groups(spark, data_dir), scratch_folder(spark, "group-moves"))
     replay([pulls], job.writer(pulls.inbox.stream()))
     return job.read()
@@ -132,8 +130,8 @@ QUALIFY row_number() OVER w > 1 AND from_group_id IS DISTINCT FROM to_group_id
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's failures, retries and throttling per endpoint, in sliding half hours."""
     tables = Tables(spark, data_dir)
-    lists = _feed(tables.list_pages, schemas.LIST_PAGES, "fetched_at")
-    trips = _feed(tables.trip_pages, schemas.TRIP_PAGES, "fetched_at")
+    lists = _feed(tables.list_pages, schemas.LIST_PAGES, F.col("fetched_at"))
+    trips = _feed(tables.trip_pages, schemas.TRIP_PAGES, F.col("fetched_at"))
     job = FetchHealth(spark, scratch_folder(spark, "fetch-health"))
     replay([lists, trips], job.writer(lists.inbox.stream(), trips.inbox.stream()))
     return job.read()

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # No join carries a broadcast hint: Spark measures each side and splits skewed partitions.
+    # Most joins leave it to Spark to measure their sides and to split skewed partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression slows down building a plan.

@@ -85,25 +85,26 @@ class VersionedTable:
     ) -> int:
         """Rewrite the partitions that `rows` touches as `combine(stored rows, rows)`.
 
-        Other partitions are neither read nor written. A stream passes its `batch_id`, and a batch
-        that was committed before is skipped. Returns the number of rows folded in.
+        Other partitions are neither read nor written. `rows` is evaluated twice, so cache it if it
+        is costly. A stream passes its `batch_id`, and a batch that was committed before is
+        skipped. Returns the number of rows folded in.
         """
         base = self.latest()
         if batch_id is not None and batch_id <= base.batch_id:
             return 0
-        with cached(rows):
-            touched = self._rows_per_partition(rows)
-            if touched:
-                self._commit(base, combine(self._scan(base, touched), rows), batch_id)
+        touched = self._rows_per_partition(rows)
+        if touched:
+            self._commit(base, combine(self._scan(base, touched), rows), batch_id)
         return sum(touched.values())
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None) -> int:
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Insert `rows`, replacing stored rows of the same key. A key never changes partition."""
 
         def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, list(key), "left_anti").unionByName(changes)
 
-        return self.fold(rows.to(self._row_type), overlay, batch_id)
+        with cached(rows.to(self._row_type)) as changes:
+            return self.fold(changes, overlay)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest version does not use, for a retention job to expire.

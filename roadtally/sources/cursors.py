@@ -52,6 +52,31 @@ def _cursors(list_pages: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _links(pages: DataFrame) -> DataFrame:
+    """One row per stretch, with the page that its last cursor leads to and that page's stretch."""
+    stretches = pages.groupBy("stretch", *SCAN).agg(
+        F.bool_or(F.isnull("cursor")).alias("is_start"),
+        F.max_by("next_cursor", "response_id").alias("exit_cursor"),
+    )
+    entrances = pages.select(
+        *SCAN,
+        F.col("cursor").alias("exit_cursor"),
+        F.col("stretch").alias("successor"),
+        F.col("response_id").alias("next_page"),
+    )
+    return stretches.join(entrances, [*SCAN, "exit_cursor"], "left")
+
+
+def _first_entries(walked: DataFrame) -> DataFrame:
+    """The first page taken of each stretch on a chain, which a link may enter midway."""
+    entries = F.array(
+        F.when(F.col("is_start"), F.struct("stretch", F.col("stretch").alias("entry"))),
+        F.struct(F.col("successor").alias("stretch"), F.col("next_page").alias("entry")),
+    )
+    entered = walked.select(*SCAN, F.inline(entries)).dropna()
+    return entered.groupBy("stretch", *SCAN).agg(F.min("entry").alias("entry"))
+
+
 class CursorWalk:
     """Where each scan in `list_pages` gets to. The walk is done when this is constructed.
 
@@ -61,64 +86,32 @@ class CursorWalk:
     """
 
     def __init__(self, list_pages: DataFrame, block_size: int = RESPONSES_PER_BLOCK):
-        self.list_pages = list_pages
+        self._list_pages = list_pages
         self._cursors = materialize(_cursors(list_pages, block_size))
-        self._pages = self._cursors.where(~F.col("failed"))
-        self._walked = self._walk()
-
-    def _walk(self) -> DataFrame:
-        """The stretches on a chain, with the page and stretch that each leads to."""
-        stretches = self._pages.groupBy(*SCAN, "stretch").agg(
-            F.bool_or(F.isnull("cursor")).alias("is_start"),
-            F.max_by("next_cursor", "response_id").alias("exit_cursor"),
-        )
-        entrances = self._pages.select(
-            *SCAN,
-            F.col("cursor").alias("exit_cursor"),
-            F.col("stretch").alias("successor"),
-            F.col("response_id").alias("next_page"),
+        walked = follow_chains(_links(self._cursors.where(~F.col("failed"))), "stretch")
+        self._entries = _first_entries(walked)
+        self._dead_ends = walked.where(F.isnull("successor") & F.isnotnull("exit_cursor")).select(
+            *SCAN, F.col("exit_cursor").alias("resume_cursor")
         )
-        links = materialize(stretches.join(entrances, [*SCAN, "exit_cursor"], "left"))
-        reached = follow_chains(links.withColumnRenamed("stretch", "node"))
-        return links.join(reached.withColumnRenamed("node", "stretch"), "stretch")
-
-    def _outcomes(self) -> DataFrame:
-        """Each scan that has a first page, with the cursor at which it broke off, if it did."""
-        dead_end = F.when(F.isnull("successor"), F.col("exit_cursor"))
-        return self._walked.groupBy(*SCAN).agg(F.max(dead_end).alias("resume_cursor"))
-
-    def _taken(self) -> DataFrame:
-        """The pages on a chain. A link into the middle of a stretch takes only the rest of it."""
-        entries = F.array(
-            F.when(F.col("is_start"), F.struct("stretch", F.col("stretch").alias("entry"))),
-            F.struct(F.col("successor").alias("stretch"), F.col("next_page").alias("entry")),
-        )
-        first_entries = (
-            self._walked.select(F.inline(entries))
-            .dropna()
-            .groupBy("stretch")
-            .agg(F.min("entry").alias("entry"))
-        )
-        return self._pages.join(first_entries, "stretch").where(F.col("response_id") >= F.col("entry"))
 
     def summary(self) -> DataFrame:
         """One row per scan: whether it finished, what it holds, and where it can resume."""
-        failures = self._cursors.groupBy(*SCAN).agg(F.sum("failed_responses").alias("failed_responses"))
-        contents = self._taken().groupBy(*SCAN).agg(
-            F.count("*").alias("pages"), F.sum("records").alias("records")
-        )
-        finished = (F.col("pages") > 0) & F.isnull("resume_cursor")
+        taken = F.col("response_id") >= F.col("entry")
         return (
-            failures.join(contents, SCAN, "left")
-            .join(self._outcomes(), SCAN, "left")
-            .fillna(0, ["pages", "records"])
-            .withColumn("finished", finished)
+            self._cursors.join(self._entries, [*SCAN, "stretch"], "left")
+            .groupBy(*SCAN)
+            .agg(
+                F.count_if(taken).alias("pages"),
+                F.sum(F.when(taken, F.col("records")).otherwise(0)).alias("records"),
+                F.sum("failed_responses").alias("failed_responses"),
+            )
+            .join(self._dead_ends, SCAN, "left")
+            .withColumn("finished", (F.col("pages") > 0) & F.isnull("resume_cursor"))
             .select(*SCAN, "finished", "pages", "records", "failed_responses", "resume_cursor")
         )
 
     def accepted_pages(self) -> DataFrame:
         """The rows of `list_pages` on the chains of finished scans. Half a list is never used."""
-        finished = self._outcomes().where(F.isnull("resume_cursor"))
-        stretches = self._walked.join(finished, SCAN, "left_semi").select("stretch")
-        accepted = self._taken().join(stretches, "stretch", "left_semi").select("response_id")
-        return self.list_pages.join(materialize(accepted), "response_id", "left_semi")
+        finished = self._entries.join(self._dead_ends, SCAN, "left_anti").select("stretch", "entry")
+        accepted = self._cursors.join(finished, "stretch").where(F.col("response_id") >= F.col("entry"))
+        return self._list_pages.join(accepted.select("response_id"), "response_id", "left_semi")

@@ -1,10 +1,13 @@
 """Looking at the service's records as they were sent, without a declared schema."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions import responses
 from roadtally.sources.trip_responses import TRIPS
+from roadtally.workspace import materialize_measuring
 
 # The JSON type behind each kind of Spark variant; all other kinds are numbers.
 _JSON_TYPES = {
@@ -14,6 +17,10 @@ _JSON_TYPES = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
+# The column types for those kinds of variant that are none themselves.
+_COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+# A word in a type that is no field name. Quoted names match whole, so nothing inside them does.
+_TYPE_NAME = re.compile(r"`[^`]*`|\b\w+\b(?!:)")
 
 
 def all_responses(list_pages: DataFrame, trip_pages: DataFrame) -> DataFrame:
@@ -70,11 +77,14 @@ def field_profile(all_pages: DataFrame) -> DataFrame:
     )
 
 
-def inferred_table(all_pages: DataFrame, source: str, path: str) -> DataFrame:
+def inferred_table(all_pages: DataFrame, source: str) -> DataFrame:
     """One source's records with every field that they have, under a schema inferred from them all.
 
-    The records are written to `path` as JSON lines. A field whose type varies becomes text.
+    A field whose type varies, or that is always null, becomes text.
     """
-    records = raw_records(all_pages.where(F.col("source") == source))
-    records.select(F.to_json("record")).write.text(path)
-    return all_pages.sparkSession.read.json(path)
+    records, found = materialize_measuring(
+        raw_records(all_pages.where(F.col("source") == source)), records=F.count("*")
+    )
+    merged = records.agg(F.schema_of_variant_agg("record")).first()[0] if found["records"] else "OBJECT<>"
+    row_type = _TYPE_NAME.sub(lambda name: _COLUMN_TYPES.get(name[0], name[0]), merged)
+    return records.select(F.try_variant_get("record", "$", row_type).alias("row")).select("row.*")

@@ -2,13 +2,13 @@
 
 import http.client
 import json
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from time import sleep
 from typing import Any, NamedTuple
 
 
@@ -98,7 +98,7 @@ class Client:
         rows, payload = [], None
         while payload is None and len(rows) < self.policy.max_attempts:
             if rows:
-                time.sleep(delay)
+                sleep(delay)
             attempt = len(rows) + 1
             status, body = self.transport(call._replace(attempt=attempt), self.policy.timeout)
             now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -124,7 +124,7 @@ class Client:
             cursor = _next_cursor(payload or {})
             if cursor in sent:
                 return
-            time.sleep(self.policy.page_delay)
+            sleep(self.policy.page_delay)
 
     def trips(self, request: dict) -> Iterator[dict]:
         """Ask for one vehicle's trips in one period."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadtally.sinks.folders import Folder
+from roadtally.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -51,18 +52,18 @@ def drain(*writers: DataStreamWriter) -> None:
 
 @dataclass(frozen=True)
 class Feed:
-    """Stored rows bound for an inbox, and the instant in milliseconds at which each arrived."""
+    """Stored rows bound for an inbox, and when each arrived: a number or timestamp, never null."""
 
     rows: DataFrame
-    arrival_ms: Column
+    arrival: Column
     inbox: Inbox
 
 
 def _stage(feed: Feed, waves: int, path: str) -> None:
     """Cut the rows into `waves` of similar size by arrival. Rows of one instant stay together."""
-    shares = [wave / waves for wave in range(1, waves)]
-    cuts = feed.rows.agg(F.percentile_approx(feed.arrival_ms, shares, 100)).first()[0] if shares else None
-    wave = sum(((feed.arrival_ms > cut).cast("int") for cut in cuts or []), F.lit(0))
+    shares = [(wave + 1) / waves for wave in range(waves)]
+    ends = materialize(feed.rows.agg(F.percentile_approx(feed.arrival, shares, 100).alias("ends"))).scalar()
+    wave = sum(((feed.arrival > ends[wave]).cast("int") for wave in range(waves - 1)), F.lit(0))
     feed.rows.withColumn("wave", wave).write.partitionBy("wave").parquet(path)
 
 

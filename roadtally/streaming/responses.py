@@ -48,10 +48,10 @@ class RunningAssignment:
         return self.counts.read().drop("fetched_at", "attempt", "first_day")
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.failed.append_as(batch.where(F.isnotnull("error")), batch_id)
+        self.failed.append_as(batch.where(F.isnotnull("error")), batch_id)
+        with cached(self._counted(batch.where(F.isnull("error")))) as counted:
             self.counts.fold(
-                self._counted(batch.where(F.isnull("error"))),
+                counted,
                 lambda stored, new: greatest_rows(stored.unionByName(new), REQUEST_KEY, _NEWEST),
                 batch_id,
             )

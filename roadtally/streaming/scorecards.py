@@ -8,39 +8,56 @@ from roadtally import schemas
 from roadtally.functions import localtime
 from roadtally.functions.assignment import summed_trip_counts, trip_counts
 from roadtally.operators.assignment import roll_up
-from roadtally.operators.periods import Periods
-from roadtally.operators.scores import only_weekly
+from roadtally.operators.groups import for_each_group, group_members, reporting_groups
+from roadtally.operators.periods import cutoff
+from roadtally.operators.scores import (
+    event_cells,
+    explode_events,
+    measures,
+    only_weekly,
+    reported_events,
+)
 from roadtally.operators.trips import TRIP_COLUMNS, landed_in_time, week_deadline, with_week
-from roadtally.plans.scorecard import scorecard, scorecard_schema
+from roadtally.plans.scorecard import scorecard_schema
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import AppendOnceTable
 from roadtally.sinks.versioned import VersionedTable
-from roadtally.sources.tables import Fleet
 from roadtally.streaming.files import for_each_batch
-from roadtally.workspace import cached
+from roadtally.workspace import cached, materialize
 
 CLOSED_WEEKS = """
     week_start DATE, group_name STRING,
     assigned_trips BIGINT, total_trips BIGINT, assigned_ratio DOUBLE
 """
 
+_COPIED = ("group_score", "drive_hours", "drive_km")
+
 
 class LiveScorecard:
     """Every week's scorecard, kept current as trips and scores arrive. No row is too late.
 
-    All figures can be added up or are copies, so each batch gets a scorecard of its own, which is
-    added to the stored weeks that it touches. Old trips are never read again.
+    All figures are sums or copies, so a batch's own figures are added to the stored weeks that it
+    touches, and old trips are never read again. Groups and their vehicles are fixed at the start.
     """
 
     def __init__(self, vehicles: DataFrame, tags: DataFrame, path: str, rules: Rules = DEFAULT_RULES):
-        self.vehicles, self.tags, self.rules = vehicles, tags, rules
+        self.rules = rules
+        self._groups = reporting_groups(tags, rules)
+        self._members = materialize(group_members(vehicles, tags, rules).select("vehicle_id", "group_name"))
         schema = f"{scorecard_schema(rules)}, has_trips BOOLEAN, week_start DATE"
         self.table = VersionedTable(tags.sparkSession, path, schema, "week_start")
 
     def writer(self, trips: DataFrame, scores: DataFrame) -> DataStreamWriter:
         """One query over both streams, so that the table has a single writer."""
-        trips = with_week(trips, self.rules).select("week_start", "vehicle_id", "start_ms", "driver_id")
-        both = trips.unionByName(only_weekly(scores, self.rules), allowMissingColumns=True)
+        trips = with_week(trips, self.rules).select("week_start", "vehicle_id", "driver_id")
+        own_scores = (
+            only_weekly(scores, self.rules)
+            .join(self._groups, F.col("tag_id") == F.col("group_id"))
+            .select("week_start", "group_id", "group_name", *measures(), "behaviors", "speeding")
+            .withColumnRenamed("tag_score", "group_score")
+        )
+        events = reported_events(explode_events(own_scores, self.rules), self.rules)
+        both = trips.unionByName(events, allowMissingColumns=True)
         return for_each_batch(both, self._absorb, self.table.path)
 
     def read(self) -> DataFrame:
@@ -48,30 +65,37 @@ class LiveScorecard:
         return self.table.read().where("has_trips").drop("has_trips", "week_start")
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        is_trip = F.isnotnull("start_ms")
-        touched = batch.groupBy("week_start").agg(F.bool_or(is_trip).alias("has_trips"))
-        with cached(batch), cached(touched):
-            days = touched.select(
-                F.col("week_start").alias("first_day"), F.date_add("week_start", 6).alias("last_day")
-            )
-            fleet = Fleet(batch.where(is_trip), self.vehicles, self.tags, batch.where(~is_trip))
-            additions = (
-                scorecard(fleet, Periods(days, weekly=True), self.rules)
-                .withColumn("week_start", localtime.monday_of(F.col("cutoff_ts").cast("date")))
-                .join(touched, "week_start")
-            )
-            self.table.fold(additions, self._add_up, batch_id)
+        """One pass reduces the batch to a row per week and vehicle or scored group."""
+        reduced = batch.groupBy("week_start", "vehicle_id", "group_id", "group_name").agg(
+            *trip_counts(self.rules),
+            *(F.max(name).alias(name) for name in _COPIED),
+            *event_cells({event: event for event in self.rules.events}),
+        )
+        with cached(reduced):
+            counts = ["assigned_trips", "total_trips"]
+            driven = reduced.dropna(subset="vehicle_id").select("week_start", "vehicle_id", *counts)
+            scored = reduced.dropna(subset="group_id").drop("vehicle_id", *counts)
+            additions = self._trip_rows(driven).unionByName(scored, allowMissingColumns=True)
+            self.table.fold(reduced, lambda stored, _: self._add_up(stored, additions), batch_id)
+
+    def _trip_rows(self, driven: DataFrame) -> DataFrame:
+        """Every group in every week of `driven`, with its trips if it has any."""
+        weeks = driven.select("week_start", F.lit(True).alias("has_trips")).distinct()
+        key = ["week_start", "group_name"]
+        return for_each_group(weeks, self._groups, self.rules).join(
+            roll_up(driven, self._members, *key), key, "left"
+        )
 
     def _add_up(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
-        copied = ["group_score", "drive_hours", "drive_km", "has_trips"]
         return (
-            stored.unionByName(additions)
-            .groupBy("week_start", "cutoff_ts", "group_id", "group_name")
+            stored.unionByName(additions, allowMissingColumns=True)
+            .groupBy("week_start", "group_id", "group_name")
             .agg(
                 *summed_trip_counts(),
                 *(F.sum(f"`{event}`").alias(event) for event in self.rules.events),
-                *(F.max(name).alias(name) for name in copied),
+                *(F.max(name).alias(name) for name in (*_COPIED, "has_trips")),
             )
+            .withColumn("cutoff_ts", cutoff(F.date_add("week_start", 6), self.rules))
         )
 
 
@@ -104,15 +128,15 @@ class WeekCloser:
 
         A row is counted by when it started but moves the clock by when it landed. So the stream
         is read twice: one copy only drives the watermark, and the other is stamped with the last
-        second before its deadline.
+        instant before its deadline.
         """
         landing = F.timestamp_millis(localtime.to_ms(F.col("landed_at")))
         clock = trips.select(landing.alias("time")).withWatermark("time", "0 seconds")
-        last_second = F.timestamp_millis(week_deadline(self.days_of_grace, self.rules) - 1)
+        last_instant = F.timestamp_millis(week_deadline(self.days_of_grace, self.rules) - 1)
         counted = (
             with_week(trips, self.rules)
             .where(landed_in_time(self.days_of_grace, self.rules))
-            .select(last_second.alias("time"), "week_start", "vehicle_id", "driver_id")
+            .select(last_instant.alias("time"), "week_start", "vehicle_id", "driver_id")
         )
         return (
             clock.where(F.isnull("time"))

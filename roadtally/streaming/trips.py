@@ -74,7 +74,8 @@ class UnassignedAlerts:
             .agg(F.min("landed_at").alias("landed_at"))
         )
         completes = F.col("place") == self.threshold
-        with cached(top_rows(first_seen, _VEHICLE_DAY, ["landed_at", "start_ms"], self.threshold)) as earliest:
+        earliest = top_rows(first_seen, _VEHICLE_DAY, ["landed_at", "start_ms"], self.threshold)
+        with cached(earliest):
             raised = earliest.where(completes).join(known.where(completes), _VEHICLE_DAY, "left_anti")
             self.alerts.append_as(
                 raised.select(*_VEHICLE_DAY, F.col("landed_at").alias("alerted_at")), batch_id

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from roadtally.sinks.parquet import write_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,9 +33,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, for a result that several steps read."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into shared storage, for a result that several steps read.
+
+    It is a Parquet table and not a checkpoint, so that each step reads only its own columns and
+    Spark plans joins from the true size.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
