@@ -31,13 +31,14 @@ class _Signal(NamedTuple):
 
 
 def _signals(behaviors: Sequence[str]) -> list[_Signal]:
+    """A list that is missing altogether says nothing, whereas an empty one says none."""
+    counts = [(name, behavior_count(name)) for name in behaviors]
+    counts.append(("other behaviors", other_behavior_count(*behaviors)))
+    minutes = [(f"{name} speeding minutes", speeding_ms(name) / MS_PER_MINUTE) for name in SEVERITY_COLUMNS]
     return [
-        *(_Signal(name, behavior_count(name), _METERS) for name in behaviors),
-        _Signal("other behaviors", other_behavior_count(*behaviors), _METERS),
-        *(
-            _Signal(f"{name} speeding minutes", speeding_ms(name) / MS_PER_MINUTE, _DRIVE_MS)
-            for name in SEVERITY_COLUMNS
-        ),
+        _Signal(name, F.when(F.isnotnull(entries), F.greatest(amount, F.lit(0.0))), exposure)
+        for amounts, entries, exposure in ((counts, "behaviors", _METERS), (minutes, "speeding", _DRIVE_MS))
+        for name, amount in amounts
     ]
 
 
@@ -46,7 +47,7 @@ def _observations(weekly: DataFrame, signals: Sequence[_Signal]) -> DataFrame:
 
     The service begins and ceases to report behaviors, which is no anomaly of any one tag.
     """
-    values = {f"observed_{n}": F.greatest(s.observed, F.lit(0.0)) for n, s in enumerate(signals)}
+    values = {f"observed_{n}": signal.observed for n, signal in enumerate(signals)}
     counted = materialize(weekly.withColumns(values).drop("behaviors", "speeding"))
     reported = counted.groupBy("week_start").agg(
         F.array(*(F.max(name) > 0 for name in values)).alias("reported")

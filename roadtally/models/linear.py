@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -21,25 +23,37 @@ class LinearModel:
         return sum(terms, F.lit(self.intercept))
 
 
-def fit_linear(
-    rows: DataFrame,
-    features: Mapping[str, Column],
-    label: Column,
-    weight: Column,
-    family: str,
-    ridge: float,
+def _fit(
+    estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column, weight: Column
 ) -> LinearModel:
-    """Fit by weighted least squares, once for `gaussian` and iterated for `binomial`.
-
-    Tasks send on only their normal equations. The ridge keeps those solvable when a feature is
-    constant or repeats another.
-    """
     values = F.array(*(feature.cast("double") for feature in features.values()))
-    examples = rows.select(
-        array_to_vector(values).alias("features"),
-        label.cast("double").alias("label"),
-        weight.cast("double").alias("weight"),
+    fitted = estimator.fit(
+        rows.select(
+            array_to_vector(values).alias("features"),
+            label.cast("double").alias("label"),
+            weight.cast("double").alias("weight"),
+        )
     )
-    estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge, tol=1e-3)
-    fitted = estimator.fit(examples)
-    return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+    return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients.toArray()))))
+
+
+def fit_least_squares(
+    rows: DataFrame, features: Mapping[str, Column], label: Column, weight: Column
+) -> LinearModel:
+    """Fit in one pass, in which tasks send on only their normal equations.
+
+    A faint ridge keeps those solvable when a feature is constant or repeats another.
+    """
+    return _fit(GeneralizedLinearRegression(weightCol="weight", regParam=1e-5), rows, features, label, weight)
+
+
+def fit_log_odds(
+    rows: DataFrame, features: Mapping[str, Column], label: Column, weight: Column
+) -> LinearModel:
+    """Fit a logistic regression.
+
+    The solver has a line search. Reweighted least squares would take fewer passes, but it
+    diverges when rows stand for thousands of examples each.
+    """
+    estimator = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5)
+    return _fit(estimator, rows, features, label, weight)

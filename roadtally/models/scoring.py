@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.nested import behavior_count, other_behavior_count, speeding_ms
 from roadtally.functions.units import METERS_PER_KM
-from roadtally.models.linear import LinearModel, fit_linear
+from roadtally.models.linear import LinearModel, fit_least_squares
 from roadtally.operators.safety import SEVERITY_COLUMNS
 from roadtally.operators.scores import SCORE_KEY, commonest_behaviors
 from roadtally.workspace import materialize_measuring
@@ -64,7 +64,7 @@ class ScoreModel:
         behaviors = commonest_behaviors(examples, _OWN_WEIGHTS)
         reliability = F.least(F.col("drive_distance_meters") / (_RELIABLE_KM * METERS_PER_KM), F.lit(1))
         weight = (reliability * F.exp(log_score) / BEST_SCORE) ** 2
-        return cls(behaviors, fit_linear(examples, _features(behaviors), log_score, weight, "gaussian", 1e-5))
+        return cls(behaviors, fit_least_squares(examples, _features(behaviors), log_score, weight))
 
     def predict(self, scores: DataFrame) -> DataFrame:
         """A `predicted_score` for each distinct row that has driving time and distance."""

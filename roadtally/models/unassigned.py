@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadtally.functions import localtime
 from roadtally.functions.assignment import is_unassigned
 from roadtally.functions.units import MS_PER_MINUTE
-from roadtally.models.linear import LinearModel, fit_linear
+from roadtally.models.linear import LinearModel, fit_log_odds
 from roadtally.operators.skew import lookup
 from roadtally.operators.trips import TRIP_KEY, started
 from roadtally.rules import DEFAULT_RULES, Rules
@@ -100,7 +100,7 @@ class UnassignedModel:
             .groupBy(record.alias("record"), *_BANDS, "unassigned")
             .agg(F.sum("count").alias("trips"))
         )
-        weights = fit_linear(alike, _features(), F.col("unassigned"), F.col("trips"), "binomial", 1e-3)
+        weights = fit_log_odds(alike, _features(), F.col("unassigned"), F.col("trips"))
         return cls(records, fleet_rate, weights)
 
     def predict(self, examples: DataFrame) -> DataFrame:

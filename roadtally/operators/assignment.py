@@ -15,6 +15,7 @@ from roadtally.functions.assignment import (
     summed_trip_counts,
     trip_counts,
 )
+from roadtally.operators.groups import Groups
 from roadtally.operators.skew import lookup, top_rows
 from roadtally.operators.trips import current_versions, started, with_week
 from roadtally.rules import DEFAULT_RULES, Rules
@@ -75,7 +76,7 @@ def trip_details(trips: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RU
 def drilldown(trips: DataFrame, vehicles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weekly counts per vehicle with subtotals per tag, per group and for the fleet.
 
-    `vehicles` is the result of `labelled_vehicles`. Unlisted vehicles count as ungrouped.
+    `vehicles` is the result of `Groups.label`. Unlisted vehicles count as ungrouped.
     """
     path = ["week_start", "group_name", "tag_id", "vehicle_id"]
     levels_up = F.bit_count(F.grouping_id())
@@ -135,14 +136,14 @@ def vehicle_trend(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def per_group_at_the_time(
-    trips: DataFrame, history: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES
+    trips: DataFrame, history: DataFrame, groups: Groups, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Weekly counts that credit each trip to the group that its vehicle was in when it started.
 
     `history` holds one row per change of placement, so a trip is compared with its vehicle's few
     moves and not with every pull of the vehicle list.
     """
-    stays = history.join(groups, F.col("parent_tag_id") == F.col("group_id")).select(
+    stays = groups.attach(history, "parent_tag_id").select(
         "vehicle_id", "group_name", "valid_from", "valid_to"
     )
     start = localtime.to_timestamp("start_ms")

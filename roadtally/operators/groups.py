@@ -1,12 +1,14 @@
 """Reporting groups, and which vehicles belong to them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.nested import first_tag
 from roadtally.operators.skew import lookup
 from roadtally.rules import DEFAULT_RULES, Rules
 
+MAX_INLINED_GROUPS = 200
+
 
 def reporting_groups(tags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The tags named exactly like a reporting group. Several tags may share one name."""
@@ -15,12 +17,6 @@ def reporting_groups(tags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
-def for_each_group(rows: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Repeat each row for every group, through an equi-join on the configured names."""
-    names = F.lit(sorted(set(rules.group_names))).cast("array<string>")
-    return rows.withColumn("group_name", F.explode(names)).join(groups, "group_name")
-
-
 def _placements(vehicles: DataFrame) -> DataFrame:
     return vehicles.select(
         F.col("id").alias("vehicle_id"),
@@ -31,39 +27,69 @@ def _placements(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def _with_group(vehicles: DataFrame, tags: DataFrame, rules: Rules) -> DataFrame:
-    groups = reporting_groups(tags, rules)
-    return (
-        _placements(vehicles)
-        .join(groups, F.col("parent_tag_id") == F.col("group_id"), "left")
-        .drop("parent_tag_id")
-        .fillna({"group_name": rules.ungrouped_label})
-    )
-
-
 def primary_tags(vehicles: DataFrame) -> DataFrame:
     """Each vehicle once, with the id, name and parent of its first tag."""
     return _placements(vehicles).dropDuplicates(["vehicle_id"])
 
 
-def labelled_vehicles(
-    vehicles: DataFrame, tags: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Each vehicle once, with its group or else with the label for ungrouped vehicles."""
-    return _with_group(vehicles, tags, rules).dropDuplicates(["vehicle_id"])
+class Groups:
+    """The reporting groups, ready to be matched against large tables.
 
+    The tag table grows with the fleet, so Spark cannot foresee how few groups it holds, and would
+    shuffle vehicles and scores on a handful of very hot ids. The groups are therefore looked up
+    first. Up to `MAX_INLINED_GROUPS` become constants of the plan, which need no shuffle and can
+    be pushed into a scan; any more are joined as a table.
+    """
 
-def group_members(vehicles: DataFrame, tags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The vehicles that the scorecard covers, each once.
+    def __init__(self, tags: DataFrame, rules: Rules = DEFAULT_RULES):
+        self.rules = rules
+        self._table = reporting_groups(tags, rules)
+        found = self._table.take(MAX_INLINED_GROUPS + 1)
+        self._names = dict(sorted(found)) if 0 < len(found) <= MAX_INLINED_GROUPS else None
+
+    def _name_by_id(self) -> Column:
+        return F.create_map(*(F.lit(text) for pair in self._names.items() for text in pair))
+
+    def attach(self, rows: DataFrame, id_column: str, how: str = "inner") -> DataFrame:
+        """Add the `group_id` and `group_name` that `id_column` names, as an inner or left join."""
+        tag_id = F.col(id_column)
+        if self._names is None:
+            return rows.join(self._table, tag_id == F.col("group_id"), how)
+        is_group = tag_id.isin(*self._names)
+        return (rows if how == "left" else rows.where(is_group)).withColumns(
+            {"group_id": F.when(is_group, tag_id), "group_name": self._name_by_id()[tag_id]}
+        )
 
-    A vehicle belongs to the parent named in its own copy of its first tag. Later tags and higher
-    ancestors play no part. The result is partitioned by vehicle, ready to be joined to trips.
-    """
-    return (
-        _with_group(vehicles, tags, rules)
-        .where(F.col("group_name").isin(*rules.group_names))
-        .dropDuplicates(["vehicle_id"])
-    )
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Each of `rows` once for every group."""
+        if self._names is None:
+            names = F.lit(sorted(set(self.rules.group_names))).cast("array<string>")
+            return rows.withColumn("group_name", F.explode(names)).join(self._table, "group_name")
+        return rows.select("*", F.explode(self._name_by_id()).alias("group_id", "group_name"))
+
+    def label(self, vehicles: DataFrame) -> DataFrame:
+        """Each vehicle once, with its group or else with the label for ungrouped vehicles."""
+        return self._place(vehicles, "left").fillna({"group_name": self.rules.ungrouped_label})
+
+    def members(self, vehicles: DataFrame) -> DataFrame:
+        """The vehicles that the scorecard covers, each once.
+
+        A vehicle belongs to the parent named in its own copy of its first tag; later tags and
+        higher ancestors play no part. Ungrouped vehicles count only if their label is among the
+        group names. The result is partitioned by vehicle, ready to be joined to trips.
+        """
+        if self.rules.ungrouped_label in self.rules.group_names:
+            return self.label(vehicles)
+        return self._place(vehicles, "inner")
+
+    def _place(self, vehicles: DataFrame, how: str) -> DataFrame:
+        placed = self.attach(_placements(vehicles), "parent_tag_id", how)
+        return placed.drop("parent_tag_id").dropDuplicates(["vehicle_id"])
+
+
+def group_members(vehicles: DataFrame, tags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`Groups.members`, for a job that needs the groups for nothing else."""
+    return Groups(tags, rules).members(vehicles)
 
 
 def tag_entries(vehicles: DataFrame) -> DataFrame:
@@ -82,13 +108,14 @@ def tag_entries(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def coverage(
-    trips: DataFrame, vehicles: DataFrame, tags: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def coverage(trips: DataFrame, vehicles: DataFrame, groups: Groups) -> DataFrame:
     """For every vehicle that is listed or has trips: whether it is counted, and if not, why."""
-    group_ids = reporting_groups(tags, rules).select("group_id")
+    entries = tag_entries(vehicles)
+    for id_column, flag in (("parent_tag_id", "under_group"), ("tag_id", "is_group")):
+        matched = groups.attach(entries, id_column, "left")
+        entries = matched.withColumn(flag, F.isnotnull("group_id")).drop("group_id", "group_name")
     is_first, is_later = F.col("position") == 1, F.col("position") > 1
-    under_group, is_group = F.isnotnull("parent_group"), F.isnotnull("own_group")
+    under_group, is_group = F.col("under_group"), F.col("is_group")
     status = (
         F.when(F.max("position") == 0, "no_tags")
         .when(F.bool_or(is_first & under_group), "counted")
@@ -96,13 +123,7 @@ def coverage(
         .when(F.bool_or(is_later & (under_group | is_group)), "later_tag")
         .otherwise("outside")
     )
-    listed = (
-        tag_entries(vehicles)
-        .join(group_ids.toDF("parent_group"), F.expr("parent_tag_id = parent_group"), "left")
-        .join(group_ids.toDF("own_group"), F.expr("tag_id = own_group"), "left")
-        .groupBy("vehicle_id")
-        .agg(status.alias("status"))
-    )
+    listed = entries.groupBy("vehicle_id").agg(status.alias("status"))
     driven = trips.groupBy("vehicle_id").agg(F.count("*").alias("trips"))
     return listed.join(driven, "vehicle_id", "full").fillna({"status": "unlisted", "trips": 0})
 

@@ -81,6 +81,17 @@ class Period:
         return (instant_ms >= self.start_ms(zone)) & (instant_ms < self.stop_ms(zone))
 
 
+def distinct_last_days(periods: Sequence[Period]) -> list[date]:
+    """The periods' last days. Each identifies a load, so none may occur twice."""
+    if not periods:
+        raise InvalidPeriod("no period was given")
+    last_days = [period.last_day for period in periods]
+    [(day, uses)] = Counter(last_days).most_common(1)
+    if uses > 1:
+        raise InvalidPeriod(f"{uses} periods end on {day}, but the last day identifies a load")
+    return last_days
+
+
 def day_frame(spark: SparkSession, **columns: Sequence[date]) -> DataFrame:
     """A table of date columns from a job's arguments."""
     return spark.createDataFrame(
@@ -106,13 +117,7 @@ class Periods:
 
     @classmethod
     def of(cls, spark: SparkSession, periods: Sequence[Period]) -> "Periods":
-        if not periods:
-            raise InvalidPeriod("no period was given")
-        first_days = [period.first_day for period in periods]
-        last_days = [period.last_day for period in periods]
-        day, uses = Counter(last_days).most_common(1)[0]
-        if uses > 1:
-            raise InvalidPeriod(f"{uses} periods end on {day}, but the last day identifies a load")
+        first_days, last_days = [period.first_day for period in periods], distinct_last_days(periods)
         return cls(
             day_frame(spark, first_day=first_days, last_day=last_days),
             Period(min(first_days), max(last_days)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadtally.functions import localtime
 from roadtally.functions.nested import behavior_count, other_behavior_count, speeding_ms
 from roadtally.functions.units import hours, kilometers
-from roadtally.operators.groups import for_each_group
+from roadtally.operators.groups import Groups
 from roadtally.operators.history import LEGACY_OFFSET_HOURS
 from roadtally.operators.periods import Period
 from roadtally.rules import DEFAULT_RULES, Rules
@@ -145,22 +145,18 @@ def complete_matrix(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     ).distinct()
 
 
-def scores_of_groups(
-    scores: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def scores_of_groups(scores: DataFrame, groups: Groups, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The wide table for the groups' own tags. Other tags are dropped before flattening."""
-    own = scores.join(groups.select(F.col("group_id").alias("tag_id")), "tag_id", "left_semi")
+    own = groups.attach(scores, "tag_id")
     renamed = {"tag_id": "group_id", "tag_score": "group_score"}
     return pivot_events(own, rules).withColumnsRenamed(renamed)
 
 
-def group_score_grid(
-    scores: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def group_score_grid(scores: DataFrame, groups: Groups, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every group for every scored period and score type, with its score where it has one."""
     end_ms = localtime.parse_iso("end_time")
     return (
-        for_each_group(scores.select(*REQUEST).distinct(), groups, rules)
+        groups.repeat(scores.select(*REQUEST).distinct())
         .join(scores_of_groups(scores, groups, rules), ["group_id", *REQUEST], "left")
         .select(
             "group_id",

@@ -20,7 +20,7 @@ from roadtally.sources.cursors import CursorWalk
 from roadtally.sources.landing import Landing
 from roadtally.sources.records import all_responses
 from roadtally.sources.tables import Fleet
-from roadtally.sources.trip_responses import parse_trips, request_outcomes
+from roadtally.sources.trip_responses import first_good_trips, parse_attempts, request_outcomes
 from roadtally.workspace import materialize
 
 
@@ -64,26 +64,32 @@ class PageLoader:
 
     def load(self, period: Period) -> int:
         """Load `period` unless it is stored; return the rows written."""
-        wanted = Periods.of(self.landing.spark, [period])
-        return load_once(wanted, self._build, self.target, self.earlier_loads)
+        return load_once([period], self._build, self.target, self.earlier_loads)
 
     def _build(self, periods: Periods) -> DataFrame:
         """The rows of a single period. The side tables are written on the way."""
         require_recognizable_cutoffs(periods, self.rules)
         period = periods.span
-        list_pages, trip_pages = self.landing.list_pages, self.landing.trip_pages
+        list_pages = self.landing.list_pages
+        attempts = materialize(parse_attempts(self.landing.trip_pages))
         walk = CursorWalk(list_pages)
         pages = walk.accepted_pages()
         fleet = Fleet(
-            trips=parse_trips(trip_pages),
+            trips=first_good_trips(attempts),
             vehicles=materialize(lists.parse_vehicles(pages)),
             tags=materialize(lists.parse_tags(pages)),
             scores=lists.parse_scores(pages),
         )
-        malformed = all_responses(list_pages, trip_pages).where(responses.response_error() == "malformed")
-        self._set_aside(malformed, period, "malformed_responses")
-        self._set_aside(walk.summary().where(~F.col("finished")), period, "unfinished_scans")
-        skipped = self._set_aside(self._unanswered(fleet, trip_pages, period), period, "skipped_vehicles")
+
+        def set_aside(rows: DataFrame, name: str) -> DataFrame:
+            return replace_table(rows, f"{self.side_path}/{period.last_day}/{name}")
+
+        malformed_lists = list_pages.where(responses.response_error() == "malformed")
+        malformed_trips = attempts.where(F.col("error") == "malformed")
+        set_aside(all_responses(malformed_lists, malformed_trips), "malformed_responses")
+        set_aside(walk.summary().where(~F.col("finished")), "unfinished_scans")
+        skipped = set_aside(self._unanswered(fleet, attempts, period), "skipped_vehicles")
+
         rows = scorecard(fleet, periods, self.rules)
         if self.strict:
             self._require_complete(pages, skipped, period)
@@ -91,9 +97,9 @@ class PageLoader:
         per_group = skipped.groupBy("group_id").agg(F.count("*").alias("skipped_vehicles"))
         return rows.join(per_group, "group_id", "left").fillna(0, ["skipped_vehicles"])
 
-    def _unanswered(self, fleet: Fleet, trip_pages: DataFrame, period: Period) -> DataFrame:
+    def _unanswered(self, fleet: Fleet, attempts: DataFrame, period: Period) -> DataFrame:
         for_period = F.col("period_start_ms") == period.start_ms(self.rules.zone)
-        answered = trip_pages.where(for_period & responses.is_good()).select("vehicle_id").distinct()
+        answered = attempts.where(for_period & F.isnull("error")).select("vehicle_id").distinct()
         members = group_members(fleet.vehicles, fleet.tags, self.rules)
         return members.join(answered, "vehicle_id", "left_anti")
 
@@ -108,6 +114,3 @@ class PageLoader:
             gaps.append(f"no trips of {unanswered} vehicles")
         if gaps:
             raise IncompleteExtract(f"the landing for {period} has {'; '.join(gaps)}")
-
-    def _set_aside(self, rows: DataFrame, period: Period, name: str) -> DataFrame:
-        return replace_table(rows, f"{self.side_path}/{period.last_day}/{name}")

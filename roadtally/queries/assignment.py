@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import assignment
-from roadtally.operators.groups import labelled_vehicles, reporting_groups
+from roadtally.operators.groups import Groups
 from roadtally.operators.placements import placement_history
 from roadtally.queries import sql_parts as sql
 from roadtally.queries.fleet import vehicle_groups
@@ -38,7 +38,7 @@ FROM fleet_trips JOIN members USING (vehicle_id)
 def assignment_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly assignment from the whole fleet down to group, tag and vehicle."""
     tables = Tables(spark, data_dir)
-    return assignment.drilldown(tables.trips, labelled_vehicles(tables.vehicles, tables.tags))
+    return assignment.drilldown(tables.trips, Groups(tables.tags).label(tables.vehicles))
 
 
 ASSIGNMENT_DRILLDOWN_SQL = f"""
@@ -111,7 +111,7 @@ def assignment_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly assignment by the group that each vehicle was in at the time of the trip."""
     tables = Tables(spark, data_dir)
     history = placement_history(tables.snapshots)
-    return assignment.per_group_at_the_time(tables.trips, history, reporting_groups(tables.tags))
+    return assignment.per_group_at_the_time(tables.trips, history, Groups(tables.tags))
 
 
 ASSIGNMENT_POINT_IN_TIME_SQL = f"""

@@ -35,7 +35,7 @@ VEHICLE_GROUPS_SQL = f"WITH {sql.MEMBERS} FROM members"
 def vehicle_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the scorecard counts each vehicle, why not, and how many trips that affects."""
     tables = Tables(spark, data_dir)
-    return groups.coverage(tables.trips, tables.vehicles, tables.tags)
+    return groups.coverage(tables.trips, tables.vehicles, groups.Groups(tables.tags))
 
 
 VEHICLE_COVERAGE_AUDIT_SQL = f"""

@@ -14,7 +14,12 @@ from roadtally.sinks.parquet import write_table
 from roadtally.sources import lists, records
 from roadtally.sources.cursors import CursorWalk
 from roadtally.sources.tables import Tables
-from roadtally.sources.trip_responses import REQUEST_KEY, outstanding_requests, parse_trips
+from roadtally.sources.trip_responses import (
+    REQUEST_KEY,
+    first_good_trips,
+    outstanding_requests,
+    parse_attempts,
+)
 from roadtally.workspace import scratch_folder
 
 FETCHED_WEEKS = tuple(Period(date(2023, 1, 9), date(2023, 1, 22)).weeks())
@@ -145,7 +150,7 @@ FROM ({PARSED_SCORES_SQL})
 
 def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trip table, written from each request's first good response."""
-    trips = parse_trips(Tables(spark, data_dir).trip_pages)
+    trips = first_good_trips(parse_attempts(Tables(spark, data_dir).trip_pages))
     return write_table(trips, scratch_folder(spark, "trips")).drop("distance_meters", "landed_at")
 
 

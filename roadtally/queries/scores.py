@@ -67,7 +67,7 @@ def score_matrix_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reporting group's score for every scored period and score type, gaps included."""
     tables = Tables(spark, data_dir)
-    return scores.group_score_grid(tables.scores, groups.reporting_groups(tables.tags))
+    return scores.group_score_grid(tables.scores, groups.Groups(tables.tags))
 
 
 GROUP_SCORES_SQL = f"""

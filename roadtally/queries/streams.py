@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadtally import schemas
 from roadtally.functions import localtime
 from roadtally.queries import sql_parts as sql
-from roadtally.queries.fleet import reporting_groups, vehicle_groups
+from roadtally.queries.fleet import vehicle_groups
 from roadtally.queries.ingest import GOOD_TRIP_PAGES_SQL
 from roadtally.sources.tables import Tables
 from roadtally.streaming.files import Feed, Inbox, replay
@@ -111,8 +111,9 @@ QUALIFY row_number() OVER (
 
 def stream_group_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that joined, left or changed a reporting group, as each new list showed it."""
-    pulls = _feed(Tables(spark, data_dir).snapshots, schemas.VEHICLE_SNAPSHOTS, F.col("pulled_at"))
-    job = GroupMoves(reporting_groups(spark, data_dir), scratch_folder(spark, "group-moves"))
+    tables = Tables(spark, data_dir)
+    pulls = _feed(tables.snapshots, schemas.VEHICLE_SNAPSHOTS, F.col("pulled_at"))
+    job = GroupMoves(tables.tags, scratch_folder(spark, "group-moves"))
     replay([pulls], job.writer(pulls.inbox.stream()))
     return job.read()
 

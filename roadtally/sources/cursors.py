@@ -114,4 +114,4 @@ class CursorWalk:
         """The rows of `list_pages` on the chains of finished scans. Half a list is never used."""
         finished = self._entries.join(self._dead_ends, SCAN, "left_anti").select("stretch", "entry")
         accepted = self._cursors.join(finished, "stretch").where(F.col("response_id") >= F.col("entry"))
-        return self._list_pages.join(accepted.select("response_id"), "response_id", "left_semi")
+        return self._list_pages.join(materialize(accepted.select("response_id")), "response_id", "left_semi")

@@ -39,16 +39,25 @@ def _flatten(pages: DataFrame, entries: Column | str) -> DataFrame:
     )
 
 
-def parse_trips(trip_pages: DataFrame) -> DataFrame:
-    """The trips of each request's first good response, stamped with the vehicle asked for."""
-    good = trip_pages.where(responses.is_good()).select(
+def parse_attempts(trip_pages: DataFrame) -> DataFrame:
+    """Each response with its `error`, or else with typed `entries` in place of its body."""
+    is_good = F.isnull("error")
+    return trip_pages.withColumn("error", responses.response_error()).withColumns(
+        {"entries": F.when(is_good, trip_entries()), "body": F.when(~is_good, F.col("body"))}
+    )
+
+
+def first_good_trips(attempts: DataFrame) -> DataFrame:
+    """From `parse_attempts`, each request's first good trips, stamped with the vehicle asked for."""
+    ranked = attempts.select(
         "request_id",
+        F.isnull("error").alias("is_good"),
         (-F.col("attempt")).alias("earliness"),
         "vehicle_id",
         "fetched_at",
-        trip_entries().alias("entries"),
+        "entries",
     )
-    return _flatten(greatest_rows(good, ["request_id"], ["earliness"]), "entries")
+    return _flatten(greatest_rows(ranked, ["request_id"], ["is_good", "earliness"]), "entries")
 
 
 def fetched_deliveries(trip_pages: DataFrame) -> DataFrame:

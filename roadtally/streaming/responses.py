@@ -96,8 +96,12 @@ class FetchHealth:
         )
         if self.forget_after:
             attempts = attempts.withWatermark("time", self.forget_after)
+        # Streaming deduplication has no map-side step, so copies first meet per input partition.
+        key = ["source", "id", "attempt", "time"]
         windows = (
-            attempts.dropDuplicates(["source", "id", "attempt", "time"])
+            attempts.withColumn("salt", F.spark_partition_id())
+            .dropDuplicates([*key, "salt"])
+            .dropDuplicates(key)
             .groupBy("source", F.window("time", self.length, self.slide))
             .agg(
                 F.count("*").alias("responses"),

@@ -8,7 +8,7 @@ from roadtally import schemas
 from roadtally.functions import localtime
 from roadtally.functions.assignment import summed_trip_counts, trip_counts
 from roadtally.operators.assignment import roll_up
-from roadtally.operators.groups import for_each_group, group_members, reporting_groups
+from roadtally.operators.groups import Groups
 from roadtally.operators.periods import cutoff
 from roadtally.operators.scores import (
     event_cells,
@@ -42,8 +42,8 @@ class LiveScorecard:
 
     def __init__(self, vehicles: DataFrame, tags: DataFrame, path: str, rules: Rules = DEFAULT_RULES):
         self.rules = rules
-        self._groups = reporting_groups(tags, rules)
-        self._members = materialize(group_members(vehicles, tags, rules).select("vehicle_id", "group_name"))
+        self._groups = Groups(tags, rules)
+        self._members = materialize(self._groups.members(vehicles).select("vehicle_id", "group_name"))
         schema = f"{scorecard_schema(rules)}, has_trips BOOLEAN, week_start DATE"
         self.table = VersionedTable(tags.sparkSession, path, schema, "week_start")
 
@@ -51,8 +51,7 @@ class LiveScorecard:
         """One query over both streams, so that the table has a single writer."""
         trips = with_week(trips, self.rules).select("week_start", "vehicle_id", "driver_id")
         own_scores = (
-            only_weekly(scores, self.rules)
-            .join(self._groups, F.col("tag_id") == F.col("group_id"))
+            self._groups.attach(only_weekly(scores, self.rules), "tag_id")
             .select("week_start", "group_id", "group_name", *measures(), "behaviors", "speeding")
             .withColumnRenamed("tag_score", "group_score")
         )
@@ -82,9 +81,7 @@ class LiveScorecard:
         """Every group in every week of `driven`, with its trips if it has any."""
         weeks = driven.select("week_start", F.lit(True).alias("has_trips")).distinct()
         key = ["week_start", "group_name"]
-        return for_each_group(weeks, self._groups, self.rules).join(
-            roll_up(driven, self._members, *key), key, "left"
-        )
+        return self._groups.repeat(weeks).join(roll_up(driven, self._members, *key), key, "left")
 
     def _add_up(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
         return (

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadtally.functions.nested import first_tag
+from roadtally.operators.groups import Groups
 from roadtally.operators.skew import greatest_rows
+from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import AppendOnceTable
 from roadtally.sinks.versioned import VersionedTable
 from roadtally.streaming.files import for_each_batch
@@ -25,16 +27,17 @@ class GroupMoves:
     ignored, since announcements cannot be taken back.
     """
 
-    def __init__(self, groups: DataFrame, path: str):
-        self.groups = groups
-        self.last_seen = VersionedTable(groups.sparkSession, f"{path}/last_seen", LAST_SEEN)
-        self.moves = AppendOnceTable(groups.sparkSession, f"{path}/moves", MOVES, "batch")
+    def __init__(self, tags: DataFrame, path: str, rules: Rules = DEFAULT_RULES):
+        self._groups = Groups(tags, rules)
+        self.last_seen = VersionedTable(tags.sparkSession, f"{path}/last_seen", LAST_SEEN)
+        self.moves = AppendOnceTable(tags.sparkSession, f"{path}/moves", MOVES, "batch")
 
     def writer(self, snapshots: DataFrame) -> DataStreamWriter:
         parents = snapshots.select(
             F.col("id").alias("vehicle_id"), "pulled_at", first_tag("parent_tag_id").alias("parent")
         )
-        return for_each_batch(parents, self._absorb, self.last_seen.path)
+        placed = self._groups.attach(parents, "parent", "left").select("vehicle_id", "pulled_at", "group_id")
+        return for_each_batch(placed, self._absorb, self.last_seen.path)
 
     def read(self) -> DataFrame:
         return self.moves.read().drop("batch")
@@ -46,8 +49,7 @@ class GroupMoves:
             batch.distinct()
             .join(known.select("vehicle_id", F.col("pulled_at").alias("known_until")), "vehicle_id", "left")
             .where(F.isnull("known_until") | (F.col("pulled_at") > F.col("known_until")))
-            .join(self.groups, F.col("parent") == F.col("group_id"), "left")
-            .select(known.columns)
+            .drop("known_until")
         )
         in_order = Window.partitionBy("vehicle_id").orderBy("pulled_at")
         with cached(known.unionByName(fresh)) as pulls:

@@ -21,7 +21,7 @@ def _records(call: Call) -> list[dict]:
     if call.endpoint == "tags":
         return _tags(TAGS)
     if call.endpoint == "vehicles":
-        return [{"id": int(vehicle_id), "name": name, "tags": _tags(tags)} for vehicle_id, name, tags in VEHICLES]
+        return [{"id": int(number), "name": name, "tags": _tags(tags)} for number, name, tags in VEHICLES]
     asked = [call.params[name] for name in ("scoreType", "startTime", "endTime")]
     return [
         {

@@ -32,7 +32,8 @@ def test_driver_counts_are_within_five_percent(spark, any_tables):
     assert [row[:3] for row in rows] == sorted((*key, len(ids)) for key, ids in exact.items())
     for week, group, _, *estimated in rows:
         for weeks, estimate in zip((1, 4), estimated):
-            ids = {id_ for back in range(weeks) for id_ in exact.get((week - timedelta(weeks=back), group), [])}
+            mondays = [week - timedelta(weeks=back) for back in range(weeks)]
+            ids = {driver_id for monday in mondays for driver_id in exact.get((monday, group), [])}
             assert estimate == pytest.approx(len(ids - {None, "", "0"}), rel=0.05, abs=2)
 
 

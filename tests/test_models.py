@@ -1,6 +1,7 @@
 """The models, measured on data that they did not learn from."""
 
 import math
+import os
 from datetime import date
 
 import numpy as np
@@ -21,22 +22,37 @@ SPLIT_DAY = date(2022, 12, 19)
 WEEKS = Period(date(2024, 1, 1), date(2024, 4, 21)).weeks()
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1", "awkward"])
+def tables(request):
+    """Fitting can go wrong at one size only, so both sizes of the sample data are used."""
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+@pytest.fixture
+def learnable(tables, awkward_tables):
+    """The awkward tables are pure noise, on which only the shape of a result can be checked."""
+    return tables != awkward_tables
+
+
 def fetch(folder, statement):
     return sql_over(folder).sql(statement).fetchall()
 
 
 def tuples(frame, columns):
-    return frame[columns].astype(object).where(frame[columns].notna(), None).itertuples(index=False, name=None)
+    chosen = frame[columns]
+    return chosen.astype(object).where(chosen.notna(), None).itertuples(index=False, name=None)
 
 
-def test_unassigned_trips_are_ranked_above_the_others(spark, any_tables, sample_tables):
-    scored = predictions.unassigned_trip_model(spark, any_tables).toPandas()
+def test_unassigned_trips_are_ranked_above_the_others(spark, tables, learnable):
+    scored = predictions.unassigned_trip_model(spark, tables).toPandas()
     labels = f"""WITH {DATED} SELECT vehicle_id, start_ms, bool_or(driver_id IS NOT DISTINCT FROM '0')
                  FROM dated WHERE trip_date >= '{SPLIT_DAY}' GROUP BY ALL"""
 
-    assert_same_rows(tuples(scored, ["vehicle_id", "start_ms", "unassigned"]), fetch(any_tables, labels))
+    assert_same_rows(tuples(scored, ["vehicle_id", "start_ms", "unassigned"]), fetch(tables, labels))
     assert scored.probability.between(0, 1).all()
-    if any_tables == sample_tables:
+    if learnable:
         positives, negatives = scored.unassigned.sum(), (~scored.unassigned).sum()
         rank_sum = scored.probability.rank()[scored.unassigned].sum()
         assert (rank_sum - positives * (positives + 1) / 2) / (positives * negatives) >= 0.7
@@ -59,37 +75,37 @@ def test_a_past_without_unassigned_trips_gives_a_low_probability():
     assert rows_of(predict_unassigned(trips, SPLIT_DAY), "probability") == [(pytest.approx(0.1),)]
 
 
-def test_estimated_scores_beat_the_mean_by_far(spark, any_tables, sample_tables):
-    scored = predictions.tag_score_model(spark, any_tables).toPandas()
+def test_estimated_scores_beat_the_mean_by_far(spark, tables, learnable):
+    scored = predictions.tag_score_model(spark, tables).toPandas()
     used = "SELECT DISTINCT * FROM tag_scores WHERE drive_time_milliseconds > 0 AND drive_distance_meters > 0"
     learned = "tag_score IS NOT NULL AND end_time < '2022-12-20'"
     key = ["tag_id", "score_type", "start_time", "end_time", "tag_score"]
 
-    expected = fetch(any_tables, f"SELECT {', '.join(key)} FROM ({used}) WHERE NOT ({learned})")
+    expected = fetch(tables, f"SELECT {', '.join(key)} FROM ({used}) WHERE NOT ({learned})")
     assert_same_rows(tuples(scored, key), expected)
     assert scored.predicted_score.between(0, 100).all()
-    if any_tables == sample_tables:
-        [(mean,)] = fetch(any_tables, f"SELECT avg(tag_score) FROM ({used}) WHERE {learned}")
+    if learnable:
+        [(mean,)] = fetch(tables, f"SELECT avg(tag_score) FROM ({used}) WHERE {learned}")
         error = (scored.predicted_score - scored.tag_score).abs().mean()
         assert error <= 0.25 * (mean - scored.tag_score).abs().mean()
 
 
 def test_the_score_model_recovers_a_known_formula():
     rows = [
-        (str(count), "vehicle", "", "", round(100 * math.exp(-0.02 * count)), HOUR, 10**6, [("swerve", count)])
-        for count in range(40)
+        (str(n), "vehicle", "", "", round(100 * math.exp(-0.02 * n)), HOUR, 10**6, [("swerve", n)])
+        for n in range(40)
     ]
     model = ScoreModel.fit(table(schemas.SCORES, rows))
     assert model.weights.weights["swerve per 1,000 km"] == pytest.approx(-0.02, rel=0.02)
 
 
-def test_clusters_are_tight_and_settled(spark, any_tables):
-    found = predictions.vehicle_usage_clusters(spark, any_tables).toPandas()
+def test_clusters_are_tight_and_settled(spark, tables):
+    found = predictions.vehicle_usage_clusters(spark, tables).toPandas()
     profiles = f"""WITH {DATED}
         SELECT vehicle_id, avg(end_ms - start_ms) / 60000, count(*) / count(DISTINCT trip_date),
                avg((hour(local_start) NOT BETWEEN 5 AND 19)::INT)
         FROM dated WHERE end_ms - start_ms BETWEEN 1 AND {DAY} GROUP BY ALL"""
-    assert_same_rows(tuples(found, ["vehicle_id", *usage.FEATURES]), fetch(any_tables, profiles))
+    assert_same_rows(tuples(found, ["vehicle_id", *usage.FEATURES]), fetch(tables, profiles))
 
     points, labels = found[list(usage.FEATURES)].to_numpy(), found.cluster.to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -107,18 +123,18 @@ def test_fewer_distinct_vehicles_than_clusters_are_still_labelled(minutes):
     assert len(set(rows_of(clustered, "cluster"))) == len(set(minutes))
 
 
-def test_the_forecast_beats_each_groups_mean(spark, any_tables, sample_tables):
-    forecast = predictions.group_trip_forecast(spark, any_tables).toPandas()
+def test_the_forecast_beats_each_groups_mean(spark, tables, learnable):
+    forecast = predictions.group_trip_forecast(spark, tables).toPandas()
     counts = f"WITH {GROUP_TRIPS} SELECT (group_name, trip_date), count(*) FROM group_trips GROUP BY ALL"
     means = f"""WITH {GROUP_TRIPS} SELECT group_name, count(*) / 119 FROM group_trips
                 WHERE trip_date BETWEEN '2022-09-05' AND '2023-01-01' GROUP BY ALL"""
-    counts, means = dict(fetch(any_tables, counts)), dict(fetch(any_tables, means))
+    counts, means = dict(fetch(tables, counts)), dict(fetch(tables, means))
 
     days = [(group, date(2023, 1, day)) for group in means for day in range(2, 16)]
     actual = tuples(forecast, ["group_name", "trip_date", "actual_trips"])
     assert_same_rows(actual, [(*key, counts.get(key, 0)) for key in days])
     assert (forecast.forecast_trips >= 0).all()
-    if any_tables == sample_tables:
+    if learnable:
         error = (forecast.forecast_trips - forecast.actual_trips).abs().sum()
         assert error <= 0.8 * (forecast.group_name.map(means) - forecast.actual_trips).abs().sum()
 
@@ -158,12 +174,12 @@ def test_planted_anomalies_are_found_and_ordinary_noise_is_not():
     ]
 
 
-def test_every_week_driven_is_judged_once_and_few_are_flagged(spark, any_tables, sample_tables):
-    judged = predictions.safety_anomaly_detection(spark, any_tables).toPandas()
+def test_every_week_driven_is_judged_once_and_few_are_flagged(spark, tables, learnable):
+    judged = predictions.safety_anomaly_detection(spark, tables).toPandas()
     driven = f"""WITH {WEEKLY} SELECT tag_id, week_start FROM weekly
                  WHERE drive_time_milliseconds > 0 AND drive_distance_meters > 0"""
-    assert_same_rows(tuples(judged, ["tag_id", "week_start"]), fetch(any_tables, driven))
-    if any_tables == sample_tables:
+    assert_same_rows(tuples(judged, ["tag_id", "week_start"]), fetch(tables, driven))
+    if learnable:
         assert 0 < judged.is_anomaly.mean() < 0.05
 
 

@@ -61,7 +61,7 @@ def test_overlapping_periods_need_no_range_join(spark, sample_tables):
 def test_the_weekly_report_pushes_its_week_and_columns_into_the_scans(spark, sample_tables):
     plan = plan_of(reports.weekly_report(spark, sample_tables), "formatted")
     assert f"GreaterThanOrEqual(start_ms,{ms('2023-01-02')}), LessThan(start_ms,{ms('2023-01-09')})" in plan
-    assert "GreaterThanOrEqual(start_time,2023-01-02T06:00:00.000Z)" in plan
+    assert "GreaterThanOrEqual(start_time,2023-01-02T06:00:00.000Z)" in plan and "In(tag_id, [" in plan
     assert "ReadSchema: struct<vehicle_id:string,start_ms:bigint,driver_id:string>" in plan
     assert "ReadSchema: struct<id:string,tags:array<struct<parent_tag_id:string>>>" in plan
 

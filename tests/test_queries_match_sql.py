@@ -14,7 +14,8 @@ def _stated_queries():
     for found in pkgutil.iter_modules(roadtally.queries.__path__, "roadtally.queries."):
         module = importlib.import_module(found.name)
         for name, query in inspect.getmembers(module, inspect.isfunction):
-            if statement := getattr(module, f"{name.upper()}_SQL", None):
+            statement = getattr(module, f"{name.upper()}_SQL", None)
+            if statement and query.__module__ == found.name:
                 yield pytest.param(query, statement, id=name)
 
 

@@ -14,7 +14,7 @@ from roadtally.queries.ingest import scan_records
 from roadtally.sources import lists
 from roadtally.sources.cursors import CursorWalk
 from roadtally.sources.landing import Landing
-from roadtally.sources.trip_responses import parse_trips
+from roadtally.sources.trip_responses import first_good_trips, parse_attempts
 from tests.support import rows_of, sql_over, table
 
 FETCHED_AT = datetime(2022, 3, 13, 2, 30, 0, 123456)
@@ -98,8 +98,9 @@ def test_a_measure_of_the_wrong_type_is_null_and_its_record_stays():
 
 def test_trips_come_from_the_first_good_attempt_only():
     first_good = trip_page(1, 2, 200, '{"trips": [{"startMs": 5, "driverId": 0, "x": {}}, {"endMs": 9}]}')
-    pages = [trip_page(1, 1, 200, '{"trips": [{'), first_good, first_good, trip_page(1, 3, 200, '{"trips": [{}]}')]
-    trips = parse_trips(table(schemas.TRIP_PAGES, pages))
+    cut_off, second_good = trip_page(1, 1, 200, '{"trips": [{'), trip_page(1, 3, 200, '{"trips": [{}]}')
+    pages = table(schemas.TRIP_PAGES, [cut_off, first_good, first_good, second_good])
+    trips = first_good_trips(parse_attempts(pages))
     assert rows_of(trips, "position", "start_ms", "end_ms", "driver_id") == [
         (1, 5, None, "0"),
         (2, None, 9, None),
@@ -126,7 +127,8 @@ def test_responses_come_back_from_a_landing_unchanged(spark, folder):
 
 def test_an_inferred_table_has_every_record_and_every_field(spark, any_tables):
     records = []
-    for row in sql_over(any_tables).sql("SELECT DISTINCT * FROM trip_pages WHERE http_status = 200").fetchall():
+    answered = sql_over(any_tables).sql("SELECT DISTINCT * FROM trip_pages WHERE http_status = 200")
+    for row in answered.fetchall():
         try:
             records += [record for record in json.loads(row[-1])["trips"] if isinstance(record, dict)]
         except (ValueError, TypeError, KeyError):

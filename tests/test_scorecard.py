@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from roadtally import InvalidPeriod, Period, Rules, Tables
-from roadtally.operators.groups import group_members
+from roadtally.operators import groups
 from roadtally.plans.scorecard import report, stage_counts
 from tests import small_fleet
 from tests.small_fleet import SCORECARD, SCORES, TAGS, TRIPS, VEHICLES, WEEK, fleet
@@ -14,16 +14,29 @@ def test_scorecard_of_the_small_fleet():
     assert rows_of(report(fleet(), [WEEK])) == SCORECARD
 
 
+def test_groups_too_many_to_inline_are_joined_with_the_same_result(monkeypatch):
+    inputs = fleet()
+    inlined = groups.Groups(inputs.tags)
+    monkeypatch.setattr(groups, "MAX_INLINED_GROUPS", 4)
+    joined = groups.Groups(inputs.tags)
+
+    assert rows_of(report(inputs, [WEEK])) == SCORECARD
+    assert rows_of(joined.label(inputs.vehicles)) == rows_of(inlined.label(inputs.vehicles))
+    assert rows_of(groups.coverage(inputs.trips, inputs.vehicles, joined)) == rows_of(
+        groups.coverage(inputs.trips, inputs.vehicles, inlined)
+    )
+
+
 def test_only_the_parent_of_the_first_tag_makes_a_member():
     inputs = fleet()
-    members = rows_of(group_members(inputs.vehicles, inputs.tags), "vehicle_id", "group_id")
+    members = rows_of(groups.group_members(inputs.vehicles, inputs.tags), "vehicle_id", "group_id")
     assert members == [("101", "1"), ("102", "1"), ("103", "2"), ("108", "3"), ("109", "1")]
 
 
 def test_ungrouped_vehicles_are_members_if_their_label_is_listed():
     inputs = fleet()
     rules = Rules(group_names=("EC-01", "EC-02", "EC-03", "rest"), ungrouped_label="rest")
-    members = group_members(inputs.vehicles, inputs.tags, rules).where("group_name = 'rest'")
+    members = groups.group_members(inputs.vehicles, inputs.tags, rules).where("group_name = 'rest'")
     assert rows_of(members, "vehicle_id") == [("104",), ("105",), ("106",), ("107",)]
 
 

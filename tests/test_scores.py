@@ -52,10 +52,11 @@ def test_the_discovered_matrix_equals_a_pivot_by_hand(spark, any_tables, folder)
     stored = write_table(score_matrix_discovered(spark, any_tables), f"{folder}/matrix")
     events = stored.columns[len(SCORE_KEY + MEASURES) :]
     assert "harshBrake" in events and "HarshBrake_2" in events
-    assert expected == {
-        row[: len(SCORE_KEY)]: {name.removesuffix("_2"): row[name] for name in events if row[name] is not None}
-        for row in stored.collect()
-    }
+    rows = stored.collect()
+    assert len(rows) == len(expected)
+    for row in rows:
+        cells = {name.removesuffix("_2"): row[name] for name in events if row[name] is not None}
+        assert cells == expected[row[: len(SCORE_KEY)]]
 
 
 def test_discovery_fails_rather_than_drop_events(configure):

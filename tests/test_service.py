@@ -26,7 +26,8 @@ def pauses(monkeypatch):
 
 def test_a_scan_pauses_between_pages_and_longer_between_attempts(pauses):
     rows = list(Client(FakeService(page_size=6, failures={"tags": 2})).scan(TAG_SCAN))
-    assert [(row["after_cursor"], row["attempt"]) for row in rows] == [(None, 1), ("6", 1), ("6", 2), ("6", 3)]
+    calls = [(row["after_cursor"], row["attempt"]) for row in rows]
+    assert calls == [(None, 1), ("6", 1), ("6", 2), ("6", 3)]
     assert pauses == [0.5, 10, 10]
 
 

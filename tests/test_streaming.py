@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadtally import schemas
-from roadtally.operators.groups import group_members, reporting_groups
+from roadtally.operators.groups import group_members
 from roadtally.streaming.files import Inbox, drain
 from roadtally.streaming.responses import FetchHealth, RunningAssignment
 from roadtally.streaming.scorecards import LiveScorecard, WeekCloser
@@ -61,7 +61,8 @@ def test_a_week_closes_at_its_deadline_and_then_never_changes(folder, inbox):
     writers = job.writers(trips.stream())
 
     next_year = ("101", MONDAY + 365 * DAY, None, "7", None, T0)
-    deliver(trips, ("101", MONDAY, None, "7", None, T0), ("102", MONDAY, None, "0", None, utc(deadline - 1)), next_year)
+    just_in_time = ("102", MONDAY, None, "0", None, utc(deadline - 1))
+    deliver(trips, ("101", MONDAY, None, "7", None, T0), just_in_time, next_year)
     drain(*writers)
     assert job.closed.read().isEmpty()
 
@@ -113,7 +114,7 @@ def test_an_alert_is_raised_once_in_the_batch_that_completes_it(spark, folder, i
 @pytest.mark.parametrize("state_was_saved", [False, True])
 def test_a_move_is_announced_once(folder, inbox, state_was_saved):
     pulls = inbox(schemas.VEHICLE_SNAPSHOTS)
-    job = GroupMoves(reporting_groups(fleet().tags), f"{folder}/job")
+    job = GroupMoves(fleet().tags, f"{folder}/job")
     writer = job.writer(pulls.stream())
 
     def under(vehicle_id, pulled_at, parent):
@@ -137,7 +138,8 @@ def test_a_failed_response_is_set_aside_and_erases_nothing(spark, folder, inbox)
     deliver(pages, response(1, T1, 200, '{"trips": [{"driverId": 0}, {"driverId": "0"}, {}, null]}'))
     drain(writer)
     # The cut-off body is made up for the test.
-    deliver(pages, response(2, T0, 200, "{}"), response(3, T2, 200, '{"trips": ['), response(4, T3, None, None))
+    cut_off = response(3, T2, 200, '{"trips": [')
+    deliver(pages, response(2, T0, 200, "{}"), cut_off, response(4, T3, None, None))
     crash_and_resume([writer], job.counts, "fold", after=False)
 
     assert rows_of(job.read()) == [("1", MONDAY, MONDAY + DAY, 1, 2, 4)]

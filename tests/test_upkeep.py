@@ -44,7 +44,10 @@ def test_compacting_again_replaces_the_dates_given_and_adds_nothing(spark, folde
     assert rows_of(compact_trips(trips(*monday, *others), folder)) == first
 
     corrected = compact_trips(trips(*monday, ("1", MONDAY, 4, "9", 1, LATE)), folder)
-    assert rows_of(corrected, "start_ms", "driver_id", "deliveries") == [(MONDAY, "9", 3), (MONDAY + DAY, "7", 1)]
+    assert rows_of(corrected, "start_ms", "driver_id", "deliveries") == [
+        (MONDAY, "9", 3),
+        (MONDAY + DAY, "7", 1),
+    ]
     assert rows_of(VersionedTable.open(spark, f"{folder}/undated").read(), "distance_meters") == [(3,)]
 
 
@@ -134,7 +137,8 @@ def test_each_week_of_the_score_history_has_only_its_own_columns(spark, folder):
     first_file = next(Path(folder, "week_start=2024-01-08").glob("*.parquet"))
     assert pq.read_schema(first_file).names == ["tag_id", "event_brake", "event_tag_id"]
     assert rows_of(history.read(), "event_brake") == [(3,), (None,)]
-    assert rows_of(history.cells(), "event", "event_count") == [("brake", 3), ("tag_id", 0), ("É.x", 4), ("é.x", 5)]
+    cells = rows_of(history.cells(), "event", "event_count")
+    assert cells == [("brake", 3), ("tag_id", 0), ("É.x", 4), ("é.x", 5)]
 
 
 def test_a_cutoff_repair_accounts_for_every_row(spark, awkward_tables):
