@@ -1,4 +1,4 @@
-"""The publishing jobs as commands. Any failure ends the process with a status other than 0."""
+"""The jobs and queries as commands. Any failure ends the process with a status other than 0."""
 
 import argparse
 import logging
@@ -13,9 +13,11 @@ from roadtally.plans.extract import extract
 from roadtally.plans.ingest import PageLoader, page_scorecard_schema
 from roadtally.plans.loads import Loader
 from roadtally.plans.scorecard import scorecard_schema
+from roadtally.queries import catalog
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.session import build_session
 from roadtally.sinks.jdbc import JdbcTarget
+from roadtally.sinks.parquet import write_table
 from roadtally.sinks.targets import ParquetTarget, Target
 from roadtally.sources import lists
 from roadtally.sources.landing import Landing
@@ -76,6 +78,17 @@ def _parser() -> argparse.ArgumentParser:
     queue = commands.add_parser("queue", help="load every pending run of the table report_runs")
     queue.add_argument("--rejected", metavar="DIR", required=True, help="table for refused runs")
     _add_options(queue, takes_responses=False)
+
+    listing = "\n".join(f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in catalog().items())
+    query = commands.add_parser(
+        "query",
+        help="show or store the result of a ready-made query",
+        epilog=listing,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=catalog(), metavar="NAME")
+    query.add_argument("--tables", metavar="DIR", required=True, help="folder of typed Parquet tables")
+    query.add_argument("--out", metavar="DIR", help="new Parquet table; default: show the first rows")
     return parser
 
 
@@ -115,10 +128,21 @@ def _load_tables(spark: SparkSession, args: argparse.Namespace, period: Period |
     return sum(loader.backfill(period)) if args.command == "backfill" else loader.load([period])
 
 
+def _run_query(args: argparse.Namespace) -> None:
+    result = catalog()[args.name](build_session(), args.tables)
+    if args.out:
+        print(f"{write_table(result, args.out).count()} rows written")
+    else:
+        result.show(truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments before Spark starts, run one job and print the rows that it wrote."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.command == "query":
+        _run_query(args)
+        return
     if (args.fetch or args.tolerant) and not args.landing:
         parser.error("--fetch and --tolerant need --landing")
     if args.fetch and TOKEN_VARIABLE not in os.environ:

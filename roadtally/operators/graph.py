@@ -1,7 +1,7 @@
 """Graph walks as repeated joins.
 
 Each pass doubles the distance covered, so the number of passes is logarithmic in the longest
-path and no depth limit is needed. Every pass ends in a checkpoint in shared storage.
+path and no depth limit is needed. Every pass is written to shared storage, which cuts the lineage.
 """
 
 from pyspark.sql import DataFrame

@@ -1,6 +1,8 @@
 """The whole tag hierarchy, where the scorecard follows just one link."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.assignment import summed_trip_counts
@@ -11,15 +13,18 @@ from roadtally.operators.skew import lookup
 from roadtally.rules import DEFAULT_RULES, Rules
 
 
+def _paths(tags: DataFrame) -> DataFrame:
+    return ancestry(tags.select(F.col("id").alias("node"), F.col("parent_tag_id").alias("parent")))
+
+
 def ancestors(tags: DataFrame) -> DataFrame:
     """Every tag with each listed tag above it, and with itself at depth 0."""
-    paths = ancestry(tags.select(F.col("id").alias("node"), F.col("parent_tag_id").alias("parent")))
     listed = tags.select(
         F.col("id").alias("ancestor_id"),
         F.col("name").alias("ancestor_name"),
         F.isnull("parent_tag_id").alias("is_root"),
     )
-    paths = paths.withColumnsRenamed({"node": "tag_id", "ancestor": "ancestor_id"})
+    paths = _paths(tags).withColumnsRenamed({"node": "tag_id", "ancestor": "ancestor_id"})
     return lookup(paths, listed, "ancestor_id").select(
         "tag_id", "ancestor_id", "ancestor_name", "depth", "is_root"
     )
@@ -43,3 +48,32 @@ def subtree_assignment(
         .groupBy("tag_id")
         .agg(F.count("*").alias("vehicles"), *summed_trip_counts())
     )
+
+
+def _skeleton(name: Column) -> Column:
+    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "")
+
+
+def tag_problems(tags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per tag and `problem` that silently bends the scorecard or the roll-ups.
+
+    `look_alike`: named like a group but for case, spaces or punctuation, so it is not reported.
+    `shared_name`: a group whose trips are pooled with a namesake's.
+    `unlisted_parent`: its parent is no tag. `in_loop`: it is its own ancestor.
+    """
+    above_parent = _paths(tags).withColumnsRenamed({"node": "parent_tag_id", "ancestor": "tag_id"})
+    tags = tags.withColumnsRenamed({"id": "tag_id", "name": "tag_name"})
+    is_group = F.col("tag_name").isin(*rules.group_names)
+    resembles_group = _skeleton(F.col("tag_name")).isin(*(_skeleton(F.lit(n)) for n in rules.group_names))
+    namesakes = tags.where(is_group).groupBy("tag_name").count().where(F.col("count") > 1)
+
+    parents = tags.select("parent_tag_id").dropna().distinct()
+    unlisted = parents.join(tags.select(F.col("tag_id").alias("parent_tag_id")), "parent_tag_id", "left_anti")
+    found = {
+        "look_alike": tags.where(resembles_group & ~is_group),
+        "shared_name": tags.where(is_group).join(namesakes, "tag_name", "left_semi"),
+        "unlisted_parent": lookup(tags, unlisted, "parent_tag_id"),
+        "in_loop": tags.join(above_parent, ["tag_id", "parent_tag_id"], "left_semi"),
+    }
+    parts = (rows.select(*tags.columns, F.lit(problem).alias("problem")) for problem, rows in found.items())
+    return reduce(DataFrame.union, parts)

@@ -51,10 +51,11 @@ def explode_events(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         F.when(F.array_size("behaviors") > 0, behaviors).otherwise(F.array(F.lit(None))),
         F.coalesce(speeding, F.array()),
     )
-    is_behavior = F.col("index") < F.greatest(F.array_size("behaviors"), F.lit(1))
+    is_behavior = F.col("index") < F.col("behavior_rows")
     event, amount = F.col("entry.event"), F.col("entry.amount")
     return (
-        scores.select("*", F.posexplode(both).alias("index", "entry"))
+        scores.withColumn("behavior_rows", F.greatest(F.array_size("behaviors"), F.lit(1)))
+        .select("*", F.posexplode(both).alias("index", "entry"))
         .where(is_behavior | (event == rules.top_speed_type))
         .withColumns(
             {
@@ -63,7 +64,7 @@ def explode_events(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
                 "duration_ms": F.when(~is_behavior, amount),
             }
         )
-        .drop("behaviors", "speeding", "index", "entry")
+        .drop("behaviors", "speeding", "behavior_rows", "index", "entry")
     )
 
 

@@ -1,6 +1,6 @@
 """Trip deliveries: dating them, validating them and settling on one version of each trip."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions import localtime
@@ -61,3 +61,21 @@ def with_rejection_reason(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
     checked = lookup(trips.select(*TRIP_COLUMNS), listed.distinct(), "vehicle_id", "left")
     return checked.select(*TRIP_COLUMNS, reason.alias("reason"))
+
+
+def arrival_curve(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per week, how complete its trips were if a load waited `days_of_grace` after its end.
+
+    There is a row for each number of days that adds a trip. A trip arrives with its first delivery.
+    """
+    first_seen = trips.groupBy(*TRIP_KEY).agg(F.min("landed_at").alias("landed_at"))
+    landed_on = localtime.local_date(localtime.to_ms(F.col("landed_at")), rules.zone)
+    days_of_grace = F.greatest(F.datediff(landed_on, "week_start") - 6, F.lit(0))
+    week = Window.partitionBy("week_start")
+    so_far = F.sum("trips").over(week.orderBy("days_of_grace"))
+    return (
+        with_week(first_seen, rules)
+        .groupBy("week_start", days_of_grace.alias("days_of_grace"))
+        .agg(F.count("*").alias("trips"))
+        .withColumn("completeness", so_far / F.sum("trips").over(week))
+    )

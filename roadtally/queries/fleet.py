@@ -110,3 +110,22 @@ SELECT tag_id, count(*) AS vehicles, coalesce(sum(assigned), 0)::BIGINT AS assig
        coalesce(sum(total), 0)::BIGINT AS total_trips, sum(assigned) / sum(total) AS assigned_ratio
 FROM under LEFT JOIN counts USING (vehicle_id) GROUP BY tag_id
 """
+
+
+def tag_hierarchy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags to fix: near misses of group names, namesakes, missing parents and loops."""
+    return hierarchy.tag_problems(Tables(spark, data_dir).tags)
+
+
+TAG_HIERARCHY_AUDIT_SQL = rf"""
+WITH tags AS (SELECT id AS tag_id, name AS tag_name, parent_tag_id FROM fleet_tags),
+above AS ({TAG_ANCESTORS_SQL})
+SELECT *, 'look_alike' AS problem FROM tags
+WHERE tag_name NOT IN {sql.NAMES} AND regexp_replace(lower(tag_name), '[^\pL\pN]', '', 'g')
+      IN ('ec01', 'ec02', 'ec03', 'ec05', 'ec08', 'ec10')
+UNION ALL SELECT *, 'shared_name' FROM tags WHERE tag_name IN {sql.NAMES}
+    QUALIFY count(*) OVER (PARTITION BY tag_name) > 1
+UNION ALL SELECT *, 'unlisted_parent' FROM tags WHERE parent_tag_id NOT IN (SELECT id FROM fleet_tags)
+UNION ALL SELECT t.*, 'in_loop' FROM tags t
+    JOIN above a ON a.tag_id = t.parent_tag_id AND a.ancestor_id = t.tag_id
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.nested import first_tag
 from roadtally.operators.groups import group_members
+from roadtally.operators.trips import arrival_curve
 from roadtally.plans.restatement import WeeklyFigures
 from roadtally.plans.score_history import ScoreHistory
 from roadtally.plans.trip_tables import TripTable, compact_trips, daily_totals, validate_trips
@@ -134,6 +135,24 @@ FROM stretches GROUP BY vehicle_id, tag_id, parent_tag_id, stretch
 """
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each week was on each day after its end, to choose when to publish."""
+    return arrival_curve(Tables(spark, data_dir).trips)
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH {sql.DATED},
+firsts AS (SELECT vehicle_id, start_ms, week_start, min(landed_at) AS seen FROM dated GROUP BY ALL),
+counts AS (
+    SELECT week_start, greatest({sql.local("seen")}::DATE - (week_start + 6), 0)::INT AS days_of_grace,
+           count(*) AS trips
+    FROM firsts GROUP BY ALL
+)
+SELECT *, sum(trips) OVER (w ORDER BY days_of_grace) / sum(trips) OVER w AS completeness
+FROM counts WINDOW w AS (PARTITION BY week_start)
+"""
+
+
 def restate_late_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly assignment after late trips were counted in, beside the figures first published."""
     tables = Tables(spark, data_dir)

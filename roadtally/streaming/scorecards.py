@@ -102,13 +102,21 @@ class WeekCloser:
     Time is told by the trips themselves: a week closes when a row lands at or after its deadline.
     Until then its counts are Spark's streaming state, one entry per vehicle. Rows that land after
     their week's deadline go to the table `late`.
+
+    Files must arrive in order of `landed_at`, give or take `disorder`, by which closing is put off.
     """
 
     def __init__(
-        self, members: DataFrame, path: str, days_of_grace: int = 1, rules: Rules = DEFAULT_RULES
+        self,
+        members: DataFrame,
+        path: str,
+        days_of_grace: int = 1,
+        disorder: str = "0 seconds",
+        rules: Rules = DEFAULT_RULES,
     ):
         spark = members.sparkSession
-        self.members, self.days_of_grace, self.rules = members, days_of_grace, rules
+        self.members, self.rules = members, rules
+        self.days_of_grace, self.disorder = days_of_grace, disorder
         self.closed = AppendOnceTable(spark, f"{path}/closed", CLOSED_WEEKS, "week_start")
         self.late = AppendOnceTable(spark, f"{path}/late", f"{schemas.TRIPS}, batch BIGINT", "batch")
 
@@ -124,11 +132,11 @@ class WeekCloser:
         """Counts per vehicle and week, which Spark emits when the watermark passes the deadline.
 
         A row is counted by when it started but moves the clock by when it landed. So the stream
-        is read twice: one copy only drives the watermark, and the other is stamped with the last
-        instant before its deadline.
+        is read twice: one copy is dropped once it has moved the watermark, and the other is
+        stamped with the last instant before its deadline.
         """
         landing = F.timestamp_millis(localtime.to_ms(F.col("landed_at")))
-        clock = trips.select(landing.alias("time")).withWatermark("time", "0 seconds")
+        clock = trips.select(landing.alias("time")).withWatermark("time", self.disorder)
         last_instant = F.timestamp_millis(week_deadline(self.days_of_grace, self.rules) - 1)
         counted = (
             with_week(trips, self.rules)

@@ -19,12 +19,13 @@ def shared_root(spark: SparkSession) -> str:
     Only a session that runs on one machine may fall back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="roadtally-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="roadtally-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/roadtally-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

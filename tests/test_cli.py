@@ -46,6 +46,11 @@ def test_the_table_jobs_share_one_target(spark, awkward_tables, folder, run):
     assert stored.count() == stored.select("cutoff_ts", "group_id").distinct().count() == written
 
 
+def test_a_query_can_be_stored_by_name(spark, awkward_tables, folder, run):
+    written = run(f"query range_report --tables {awkward_tables} --out {folder}/october")
+    assert spark.read.parquet(f"{folder}/october").count() == written > 0
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

@@ -1,22 +1,17 @@
 """Every query that SQL can state gives the same columns, types and rows as its statement."""
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
-import roadtally.queries
+from roadtally.queries import catalog
 from tests.support import assert_same_rows, sql_over
 
 
 def _stated_queries():
-    for found in pkgutil.iter_modules(roadtally.queries.__path__, "roadtally.queries."):
-        module = importlib.import_module(found.name)
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            statement = getattr(module, f"{name.upper()}_SQL", None)
-            if statement and query.__module__ == found.name:
-                yield pytest.param(query, statement, id=name)
+    for name, query in catalog().items():
+        if statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, statement, id=name)
 
 
 def _tuples(arrow_table):

@@ -125,6 +125,13 @@ def test_responses_come_back_from_a_landing_unchanged(spark, folder):
     assert landing.list_pages.isEmpty()
 
 
+def test_a_very_large_body_lands_and_is_parsed_whole(spark, folder):
+    trips = [{"startMs": n, "note": "x" * 100} for n in range(200_000)]
+    landing = Landing(spark, folder)
+    landing.add_trip_pages(table(schemas.TRIP_PAGES, [trip_page(1, 1, 200, json.dumps({"trips": trips}))]))
+    assert first_good_trips(parse_attempts(landing.trip_pages)).count() == len(trips)
+
+
 def test_an_inferred_table_has_every_record_and_every_field(spark, any_tables):
     records = []
     answered = sql_over(any_tables).sql("SELECT DISTINCT * FROM trip_pages WHERE http_status = 200")

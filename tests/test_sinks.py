@@ -103,8 +103,8 @@ def test_an_existing_table_is_never_overwritten(folder):
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = workspace.materialize(table(SCHEMA, ROWS)).inputFiles()
-    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
-    assert files and all(root in file for file in files)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(root.removeprefix("file:") in file for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -7,10 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from roadtally import schemas
 from roadtally.operators.groups import group_members
-from roadtally.streaming.files import Inbox, drain
+from roadtally.streaming.files import Feed, Inbox, drain, for_each_batch, replay
 from roadtally.streaming.responses import FetchHealth, RunningAssignment
 from roadtally.streaming.scorecards import LiveScorecard, WeekCloser
 from roadtally.streaming.trips import CurrentTrips, UnassignedAlerts
@@ -38,6 +39,15 @@ def crash_and_resume(writers, owner, method, after):
     drain(*writers)
 
 
+def test_a_replay_delivers_every_row_once_in_waves_that_follow_arrival(spark, folder, inbox):
+    rows = spark.range(90).select((F.col("id") % 30).alias("arrival"))
+    feed, batches = Feed(rows, F.col("arrival"), inbox("arrival BIGINT")), []
+    replay([feed], for_each_batch(feed.inbox.stream(), lambda rows, _: batches.append(rows_of(rows)), folder))
+
+    assert len(batches) == 3
+    assert sum(batches, []) == rows_of(rows)
+
+
 def test_the_live_scorecard_counts_a_batch_once_even_if_it_is_run_twice(folder, inbox):
     trips, scores = inbox(schemas.TRIPS), inbox(schemas.SCORES)
     job = LiveScorecard(fleet().vehicles, fleet().tags, f"{folder}/job")
