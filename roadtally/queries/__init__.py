@@ -19,5 +19,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in pkgutil.iter_modules(__path__, f"{__name__}.")
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+        if function.__module__ == module.name
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
     }

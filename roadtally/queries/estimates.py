@@ -1,8 +1,9 @@
-"""Approximate figures and a sample. The tests hold them to error bounds instead of to SQL."""
+"""Approximate figures and a sample. The SQL after each gives the exact data to measure it by."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import estimates
+from roadtally.queries import sql_parts as sql
 from roadtally.queries.fleet import vehicle_groups
 from roadtally.sinks.parquet import write_table
 from roadtally.sources.tables import Tables
@@ -16,18 +17,46 @@ def approx_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.active_drivers(write_table(sketches, scratch_folder(spark, "driver-sketches")))
 
 
+EXACT_ACTIVE_DRIVERS_SQL = f"""
+WITH {sql.GROUP_TRIPS},
+weeks AS (SELECT DISTINCT week_start AS week, group_name FROM group_trips)
+SELECT week, group_name, count(*) FILTER (week_start = week),
+       count(DISTINCT driver_id) FILTER ({sql.KNOWN_DRIVER} AND week_start = week),
+       count(DISTINCT driver_id) FILTER ({sql.KNOWN_DRIVER})
+FROM weeks JOIN group_trips USING (group_name) WHERE week_start BETWEEN week - 21 AND week
+GROUP BY week, group_name
+"""
+
+
 def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and long trip durations per group, with and without a driver."""
     trips, members = Tables(spark, data_dir).trips, vehicle_groups(spark, data_dir)
     return estimates.duration_quantiles(trips, members)
 
 
+SORTED_DURATIONS_SQL = f"""
+WITH {sql.GROUP_TRIPS}
+SELECT group_name, driver_id IS DISTINCT FROM '0', list_sort(list(end_ms - start_ms))
+FROM group_trips WHERE end_ms >= start_ms GROUP BY ALL
+"""
+
+
 def approx_heavy_unassigned_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few vehicles behind a large share of all driverless trips, found in bounded memory."""
     return estimates.heavy_unassigned(Tables(spark, data_dir).trips)
 
 
+UNASSIGNED_PER_VEHICLE_SQL = "SELECT vehicle_id, count(*) FROM fleet_trips WHERE driver_id = '0' GROUP BY ALL"
+
+
 def unassigned_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair and repeatable draw of 20 driverless trips per group and week, to check by hand."""
     trips, members = Tables(spark, data_dir).trips, vehicle_groups(spark, data_dir)
     return estimates.audit_sample(trips, members)
+
+
+SORTED_STRATA_SQL = f"""
+WITH {sql.GROUP_TRIPS}
+SELECT week_start, group_name, list_sort(list(DISTINCT struct_pack(start_ms, vehicle_id)))
+FROM group_trips WHERE driver_id = '0' GROUP BY ALL
+"""

@@ -64,13 +64,21 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         ), f"{got} != {wanted}"
 
 
-def sql_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view of each table in `folder`."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection
+def run_sql(folder: str, statement: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables in `folder`."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            path = Path(folder, f"{name}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
+def tuples_of(result: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in result.columns)))
+
+
+def fetch(folder: str, statement: str) -> list[tuple]:
+    return tuples_of(run_sql(folder, statement))
 
 
 def ms(local_time: str) -> int:

@@ -2,8 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
-from datetime import timedelta
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,29 +11,16 @@ from roadtally import Tables
 from roadtally.operators.estimates import active_drivers, audit_sample, driver_sketches, heavy_unassigned
 from roadtally.queries import estimates
 from roadtally.queries.fleet import vehicle_groups
-from roadtally.queries.sql_parts import GROUP_TRIPS
-from tests.support import ms, rows_of, sql_over, table
-
-
-def group_trips(folder, columns, where="true"):
-    """The last of `columns`, listed for each combination of the others."""
-    lists = defaultdict(list)
-    statement = f"WITH {GROUP_TRIPS} SELECT {columns} FROM group_trips WHERE {where}"
-    for *key, value in sql_over(folder).sql(statement).fetchall():
-        lists[tuple(key)].append(value)
-    return dict(lists)
+from tests.support import fetch, ms, rows_of, table
 
 
 def test_driver_counts_are_within_five_percent(spark, any_tables):
-    exact = group_trips(any_tables, "week_start, group_name, driver_id")
+    exact = sorted(fetch(any_tables, estimates.EXACT_ACTIVE_DRIVERS_SQL))
     rows = rows_of(estimates.approx_active_drivers(spark, any_tables))
 
-    assert [row[:3] for row in rows] == sorted((*key, len(ids)) for key, ids in exact.items())
-    for week, group, _, *estimated in rows:
-        for weeks, estimate in zip((1, 4), estimated):
-            mondays = [week - timedelta(weeks=back) for back in range(weeks)]
-            ids = {driver_id for monday in mondays for driver_id in exact.get((monday, group), [])}
-            assert estimate == pytest.approx(len(ids - {None, "", "0"}), rel=0.05, abs=2)
+    assert [row[:3] for row in rows] == [row[:3] for row in exact]
+    for estimated, counted in zip(rows, exact):
+        assert estimated[3:] == pytest.approx(counted[3:], rel=0.05, abs=2)
 
 
 def test_a_sketch_of_half_a_million_people_stays_small_and_close(spark):
@@ -49,13 +35,12 @@ def test_a_sketch_of_half_a_million_people_stays_small_and_close(spark):
 
 
 def test_quantiles_are_durations_of_nearly_the_right_rank(spark, any_tables):
-    columns = "group_name, driver_id IS DISTINCT FROM '0', end_ms - start_ms"
-    exact = group_trips(any_tables, columns, "end_ms >= start_ms")
+    exact = {row[:2]: row[2] for row in fetch(any_tables, estimates.SORTED_DURATIONS_SQL)}
     rows = rows_of(estimates.approx_trip_duration_quantiles(spark, any_tables))
 
     assert [row[:3] for row in rows] == sorted((*key, len(values)) for key, values in exact.items())
     for group, assigned, trips, *values in rows:
-        durations = sorted(exact[group, assigned])
+        durations = exact[group, assigned]
         for quantile, value in zip((0.5, 0.9, 0.99), values):
             assert value in durations
             assert bisect_left(durations, value) / trips <= quantile + 0.005
@@ -73,8 +58,7 @@ def assert_heavy_hitters(rows, counts):
 
 
 def test_heavy_vehicles_are_found(spark, any_tables):
-    statement = "SELECT vehicle_id, count(*) FROM fleet_trips WHERE driver_id = '0' GROUP BY ALL"
-    counts = dict(sql_over(any_tables).sql(statement).fetchall())
+    counts = dict(fetch(any_tables, estimates.UNASSIGNED_PER_VEHICLE_SQL))
     assert_heavy_hitters(rows_of(estimates.approx_heavy_unassigned_vehicles(spark, any_tables)), counts)
 
 
@@ -88,8 +72,10 @@ def test_heavy_vehicles_are_found_among_far_more_than_the_sketch_can_track(spark
 
 
 def test_the_sample_is_full_and_even(spark, any_tables):
-    found = group_trips(any_tables, "week_start, group_name, (start_ms, vehicle_id)", "driver_id = '0'")
-    strata = {key: sorted(set(members)) for key, members in found.items()}
+    strata = {
+        (week, group): [tuple(member.values()) for member in members]
+        for week, group, members in fetch(any_tables, estimates.SORTED_STRATA_SQL)
+    }
     rows = rows_of(estimates.unassigned_audit_sample(spark, any_tables))
 
     assert len(set(rows)) == len(rows)

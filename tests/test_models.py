@@ -15,8 +15,7 @@ from roadtally.models.forecast import forecast_days
 from roadtally.models.scoring import ScoreModel
 from roadtally.models.unassigned import predict_unassigned
 from roadtally.queries import predictions
-from roadtally.queries.sql_parts import DATED, GROUP_TRIPS, WEEKLY
-from tests.support import DAY, HOUR, assert_same_rows, bounds_iso, ms, rows_of, sql_over, table
+from tests.support import DAY, HOUR, assert_same_rows, bounds_iso, ms, rows_of, run_sql, table, tuples_of
 
 SPLIT_DAY = date(2022, 12, 19)
 WEEKS = Period(date(2024, 1, 1), date(2024, 4, 21)).weeks()
@@ -36,21 +35,20 @@ def learnable(tables, awkward_tables):
     return tables != awkward_tables
 
 
-def fetch(folder, statement):
-    return sql_over(folder).sql(statement).fetchall()
-
-
-def tuples(frame, columns):
-    chosen = frame[columns]
-    return chosen.astype(object).where(chosen.notna(), None).itertuples(index=False, name=None)
+def checked_against(result, tables, statement):
+    """The result in pandas with the statement's other columns, once their shared columns agree."""
+    actual, expected = result.toArrow(), run_sql(tables, statement)
+    shared = [name for name in expected.column_names if name in result.columns]
+    assert_same_rows(tuples_of(actual.select(shared)), tuples_of(expected.select(shared)))
+    order = [(name, "ascending") for name in shared]
+    extra = expected.sort_by(order).to_pandas().drop(columns=shared)
+    return actual.sort_by(order).to_pandas().join(extra)
 
 
 def test_unassigned_trips_are_ranked_above_the_others(spark, tables, learnable):
-    scored = predictions.unassigned_trip_model(spark, tables).toPandas()
-    labels = f"""WITH {DATED} SELECT vehicle_id, start_ms, bool_or(driver_id IS NOT DISTINCT FROM '0')
-                 FROM dated WHERE trip_date >= '{SPLIT_DAY}' GROUP BY ALL"""
+    result = predictions.unassigned_trip_model(spark, tables)
+    scored = checked_against(result, tables, predictions.HELD_OUT_TRIPS_SQL)
 
-    assert_same_rows(tuples(scored, ["vehicle_id", "start_ms", "unassigned"]), fetch(tables, labels))
     assert scored.probability.between(0, 1).all()
     if learnable:
         positives, negatives = scored.unassigned.sum(), (~scored.unassigned).sum()
@@ -76,18 +74,13 @@ def test_a_past_without_unassigned_trips_gives_a_low_probability():
 
 
 def test_estimated_scores_beat_the_mean_by_far(spark, tables, learnable):
-    scored = predictions.tag_score_model(spark, tables).toPandas()
-    used = "SELECT DISTINCT * FROM tag_scores WHERE drive_time_milliseconds > 0 AND drive_distance_meters > 0"
-    learned = "tag_score IS NOT NULL AND end_time < '2022-12-20'"
-    key = ["tag_id", "score_type", "start_time", "end_time", "tag_score"]
+    result = predictions.tag_score_model(spark, tables)
+    scored = checked_against(result, tables, predictions.HELD_OUT_SCORES_SQL)
 
-    expected = fetch(tables, f"SELECT {', '.join(key)} FROM ({used}) WHERE NOT ({learned})")
-    assert_same_rows(tuples(scored, key), expected)
     assert scored.predicted_score.between(0, 100).all()
     if learnable:
-        [(mean,)] = fetch(tables, f"SELECT avg(tag_score) FROM ({used}) WHERE {learned}")
         error = (scored.predicted_score - scored.tag_score).abs().mean()
-        assert error <= 0.25 * (mean - scored.tag_score).abs().mean()
+        assert error <= 0.25 * (scored.baseline - scored.tag_score).abs().mean()
 
 
 def test_the_score_model_recovers_a_known_formula():
@@ -100,12 +93,8 @@ def test_the_score_model_recovers_a_known_formula():
 
 
 def test_clusters_are_tight_and_settled(spark, tables):
-    found = predictions.vehicle_usage_clusters(spark, tables).toPandas()
-    profiles = f"""WITH {DATED}
-        SELECT vehicle_id, avg(end_ms - start_ms) / 60000, count(*) / count(DISTINCT trip_date),
-               avg((hour(local_start) NOT BETWEEN 5 AND 19)::INT)
-        FROM dated WHERE end_ms - start_ms BETWEEN 1 AND {DAY} GROUP BY ALL"""
-    assert_same_rows(tuples(found, ["vehicle_id", *usage.FEATURES]), fetch(tables, profiles))
+    result = predictions.vehicle_usage_clusters(spark, tables)
+    found = checked_against(result, tables, predictions.USAGE_PROFILES_SQL)
 
     points, labels = found[list(usage.FEATURES)].to_numpy(), found.cluster.to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -124,19 +113,13 @@ def test_fewer_distinct_vehicles_than_clusters_are_still_labelled(minutes):
 
 
 def test_the_forecast_beats_each_groups_mean(spark, tables, learnable):
-    forecast = predictions.group_trip_forecast(spark, tables).toPandas()
-    counts = f"WITH {GROUP_TRIPS} SELECT (group_name, trip_date), count(*) FROM group_trips GROUP BY ALL"
-    means = f"""WITH {GROUP_TRIPS} SELECT group_name, count(*) / 119 FROM group_trips
-                WHERE trip_date BETWEEN '2022-09-05' AND '2023-01-01' GROUP BY ALL"""
-    counts, means = dict(fetch(tables, counts)), dict(fetch(tables, means))
-
-    days = [(group, date(2023, 1, day)) for group in means for day in range(2, 16)]
-    actual = tuples(forecast, ["group_name", "trip_date", "actual_trips"])
-    assert_same_rows(actual, [(*key, counts.get(key, 0)) for key in days])
+    result = predictions.group_trip_forecast(spark, tables)
+    forecast = checked_against(result, tables, predictions.HELD_OUT_DAYS_SQL)
+
     assert (forecast.forecast_trips >= 0).all()
     if learnable:
         error = (forecast.forecast_trips - forecast.actual_trips).abs().sum()
-        assert error <= 0.8 * (forecast.group_name.map(means) - forecast.actual_trips).abs().sum()
+        assert error <= 0.8 * (forecast.baseline - forecast.actual_trips).abs().sum()
 
 
 def test_the_forecast_follows_the_weekdays_and_never_sees_the_future():
@@ -175,10 +158,8 @@ def test_planted_anomalies_are_found_and_ordinary_noise_is_not():
 
 
 def test_every_week_driven_is_judged_once_and_few_are_flagged(spark, tables, learnable):
-    judged = predictions.safety_anomaly_detection(spark, tables).toPandas()
-    driven = f"""WITH {WEEKLY} SELECT tag_id, week_start FROM weekly
-                 WHERE drive_time_milliseconds > 0 AND drive_distance_meters > 0"""
-    assert_same_rows(tuples(judged, ["tag_id", "week_start"]), fetch(tables, driven))
+    result = predictions.safety_anomaly_detection(spark, tables)
+    judged = checked_against(result, tables, predictions.WEEKS_DRIVEN_SQL)
     if learnable:
         assert 0 < judged.is_anomaly.mean() < 0.05
 

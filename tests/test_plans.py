@@ -1,14 +1,16 @@
 """What the physical plans must look like for the reports to scale."""
 
 import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from roadtally import Period, Tables
 from roadtally.plans.scorecard import report
+from roadtally.plans.trip_tables import compact_trips
 from roadtally.queries import activity, assignment, fleet, ingest, reports, scores
-from tests.support import ms, plan_of
+from tests.support import ms, plan_of, rows_of
 
 LAZY_QUERIES = [
     reports.weekly_report,
@@ -71,3 +73,13 @@ def test_the_weekly_report_shuffles_trips_once_and_only_as_counts(spark, sample_
     by_vehicle = re.findall(r"Exchange hashpartitioning\(vehicle_id.*\n(.*)", plan)
     assert len(by_vehicle) == 2
     assert all("partial_" in feeding_step for feeding_step in by_vehicle)
+
+
+def test_a_report_from_the_archive_opens_only_the_dates_near_its_period(spark, awkward_tables, folder):
+    inputs = Tables(spark, awkward_tables).fleet
+    archive = compact_trips(inputs.trips, folder)
+    week = [Period.week_of(date(2023, 1, 2))]
+    pruned = report(replace(inputs, trips=archive), week)
+
+    assert re.search(r"PartitionFilters: .*>= 2022-12-31.*<= 2023-01-10", plan_of(pruned, "formatted"))
+    assert rows_of(pruned) == rows_of(report(replace(inputs, trips=archive.drop("trip_date")), week))

@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from roadtally.queries import catalog
-from tests.support import assert_same_rows, sql_over
+from tests.support import assert_same_rows, run_sql, tuples_of
 
 
 def _stated_queries():
@@ -14,16 +14,12 @@ def _stated_queries():
             yield pytest.param(query, statement, id=name)
 
 
-def _tuples(arrow_table):
-    return zip(*(column.to_pylist() for column in arrow_table.columns))
-
-
 @pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
 def test_query_matches_its_sql(spark, any_tables, query, statement):
     actual = query(spark, any_tables).toArrow()
-    expected = sql_over(any_tables).sql(statement).to_arrow_table()
+    expected = run_sql(any_tables, statement)
 
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert expected.num_rows > 0
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    assert_same_rows(tuples_of(actual), tuples_of(expected))

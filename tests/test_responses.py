@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from roadtally import schemas
+from roadtally import Tables, schemas
 from roadtally.functions import responses
 from roadtally.plans.ingest import IncompleteExtract, settle_requests
 from roadtally.queries.ingest import scan_records
@@ -15,7 +15,7 @@ from roadtally.sources import lists
 from roadtally.sources.cursors import CursorWalk
 from roadtally.sources.landing import Landing
 from roadtally.sources.trip_responses import first_good_trips, parse_attempts
-from tests.support import rows_of, sql_over, table
+from tests.support import rows_of, table
 
 FETCHED_AT = datetime(2022, 3, 13, 2, 30, 0, 123456)
 
@@ -134,10 +134,9 @@ def test_a_very_large_body_lands_and_is_parsed_whole(spark, folder):
 
 def test_an_inferred_table_has_every_record_and_every_field(spark, any_tables):
     records = []
-    answered = sql_over(any_tables).sql("SELECT DISTINCT * FROM trip_pages WHERE http_status = 200")
-    for row in answered.fetchall():
+    for row in set(Tables(spark, any_tables).trip_pages.where("http_status = 200").collect()):
         try:
-            records += [record for record in json.loads(row[-1])["trips"] if isinstance(record, dict)]
+            records += [record for record in json.loads(row.body)["trips"] if isinstance(record, dict)]
         except (ValueError, TypeError, KeyError):
             continue
     inferred = scan_records(spark, any_tables)

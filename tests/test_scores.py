@@ -3,13 +3,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from roadtally import schemas
+from roadtally import Tables, schemas
 from roadtally.functions.units import hours
 from roadtally.operators.scores import MEASURES, SCORE_KEY, event_columns, flatten_events, pivot_events
 from roadtally.queries.scores import score_matrix_discovered
 from roadtally.sinks.parquet import write_table
 from tests.small_fleet import SCORES
-from tests.support import rows_of, sql_over, table
+from tests.support import rows_of, table
 
 
 def test_every_tie_in_hours_goes_up(spark):
@@ -42,7 +42,7 @@ def test_event_names_that_clash_get_a_number():
 
 def test_the_discovered_matrix_equals_a_pivot_by_hand(spark, any_tables, folder):
     expected = defaultdict(lambda: defaultdict(int))
-    for *key, _, _, _, behaviors, speeding in sql_over(any_tables).sql("FROM tag_scores").fetchall():
+    for *key, _, _, _, behaviors, speeding in Tables(spark, any_tables).scores.collect():
         for entry in filter(None, behaviors or []):
             if entry["behavior_type"] is not None:
                 expected[tuple(key)][entry["behavior_type"]] += entry["count"] or 0
