@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.nested import behavior_count, other_behavior_count, speeding_ms
 from roadtally.functions.units import MS_PER_MINUTE
 from roadtally.operators.safety import SEVERITY_COLUMNS
-from roadtally.operators.scores import commonest_behaviors, weekly_scores
+from roadtally.operators.scores import commonest_behaviors, only_weekly
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.workspace import materialize
 
@@ -48,7 +48,9 @@ def _observations(weekly: DataFrame, signals: Sequence[_Signal]) -> DataFrame:
     The service begins and ceases to report behaviors, which is no anomaly of any one tag.
     """
     values = {f"observed_{n}": signal.observed for n, signal in enumerate(signals)}
-    counted = materialize(weekly.withColumns(values).drop("behaviors", "speeding"))
+    counted = materialize(
+        weekly.withColumns(values).select("tag_id", "week_start", _METERS, _DRIVE_MS, *values).distinct()
+    )
     reported = counted.groupBy("week_start").agg(
         F.array(*(F.max(name) > 0 for name in values)).alias("reported")
     )
@@ -57,33 +59,50 @@ def _observations(weekly: DataFrame, signals: Sequence[_Signal]) -> DataFrame:
     )
 
 
-def _in_other_weeks(value: Column) -> Column:
-    return F.sum(value).over(Window.partitionBy("tag_id")) - value
+def _with_rates(rows: DataFrame, name: str, amounts: Sequence[Column], bases: Sequence[Column]) -> DataFrame:
+    """Add `<name>_<n>`, the n-th amount per base over a tag's other weeks, and that base's total.
+
+    Weeks with a null amount are left out, and get null.
+    """
 
+    def in_other_weeks(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("tag_id")) - F.col(column)
 
-def _expected(n: int, signal: _Signal) -> Column:
-    """This week's exposure at the rate of the tag's other weeks."""
-    observed = F.col(f"observed_{n}")
-    exposure = F.when(observed.isNotNull(), F.col(signal.exposure))
-    return exposure * F.try_divide(_in_other_weeks(observed), _in_other_weeks(exposure))
+    parts = {}
+    for n, (amount, base) in enumerate(zip(amounts, bases)):
+        parts |= {f"amount_{n}": amount, f"base_{n}": F.when(amount.isNotNull(), base.cast("double"))}
+    return (
+        rows.withColumns(parts)
+        .withColumns({column: in_other_weeks(column) for column in parts})
+        .withColumns({f"{name}_{n}": F.try_divide(f"amount_{n}", f"base_{n}") for n in range(len(amounts))})
+    )
 
 
-def _finding(n: int, signal: _Signal, min_weeks: int) -> Column:
-    """The gap between observed and expected, in units of the tag's scatter in its other weeks.
+def _findings(observations: DataFrame, signals: Sequence[_Signal], min_weeks: int) -> DataFrame:
+    """Per tag and week, as `top`, the signal whose gap is largest against its usual gap.
 
     The square roots (Anscombe's transform) give pure counting noise a scatter of 1 at any size.
     """
-    observed, expected = F.col(f"observed_{n}"), F.col(f"expected_{n}")
-    gap = 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(expected + 3 / 8))
-    other_weeks = _in_other_weeks(expected.isNotNull().cast("int"))
-    scatter = F.try_divide(_in_other_weeks(F.abs(gap)), other_weeks) / _NORMAL_SCATTER
-    deviation = F.when(other_weeks >= min_weeks, gap / F.greatest(scatter, F.lit(1.0)))
-    return F.struct(
-        F.lit(signal.name).alias("signal"),
-        observed.alias("observed"),
-        expected.alias("expected"),
-        deviation.alias("deviation"),
-    )
+    numbers = range(len(signals))
+    observed = [F.col(f"observed_{n}") for n in numbers]
+    exposures = [F.col(signal.exposure) for signal in signals]
+    expected = [F.col(f"rate_{n}") * exposures[n] for n in numbers]
+    gaps = [2 * (F.sqrt(observed[n] + 3 / 8) - F.sqrt(expected[n] + 3 / 8)) for n in numbers]
+
+    def finding(n: int) -> Column:
+        scatter = F.greatest(F.col(f"usual_gap_{n}") / _NORMAL_SCATTER, F.lit(1.0))
+        found = F.struct(
+            F.abs(gaps[n] / scatter).alias("size"),
+            F.lit(signals[n].name).alias("signal"),
+            observed[n].alias("observed"),
+            expected[n].alias("expected"),
+            (gaps[n] / scatter).alias("deviation"),
+        )
+        return F.when(F.col(f"base_{n}") >= max(min_weeks, 1), found)
+
+    rated = _with_rates(observations, "rate", observed, exposures)
+    scattered = _with_rates(rated, "usual_gap", [F.abs(gap) for gap in gaps], [F.lit(1)] * len(gaps))
+    return scattered.select("tag_id", "week_start", F.greatest(*map(finding, numbers)).alias("top"))
 
 
 def weekly_anomalies(
@@ -95,20 +114,11 @@ def weekly_anomalies(
     negative for a drop. With fewer than `min_weeks` other weeks the finding is null.
     """
     moved = (F.col(_METERS) > 0) & (F.col(_DRIVE_MS) > 0)
-    weekly = materialize(
-        weekly_scores(scores.where(moved), _METERS, _DRIVE_MS, "behaviors", "speeding", rules=rules)
-    )
+    weekly = only_weekly(scores.where(moved), rules)
     signals = _signals(commonest_behaviors(weekly, _OWN_SIGNALS))
-    findings = F.array(*(_finding(n, signal, min_weeks) for n, signal in enumerate(signals)))
-    ranked = F.transform(
-        "findings", lambda found: F.struct(F.abs(found["deviation"]).alias("size"), found.alias("found"))
-    )
     return (
-        _observations(weekly, signals)
-        .withColumns({f"expected_{n}": _expected(n, signal) for n, signal in enumerate(signals)})
-        .withColumn("findings", findings)
-        .withColumn("top", F.array_max(ranked))
-        .withColumn("found", F.when(F.isnotnull("top.size"), F.col("top.found")))
-        .withColumn("is_anomaly", F.coalesce(F.col("top.size") >= threshold, F.lit(False)))
-        .select("tag_id", "week_start", "found.*", "is_anomaly")
+        _findings(_observations(weekly, signals), signals, min_weeks)
+        .withColumn("is_anomaly", (F.col("top.size") >= threshold).eqNullSafe(True))
+        .select("tag_id", "week_start", "top.*", "is_anomaly")
+        .drop("size")
     )

@@ -7,7 +7,7 @@ path and no depth limit is needed. Every pass is written to shared storage, whic
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.operators.skew import with_group_totals
+from roadtally.operators.skew import TASK_ROWS, with_group_totals
 from roadtally.workspace import materialize_measuring
 
 
@@ -62,14 +62,14 @@ def ancestry(links: DataFrame) -> DataFrame:
         reach *= 2
 
 
-def _attach_larger_neighbors(edges: DataFrame) -> DataFrame:
+def _attach_larger_neighbors(edges: DataFrame, large: bool) -> DataFrame:
     """Large-star: hang each node's larger neighbors on the lowest node that it can see."""
     both_ways = F.array(
         F.struct(F.col("high").alias("node"), F.col("low").alias("neighbor")),
         F.struct(F.col("low").alias("node"), F.col("high").alias("neighbor")),
     )
     seen = with_group_totals(
-        edges.select(F.inline(both_ways)), "node", "neighbor", lowest=(F.min, "neighbor")
+        edges.select(F.inline(both_ways)), "node", "neighbor" if large else None, lowest=(F.min, "neighbor")
     )
     return seen.where(F.col("neighbor") > F.col("node")).select(
         F.col("neighbor").alias("high"),
@@ -78,9 +78,9 @@ def _attach_larger_neighbors(edges: DataFrame) -> DataFrame:
     )
 
 
-def _attach_smaller_neighbors(edges: DataFrame) -> DataFrame:
+def _attach_smaller_neighbors(edges: DataFrame, large: bool) -> DataFrame:
     """Small-star: hang each node and its smaller neighbors on the lowest of them."""
-    seen = with_group_totals(edges, "high", "low", lowest=(F.min, "low"))
+    seen = with_group_totals(edges, "high", "low" if large else None, lowest=(F.min, "low"))
     stays = F.col("low") == F.col("lowest")
     return seen.groupBy(
         F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
@@ -96,11 +96,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges, found = materialize_measuring(
-        edges.where(F.col("high") != F.col("low")).distinct(), moved=F.count("*")
-    )
-    while found["moved"]:
-        edges, found = materialize_measuring(
-            _attach_smaller_neighbors(_attach_larger_neighbors(edges)), moved=F.count_if("moved")
-        )
+    edges = edges.where(F.col("high") != F.col("low")).distinct().withColumn("moved", F.lit(True))
+    while True:
+        edges, found = materialize_measuring(edges, moved=F.count_if("moved"), edges=F.count("*"))
+        if not found["moved"]:
+            break
+        large = found["edges"] > TASK_ROWS
+        edges = _attach_smaller_neighbors(_attach_larger_neighbors(edges, large), large)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

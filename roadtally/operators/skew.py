@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from roadtally.workspace import materialize_measuring
 
+# The most that is ever sent to every executor.
 BROADCAST_BYTES = 64 * 1024**2
+# A key is hot if it holds this share of a table.
 HOT_SHARE = 0.005
+# One task sorts this many narrow rows in well under a second.
+TASK_ROWS = 200_000
 
 
 def _salts(rows: DataFrame) -> int:
@@ -59,20 +63,23 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 def with_group_totals(
     rows: DataFrame,
     key: str,
-    spread_by: str,
+    spread_by: str | None,
     **totals: tuple[Callable[[Column | str], Column], Column | str],
 ) -> DataFrame:
     """Add aggregates of each row's group, like a window that never puts a group in one task.
 
     Each total is a function that can be applied in two steps (`sum`, `min` or `max`) and its
-    input. Groups are cut into slices by `spread_by`; only the slices' subtotals meet.
+    input. Groups are cut into slices by `spread_by`; only the slices' subtotals meet. Pass None
+    for a table known to have no more than `TASK_ROWS` rows, which saves two shuffles.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), _salts(rows)))
     group = Window.partitionBy(key)
+    if spread_by is None:
+        return rows.withColumns({name: add(value).over(group) for name, (add, value) in totals.items()})
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), _salts(rows)))
     slices = (
         salted.groupBy(key, "salt")
-        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
-        .withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
+        .agg(*(add(value).alias(name) for name, (add, value) in totals.items()))
+        .withColumns({name: add(name).over(group) for name, (add, _) in totals.items()})
     )
     return salted.join(slices, [key, "salt"]).drop("salt")
 

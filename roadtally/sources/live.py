@@ -38,10 +38,11 @@ def _fetch(requests: DataFrame, answer: Callable[[dict], Iterator[dict]], schema
 def fetch_lists(scans: DataFrame, client: Client, first_id: int = 0) -> DataFrame:
     """Walk each scan's cursors and return all responses, numbered from `first_id` upwards.
 
-    A cursor is only known from the page before it, so it is the scans that run side by side.
+    A cursor is only known from the page before it, so it is the scans that run side by side. The
+    numbers follow the order of the scans, not of the answers, so they do not depend on timing.
     """
-    dealt = scans.select(SCAN_COLUMNS).repartition(client.policy.connections)
-    pages = _fetch(dealt, client.scan, schemas.LIST_PAGES)
+    dealt = scans.select(SCAN_COLUMNS).repartitionByRange(client.policy.connections, *SCAN_COLUMNS)
+    pages = _fetch(dealt.sortWithinPartitions(SCAN_COLUMNS), client.scan, schemas.LIST_PAGES)
     return pages.withColumn("response_id", F.monotonically_increasing_id() + first_id)
 
 

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadtally.sinks.folders import Folder
 from roadtally.workspace import materialize
 
+# A wave comes from few input partitions. Small row groups let many tasks share its files.
+_ROW_GROUP_BYTES = 4 * 1024**2
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -64,7 +67,8 @@ def _stage(feed: Feed, waves: int, path: str) -> None:
     shares = [(wave + 1) / waves for wave in range(waves)]
     ends = materialize(feed.rows.agg(F.percentile_approx(feed.arrival, shares, 100).alias("ends"))).scalar()
     wave = sum(((feed.arrival > ends[wave]).cast("int") for wave in range(waves - 1)), F.lit(0))
-    feed.rows.withColumn("wave", wave).write.partitionBy("wave").parquet(path)
+    writer = feed.rows.withColumn("wave", wave).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("wave").parquet(path)
 
 
 def replay(feeds: Sequence[Feed], *writers: DataStreamWriter, waves: int = 3) -> None:

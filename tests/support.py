@@ -67,9 +67,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in `folder`."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

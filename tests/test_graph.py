@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from roadtally.operators import graph
 from roadtally.operators.graph import ancestry, component_roots, follow_chains
 from tests.support import rows_of, table
 
@@ -41,7 +42,9 @@ def test_chains_reach_exactly_what_a_walk_by_hand_reaches(successors):
     assert rows_of(reached, "id") == sorted((node,) for node in expected)
 
 
-def test_components_equal_those_merged_by_hand():
+@pytest.mark.parametrize("task_rows", [0, graph.TASK_ROWS], ids=["sliced", "whole"])
+def test_components_equal_those_merged_by_hand(monkeypatch, task_rows):
+    monkeypatch.setattr(graph, "TASK_ROWS", task_rows)
     rng = random.Random(5)
     scrambled = rng.sample(range(100, 160), 60)
     edges = [(node, node + 1) for node in range(60)] + list(zip(scrambled, scrambled[1:]))
