@@ -1,7 +1,8 @@
 """Graph walks as repeated joins.
 
 Each pass doubles the distance covered, so the number of passes is logarithmic in the longest
-path and no depth limit is needed. Every pass is written to shared storage, which cuts the lineage.
+path and no depth limit is needed. Every pass is written to shared storage, which cuts the lineage
+and leaves plain scans on both sides of each join, so that adaptive execution can split a hot node.
 """
 
 from pyspark.sql import DataFrame

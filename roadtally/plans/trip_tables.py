@@ -44,8 +44,7 @@ def compact_trips(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES) ->
     """
     spark = trips.sparkSession
     undated = VersionedTable(spark, f"{path}/undated", schemas.TRIPS)
-    with cached(trips.where(F.isnull("start_ms")).select(*TRIP_COLUMNS)) as without_start:
-        undated.fold(without_start, lambda stored, new: stored.union(new.exceptAll(stored)))
+    undated.upsert(trips.where(F.isnull("start_ms")), key=TRIP_COLUMNS)
     archive = VersionedTable(spark, f"{path}/archive", ARCHIVE, "trip_date")
     archive.replace(with_date(current_versions(trips, F.count("*").alias("deliveries")), rules))
     return archive.read()

@@ -98,10 +98,15 @@ class VersionedTable:
         return sum(touched.values())
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Insert `rows`, replacing stored rows of the same key. A key never changes partition."""
+        """Insert `rows`, replacing stored rows of the same key; null equals null in it.
+
+        A key must never change partition.
+        """
 
         def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes, list(key), "left_anti").unionByName(changes)
+            changed = changes.select(F.struct(*key).alias("changed_key"))
+            kept = stored.join(changed, F.struct(*key) == F.col("changed_key"), "left_anti")
+            return kept.union(changes)
 
         with cached(rows.to(self._row_type)) as changes:
             return self.fold(changes, overlay)

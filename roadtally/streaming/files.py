@@ -1,7 +1,7 @@
 """Folders of arriving files as streams, and replaying stored tables through them."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from roadtally.workspace import materialize
 
 # A wave comes from few input partitions. Small row groups let many tasks share its files.
 _ROW_GROUP_BYTES = 4 * 1024**2
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,21 @@ def for_each_batch(
     return writer.option("checkpointLocation", f"{path}/_checkpoint")
 
 
+@contextmanager
+def one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Start queries with no more shuffle partitions than the application has cores.
+
+    Spark cannot merge the partitions of a stateful query, and commits each one's state in every
+    batch. Their number is fixed for good when the query first starts.
+    """
+    configured = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)
+
+
 def drain(*writers: DataStreamWriter) -> None:
     """Resume the queries, process everything that has arrived, and stop them."""
     queries = []

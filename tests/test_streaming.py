@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadtally import schemas
 from roadtally.operators.groups import group_members
-from roadtally.streaming.files import Feed, Inbox, drain, for_each_batch, replay
+from roadtally.streaming.files import Feed, Inbox, drain, for_each_batch, one_partition_per_core, replay
 from roadtally.streaming.responses import FetchHealth, RunningAssignment
 from roadtally.streaming.scorecards import LiveScorecard, WeekCloser
 from roadtally.streaming.trips import CurrentTrips, UnassignedAlerts
@@ -48,6 +48,13 @@ def test_a_replay_delivers_every_row_once_in_waves_that_follow_arrival(spark, fo
     assert sum(batches, []) == rows_of(rows)
 
 
+def test_the_partition_count_is_lowered_only_for_the_block(spark, configure):
+    configure("spark.sql.shuffle.partitions", "9999")
+    with one_partition_per_core(spark):
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "9999"
+
+
 def test_the_live_scorecard_counts_a_batch_once_even_if_it_is_run_twice(folder, inbox):
     trips, scores = inbox(schemas.TRIPS), inbox(schemas.SCORES)
     job = LiveScorecard(fleet().vehicles, fleet().tags, f"{folder}/job")
