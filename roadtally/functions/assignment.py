@@ -17,9 +17,9 @@ def is_assigned(rules: Rules, driver_id: Column | str = "driver_id") -> Column:
     return assigned if rules.null_is_assigned else assigned & F.isnotnull(driver_id)
 
 
-def has_known_driver(rules: Rules) -> Column:
+def has_known_driver(rules: Rules, column: str = "driver_id") -> Column:
     """The trip names a person: its id is not missing, empty or the id for nobody."""
-    driver_id = F.col("driver_id")
+    driver_id = F.col(column)
     return driver_id.isNotNull() & ~driver_id.isin("", rules.no_driver_id)
 
 

@@ -5,6 +5,8 @@ time zone. Instants travel as epoch milliseconds. A "wall clock" value is the sa
 by the zone's offset, which turns local days and hours into plain division.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def _instant(day: Column | str, ms_into_day: int, zone: str) -> Column:
     return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_clock), zone))
 
 
+def day_literal(day: date) -> Column:
+    """A constant date. Unlike `lit`, this also takes the years before 1000, which a typo can give."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def local_date(instant_ms: Column | str, zone: str) -> Column:
     """The calendar day in `zone` on which an instant falls."""
     return F.date_from_unix_date(F.floor(_wall_clock(instant_ms, zone) / MS_PER_DAY).cast("int"))
@@ -41,7 +48,7 @@ def local_timestamp(instant_ms: Column | str, zone: str) -> Column:
 
 def monday_of(day: Column | str) -> Column:
     """The Monday on or before `day`."""
-    return F.next_day(F.date_sub(day, 7), "Monday")
+    return F.trunc(day, "week")
 
 
 def local_week(instant_ms: Column | str, zone: str) -> Column:

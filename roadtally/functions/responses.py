@@ -63,9 +63,9 @@ def typed_entries(name: str, record_type: str) -> Column:
     )
 
 
-def pagination() -> Column:
-    """The paging block of a list response."""
-    return body_field("pagination", _PAGINATION)
+def list_envelope() -> Column:
+    """A list response's `pagination` block and its `data` entries as text, from one parse."""
+    return F.from_json("body", f"pagination {_PAGINATION}, data ARRAY<STRING>")
 
 
 def next_cursor(paging: Column) -> Column:

@@ -15,9 +15,10 @@ from roadtally.functions.assignment import (
     summed_trip_counts,
     trip_counts,
 )
+from roadtally.functions.units import MS_PER_HOUR
 from roadtally.operators.groups import Groups
 from roadtally.operators.skew import lookup, top_rows
-from roadtally.operators.trips import current_versions, started, with_week
+from roadtally.operators.trips import TRIP_COLUMNS, TRIP_FACTS, current_versions, started, with_week
 from roadtally.rules import DEFAULT_RULES, Rules
 
 _DRILLDOWN_LEVELS = ["vehicle", "tag", "group", "fleet"]
@@ -135,6 +136,28 @@ def vehicle_trend(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def change_breakdown(trips: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each group's change of ratio from the calendar week before, in points, split into two causes.
+
+    `habit_points` is what vehicles that drove in both weeks gained or lost, weighted by this
+    week's trips. `mix_points` is the rest: other vehicles did the driving, or more of it. All three
+    are null after a week without trips.
+    """
+    by_week = Window.partitionBy("group_name").orderBy(F.unix_date("week_start"))
+    week_before = F.max("assigned_ratio").over(by_week.rangeBetween(-7, -7))
+    weighted_change = F.sum(F.coalesce("change_points", F.lit(0.0)) * F.col("total_trips"))
+    return (
+        vehicle_trend(trips, rules)
+        .join(members, "vehicle_id")
+        .groupBy("week_start", "group_name")
+        .agg(*summed_trip_counts(), (weighted_change / F.sum("total_trips")).alias("habit"))
+        .withColumn("change_points", 100 * (F.col("assigned_ratio") - week_before))
+        .withColumn("habit_points", F.when(F.isnotnull("change_points"), F.col("habit")))
+        .withColumn("mix_points", F.col("change_points") - F.col("habit"))
+        .drop("habit")
+    )
+
+
 def per_group_at_the_time(
     trips: DataFrame, history: DataFrame, groups: Groups, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -163,7 +186,7 @@ def rule_comparison(
 ) -> DataFrame:
     """Each group's ratio three ways: as published, with known drivers only, and without repeats."""
     versions = current_versions(
-        trips.select("vehicle_id", "start_ms", "end_ms", "driver_id", "distance_meters", "landed_at"),
+        trips.select(*TRIP_COLUMNS),
         F.count("*").alias("rows"),
         F.count_if(is_assigned(rules)).alias("assigned_rows"),
         F.count_if(has_known_driver(rules)).alias("known_rows"),
@@ -184,3 +207,36 @@ def rule_comparison(
             (F.sum("known_versions") / F.sum("versions")).alias("current_ratio"),
         )
     )
+
+
+def corrections(trips: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per week and group name, how the current version of its trips differs from the first.
+
+    Of the `trips`, `corrected` ones differ in any way. A known driver was `added`, `removed` or
+    `replaced`, and `hours_to_add` is the mean time between the two versions where one was added.
+    """
+    first = F.min(F.struct("landed_at", *TRIP_FACTS)).alias("first")
+    had_driver, has_driver = has_known_driver(rules, "first.driver_id"), has_known_driver(rules)
+    added = has_driver & ~had_driver
+    wait_ms = localtime.to_ms(F.col("landed_at")) - localtime.to_ms(F.col("first.landed_at"))
+    counts = {
+        "trips": F.count("*"),
+        "corrected": F.count_if(F.struct(*TRIP_FACTS) != F.col("first").dropFields("landed_at")),
+        "added": F.count_if(added),
+        "removed": F.count_if(had_driver & ~has_driver),
+        "replaced": F.count_if(had_driver & has_driver & (F.col("driver_id") != F.col("first.driver_id"))),
+    }
+    return (
+        with_week(current_versions(trips.select(*TRIP_COLUMNS), first), rules)
+        .groupBy("vehicle_id", "week_start")
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.sum(F.when(added, wait_ms / MS_PER_HOUR)).alias("hours_waited"),
+        )
+        .join(members, "vehicle_id")
+        .groupBy("week_start", "group_name")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.try_divide(F.sum("hours_waited"), F.sum("added")).alias("hours_to_add"),
+        )
+    )

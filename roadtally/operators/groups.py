@@ -1,5 +1,7 @@
 """Reporting groups, and which vehicles belong to them."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,7 @@ class Groups:
         found = self._table.take(MAX_INLINED_GROUPS + 1)
         self._names = dict(sorted(found)) if 0 < len(found) <= MAX_INLINED_GROUPS else None
 
+    @cached_property
     def _name_by_id(self) -> Column:
         return F.create_map(*(F.lit(text) for pair in self._names.items() for text in pair))
 
@@ -57,7 +60,7 @@ class Groups:
             return rows.join(self._table, tag_id == F.col("group_id"), how)
         is_group = tag_id.isin(*self._names)
         return (rows if how == "left" else rows.where(is_group)).withColumns(
-            {"group_id": F.when(is_group, tag_id), "group_name": self._name_by_id()[tag_id]}
+            {"group_id": F.when(is_group, tag_id), "group_name": self._name_by_id[tag_id]}
         )
 
     def repeat(self, rows: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ class Groups:
         if self._names is None:
             names = F.lit(sorted(set(self.rules.group_names))).cast("array<string>")
             return rows.withColumn("group_name", F.explode(names)).join(self._table, "group_name")
-        return rows.select("*", F.explode(self._name_by_id()).alias("group_id", "group_name"))
+        return rows.select("*", F.explode(self._name_by_id).alias("group_id", "group_name"))
 
     def label(self, vehicles: DataFrame) -> DataFrame:
         """Each vehicle once, with its group or else with the label for ungrouped vehicles."""

@@ -66,15 +66,16 @@ class Period:
         return [Period.week_of(monday + timedelta(days=offset)) for offset in offsets]
 
     def start_ms(self, zone: str) -> Column:
-        return localtime.day_start_ms(F.lit(self.first_day), zone)
+        """The first instant of the period."""
+        return localtime.day_start_ms(localtime.day_literal(self.first_day), zone)
 
     def end_ms(self, zone: str) -> Column:
         """23:59:59.000 on the last day, as requests to the service state it."""
-        return localtime.day_end_ms(F.lit(self.last_day), zone)
+        return localtime.day_end_ms(localtime.day_literal(self.last_day), zone)
 
     def stop_ms(self, zone: str) -> Column:
         """The first instant after the period."""
-        return localtime.day_start_ms(F.date_add(F.lit(self.last_day), 1), zone)
+        return localtime.day_start_ms(F.date_add(localtime.day_literal(self.last_day), 1), zone)
 
     def holds(self, instant_ms: Column, zone: str) -> Column:
         """Whether an instant falls on one of the days. The bounds fold into the file scan."""
@@ -99,6 +100,17 @@ def day_frame(spark: SparkSession, **columns: Sequence[date]) -> DataFrame:
     )
 
 
+def is_calendar_week() -> Column:
+    """Whether `first_day` and `last_day` are the Monday and the Sunday of one week."""
+    return F.expr("weekday(first_day) = 0 AND datediff(last_day, first_day) = 6")
+
+
+def week_as_period(rows: DataFrame) -> DataFrame:
+    """Replace `week_start` by that week's `first_day` and `last_day`."""
+    with_sunday = rows.withColumn("last_day", F.date_add("week_start", 6))
+    return with_sunday.withColumnRenamed("week_start", "first_day")
+
+
 @dataclass(frozen=True)
 class Periods:
     """The periods that one plan covers. They may overlap, but no two share a last day.
@@ -131,19 +143,27 @@ class Periods:
         frame, found = materialize_measuring(
             frame.select("first_day", "last_day"),
             periods=F.count("*"),
-            first_day=F.min("first_day"),
-            last_day=F.max("last_day"),
-            weeks=F.count_if((F.weekday("first_day") == 0) & (F.datediff("last_day", "first_day") == 6)),
+            first_day=F.min("first_day").cast("string"),
+            last_day=F.max("last_day").cast("string"),
+            weeks=F.count_if(is_calendar_week()),
         )
         if not found["periods"]:
             return None
-        span = Period(found["first_day"], found["last_day"])
+        span = Period(date.fromisoformat(found["first_day"]), date.fromisoformat(found["last_day"]))
         return cls(frame, span, found["periods"] == 1, found["periods"] == found["weeks"])
 
-    def days(self) -> DataFrame:
-        """Each `day` with the `last_day` of its periods, which makes a range join an equi-join."""
-        every_day = F.explode(F.sequence("first_day", "last_day"))
-        return self.frame.select(every_day.alias("day"), "last_day")
+    def attach(self, daily: DataFrame, day_column: str) -> DataFrame:
+        """Each row of a table of daily totals once for every period that holds its day.
+
+        Matching by month first makes this range join an equi-join, however long a period is.
+        """
+        months = F.sequence(F.trunc("first_day", "month"), "last_day", F.expr("INTERVAL 1 MONTH"))
+        return (
+            daily.withColumn("month", F.trunc(day_column, "month"))
+            .join(self.frame.withColumn("month", F.explode(months)), "month")
+            .where(F.col(day_column).between(F.col("first_day"), F.col("last_day")))
+            .drop("month")
+        )
 
 
 def cutoff(last_day: Column, rules: Rules = DEFAULT_RULES) -> Column:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions import localtime
+from roadtally.functions.evaluation import once
 from roadtally.functions.nested import behavior_count, other_behavior_count, speeding_ms
 from roadtally.functions.units import hours, kilometers
 from roadtally.operators.groups import Groups
 from roadtally.operators.history import LEGACY_OFFSET_HOURS
-from roadtally.operators.periods import Period
+from roadtally.operators.periods import Period, is_calendar_week
 from roadtally.rules import DEFAULT_RULES, Rules
 
 REQUEST = ("score_type", "start_time", "end_time")
@@ -29,6 +30,12 @@ def measures() -> list[Column]:
     ]
 
 
+def with_list_totals(scores: DataFrame) -> DataFrame:
+    """Replace both nested lists by their totals over all types, `behavior_count` and `speeding_ms`."""
+    totals = {"behavior_count": behavior_count(), "speeding_ms": speeding_ms()}
+    return scores.withColumns(totals).drop("behaviors", "speeding")
+
+
 def is_request_for(period: Period, rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a score, or a page of scores, is of the reported type and for exactly `period`."""
     return (
@@ -79,17 +86,24 @@ def reported_events(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return events if rules.keep_eventless else events.where(F.isnotnull("event"))
 
 
+def event_amount(event: str) -> Column:
+    """What a row of `explode_events` adds to an event: its count, 0 without one, null if it is another."""
+    return F.when(F.equal_null("event", F.lit(event)), F.coalesce("event_count", F.lit(0)))
+
+
 def event_cells(columns: Mapping[str, str], fill: int | None = None) -> list[Column]:
     """Aggregates that pivot `event` and `event_count`, given each event's column name.
 
-    An event that is present without a count adds 0, and an absent one gives `fill`. Unlike
-    `GroupedData.pivot`, this takes one shuffle and can name two spellings of an event apart.
+    An absent event gives `fill`. Unlike `GroupedData.pivot`, this takes one shuffle and can name
+    two spellings of an event apart.
     """
-    count = F.coalesce("event_count", F.lit(0))
-    return [
-        F.coalesce(F.sum(F.when(F.col("event") == event, count)), F.lit(fill)).alias(column)
-        for event, column in columns.items()
-    ]
+    absent = F.lit(fill)
+    return [F.coalesce(F.sum(event_amount(event)), absent).alias(name) for event, name in columns.items()]
+
+
+def quoted(column: str) -> str:
+    """A reference to a column whose name, like an event's, may hold any character."""
+    return "`" + column.replace("`", "``") + "`"
 
 
 def event_columns(events: Iterable[str], reserved: Iterable[str]) -> dict[str, str]:
@@ -146,7 +160,7 @@ def complete_matrix(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     ).distinct()
 
 
-def scores_of_groups(scores: DataFrame, groups: Groups, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def _scores_of_groups(scores: DataFrame, groups: Groups, rules: Rules) -> DataFrame:
     """The wide table for the groups' own tags. Other tags are dropped before flattening."""
     own = groups.attach(scores, "tag_id")
     renamed = {"tag_id": "group_id", "tag_score": "group_score"}
@@ -158,7 +172,7 @@ def group_score_grid(scores: DataFrame, groups: Groups, rules: Rules = DEFAULT_R
     end_ms = localtime.parse_iso("end_time")
     return (
         groups.repeat(scores.select(*REQUEST).distinct())
-        .join(scores_of_groups(scores, groups, rules), ["group_id", *REQUEST], "left")
+        .join(_scores_of_groups(scores, groups, rules), ["group_id", *REQUEST], "left")
         .select(
             "group_id",
             *REQUEST,
@@ -172,17 +186,30 @@ def group_score_grid(scores: DataFrame, groups: Groups, rules: Rules = DEFAULT_R
     )
 
 
-def only_weekly(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The reported score rows that span exactly one local week, with its `week_start`."""
-    start_ms, end_ms = localtime.parse_iso("start_time"), localtime.parse_iso("end_time")
+def with_period(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The scores of the reported type that span whole local days, with `first_day` and `last_day`."""
+    instants = once(start_ms=localtime.parse_iso("start_time"), end_ms=localtime.parse_iso("end_time"))
+    days = {
+        "first_day": localtime.local_date("start_ms", rules.zone),
+        "last_day": localtime.local_date("end_ms", rules.zone),
+    }
+    starts_a_day = F.col("start_ms") == localtime.day_start_ms("first_day", rules.zone)
+    ends_a_day = F.col("end_ms") == localtime.day_end_ms("last_day", rules.zone)
     return (
         scores.where(F.col("score_type") == rules.score_type)
-        .withColumn("week_start", localtime.local_week(start_ms, rules.zone))
-        .where(start_ms == localtime.day_start_ms("week_start", rules.zone))
-        .where(end_ms == localtime.day_end_ms(F.date_add("week_start", 6), rules.zone))
+        .select("*", instants)
+        .withColumns(days)
+        .where(starts_a_day & ends_a_day)
+        .drop("start_ms", "end_ms")
     )
 
 
+def only_weekly(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The scores of the reported type that span exactly one local week, with its `week_start`."""
+    weekly = with_period(scores, rules).where(is_calendar_week())
+    return weekly.withColumnRenamed("first_day", "week_start").drop("last_day")
+
+
 def weekly_scores(
     scores: DataFrame, *measures: Column | str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

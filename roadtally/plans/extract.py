@@ -1,5 +1,7 @@
 """The extract: everything that some periods' scorecards need, from the service to a landing."""
 
+import logging
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -15,6 +17,9 @@ from roadtally.sources.landing import Landing
 from roadtally.sources.live import SCAN_COLUMNS, fetch_lists, fetch_trips
 from roadtally.sources.service import Client
 from roadtally.sources.trip_responses import outstanding_requests
+from roadtally.workspace import materialize_measuring
+
+log = logging.getLogger(__name__)
 
 
 def _next_id(pages: DataFrame, column: str) -> int:
@@ -64,8 +69,17 @@ def extract(
     scans = missing_scans(landing, periods, rules) if scans is None else scans
     landing.add_list_pages(fetch_lists(scans, client, _next_id(landing.list_pages, "response_id")))
 
-    fleet_lists = landing.list_pages.where(F.col("endpoint").isin(lists.TAGS, lists.VEHICLES))
-    pages = CursorWalk(fleet_lists).accepted_pages()
+    pages = lists.accepted_pages(landing.list_pages, lists.TAGS, lists.VEHICLES)
     members = group_members(lists.parse_vehicles(pages), lists.parse_tags(pages), rules)
-    requests = outstanding_requests(members, periods, landing.trip_pages, rules)
-    landing.add_trip_pages(fetch_trips(requests, client, _next_id(landing.trip_pages, "request_id")))
+    _land_trips(client, landing, outstanding_requests(members, periods, landing.trip_pages, rules))
+
+
+def _land_trips(client: Client, landing: Landing, requests: DataFrame) -> None:
+    """Make all requests, in installments. They are stored first, so a repeated task keeps their ids."""
+    request_id = F.monotonically_increasing_id() + _next_id(landing.trip_pages, "request_id")
+    numbered, found = materialize_measuring(requests.withColumn("request_id", request_id), total=F.count("*"))
+    installments = math.ceil(found["total"] / client.policy.requests_per_installment)
+    for installment in range(installments):
+        share = numbered.where(F.pmod(F.xxhash64("request_id"), installments) == installment)
+        landing.add_trip_pages(fetch_trips(share, client))
+        log.info("Landed installment %d of %d of the trip responses", installment + 1, installments)

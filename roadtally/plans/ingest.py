@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions import responses
 from roadtally.operators.groups import group_members
 from roadtally.operators.periods import Period, Periods, require_recognizable_cutoffs
 from roadtally.operators.scores import is_request_for
@@ -16,12 +15,10 @@ from roadtally.sinks.parquet import write_table
 from roadtally.sinks.targets import Target
 from roadtally.sinks.versioned import replace_table
 from roadtally.sources import lists
-from roadtally.sources.cursors import CursorWalk
 from roadtally.sources.landing import Landing
-from roadtally.sources.records import all_responses
-from roadtally.sources.tables import Fleet
-from roadtally.sources.trip_responses import first_good_trips, parse_attempts, request_outcomes
-from roadtally.workspace import materialize
+from roadtally.sources.parsed import ParsedLanding
+from roadtally.sources.trip_responses import request_outcomes
+from roadtally.workspace import materialize, side_by_side
 
 
 class IncompleteExtract(RuntimeError):
@@ -70,37 +67,28 @@ class PageLoader:
         """The rows of a single period. The side tables are written on the way."""
         require_recognizable_cutoffs(periods, self.rules)
         period = periods.span
-        list_pages = self.landing.list_pages
-        attempts = materialize(parse_attempts(self.landing.trip_pages))
-        walk = CursorWalk(list_pages)
-        pages = walk.accepted_pages()
-        fleet = Fleet(
-            trips=first_good_trips(attempts),
-            vehicles=materialize(lists.parse_vehicles(pages)),
-            tags=materialize(lists.parse_tags(pages)),
-            scores=lists.parse_scores(pages),
-        )
+        parsed = ParsedLanding.of(self.landing)
 
         def set_aside(rows: DataFrame, name: str) -> DataFrame:
             return replace_table(rows, f"{self.side_path}/{period.last_day}/{name}")
 
-        malformed_lists = list_pages.where(responses.response_error() == "malformed")
-        malformed_trips = attempts.where(F.col("error") == "malformed")
-        set_aside(all_responses(malformed_lists, malformed_trips), "malformed_responses")
-        set_aside(walk.summary().where(~F.col("finished")), "unfinished_scans")
-        skipped = set_aside(self._unanswered(fleet, attempts, period), "skipped_vehicles")
-
-        rows = scorecard(fleet, periods, self.rules)
+        rows, skipped, *_ = side_by_side(
+            self.landing.spark,
+            lambda: scorecard(parsed.fleet, periods, self.rules),
+            lambda: set_aside(self._unanswered(parsed, period), "skipped_vehicles"),
+            lambda: set_aside(parsed.malformed_responses(), "malformed_responses"),
+            lambda: set_aside(parsed.unfinished_scans(), "unfinished_scans"),
+        )
         if self.strict:
-            self._require_complete(pages, skipped, period)
+            self._require_complete(parsed.accepted_pages, skipped, period)
             return rows
         per_group = skipped.groupBy("group_id").agg(F.count("*").alias("skipped_vehicles"))
         return rows.join(per_group, "group_id", "left").fillna(0, ["skipped_vehicles"])
 
-    def _unanswered(self, fleet: Fleet, attempts: DataFrame, period: Period) -> DataFrame:
+    def _unanswered(self, parsed: ParsedLanding, period: Period) -> DataFrame:
         for_period = F.col("period_start_ms") == period.start_ms(self.rules.zone)
-        answered = attempts.where(for_period & F.isnull("error")).select("vehicle_id").distinct()
-        members = group_members(fleet.vehicles, fleet.tags, self.rules)
+        answered = parsed.trip_attempts.where(for_period & F.isnull("error")).select("vehicle_id").distinct()
+        members = group_members(parsed.fleet.vehicles, parsed.fleet.tags, self.rules)
         return members.join(answered, "vehicle_id", "left_anti")
 
     def _require_complete(self, pages: DataFrame, skipped: DataFrame, period: Period) -> None:

@@ -23,8 +23,9 @@ class WeeklyFigures:
         self.table = VersionedTable(spark, path, WEEKLY_FIGURES, "week_start")
 
     def load(self, trips: DataFrame, members: DataFrame) -> None:
-        """Store each week as it stood at its end, from the rows that had landed by then."""
-        on_time = with_week(trips, self.rules).where(landed_in_time(0, self.rules))
+        """Add each week that is not stored yet as it stood at its end, from the rows landed by then."""
+        is_new = ~F.col("week_start").isin(self.table.partitions())
+        on_time = with_week(trips, self.rules).where(is_new & landed_in_time(0, self.rules))
         first = {
             "first_assigned": F.col("assigned_trips"),
             "first_total": F.col("total_trips"),

@@ -13,11 +13,14 @@ from roadtally.operators.trips import (
     with_date,
     with_rejection_reason,
 )
+from roadtally.plans.merging import merge_fetched
 from roadtally.rules import DEFAULT_RULES, Rules
+from roadtally.sinks.parquet import parquet_writer
 from roadtally.sinks.versioned import VersionedTable
-from roadtally.workspace import cached
+from roadtally.workspace import side_by_side
 
-ARCHIVE = f"{schemas.TRIPS}, deliveries BIGINT, trip_date DATE"
+UNDATED = f"{schemas.TRIPS}, deliveries BIGINT"
+ARCHIVE = f"{UNDATED}, trip_date DATE"
 TRIP_TABLE = f"{schemas.TRIPS}, action STRING, trip_date DATE"
 
 
@@ -29,7 +32,7 @@ def validate_trips(trips: DataFrame, vehicles: DataFrame, path: str) -> tuple[Da
     checked = with_rejection_reason(trips, vehicles)
     verdict = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
     judged = checked.withColumn("verdict", verdict)
-    judged.write.partitionBy("verdict").parquet(path)
+    parquet_writer(judged).partitionBy("verdict").parquet(path)
     stored = trips.sparkSession.read.schema(judged.schema).parquet(path)
     accepted = stored.where(F.col("verdict") == "accepted").drop("verdict", "reason")
     return accepted, stored.where(F.col("verdict") == "quarantined").drop("verdict")
@@ -39,14 +42,19 @@ def compact_trips(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES) ->
     """Archive one current version of each trip by local start date, and return the archive.
 
     The dates that `trips` covers are replaced and all others stay, so pass all deliveries of a
-    date. Rows without a start are added to the table `undated` beside the `archive`, unless it
-    holds them already.
+    date. Rows without a start go to the table `undated` beside the `archive`. In both, `deliveries`
+    counts the input rows behind a row.
     """
     spark = trips.sparkSession
-    undated = VersionedTable(spark, f"{path}/undated", schemas.TRIPS)
-    undated.upsert(trips.where(F.isnull("start_ms")), key=TRIP_COLUMNS)
     archive = VersionedTable(spark, f"{path}/archive", ARCHIVE, "trip_date")
-    archive.replace(with_date(current_versions(trips, F.count("*").alias("deliveries")), rules))
+    undated = VersionedTable(spark, f"{path}/undated", UNDATED)
+    deliveries = F.count("*").alias("deliveries")
+    without_start = trips.where(F.isnull("start_ms")).groupBy(*TRIP_COLUMNS).agg(deliveries)
+    side_by_side(
+        spark,
+        lambda: archive.replace(with_date(current_versions(trips, deliveries), rules)),
+        lambda: undated.upsert(without_start, TRIP_COLUMNS),
+    )
     return archive.read()
 
 
@@ -76,17 +84,6 @@ class TripTable:
         self.table.replace(trips.withColumn("action", F.lit("kept")))
 
     def merge(self, deliveries: DataFrame) -> int:
-        """Let fetched trips replace stored ones whole; return how many were new or different.
-
-        Only the fetched dates are read, and only dates with a change are rewritten.
-        """
-        with cached(with_date(current_versions(deliveries), self.rules)) as fetched:
-            stored = self.table.read_beside(fetched).select(
-                *TRIP_KEY, F.struct(*TRIP_FACTS).alias("stored")
-            )
-            changes = (
-                fetched.join(stored, list(TRIP_KEY), "left")
-                .where(~F.struct(*TRIP_FACTS).eqNullSafe(F.col("stored")))
-                .withColumn("action", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
-            )
-            return self.table.upsert(changes, TRIP_KEY)
+        """Let fetched trips replace stored ones whole; return how many were new or different."""
+        fetched = with_date(current_versions(deliveries), self.rules)
+        return merge_fetched(self.table, fetched, TRIP_KEY, TRIP_FACTS)

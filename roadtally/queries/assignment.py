@@ -93,6 +93,28 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 
+def assignment_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a group's weekly ratio moved: vehicles changed their habits, or other vehicles drove."""
+    return assignment.change_breakdown(Tables(spark, data_dir).trips, vehicle_groups(spark, data_dir))
+
+
+ASSIGNMENT_CHANGE_BREAKDOWN_SQL = f"""
+WITH {sql.GROUP_TRIPS},
+vehicles AS (SELECT week_start, group_name, vehicle_id, {sql.COUNTS} FROM group_trips GROUP BY ALL),
+weeks AS (SELECT week_start, group_name, {sql.COUNTS} FROM group_trips GROUP BY ALL),
+gains AS (
+    SELECT v.week_start, v.group_name, sum(v.assigned_trips - v.total_trips * p.assigned_ratio) AS gained
+    FROM vehicles v JOIN vehicles p ON p.vehicle_id = v.vehicle_id AND p.week_start = v.week_start - 7
+    GROUP BY ALL
+)
+SELECT w.*, 100 * (w.assigned_ratio - p.assigned_ratio) AS change_points,
+       if(change_points IS NULL, NULL, 100 * coalesce(gained, 0) / w.total_trips) AS habit_points,
+       change_points - habit_points AS mix_points
+FROM weeks w LEFT JOIN gains USING (week_start, group_name)
+LEFT JOIN weeks p ON p.group_name = w.group_name AND p.week_start = w.week_start - 7
+"""
+
+
 def assignment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When trips go without a driver: each group's ratio by local weekday and hour."""
     trips = Tables(spark, data_dir).trips
@@ -135,3 +157,29 @@ SELECT group_name, count(*) AS trip_rows, {sql.ASSIGNED} / count(*) AS published
 FROM (SELECT *, {sql.KNOWN_DRIVER} AS known, {sql.IS_CURRENT} AS is_current FROM group_trips)
 GROUP BY group_name
 """
+
+
+def trip_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each group's trips are corrected after they first land, and how soon a driver is added."""
+    return assignment.corrections(Tables(spark, data_dir).trips, vehicle_groups(spark, data_dir))
+
+
+TRIP_CORRECTION_AUDIT_SQL = f"""
+WITH {sql.GROUP_TRIPS},
+versions AS (SELECT *, {sql.KNOWN_DRIVER} AS known FROM group_trips),
+new AS (FROM versions QUALIFY {sql.IS_CURRENT}),
+old AS (
+    FROM versions QUALIFY row_number() OVER (
+        PARTITION BY vehicle_id, start_ms
+        ORDER BY landed_at, end_ms NULLS FIRST, driver_id NULLS FIRST, distance_meters NULLS FIRST
+    ) = 1
+)
+SELECT week_start, group_name, count(*) AS trips,
+       count(*) FILTER ({sql.TRIP_DIFFERS}) AS corrected,
+       count(*) FILTER (new.known AND NOT old.known) AS added,
+       count(*) FILTER (old.known AND NOT new.known) AS removed,
+       count(*) FILTER (old.known AND new.known AND old.driver_id <> new.driver_id) AS replaced,
+       avg(epoch_us(new.landed_at) // 1000 - epoch_us(old.landed_at) // 1000)
+           FILTER (new.known AND NOT old.known) / 3600000 AS hours_to_add
+FROM new JOIN old USING (vehicle_id, start_ms, week_start, group_name) GROUP BY week_start, group_name
+"""

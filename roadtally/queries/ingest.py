@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.nested import behavior_count, speeding_ms
 from roadtally.operators.groups import group_members, tag_entries
 from roadtally.operators.periods import Period
+from roadtally.operators.scores import with_list_totals
 from roadtally.plans.ingest import settle_requests
 from roadtally.queries import sql_parts as sql
 from roadtally.sinks.parquet import write_table
@@ -63,8 +63,7 @@ def _integer(value: str, field: str) -> str:
 
 
 def _accepted_pages(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    pages = Tables(spark, data_dir).list_pages.where(F.col("endpoint") == endpoint)
-    return CursorWalk(pages).accepted_pages()
+    return lists.accepted_pages(Tables(spark, data_dir).list_pages, endpoint)
 
 
 def scan_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +119,7 @@ FROM ({PARSED_VEHICLES_SQL}), unnest(if(len(tags) > 0, generate_series(1, len(ta
 def scan_tag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed score table, written with both nested lists and shown with their totals."""
     scores = lists.parse_scores(_accepted_pages(spark, data_dir, lists.SCORES))
-    return (
-        write_table(scores, scratch_folder(spark, "scores"))
-        .withColumns({"behavior_count": behavior_count(), "speeding_ms": speeding_ms()})
-        .drop("behaviors", "speeding")
-    )
+    return with_list_totals(write_table(scores, scratch_folder(spark, "scores")))
 
 
 PARSED_SCORES_SQL = f"""

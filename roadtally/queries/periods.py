@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from roadtally.functions.localtime import format_iso, to_ms
 from roadtally.operators import history
 from roadtally.operators.periods import cutoff, loaded_days, pending_runs, requested_periods, with_bounds
+from roadtally.plans.load_history import migrate_cutoffs
 from roadtally.queries import sql_parts as sql
-from roadtally.sinks.parquet import write_table
 from roadtally.sources.tables import Tables
 from roadtally.workspace import scratch_folder
 
@@ -83,10 +83,7 @@ GROUP BY cutoff_date HAVING stored_rows > 0 OR isodow(cutoff_date) = 7
 
 def cutoff_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load history with true local cutoffs and without double loads, as a new table."""
-    kept, removed = history.repair_cutoffs(Tables(spark, data_dir).loaded_rows)
-    folder = scratch_folder(spark, "cutoff-repair")
-    write_table(removed, f"{folder}/removed")
-    return write_table(kept, f"{folder}/repaired")
+    return migrate_cutoffs(Tables(spark, data_dir).loaded_rows, scratch_folder(spark, "cutoff-repair"))
 
 
 CUTOFF_REPAIR_SQL = f"""

@@ -72,6 +72,10 @@ IS_CURRENT = """row_number() OVER (
              distance_meters DESC NULLS LAST
 ) = 1"""
 
+TRIP_DIFFERS = """
+new.end_ms IS DISTINCT FROM old.end_ms OR new.driver_id IS DISTINCT FROM old.driver_id
+OR new.distance_meters IS DISTINCT FROM old.distance_meters"""
+
 WEEKLY = f"""
 weekly AS (
     SELECT DISTINCT *, date_trunc('week', {local(from_iso("start_time"))})::DATE AS week_start

@@ -13,7 +13,8 @@ from roadtally.queries import sql_parts as sql
 from roadtally.queries.fleet import vehicle_groups
 from roadtally.queries.ingest import GOOD_TRIP_PAGES_SQL
 from roadtally.sources.tables import Tables
-from roadtally.streaming.files import Feed, Inbox, one_partition_per_core, replay
+from roadtally.streaming.files import Inbox
+from roadtally.streaming.replay import Feed, one_partition_per_core, replay
 from roadtally.streaming.responses import FetchHealth, RunningAssignment
 from roadtally.streaming.scorecards import LiveScorecard, WeekCloser
 from roadtally.streaming.trips import CurrentTrips, UnassignedAlerts

@@ -5,26 +5,25 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.nested import first_tag
 from roadtally.operators.groups import group_members
+from roadtally.operators.scores import with_list_totals
 from roadtally.operators.trips import arrival_curve
 from roadtally.plans.restatement import WeeklyFigures
-from roadtally.plans.score_history import ScoreHistory
+from roadtally.plans.score_tables import ScoreHistory, ScoreTable
 from roadtally.plans.trip_tables import TripTable, compact_trips, daily_totals, validate_trips
 from roadtally.plans.vehicle_tables import PlacementHistory, VehicleTable
 from roadtally.queries import sql_parts as sql
-from roadtally.queries.ingest import FETCHED_DELIVERIES_SQL
+from roadtally.queries.ingest import FETCHED_DELIVERIES_SQL, PARSED_SCORES_SQL
+from roadtally.sources import lists
 from roadtally.sources.tables import Tables
 from roadtally.sources.trip_responses import fetched_deliveries
 from roadtally.workspace import scratch_folder
 
 
 def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of unusable trip rows, each with its reason.
-
-    The trips are read with the schema that they have, as a declared one would hide a missing column.
-    """
+    """The quarantine of unusable trip rows, each with its reason."""
     tables = Tables(spark, data_dir)
-    trips = spark.read.parquet(tables.path("fleet_trips"))
-    _, quarantine = validate_trips(trips, tables.vehicles, scratch_folder(spark, "validated-trips"))
+    folder = scratch_folder(spark, "validated-trips")
+    _, quarantine = validate_trips(tables.trips_as_stored, tables.vehicles, folder)
     return quarantine
 
 
@@ -68,12 +67,35 @@ SELECT * EXCLUDE (landed_at), 'kept' AS action FROM old ANTI JOIN new USING (veh
 UNION ALL
 SELECT new.* EXCLUDE (landed_at),
        CASE WHEN old.landed_at IS NULL THEN 'inserted'
-            WHEN new.end_ms IS DISTINCT FROM old.end_ms OR new.driver_id IS DISTINCT FROM old.driver_id
-              OR new.distance_meters IS DISTINCT FROM old.distance_meters THEN 'updated' ELSE 'kept' END
+            WHEN {sql.TRIP_DIFFERS} THEN 'updated' ELSE 'kept' END
 FROM new LEFT JOIN old USING (vehicle_id, start_ms)
 """
 
 
+def merge_fetched_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score table after freshly fetched scores were merged in, with those that the service revised."""
+    tables = Tables(spark, data_dir)
+    scores = ScoreTable(spark, scratch_folder(spark, "scores"))
+    scores.load(tables.scores)
+    scores.merge(lists.parse_scores(lists.accepted_pages(tables.list_pages, lists.SCORES)))
+    return with_list_totals(scores.table.read()).drop("first_day")
+
+
+MERGE_FETCHED_SCORES_SQL = f"""
+WITH old AS (SELECT DISTINCT *, [tag_id, score_type, start_time, end_time] AS key FROM tag_scores),
+new AS (SELECT *, [tag_id, score_type, start_time, end_time] AS key FROM ({PARSED_SCORES_SQL})),
+changed AS (FROM new EXCEPT FROM old),
+merged AS (
+    SELECT *, 'kept' AS action FROM old ANTI JOIN changed USING (key)
+    UNION ALL SELECT *, 'updated' FROM changed SEMI JOIN old USING (key)
+    UNION ALL SELECT *, 'inserted' FROM changed ANTI JOIN old USING (key)
+)
+SELECT * EXCLUDE (behaviors, speeding, key),
+       {sql.behavior_sum()} AS behavior_count, {sql.speeding_sum()} AS speeding_ms
+FROM merged
+"""
+
+
 def merge_vehicle_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle table after today's list was merged in: new, changed, retired or kept."""
     tables = Tables(spark, data_dir)

@@ -1,27 +1,35 @@
 """Plain Parquet tables whose parts appear whole or not at all.
 
 Rows are written to a hidden staging folder and then renamed into place, so any Parquet reader can
-use these tables. The file system must rename a directory atomically, and a table takes one writer
-at a time.
+use these tables. The file system must rename a directory atomically, and a partition takes one
+writer at a time.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from roadtally.sinks.folders import Folder
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
-    fields = StructType.fromDDL(schema).fields
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*nulls).limit(0)
+    nothing = F.lit(None).cast(ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1).select(F.inline(nothing)).limit(0)
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries of instants and measures.
+
+    Those hardly repeat, and Parquet spends a third of a write on finding that out.
+    """
+    varied = [name for name, kind in rows.dtypes if kind in ("bigint", "double", "timestamp_ntz")]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in varied})
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as stored. An existing table is an error."""
-    rows.write.parquet(path, mode="errorifexists")
+    parquet_writer(rows).parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -32,7 +40,7 @@ def write_partitions(rows: DataFrame, path: str, partition_by: str) -> int:
     """
     written = Observation()
     balanced = rows.hint("rebalance", partition_by).observe(written, F.count("*").alias("rows"))
-    balanced.write.partitionBy(partition_by).parquet(path, mode="errorifexists")
+    parquet_writer(balanced).partitionBy(partition_by).parquet(path, mode="errorifexists")
     return written.get["rows"]
 
 
@@ -66,7 +74,7 @@ class AppendOnceTable:
         if self._folder.has(name):
             return
         with self._folder.staging() as staging:
-            rows.write.parquet(f"{staging.path}/{name}")
+            parquet_writer(rows).parquet(f"{staging.path}/{name}")
             self._folder.publish(f"{staging.path}/{name}", name)
 
     def read(self, evolving: bool = False) -> DataFrame:

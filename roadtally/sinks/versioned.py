@@ -11,13 +11,13 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally.sinks.folders import Folder
-from roadtally.sinks.parquet import empty_table, write_partitions
-from roadtally.workspace import cached
+from roadtally.sinks.parquet import empty_table, parquet_writer, write_partitions
+from roadtally.workspace import temporary_table
 
 _COMMITS = "_commits"
 _WHOLE_TABLE = ""
@@ -34,6 +34,11 @@ class Commit:
     batch_id: int = -1
 
 
+def has_key(struct_column: str, key: Sequence[str]) -> list[Column]:
+    """Join conditions that match the `key` columns with a struct of the same fields. Null equals null."""
+    return [F.equal_null(name, f"{struct_column}.{name}") for name in key]
+
+
 def _last_commit(commits: Folder) -> Commit | None:
     name = commits.last_name("*.json")
     return Commit(**json.loads(commits.read_text(name))) if name else None
@@ -64,6 +69,14 @@ class VersionedTable:
     def latest(self) -> Commit:
         return _last_commit(self._commits) or Commit(self.schema, self.partition_by)
 
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self.latest().version > 0
+
+    def partitions(self) -> list[str]:
+        """The stored partition values, as text."""
+        return sorted(self.latest().folders)
+
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not affect the DataFrame."""
         commit = self.latest()
@@ -85,8 +98,8 @@ class VersionedTable:
     ) -> int:
         """Rewrite the partitions that `rows` touches as `combine(stored rows, rows)`.
 
-        Other partitions are neither read nor written. `rows` is evaluated twice, so cache it if it
-        is costly. A stream passes its `batch_id`, and a batch that was committed before is
+        Other partitions are neither read nor written. `rows` is evaluated twice, so materialize it
+        if it is costly. A stream passes its `batch_id`, and a batch that was committed before is
         skipped. Returns the number of rows folded in.
         """
         base = self.latest()
@@ -100,15 +113,14 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Insert `rows`, replacing stored rows of the same key; null equals null in it.
 
-        A key must never change partition.
+        `rows` has one row per key, and a key must never change partition.
         """
 
         def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
             changed = changes.select(F.struct(*key).alias("changed_key"))
-            kept = stored.join(changed, F.struct(*key) == F.col("changed_key"), "left_anti")
-            return kept.union(changes)
+            return stored.join(changed, has_key("changed_key", key), "left_anti").union(changes)
 
-        with cached(rows.to(self._row_type)) as changes:
+        with temporary_table(rows.to(self._row_type)) as changes:
             return self.fold(changes, overlay)
 
     def superseded_folders(self) -> list[str]:
@@ -142,7 +154,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         path = f"{self.path}/{folder}"
         if self.partition_by is None:
-            rows.write.parquet(path)
+            parquet_writer(rows).parquet(path)
             return {_WHOLE_TABLE: folder}
         write_partitions(rows, path, self.partition_by)
         names = Folder(self.spark, path).names(f"{self.partition_by}=")

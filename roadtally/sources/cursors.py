@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions import responses
+from roadtally.functions.evaluation import once
 from roadtally.operators.graph import follow_chains
 from roadtally.workspace import materialize
 
@@ -27,13 +28,13 @@ def _cursors(list_pages: DataFrame, block_size: int) -> DataFrame:
         "response_id",
         F.col("after_cursor").alias("cursor"),
         (~responses.is_good()).alias("failed"),
-        responses.pagination().alias("paging"),
-        responses.entry_count("data").alias("records"),
+        once(envelope=responses.list_envelope()),
     )
-    onward = F.when(~F.col("failed"), responses.next_cursor(F.col("paging")))
+    onward = F.when(~F.col("failed"), responses.next_cursor(F.col("envelope.pagination")))
+    records = F.coalesce(F.array_size("envelope.data"), F.lit(0))
     chosen = (
-        parsed.withColumn("next_cursor", onward)
-        .drop("paging")
+        parsed.withColumns({"next_cursor": onward, "records": records})
+        .drop("envelope")
         .distinct()
         .groupBy(*SCAN, "cursor")
         .agg(
@@ -86,7 +87,7 @@ class CursorWalk:
     """
 
     def __init__(self, list_pages: DataFrame, block_size: int = RESPONSES_PER_BLOCK):
-        self._list_pages = list_pages
+        self.list_pages = list_pages
         self._cursors = materialize(_cursors(list_pages, block_size))
         walked = follow_chains(_links(self._cursors.where(~F.col("failed"))), "stretch")
         self._entries = _first_entries(walked)
@@ -114,4 +115,4 @@ class CursorWalk:
         """The rows of `list_pages` on the chains of finished scans. Half a list is never used."""
         finished = self._entries.join(self._dead_ends, SCAN, "left_anti").select("stretch", "entry")
         accepted = self._cursors.join(finished, "stretch").where(F.col("response_id") >= F.col("entry"))
-        return self._list_pages.join(materialize(accepted.select("response_id")), "response_id", "left_semi")
+        return self.list_pages.join(materialize(accepted.select("response_id")), "response_id", "left_semi")

@@ -14,6 +14,7 @@ from roadtally import schemas
 from roadtally.functions.responses import typed_entries
 from roadtally.operators.scores import REQUEST
 from roadtally.operators.skew import greatest_rows
+from roadtally.sources.cursors import CursorWalk
 
 TAGS, VEHICLES, SCORES = "tags", "vehicles", "tag_scores"
 
@@ -28,6 +29,11 @@ _SCORE = """STRUCT<
 >"""
 
 
+def accepted_pages(list_pages: DataFrame, *endpoints: str) -> DataFrame:
+    """The pages of the finished scans of just the given lists."""
+    return CursorWalk(list_pages.where(F.col("endpoint").isin(*endpoints))).accepted_pages()
+
+
 def _latest_records(
     pages: DataFrame, endpoint: str, record_type: str, schema: str, stamps: Sequence[str] = ()
 ) -> DataFrame:

@@ -46,8 +46,7 @@ def fetch_lists(scans: DataFrame, client: Client, first_id: int = 0) -> DataFram
     return pages.withColumn("response_id", F.monotonically_increasing_id() + first_id)
 
 
-def fetch_trips(requests: DataFrame, client: Client, first_id: int = 0) -> DataFrame:
-    """Ask for each vehicle and period, as requests numbered from `first_id` upwards."""
-    dealt = requests.select(REQUEST_KEY).repartition(client.policy.connections, *REQUEST_KEY)
-    numbered = dealt.withColumn("request_id", F.monotonically_increasing_id() + first_id)
-    return _fetch(numbered, client.trips, schemas.TRIP_PAGES)
+def fetch_trips(requests: DataFrame, client: Client) -> DataFrame:
+    """Make each request, given by its `request_id`, vehicle and period, and return all responses."""
+    dealt = requests.select("request_id", *REQUEST_KEY).repartition(client.policy.connections, "request_id")
+    return _fetch(dealt, client.trips, schemas.TRIP_PAGES)

@@ -14,7 +14,11 @@ from typing import Any, NamedTuple
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard the service is pressed. Times are in seconds."""
+    """How hard the service is pressed. Times are in seconds.
+
+    Trip responses land after about `requests_per_installment` requests each, so that is the most
+    that has to be asked again when the job is killed.
+    """
 
     max_attempts: int = 3
     timeout: float = 30.0
@@ -22,6 +26,7 @@ class FetchPolicy:
     trip_retry_delay: float = 5.0
     page_delay: float = 0.5
     connections: int = 8
+    requests_per_installment: int = 100_000
 
 
 class Call(NamedTuple):

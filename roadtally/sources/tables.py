@@ -39,6 +39,11 @@ class Tables:
         """One row per delivery of a trip; a trip can be delivered many times."""
         return self._read("fleet_trips", schemas.TRIPS)
 
+    @property
+    def trips_as_stored(self) -> DataFrame:
+        """The trips under their files' own schema, since a declared one hides a missing column."""
+        return self.spark.read.parquet(self.path("fleet_trips"))
+
     @property
     def vehicles(self) -> DataFrame:
         """The current vehicle list, each vehicle with ordered copies of its tags."""

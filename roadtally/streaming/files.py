@@ -1,19 +1,15 @@
-"""Folders of arriving files as streams, and replaying stored tables through them."""
+"""Folders of arriving files as streams, and two ways to run the queries over them."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import cycle
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadtally.sinks.folders import Folder
-from roadtally.workspace import materialize
-
-# A wave comes from few input partitions. Small row groups let many tasks share its files.
-_ROW_GROUP_BYTES = 4 * 1024**2
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+from roadtally.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -33,6 +29,19 @@ class Inbox:
         return reader.parquet(self.path)
 
 
+@dataclass(frozen=True)
+class IncomingTables(Tables):
+    """The tables as streams. Each has an `Inbox` of its own name in the folder."""
+
+    max_files_per_batch: int | None = None
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}"
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return Inbox(self.spark, self.path(table), schema, self.max_files_per_batch).stream()
+
+
 def for_each_batch(
     stream: DataFrame, absorb: Callable[[DataFrame, int], object], path: str, mode: str = "append"
 ) -> DataStreamWriter:
@@ -42,64 +51,27 @@ def for_each_batch(
 
 
 @contextmanager
-def one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Start queries with no more shuffle partitions than the application has cores.
-
-    Spark cannot merge the partitions of a stateful query, and commits each one's state in every
-    batch. Their number is fixed for good when the query first starts.
-    """
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, min(int(configured), spark.sparkContext.defaultParallelism))
+def _running(writers: Sequence[DataStreamWriter], **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+    queries = []
     try:
-        yield
+        for writer in writers:
+            queries.append(writer.trigger(**trigger).start())
+        yield queries
     finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
+        for query in queries:
+            query.stop()
 
 
 def drain(*writers: DataStreamWriter) -> None:
     """Resume the queries, process everything that has arrived, and stop them."""
-    queries = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+    with _running(writers, availableNow=True) as queries:
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
 
 
-@dataclass(frozen=True)
-class Feed:
-    """Stored rows bound for an inbox, and when each arrived: a number or timestamp, never null."""
-
-    rows: DataFrame
-    arrival: Column
-    inbox: Inbox
-
-
-def _stage(feed: Feed, waves: int, path: str) -> None:
-    """Cut the rows into `waves` of similar size by arrival. Rows of one instant stay together."""
-    shares = [(wave + 1) / waves for wave in range(waves)]
-    ends = materialize(feed.rows.agg(F.percentile_approx(feed.arrival, shares, 100).alias("ends"))).scalar()
-    wave = sum(((feed.arrival > ends[wave]).cast("int") for wave in range(waves - 1)), F.lit(0))
-    writer = feed.rows.withColumn("wave", wave).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy("wave").parquet(path)
-
-
-def replay(feeds: Sequence[Feed], *writers: DataStreamWriter, waves: int = 3) -> None:
-    """Run stored history through streaming queries, in order of arrival and in several waves.
-
-    The queries stop after each wave and resume from their checkpoints for the next, as they do
-    when a scheduler runs them. This is how a streaming table is filled for the first time.
-    """
-    with ExitStack() as stack:
-        inboxes = [Folder(feed.inbox.spark, feed.inbox.path) for feed in feeds]
-        stagings = [stack.enter_context(inbox.staging()) for inbox in inboxes]
-        for feed, staging in zip(feeds, stagings):
-            _stage(feed, waves, staging.path)
-        for wave in range(waves):
-            for inbox, staging in zip(inboxes, stagings):
-                if staging.has(f"wave={wave}"):
-                    inbox.publish(f"{staging.path}/wave={wave}", f"replay-{wave}")
-            drain(*writers)
+def follow(*writers: DataStreamWriter, every: str) -> None:
+    """Resume the queries and look for new files at an interval. If one ends or fails, all stop."""
+    with _running(writers, processingTime=every) as queries:
+        for query in cycle(queries):
+            if query.awaitTermination(timeout=1):
+                return

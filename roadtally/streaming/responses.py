@@ -12,9 +12,9 @@ from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import AppendOnceTable
 from roadtally.sinks.versioned import VersionedTable
 from roadtally.sources.records import all_responses
-from roadtally.sources.trip_responses import REQUEST_KEY, trip_entries
+from roadtally.sources.trip_responses import REQUEST_KEY, parse_attempts
 from roadtally.streaming.files import for_each_batch
-from roadtally.workspace import cached
+from roadtally.workspace import temporary_table
 
 RUNNING_COUNTS = """
     vehicle_id STRING, period_start_ms BIGINT, period_end_ms BIGINT, request_id BIGINT,
@@ -41,30 +41,30 @@ class RunningAssignment:
         self.failed = AppendOnceTable(spark, f"{path}/failed", FAILED_RESPONSES, "batch")
 
     def writer(self, trip_pages: DataFrame) -> DataStreamWriter:
-        judged = trip_pages.withColumn("error", responses.response_error())
-        return for_each_batch(judged, self._absorb, self.counts.path)
+        return for_each_batch(trip_pages, self._absorb, self.counts.path)
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("fetched_at", "attempt", "first_day")
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.failed.append_as(batch.where(F.isnotnull("error")), batch_id)
-        with cached(self._counted(batch.where(F.isnull("error")))) as counted:
+        with temporary_table(self._counted(batch)) as parsed:
+            failed = parsed.where(F.isnotnull("error")).select(*batch.columns, "error")
+            self.failed.append_as(failed, batch_id)
             self.counts.fold(
-                counted,
+                parsed.where(F.isnull("error")).drop("error", "http_status", "body"),
                 lambda stored, new: greatest_rows(stored.unionByName(new), REQUEST_KEY, _NEWEST),
                 batch_id,
             )
 
-    def _counted(self, good: DataFrame) -> DataFrame:
-        assigned = F.filter("trips", lambda trip: is_assigned(self.rules, trip["driverId"]))
-        return good.withColumn("trips", F.coalesce(trip_entries(), F.array())).select(
-            *REQUEST_KEY,
-            *_NEWEST,
-            F.size(assigned).alias("assigned_trips"),
-            F.size("trips").alias("total_trips"),
-            localtime.local_date("period_start_ms", self.rules.zone).alias("first_day"),
-        )
+    def _counted(self, trip_pages: DataFrame) -> DataFrame:
+        """Each response with its `error`, or else with trip counts in place of its body."""
+        assigned = F.filter("entries", lambda trip: is_assigned(self.rules, trip["driverId"]))
+        figures = {
+            "assigned_trips": F.coalesce(F.array_size(assigned), F.lit(0)),
+            "total_trips": F.coalesce(F.array_size("entries"), F.lit(0)),
+            "first_day": localtime.local_date("period_start_ms", self.rules.zone),
+        }
+        return parse_attempts(trip_pages).withColumns(figures).drop("entries")
 
 
 class FetchHealth:

@@ -6,32 +6,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadtally import schemas
 from roadtally.functions import localtime
-from roadtally.functions.assignment import summed_trip_counts, trip_counts
+from roadtally.functions.assignment import is_assigned, summed_trip_counts, trip_counts
 from roadtally.operators.assignment import roll_up
 from roadtally.operators.groups import Groups
-from roadtally.operators.periods import cutoff
-from roadtally.operators.scores import (
-    event_cells,
-    explode_events,
-    measures,
-    only_weekly,
-    reported_events,
-)
+from roadtally.operators.periods import cutoff, is_calendar_week, week_as_period
 from roadtally.operators.trips import TRIP_COLUMNS, landed_in_time, week_deadline, with_week
-from roadtally.plans.scorecard import scorecard_schema
+from roadtally.plans.scorecard import ROW_KEY, merged_scores, score_rows, scorecard_schema
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import AppendOnceTable
 from roadtally.sinks.versioned import VersionedTable
 from roadtally.streaming.files import for_each_batch
-from roadtally.workspace import cached, materialize
+from roadtally.workspace import materialize, temporary_table
 
 CLOSED_WEEKS = """
     week_start DATE, group_name STRING,
     assigned_trips BIGINT, total_trips BIGINT, assigned_ratio DOUBLE
 """
 
-_COPIED = ("group_score", "drive_hours", "drive_km")
-
 
 class LiveScorecard:
     """Every week's scorecard, kept current as trips and scores arrive. No row is too late.
@@ -43,58 +34,58 @@ class LiveScorecard:
     def __init__(self, vehicles: DataFrame, tags: DataFrame, path: str, rules: Rules = DEFAULT_RULES):
         self.rules = rules
         self._groups = Groups(tags, rules)
-        self._members = materialize(self._groups.members(vehicles).select("vehicle_id", "group_name"))
-        schema = f"{scorecard_schema(rules)}, has_trips BOOLEAN, week_start DATE"
-        self.table = VersionedTable(tags.sparkSession, path, schema, "week_start")
+        members = self._groups.members(vehicles)
+        self._members = materialize(members.select("vehicle_id", F.col("group_name").alias("member_of")))
+        self._figures = [*summed_trip_counts(), *merged_scores(rules)]
+        schema = f"{scorecard_schema(rules)}, has_trips BOOLEAN, first_day DATE, last_day DATE"
+        self.table = VersionedTable(tags.sparkSession, path, schema, "last_day")
 
     def writer(self, trips: DataFrame, scores: DataFrame) -> DataStreamWriter:
         """One query over both streams, so that the table has a single writer."""
-        trips = with_week(trips, self.rules).select("week_start", "vehicle_id", "driver_id")
-        own_scores = (
-            self._groups.attach(only_weekly(scores, self.rules), "tag_id")
-            .select("week_start", "group_id", "group_name", *measures(), "behaviors", "speeding")
-            .withColumnRenamed("tag_score", "group_score")
+        counted = with_week(trips, self.rules).select(
+            "week_start",
+            "vehicle_id",
+            is_assigned(self.rules).cast("int").alias("assigned_trips"),
+            F.lit(1).alias("total_trips"),
         )
-        events = reported_events(explode_events(own_scores, self.rules), self.rules)
-        both = trips.unionByName(events, allowMissingColumns=True)
+        scored = score_rows(scores, self._groups, self.rules).where(is_calendar_week())
+        both = week_as_period(counted).unionByName(scored, allowMissingColumns=True)
         return for_each_batch(both, self._absorb, self.table.path)
 
     def read(self) -> DataFrame:
         """The weeks in which any trip has started. Scores that came earlier wait in the table."""
-        return self.table.read().where("has_trips").drop("has_trips", "week_start")
+        return self.table.read().where("has_trips").drop("has_trips", "first_day", "last_day")
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """One pass reduces the batch to a row per week and vehicle or scored group."""
-        reduced = batch.groupBy("week_start", "vehicle_id", "group_id", "group_name").agg(
-            *trip_counts(self.rules),
-            *(F.max(name).alias(name) for name in _COPIED),
-            *event_cells({event: event for event in self.rules.events}),
+        """One pass reduces the batch to a few rows per week: trips by `member_of`, scores by group."""
+        reduced = (
+            batch.groupBy(*ROW_KEY, "vehicle_id")
+            .agg(*self._figures)
+            .join(self._members, "vehicle_id", "left")
+            .groupBy(*ROW_KEY, "member_of")
+            .agg(*self._figures)
         )
-        with cached(reduced):
-            counts = ["assigned_trips", "total_trips"]
-            driven = reduced.dropna(subset="vehicle_id").select("week_start", "vehicle_id", *counts)
-            scored = reduced.dropna(subset="group_id").drop("vehicle_id", *counts)
-            additions = self._trip_rows(driven).unionByName(scored, allowMissingColumns=True)
-            self.table.fold(reduced, lambda stored, _: self._add_up(stored, additions), batch_id)
-
-    def _trip_rows(self, driven: DataFrame) -> DataFrame:
-        """Every group in every week of `driven`, with its trips if it has any."""
-        weeks = driven.select("week_start", F.lit(True).alias("has_trips")).distinct()
-        key = ["week_start", "group_name"]
-        return self._groups.repeat(weeks).join(roll_up(driven, self._members, *key), key, "left")
-
-    def _add_up(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
+        with temporary_table(reduced) as totals:
+            self.table.fold(totals, self._add_up, batch_id)
+
+    def _add_up(self, stored: DataFrame, totals: DataFrame) -> DataFrame:
+        scored = totals.where(F.isnotnull("group_id"))
         return (
-            stored.unionByName(additions, allowMissingColumns=True)
-            .groupBy("week_start", "group_id", "group_name")
-            .agg(
-                *summed_trip_counts(),
-                *(F.sum(f"`{event}`").alias(event) for event in self.rules.events),
-                *(F.max(name).alias(name) for name in (*_COPIED, "has_trips")),
-            )
-            .withColumn("cutoff_ts", cutoff(F.date_add("week_start", 6), self.rules))
+            self._trip_rows(totals)
+            .unionByName(scored, allowMissingColumns=True)
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*ROW_KEY)
+            .agg(*self._figures, F.bool_or("has_trips").alias("has_trips"))
+            .withColumn("cutoff_ts", cutoff(F.col("last_day"), self.rules))
         )
 
+    def _trip_rows(self, totals: DataFrame) -> DataFrame:
+        """Any vehicle's trips give every group a row in their week, but count only in their own."""
+        driven = totals.where(F.isnull("group_id")).drop("group_id", "group_name")
+        is_own = F.col("member_of") == F.col("group_name")
+        counts = {name: F.when(is_own, F.col(name)) for name in ("assigned_trips", "total_trips")}
+        return self._groups.repeat(driven).withColumns({**counts, "has_trips": F.lit(True)})
+
 
 class WeekCloser:
     """Publishes each week's assignment once, `days_of_grace` after it ends, and never changes it.
@@ -151,6 +142,6 @@ class WeekCloser:
         )
 
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
-        with cached(counts):
-            if counts.count():
-                self.closed.append(roll_up(counts, self.members, "week_start", "group_name"))
+        with temporary_table(counts) as closing:
+            if not closing.isEmpty():
+                self.closed.append(roll_up(closing, self.members, "week_start", "group_name"))

@@ -1,7 +1,7 @@
 """Tables kept from the stream of trip deliveries.
 
 No row is ever too late for these, so their memory cannot expire. It is therefore kept in tables
-partitioned by trip date, of which a batch reads and rewrites only the dates that it touches.
+partitioned by when trips start, of which a batch reads and rewrites only the part that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadtally import schemas
+from roadtally.functions import localtime
 from roadtally.functions.assignment import is_unassigned
 from roadtally.operators.skew import top_rows
 from roadtally.operators.trips import current_versions, with_date
@@ -16,9 +17,11 @@ from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import AppendOnceTable
 from roadtally.sinks.versioned import VersionedTable
 from roadtally.streaming.files import for_each_batch
-from roadtally.workspace import cached
+from roadtally.workspace import temporary_table
 
-SIGHTINGS = "vehicle_id STRING, trip_date DATE, start_ms BIGINT, landed_at TIMESTAMP_NTZ, place INT"
+SIGHTINGS = """
+    vehicle_id STRING, trip_date DATE, start_ms BIGINT, landed_at TIMESTAMP_NTZ, place INT, week_start DATE
+"""
 ALERTS = "vehicle_id STRING, trip_date DATE, alerted_at TIMESTAMP_NTZ, batch BIGINT"
 
 _VEHICLE_DAY = ["vehicle_id", "trip_date"]
@@ -53,12 +56,13 @@ class UnassignedAlerts:
 
     def __init__(self, spark: SparkSession, path: str, threshold: int = 3, rules: Rules = DEFAULT_RULES):
         self.threshold, self.rules = threshold, rules
-        self.sightings = VersionedTable(spark, f"{path}/sightings", SIGHTINGS, "trip_date")
+        self.sightings = VersionedTable(spark, f"{path}/sightings", SIGHTINGS, "week_start")
         self.alerts = AppendOnceTable(spark, f"{path}/alerts", ALERTS, "batch")
 
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         driverless = with_date(trips.where(is_unassigned(self.rules)), self.rules)
-        narrow = driverless.select(*_VEHICLE_DAY, "start_ms", "landed_at")
+        week_start = localtime.monday_of("trip_date").alias("week_start")
+        narrow = driverless.select(*_VEHICLE_DAY, "start_ms", "landed_at", week_start)
         return for_each_batch(narrow, self._absorb, self.sightings.path)
 
     def read(self) -> DataFrame:
@@ -70,14 +74,13 @@ class UnassignedAlerts:
         first_seen = (
             known.drop("place")
             .unionByName(batch)
-            .groupBy(*_VEHICLE_DAY, "start_ms")
+            .groupBy(*_VEHICLE_DAY, "start_ms", "week_start")
             .agg(F.min("landed_at").alias("landed_at"))
         )
         completes = F.col("place") == self.threshold
-        earliest = top_rows(first_seen, _VEHICLE_DAY, ["landed_at", "start_ms"], self.threshold)
-        with cached(earliest):
+        ranked = top_rows(first_seen, _VEHICLE_DAY, ["landed_at", "start_ms"], self.threshold)
+        with temporary_table(ranked) as earliest:
             raised = earliest.where(completes).join(known.where(completes), _VEHICLE_DAY, "left_anti")
-            self.alerts.append_as(
-                raised.select(*_VEHICLE_DAY, F.col("landed_at").alias("alerted_at")), batch_id
-            )
+            alerts = raised.select(*_VEHICLE_DAY, F.col("landed_at").alias("alerted_at"))
+            self.alerts.append_as(alerts, batch_id)
             self.sightings.replace(earliest)

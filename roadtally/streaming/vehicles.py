@@ -6,12 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadtally.functions.nested import first_tag
 from roadtally.operators.groups import Groups
-from roadtally.operators.skew import greatest_rows
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import AppendOnceTable
 from roadtally.sinks.versioned import VersionedTable
 from roadtally.streaming.files import for_each_batch
-from roadtally.workspace import cached
+from roadtally.workspace import temporary_table
 
 LAST_SEEN = "vehicle_id STRING, pulled_at TIMESTAMP_NTZ, group_id STRING"
 MOVES = """
@@ -44,24 +43,30 @@ class GroupMoves:
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Moves are written first: a batch that is run again finds them, or derives the same."""
-        known = self.last_seen.read()
-        fresh = (
-            batch.distinct()
-            .join(known.select("vehicle_id", F.col("pulled_at").alias("known_until")), "vehicle_id", "left")
-            .where(F.isnull("known_until") | (F.col("pulled_at") > F.col("known_until")))
-            .drop("known_until")
-        )
-        in_order = Window.partitionBy("vehicle_id").orderBy("pulled_at")
-        with cached(known.unionByName(fresh)) as pulls:
-            moves = (
-                pulls.withColumn("previous", F.lag(F.struct("group_id")).over(in_order))
-                .where(F.isnotnull("previous") & ~F.equal_null("previous.group_id", "group_id"))
-                .select(
-                    "vehicle_id",
-                    "pulled_at",
-                    F.col("previous.group_id").alias("from_group_id"),
-                    F.col("group_id").alias("to_group_id"),
-                )
+        with temporary_table(self._in_sequence(batch)) as pulls:
+            moves = pulls.where("moved").select(
+                "vehicle_id", "pulled_at", "from_group_id", F.col("group_id").alias("to_group_id")
             )
             self.moves.append_as(moves, batch_id)
-            self.last_seen.replace(greatest_rows(pulls, ["vehicle_id"], ["pulled_at"]))
+            self.last_seen.replace(pulls.where("is_last"))
+
+    def _in_sequence(self, batch: DataFrame) -> DataFrame:
+        """Of each vehicle's remembered pull and the newer ones, those at which it `moved`, and the last."""
+        known = self.last_seen.read().withColumn("known_until", F.col("pulled_at"))
+        vehicle = Window.partitionBy("vehicle_id")
+        in_order = vehicle.orderBy("pulled_at")
+        previous_group = F.lag("group_id").over(in_order)
+        sequence = {
+            "from_group_id": previous_group,
+            "moved": (F.row_number().over(in_order) > 1) & ~F.equal_null(previous_group, "group_id"),
+            "is_last": F.lead("pulled_at").over(in_order).isNull(),
+        }
+        return (
+            known.unionByName(batch, allowMissingColumns=True)
+            .groupBy("vehicle_id", "pulled_at", "group_id")
+            .agg(F.max("known_until").alias("known_until"))
+            .withColumn("known_until", F.max("known_until").over(vehicle))
+            .where(F.isnull("known_until") | (F.col("pulled_at") >= F.col("known_until")))
+            .withColumns(sequence)
+            .where("moved OR is_last")
+        )

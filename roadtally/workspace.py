@@ -2,16 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from roadtally.sinks.folders import Folder
 from roadtally.sinks.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STEPS_AT_ONCE = 8
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -36,13 +41,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, for a result that several steps read.
 
-    It is a Parquet table and not a checkpoint, so that each step reads only its own columns and
-    Spark plans joins from the true size.
+    It is a Parquet table and not a cache or a checkpoint, so that each step reads only its own
+    columns, and Spark chooses joins and the number of tasks by the true size.
     """
     return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also evaluate whole-table aggregates in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
@@ -50,10 +55,18 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of a block. Lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but gone after the block, so that a job that runs for good leaves no trail."""
+    spark = rows.sparkSession
+    with Folder(spark, shared_root(spark)).staging() as staging:
+        yield write_table(rows, f"{staging.path}/rows")
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps of a job at once, so that one's small stages do not idle the cluster.
+
+    Returns their results in order. A failure is raised only when every step has ended.
+    """
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -9,7 +9,10 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    """A session whose time zone is neither UTC nor the reports', as no result may depend on it."""
+    """A session whose time zone is neither UTC nor the reports', as no result may depend on it.
+
+    It gives a failed task a second attempt, as a cluster does.
+    """
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,14 +1,41 @@
 import uuid
+from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadtally import cli
+from roadtally.cli import publish, streams, upkeep
 from roadtally.plans.scorecard import scorecard_schema
 from roadtally.queries.reports import range_report
 from roadtally.sinks.jdbc import JdbcTarget
 from tests.fake_service import FakeService
-from tests.small_fleet import AS_OF, SCORECARD
-from tests.support import rows_of
+from tests.small_fleet import AS_OF, CUTOFF, SCORECARD, SCORES, TAGS, TRIPS, VEHICLES, WEEK
+from tests.support import TABLES, arrow_table, bounds_iso, bounds_ms, rows_of, utc
+
+
+@pytest.fixture(scope="module")
+def small_tables(spark, tmp_path_factory):
+    """The small fleet, both as tables and as a folder of arrived files per table. The bodies are made up."""
+    trips = [(*trip, 1, utc(trip[2])) for trip in TRIPS]
+    score_page = (1, 1, "tag_scores", "vehicle", *bounds_iso(WEEK), None, 1, AS_OF, 200)
+    rows = {
+        "fleet_trips": [*trips, ("103", TRIPS[0][1] + 1, None, "0", 1, AS_OF)],
+        "fleet_vehicles": VEHICLES,
+        "fleet_tags": TAGS,
+        "tag_scores": SCORES,
+        "vehicle_snapshots": [("101", AS_OF - timedelta(weeks=1)), ("101", AS_OF, *VEHICLES[0][1:])],
+        "list_pages": [(*score_page, '{"data": [{"tagId": 1, "tagScore": 5}]}')],
+        "trip_pages": [(1, "101", *bounds_ms(WEEK), 1, AS_OF, 200, '{"trips": [{"startMs": 5}]}')],
+        "loaded_rows": [(CUTOFF, "1")] * 2,
+    }
+    folder = tmp_path_factory.mktemp("small")
+    for name, content in rows.items():
+        Path(folder, name).mkdir()
+        for file in (f"{name}.parquet", f"{name}/first.parquet"):
+            pq.write_table(arrow_table(TABLES[name], content), folder / file)
+    return folder
 
 
 @pytest.fixture
@@ -22,17 +49,28 @@ def run(capsys):
 
 def test_the_weekly_job_goes_from_the_service_to_a_database_once(spark, folder, run, monkeypatch):
     # The token is made up, and the URLs are never called.
-    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up")
-    monkeypatch.setattr(cli, "HttpTransport", lambda urls, token: FakeService(page_size=100))
+    monkeypatch.setenv(publish.TOKEN_VARIABLE, "made-up")
+    monkeypatch.setattr(publish, "HttpTransport", lambda urls, token: FakeService(page_size=100))
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
     command = f"weekly --as-of {AS_OF.isoformat()} --landing {folder} --fetch a b c d --jdbc {url} cards"
 
     assert run(command) == len(SCORECARD)
-    monkeypatch.setattr(cli, "extract", lambda *args, **kwargs: pytest.fail("fetched a stored week"))
+    monkeypatch.setattr(publish, "extract", lambda *args, **kwargs: pytest.fail("fetched a stored week"))
     assert run(command) == 0
     assert rows_of(JdbcTarget(spark, url, "cards", scorecard_schema()).read()) == SCORECARD
 
 
+def test_a_backfill_from_the_service_lands_each_week_apart(spark, folder, run, monkeypatch):
+    # The token is made up, and the URLs are never called.
+    monkeypatch.setenv(publish.TOKEN_VARIABLE, "made-up")
+    monkeypatch.setattr(publish, "HttpTransport", lambda urls, token: FakeService(page_size=100))
+    command = f"backfill 2024-01-14 2024-01-15 --landing {folder}/raw --fetch a b c d --target {folder}/cards"
+
+    assert run(command) == 2 * len(SCORECARD)
+    assert len(list(Path(folder, "raw").iterdir())) == 2
+    assert rows_of(spark.read.parquet(f"{folder}/cards/cutoff_date={WEEK.last_day}")) == SCORECARD
+
+
 def test_the_table_jobs_share_one_target(spark, awkward_tables, folder, run):
     where = f"--tables {awkward_tables} --target {folder}/cards"
 
@@ -51,18 +89,62 @@ def test_a_query_can_be_stored_by_name(spark, awkward_tables, folder, run):
     assert spark.read.parquet(f"{folder}/october").count() == written > 0
 
 
+# The number that each upkeep job reports, and that of a second run if it can use its folder again.
+UPKEEP_RUNS = {
+    "validate-trips": [1],
+    "compact-trips": [11, 11],
+    "merge-trips": [1, 0],
+    "merge-scores": [1, 0],
+    "merge-vehicles": [8, 0],
+    "track-placements": [2, 0],
+    "restate-weeks": [1, 0],
+    "extend-score-history": [4, 0],
+    "repair-cutoffs": [1],
+}
+
+
+@pytest.mark.parametrize("job", upkeep.JOBS)
+def test_an_upkeep_job_carries_on_from_its_stored_table(small_tables, folder, run, job):
+    expected = UPKEEP_RUNS[job]
+    assert [run(f"upkeep {job} --tables {small_tables} --out {folder}/table") for _ in expected] == expected
+
+
+# The rows that each streaming job comes to, and their folder unless they are a versioned table.
+STREAM_RESULTS = {
+    "scorecard": (5, None),
+    "week-close": (3, "closed"),
+    "group-moves": (1, "moves"),
+    "current-trips": (11, None),
+    "unassigned-alerts": (1, "alerts"),
+    "running-assignment": (1, "counts"),
+    "fetch-health": (6, None),
+}
+
+
+@pytest.mark.parametrize("job", streams.JOBS)
+def test_a_streaming_job_catches_up_and_stops(spark, small_tables, folder, run, job):
+    cli.main(f"stream {job} --incoming {small_tables} --tables {small_tables} --out {folder}/job".split())
+    expected, plain_table = STREAM_RESULTS[job]
+    if plain_table:
+        assert spark.read.parquet(f"{folder}/job/{plain_table}").count() == expected
+    else:
+        assert run(f"read {folder}/job --out {folder}/copy") == expected
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [
         ("range 30 2 2023 1 3 2023 --tables t --target x", "calendar dates"),
         ("range 1 oct 2023 1 3 2023 --tables t --target x", "invalid int"),
         ("backfill 2023-02-01 2023-01-01 --tables t --target x", "reversed"),
+        ("weekly --tables t --target x --zone Mars/Olympus", "unknown time zone"),
+        ("stream scorecard --incoming i --out x", "needs --tables"),
         ("weekly --tables t --target x --tolerant", "need --landing"),
-        ("weekly --landing t --target x --fetch a b c d", cli.TOKEN_VARIABLE),
+        ("weekly --landing t --target x --fetch a b c d", publish.TOKEN_VARIABLE),
     ],
 )
 def test_bad_arguments_end_with_a_message_and_a_failure_status(capsys, monkeypatch, command, complaint):
-    monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
+    monkeypatch.delenv(publish.TOKEN_VARIABLE, raising=False)
     with pytest.raises(SystemExit) as stopped:
         cli.main(command.split())
     assert stopped.value.code == 2

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from roadtally import Period, Tables
+from roadtally.operators.scores import only_weekly
 from roadtally.plans.scorecard import report
 from roadtally.plans.trip_tables import compact_trips
 from roadtally.queries import activity, assignment, fleet, ingest, reports, scores
@@ -26,6 +27,8 @@ LAZY_QUERIES = [
     assignment.assignment_ratio,
     assignment.assignment_drilldown,
     assignment.assignment_trend,
+    assignment.assignment_change_breakdown,
+    assignment.trip_correction_audit,
     assignment.assignment_by_hour,
     assignment.assignment_rule_comparison,
     assignment.top_unassigned_vehicles,
@@ -83,3 +86,8 @@ def test_a_report_from_the_archive_opens_only_the_dates_near_its_period(spark, a
 
     assert re.search(r"PartitionFilters: .*>= 2022-12-31.*<= 2023-01-10", plan_of(pruned, "formatted"))
     assert rows_of(pruned) == rows_of(report(replace(inputs, trips=archive.drop("trip_date")), week))
+
+
+def test_a_scores_period_is_parsed_once_however_many_filters_use_it(spark, sample_tables):
+    plan = plan_of(only_weekly(Tables(spark, sample_tables).scores), "formatted")
+    assert plan.count("try_cast(start_time") == plan.count("try_cast(end_time") == 1

@@ -1,13 +1,15 @@
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
 from roadtally import InvalidPeriod, Period, Rules, Tables
 from roadtally.operators import groups
-from roadtally.plans.scorecard import report, stage_counts
+from roadtally.plans.scorecard import report, stage_counts, with_every_event
+from roadtally.queries.reports import weekly_report, weekly_report_discovered
 from tests import small_fleet
 from tests.small_fleet import SCORECARD, SCORES, TAGS, TRIPS, VEHICLES, WEEK, fleet
-from tests.support import ms, rows_of
+from tests.support import bounds_iso, ms, rows_of
 
 
 def test_scorecard_of_the_small_fleet():
@@ -77,6 +79,43 @@ def test_the_rules_change_what_is_reported():
     ]
 
 
+def test_any_event_name_can_become_a_column():
+    names = ["Brake", "brake", "total_trips", "É.`x"]
+    own = (*SCORES[0][:7], [(name, number) for number, name in enumerate(names)])
+    inputs = fleet(scores=[own, ("no group", *own[1:7], [("phone", 9)])])
+    card = report(inputs, [WEEK], with_every_event(inputs, WEEK)).where("group_id = '1'").first().asDict()
+
+    events = {"brake": 1, "Brake_2": 0, "phone": None, "total_trips_2": 2, "É.`x": 3}
+    assert list(card.items())[8:-1] == list(events.items())
+    assert card["total_trips"] == 5
+
+
+def test_a_week_without_scores_has_no_event_columns_to_discover():
+    inputs = fleet(scores=[])
+    card = report(inputs, [WEEK], with_every_event(inputs, WEEK))
+    assert rows_of(card) == [(*row[:5], None, None, None, small_fleet.CUTOFF) for row in SCORECARD]
+
+
+def test_the_discovered_report_extends_the_fixed_one_by_all_other_counts(spark, any_tables):
+    fixed, discovered = weekly_report(spark, any_tables), weekly_report_discovered(spark, any_tables)
+    request = ("vehicle", *bounds_iso(Period.week_of(date(2023, 1, 2))))
+    counted = Counter()
+    for score in Tables(spark, any_tables).scores.collect():
+        if score[1:4] == request:
+            entries = filter(None, score.behaviors or [])
+            counted[score.tag_id] += sum(count or 0 for kind, count in entries if kind is not None)
+
+    assert rows_of(discovered, *fixed.columns) == rows_of(fixed)
+    assert all(sum(filter(None, row[8:-1])) == counted[row[0]] for row in rows_of(discovered))
+
+
+def test_a_period_that_spans_the_whole_calendar_leaves_the_others_as_they_are():
+    card = report(fleet(), [WEEK, Period(date.min, date.max)])
+    assert rows_of(card.where("year(cutoff_ts) = 2024")) == SCORECARD
+    whole = rows_of(card.where("year(cutoff_ts) = 9999"), "group_id", "total_trips")
+    assert whole == [(row[0], row[3]) for row in SCORECARD]
+
+
 def test_the_zone_decides_which_day_a_trip_is_on():
     sunday_evening = fleet(trips=[("101", ms("2024-01-14 20:00"))])
     card = report(sunday_evening, [WEEK], Rules(zone="Europe/Madrid")).where("group_id = '1'")

@@ -107,6 +107,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
+def test_a_temporary_table_takes_nothing_else_with_it(spark):
+    lasting = workspace.materialize(table(SCHEMA, ROWS))
+    scratch = Folder(spark, workspace.shared_root(spark))
+    before = scratch.names()
+    with workspace.temporary_table(lasting) as temporary:
+        assert rows_of(temporary) == ROWS
+    assert scratch.names() == before and rows_of(lasting) == ROWS
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from roadtally import schemas
 from roadtally.operators.groups import group_members
-from roadtally.streaming.files import Feed, Inbox, drain, for_each_batch, one_partition_per_core, replay
+from roadtally.streaming.files import Inbox, drain, follow, for_each_batch
+from roadtally.streaming.replay import Feed, one_partition_per_core, replay
 from roadtally.streaming.responses import FetchHealth, RunningAssignment
 from roadtally.streaming.scorecards import LiveScorecard, WeekCloser
 from roadtally.streaming.trips import CurrentTrips, UnassignedAlerts
@@ -48,6 +49,18 @@ def test_a_replay_delivers_every_row_once_in_waves_that_follow_arrival(spark, fo
     assert sum(batches, []) == rows_of(rows)
 
 
+def test_followed_queries_all_stop_when_one_fails(spark, folder, inbox):
+    def fail(rows, batch_id):
+        raise OSError("the job was killed")
+
+    trips = inbox(schemas.TRIPS)
+    healthy = for_each_batch(trips.stream(), lambda rows, batch_id: None, f"{folder}/healthy")
+    deliver(trips, *TRIPS)
+    with pytest.raises(StreamingQueryException, match="killed"):
+        follow(healthy, for_each_batch(trips.stream(), fail, f"{folder}/failing"), every="1 second")
+    assert not spark.streams.active
+
+
 def test_the_partition_count_is_lowered_only_for_the_block(spark, configure):
     configure("spark.sql.shuffle.partitions", "9999")
     with one_partition_per_core(spark):
@@ -140,6 +153,7 @@ def test_a_move_is_announced_once(folder, inbox, state_was_saved):
     deliver(pulls, under("a", T0, "1"), under("b", T0, "no group"), under("b", T1, None))
     drain(writer)
     deliver(pulls, under("a", T2, "2"), under("a", T2, "2"), under("a", T3, None), under("c", T3, "1"))
+    deliver(pulls, under("a", T0, "1"), under("b", T0 + timedelta(minutes=1), "1"))
     crash_and_resume([writer], job.last_seen, "replace", after=state_was_saved)
     assert rows_of(job.read()) == [("a", T2, "1", "2"), ("a", T3, "2", None)]
 

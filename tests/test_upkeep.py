@@ -9,7 +9,7 @@ from roadtally.operators.groups import group_members
 from roadtally.operators.history import repair_cutoffs
 from roadtally.operators.placements import placement_history
 from roadtally.plans.restatement import WeeklyFigures
-from roadtally.plans.score_history import ScoreHistory
+from roadtally.plans.score_tables import ScoreHistory, ScoreTable
 from roadtally.plans.trip_tables import TripTable, compact_trips, validate_trips
 from roadtally.plans.vehicle_tables import PlacementHistory, VehicleTable
 from roadtally.sinks.versioned import VersionedTable
@@ -70,6 +70,24 @@ def test_merging_the_same_trips_again_changes_nothing(spark, folder):
     ]
 
 
+def test_a_revised_score_replaces_the_stored_one_even_if_its_period_is_unreadable(spark, folder):
+    def score(tag_id, behaviors, period=bounds_iso(WEEK)):
+        return (tag_id, "vehicle", *period, 90, 1, 1, behaviors)
+
+    unchanged, revised = score("1", [("brake", None)]), score("2", [("brake", 2)])
+    stored = ScoreTable(spark, folder)
+    stored.load(table(schemas.SCORES, [unchanged, unchanged, score("2", [("brake", 1)]), score("3", None)]))
+    fetched = table(schemas.SCORES, [unchanged, revised, score("4", [], period=(None, "soon"))])
+
+    assert [stored.merge(fetched), stored.merge(fetched)] == [2, 0]
+    assert rows_of(stored.table.read(), "tag_id", "behaviors.count", "action") == [
+        ("1", [None], "kept"),
+        ("2", [2], "updated"),
+        ("3", None, "kept"),
+        ("4", [], "inserted"),
+    ]
+
+
 def test_vehicles_are_compared_exactly_and_can_come_back_from_retirement(spark, folder):
     before = [("1", None, None), ("2", "b", None), ("3", "c", [NORTH, SOUTH]), ("4", "d", [])]
     today = [("1", None, None), ("2", "b", []), ("3", "c", [SOUTH, NORTH]), ("5", None, None)]
@@ -116,6 +134,7 @@ def test_a_restatement_touches_only_the_weeks_that_changed(spark, folder):
     untouched = figures.table.latest().folders["2024-01-01"]
 
     assert [figures.restate(deliveries, members) for _ in range(2)] == [2, 0]
+    figures.load(deliveries, members)
     assert figures.table.latest().folders["2024-01-01"] == untouched
     assert rows_of(figures.table.read()) == [
         (date(2024, 1, 1), "EC-01", 1, 1, 1.0, 1, 1, False),
