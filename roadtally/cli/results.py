@@ -1,17 +1,31 @@
-"""`query` and `read`: look at a result, or store it as plain Parquet for other tools."""
+"""`report`, `query` and `read`: look at a result, or store it as plain Parquet for other tools."""
 
 import argparse
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from roadtally.cli.options import TABLES_HELP, Commands, add_menu
+from roadtally.cli.options import TABLES_HELP, Commands, add_menu, add_rule_options, rules_from
+from roadtally.operators.periods import Period
+from roadtally.plans.scorecard import report, stage_counts, with_every_event
 from roadtally.queries import catalog
 from roadtally.session import build_session
 from roadtally.sinks.parquet import write_table
 from roadtally.sinks.versioned import VersionedTable
+from roadtally.sources.tables import Tables
 
 
 def add_commands(commands: Commands) -> None:
+    preview = commands.add_parser("report", help="show or store a period's scorecard without publishing it")
+    preview.add_argument("days", type=date.fromisoformat, nargs=2, metavar="YYYY-MM-DD")
+    preview.add_argument("--tables", metavar="DIR", required=True, help=TABLES_HELP)
+    variant = preview.add_mutually_exclusive_group()
+    variant.add_argument("--by-week", action="store_true", help="a scorecard for each week that it touches")
+    variant.add_argument("--all-events", action="store_true", help="a column for every event that occurred")
+    variant.add_argument("--stage-counts", action="store_true", help="the rows read and kept at each stage")
+    add_rule_options(preview)
+    preview.set_defaults(run=_report)
+
     query = add_menu(commands, "query", "show or store the result of a ready-made query", catalog())
     query.add_argument("--tables", metavar="DIR", required=True, help=TABLES_HELP)
     query.set_defaults(run=_query)
@@ -20,10 +34,22 @@ def add_commands(commands: Commands) -> None:
     read.add_argument("table", metavar="DIR")
     read.set_defaults(run=_read)
 
-    for command in (query, read):
+    for command in (preview, query, read):
         command.add_argument("--out", metavar="DIR", help="new Parquet table; default: show the first rows")
 
 
+def _report(args: argparse.Namespace) -> None:
+    period, rules = Period(*args.days), rules_from(args)
+    fleet = Tables(build_session(), args.tables).fleet
+    if args.stage_counts:
+        result = stage_counts(fleet, period, rules)
+    elif args.all_events:
+        result = report(fleet, [period], with_every_event(fleet, period, rules))
+    else:
+        result = report(fleet, period.weeks() if args.by_week else [period], rules)
+    _deliver(result, args.out)
+
+
 def _query(args: argparse.Namespace) -> None:
     _deliver(catalog()[args.name](build_session(), args.tables), args.out)
 

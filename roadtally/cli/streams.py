@@ -10,7 +10,7 @@ from roadtally.operators.groups import group_members
 from roadtally.rules import Rules
 from roadtally.session import build_session
 from roadtally.sources.tables import Tables
-from roadtally.streaming.files import IncomingTables, drain, follow
+from roadtally.streaming.files import IncomingResponses, IncomingTables, drain, follow
 from roadtally.streaming.responses import FetchHealth, RunningAssignment
 from roadtally.streaming.scorecards import LiveScorecard, WeekCloser
 from roadtally.streaming.trips import CurrentTrips, UnassignedAlerts
@@ -61,19 +61,20 @@ def _fetch_health(args: argparse.Namespace, incoming: Tables, rules: Rules) -> W
 
 
 _JOBS_WITH_GROUPS = {"scorecard": _scorecard, "week-close": _week_close, "group-moves": _group_moves}
-JOBS = _JOBS_WITH_GROUPS | {
+_RESPONSE_JOBS = {"running-assignment": _running_assignment, "fetch-health": _fetch_health}
+JOBS = {
+    **_JOBS_WITH_GROUPS,
     "current-trips": _current_trips,
     "unassigned-alerts": _unassigned_alerts,
-    "running-assignment": _running_assignment,
-    "fetch-health": _fetch_health,
+    **_RESPONSE_JOBS,
 }
 
 
 def add_commands(commands: Commands) -> None:
     command = add_menu(commands, "stream", "keep a table current as files arrive", JOBS)
-    command.add_argument(
-        "--incoming", metavar="DIR", required=True, help="Parquet files arrive here, in a folder per table"
-    )
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--incoming", metavar="DIR", help="Parquet files arrive here, in a folder per table")
+    source.add_argument("--landing", metavar="DIR", help="the publishing commands land raw responses here")
     command.add_argument("--tables", metavar="DIR", help=f"{TABLES_HELP}, for jobs that need the groups")
     command.add_argument("--out", metavar="DIR", required=True, help="for the job's tables and its progress")
     command.add_argument(
@@ -89,9 +90,12 @@ def add_commands(commands: Commands) -> None:
 def _run(args: argparse.Namespace) -> None:
     if args.name in _JOBS_WITH_GROUPS and not args.tables:
         raise UsageError(f"{args.name} needs --tables")
+    if args.landing and args.name not in _RESPONSE_JOBS:
+        raise UsageError(f"only {' and '.join(_RESPONSE_JOBS)} can follow a landing")
     rules = rules_from(args)
-    spark = build_session()
-    writers = JOBS[args.name](args, IncomingTables(spark, args.incoming, args.max_files), rules)
+    source = IncomingResponses if args.landing else IncomingTables
+    incoming = source(build_session(), args.landing or args.incoming, args.max_files)
+    writers = JOBS[args.name](args, incoming, rules)
     if args.every:
         follow(*writers, every=args.every)
     else:

@@ -14,6 +14,7 @@ from roadtally.functions.nested import behavior_count, other_behavior_count, spe
 from roadtally.functions.units import MS_PER_MINUTE
 from roadtally.operators.safety import SEVERITY_COLUMNS
 from roadtally.operators.scores import commonest_behaviors, only_weekly
+from roadtally.operators.skew import lookup
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.workspace import materialize
 
@@ -54,7 +55,7 @@ def _observations(weekly: DataFrame, signals: Sequence[_Signal]) -> DataFrame:
     reported = counted.groupBy("week_start").agg(
         F.array(*(F.max(name) > 0 for name in values)).alias("reported")
     )
-    return counted.join(materialize(reported), "week_start").withColumns(
+    return lookup(counted, reported, "week_start").withColumns(
         {name: F.when(F.col("reported")[n], F.col(name)) for n, name in enumerate(values)}
     )
 

@@ -1,5 +1,7 @@
 """Clusters of vehicles that are used alike."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from roadtally.functions import localtime
 from roadtally.functions.units import MS_PER_DAY, MS_PER_MINUTE
 from roadtally.operators.trips import with_date
 from roadtally.rules import DEFAULT_RULES, Rules
-from roadtally.workspace import materialize_measuring
+from roadtally.workspace import materialize_measuring, side_by_side
 
 FEATURES = ("mean_minutes", "trips_per_day", "night_share")
 NIGHT_BEGINS, NIGHT_ENDS = 20, 5
@@ -55,8 +57,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
         return profiles.withColumn("cluster", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (
-        KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)
-        for seed in range(starts)
-    )
+    attempts = [
+        KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster") for seed in range(starts)
+    ]
+    fits = side_by_side(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

@@ -2,13 +2,13 @@
 
 Each pass doubles the distance covered, so the number of passes is logarithmic in the longest
 path and no depth limit is needed. Every pass is written to shared storage, which cuts the lineage
-and leaves plain scans on both sides of each join, so that adaptive execution can split a hot node.
+and tells its size. Once a pass has more rows than one task should take, hot nodes are split.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.operators.skew import TASK_ROWS, with_group_totals
+from roadtally.operators.skew import TASK_ROWS, hot_keys, salted_join, with_group_totals
 from roadtally.workspace import materialize_measuring
 
 
@@ -51,12 +51,14 @@ def ancestry(links: DataFrame) -> DataFrame:
     paths = links.select("node", F.inline(own_paths)).dropna()
     reach = 1
     while True:
-        paths, found = materialize_measuring(paths, unfinished=F.count_if(F.col("depth") == reach))
+        is_longest = F.col("depth") == reach
+        paths, found = materialize_measuring(paths, unfinished=F.count_if(is_longest))
         if not found["unfinished"]:
             return paths
-        longest = paths.where(F.col("depth") == reach).select("node", F.col("ancestor").alias("via"))
+        longest = paths.where(is_longest).select("node", F.col("ancestor").alias("via"))
         onward = paths.where(F.col("depth") > 0).withColumnRenamed("node", "via")
-        extended = longest.join(onward, "via").select(
+        hot = hot_keys(longest, "via") if found["unfinished"] > TASK_ROWS else []
+        extended = salted_join(longest, onward, "via", hot).select(
             "node", "ancestor", (F.col("depth") + reach).alias("depth")
         )
         paths = paths.union(extended).groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions import localtime
 from roadtally.rules import DEFAULT_RULES, Rules
+from roadtally.sinks.parquet import empty_table
 from roadtally.workspace import materialize_measuring
 
 
@@ -95,9 +95,10 @@ def distinct_last_days(periods: Sequence[Period]) -> list[date]:
 
 def day_frame(spark: SparkSession, **columns: Sequence[date]) -> DataFrame:
     """A table of date columns from a job's arguments."""
-    return spark.createDataFrame(
-        pa.table({name: pa.array(days, pa.date32()) for name, days in columns.items()})
-    )
+    rows = ["(" + ", ".join(f"DATE '{day}'" for day in days) + ")" for days in zip(*columns.values())]
+    if not rows:
+        return empty_table(spark, ", ".join(f"{name} DATE" for name in columns))
+    return spark.sql(f"VALUES {', '.join(rows)}").toDF(*columns)
 
 
 def is_calendar_week() -> Column:

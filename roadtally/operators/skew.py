@@ -20,7 +20,7 @@ def _salts(rows: DataFrame) -> int:
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[str]:
+def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key` that hold about `HOT_SHARE` of the rows or more: 200 at most.
 
     One pass over that column, in bounded memory and without shuffling it. The answer only steers
@@ -32,7 +32,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[str]:
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence[str], how: str = "inner"
+    facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join that deals the rows of `hot` keys out over all shuffle partitions.
 
@@ -40,6 +40,8 @@ def salted_join(
     and its input partition, which parts even exact copies. It comes out the same when a lost task
     is run again, provided that `facts` is partitioned repeatably, as scans and aggregates are.
     """
+    if not hot:
+        return facts.join(dimension, key, how)
     salts = F.when(F.col(key).isin(*hot), _salts(facts)).otherwise(1)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts).cast("int")
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

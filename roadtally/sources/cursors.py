@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadtally.functions import responses
 from roadtally.functions.evaluation import once
 from roadtally.operators.graph import follow_chains
+from roadtally.operators.skew import lookup
 from roadtally.workspace import materialize
 
 SCAN = ["scan_id", "endpoint"]
@@ -115,4 +116,4 @@ class CursorWalk:
         """The rows of `list_pages` on the chains of finished scans. Half a list is never used."""
         finished = self._entries.join(self._dead_ends, SCAN, "left_anti").select("stretch", "entry")
         accepted = self._cursors.join(finished, "stretch").where(F.col("response_id") >= F.col("entry"))
-        return self.list_pages.join(materialize(accepted.select("response_id")), "response_id", "left_semi")
+        return lookup(self.list_pages, accepted.select("response_id"), "response_id")

@@ -8,8 +8,8 @@ from roadtally.sinks.folders import Folder
 from roadtally.sinks.parquet import empty_table
 
 # By default Spark would drop microseconds when writing, and refuse a body above 20 MB when reading.
-_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_READ_OPTIONS = {"maxStringLen": 2**31 - 1, "mode": "FAILFAST"}
+WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+READ_OPTIONS = {"maxStringLen": 2**31 - 1, "mode": "FAILFAST"}
 
 
 class Landing:
@@ -36,9 +36,9 @@ class Landing:
     def _read(self, name: str, schema: str) -> DataFrame:
         if not self._folder.has(name):
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(**_READ_OPTIONS)
+        reader = self.spark.read.schema(schema).options(**READ_OPTIONS)
         return reader.json(f"{self._folder.path}/{name}")
 
     def _add(self, pages: DataFrame, name: str, schema: str) -> None:
-        writer = pages.select(StructType.fromDDL(schema).names).write.options(**_WRITE_OPTIONS)
+        writer = pages.select(StructType.fromDDL(schema).names).write.options(**WRITE_OPTIONS)
         writer.json(f"{self._folder.path}/{name}", mode="append")

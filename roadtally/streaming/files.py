@@ -6,12 +6,18 @@ from dataclasses import dataclass
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from roadtally.sinks.folders import Folder
+from roadtally.sources import landing
 from roadtally.sources.tables import Tables
 
 
+def _reader(spark: SparkSession, schema: str, max_files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A folder in which Parquet files of one declared schema arrive, at any depth."""
@@ -23,10 +29,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path)
+        return _reader(self.spark, self.schema, self.max_files_per_batch).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,17 @@ class IncomingTables(Tables):
         return Inbox(self.spark, self.path(table), schema, self.max_files_per_batch).stream()
 
 
+class IncomingResponses(IncomingTables):
+    """`list_pages` and `trip_pages` as streams, from every `Landing` in the folder, future ones too."""
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/*/{table}"
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        reader = _reader(self.spark, schema, self.max_files_per_batch)
+        return reader.options(**landing.READ_OPTIONS).json(self.path(table))
+
+
 def for_each_batch(
     stream: DataFrame, absorb: Callable[[DataFrame, int], object], path: str, mode: str = "append"
 ) -> DataStreamWriter:

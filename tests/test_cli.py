@@ -10,6 +10,7 @@ from roadtally.cli import publish, streams, upkeep
 from roadtally.plans.scorecard import scorecard_schema
 from roadtally.queries.reports import range_report
 from roadtally.sinks.jdbc import JdbcTarget
+from roadtally.streaming.responses import RunningAssignment
 from tests.fake_service import FakeService
 from tests.small_fleet import AS_OF, CUTOFF, SCORECARD, SCORES, TAGS, TRIPS, VEHICLES, WEEK
 from tests.support import TABLES, arrow_table, bounds_iso, bounds_ms, rows_of, utc
@@ -60,7 +61,7 @@ def test_the_weekly_job_goes_from_the_service_to_a_database_once(spark, folder,
     assert rows_of(JdbcTarget(spark, url, "cards", scorecard_schema()).read()) == SCORECARD
 
 
-def test_a_backfill_from_the_service_lands_each_week_apart(spark, folder, run, monkeypatch):
+def test_a_backfill_from_the_service_lands_weeks_that_a_stream_can_follow(spark, folder, run, monkeypatch):
     # The token is made up, and the URLs are never called.
     monkeypatch.setenv(publish.TOKEN_VARIABLE, "made-up")
     monkeypatch.setattr(publish, "HttpTransport", lambda urls, token: FakeService(page_size=100))
@@ -70,6 +71,19 @@ def test_a_backfill_from_the_service_lands_each_week_apart(spark, folder, run, m
     assert len(list(Path(folder, "raw").iterdir())) == 2
     assert rows_of(spark.read.parquet(f"{folder}/cards/cutoff_date={WEEK.last_day}")) == SCORECARD
 
+    cli.main(f"stream running-assignment --landing {folder}/raw --out {folder}/running".split())
+    counts = RunningAssignment(spark, f"{folder}/running").read().where("vehicle_id = '101'")
+    assert rows_of(counts, "assigned_trips", "total_trips") == [(0, 0), (2, 3)]
+
+
+@pytest.mark.parametrize(
+    ("options", "rows", "columns"),
+    [("--by-week --groups EC-01", 2, 13), ("--all-events", 5, 9), ("--stage-counts", 7, 2)],
+)
+def test_a_report_can_be_stored_without_publishing(spark, small_tables, folder, run, options, rows, columns):
+    assert run(f"report 2024-01-08 2024-01-15 --tables {small_tables} --out {folder}/card {options}") == rows
+    assert len(spark.read.parquet(f"{folder}/card").columns) == columns
+
 
 def test_the_table_jobs_share_one_target(spark, awkward_tables, folder, run):
     where = f"--tables {awkward_tables} --target {folder}/cards"
@@ -138,6 +152,7 @@ def test_a_streaming_job_catches_up_and_stops(spark, small_tables, folder, run,
         ("range 1 oct 2023 1 3 2023 --tables t --target x", "invalid int"),
         ("backfill 2023-02-01 2023-01-01 --tables t --target x", "reversed"),
         ("weekly --tables t --target x --zone Mars/Olympus", "unknown time zone"),
+        ("stream current-trips --landing i --out x", "can follow a landing"),
         ("stream scorecard --incoming i --out x", "needs --tables"),
         ("weekly --tables t --target x --tolerant", "need --landing"),
         ("weekly --landing t --target x --fetch a b c d", publish.TOKEN_VARIABLE),

@@ -24,7 +24,9 @@ def successors():
     return links | {node: rng.randrange(300, 360) for node in range(300, 360)}
 
 
-def test_ancestry_equals_a_walk_by_hand(successors):
+@pytest.mark.parametrize("task_rows", [0, graph.TASK_ROWS], ids=["salted", "plain"])
+def test_ancestry_equals_a_walk_by_hand(monkeypatch, successors, task_rows):
+    monkeypatch.setattr(graph, "TASK_ROWS", task_rows)
     expected = [
         (node, ancestor, depth)
         for node in successors
