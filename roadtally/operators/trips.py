@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions import localtime
+from roadtally.functions.evaluation import once
 from roadtally.operators.skew import greatest_rows, lookup
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sources.tables import require_columns
@@ -28,14 +29,15 @@ def with_week(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return started(trips).withColumn("week_start", localtime.local_week("start_ms", rules.zone))
 
 
-def week_deadline(days_of_grace: int, rules: Rules = DEFAULT_RULES) -> Column:
-    """The instant, in milliseconds, that many days after the week of `week_start` has ended."""
-    return localtime.day_start_ms(F.date_add("week_start", 7 + days_of_grace), rules.zone)
-
-
-def landed_in_time(days_of_grace: int, rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether a row of `with_week` arrived before its week's deadline."""
-    return F.col("landed_at") < localtime.to_timestamp(week_deadline(days_of_grace, rules))
+def with_deadline(trips: DataFrame, days_of_grace: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`with_week`, plus `deadline_ms`, that many days after the week, and whether a row was `on_time`."""
+    week_start = localtime.local_week("start_ms", rules.zone)
+    deadline_ms = localtime.day_start_ms(F.date_add(week_start, 7 + days_of_grace), rules.zone)
+    return (
+        started(trips)
+        .select("*", once(week_start=week_start, deadline_ms=deadline_ms))
+        .withColumn("on_time", F.col("landed_at") < localtime.to_timestamp("deadline_ms"))
+    )
 
 
 def current_versions(trips: DataFrame, *also: Column) -> DataFrame:

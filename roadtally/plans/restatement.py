@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.operators.assignment import per_group, per_group_and_week
-from roadtally.operators.trips import landed_in_time, with_week
+from roadtally.operators.trips import with_deadline
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.versioned import VersionedTable
 
@@ -25,7 +25,7 @@ class WeeklyFigures:
     def load(self, trips: DataFrame, members: DataFrame) -> None:
         """Add each week that is not stored yet as it stood at its end, from the rows landed by then."""
         is_new = ~F.col("week_start").isin(self.table.partitions())
-        on_time = with_week(trips, self.rules).where(is_new & landed_in_time(0, self.rules))
+        on_time = with_deadline(trips, 0, self.rules).where(is_new & F.col("on_time"))
         first = {
             "first_assigned": F.col("assigned_trips"),
             "first_total": F.col("total_trips"),

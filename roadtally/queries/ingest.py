@@ -62,6 +62,11 @@ def _integer(value: str, field: str) -> str:
     return f"CASE WHEN json_type({number}) IN ('BIGINT', 'UBIGINT') THEN try_cast({number} AS BIGINT) END"
 
 
+def _elements(field: str) -> str:
+    """The entries of a record's list; null, and not empty, where it has no such list."""
+    return f"if(json_type(record, '$.{field}') = 'ARRAY', json_extract(record, '$.{field}[*]'), NULL)"
+
+
 def _accepted_pages(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     return lists.accepted_pages(Tables(spark, data_dir).list_pages, endpoint)
 
@@ -129,10 +134,10 @@ SELECT record->>'tagId' AS tag_id, score_type, start_time, end_time,
        {_integer("record", "driveTimeMilliseconds")} AS drive_time_milliseconds,
        {_integer("record", "driveDistanceMeters")} AS drive_distance_meters,
        [struct_pack(behavior_type := b->>'behaviorType', count := {_integer("b", "count")})
-        FOR b IN json_extract(record, '$.behaviors[*]')] AS behaviors,
+        FOR b IN {_elements("behaviors")}] AS behaviors,
        [struct_pack(speeding_type := s->>'speedingType',
                     duration_milliseconds := {_integer("s", "durationMilliseconds")})
-        FOR s IN json_extract(record, '$.speeding[*]')] AS speeding
+        FOR s IN {_elements("speeding")}] AS speeding
 FROM records WHERE endpoint = 'tag_scores' AND tag_id IS NOT NULL
 {_last_record("tag_id, score_type, start_time, end_time")}
 """

@@ -10,7 +10,7 @@ from roadtally.functions.assignment import is_assigned, summed_trip_counts, trip
 from roadtally.operators.assignment import roll_up
 from roadtally.operators.groups import Groups
 from roadtally.operators.periods import cutoff, is_calendar_week, week_as_period
-from roadtally.operators.trips import TRIP_COLUMNS, landed_in_time, week_deadline, with_week
+from roadtally.operators.trips import TRIP_COLUMNS, with_deadline, with_week
 from roadtally.plans.scorecard import ROW_KEY, merged_scores, score_rows, scorecard_schema
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import AppendOnceTable
@@ -113,7 +113,7 @@ class WeekCloser:
 
     def writers(self, trips: DataFrame) -> tuple[DataStreamWriter, DataStreamWriter]:
         """The query that closes weeks and the one that sets late rows aside."""
-        late = with_week(trips, self.rules).where(~landed_in_time(self.days_of_grace, self.rules))
+        late = with_deadline(trips, self.days_of_grace, self.rules).where(~F.col("on_time"))
         return (
             for_each_batch(self._closing_counts(trips), self._publish, self.closed.path),
             for_each_batch(late.select(*TRIP_COLUMNS), self.late.append_as, self.late.path),
@@ -128,10 +128,10 @@ class WeekCloser:
         """
         landing = F.timestamp_millis(localtime.to_ms(F.col("landed_at")))
         clock = trips.select(landing.alias("time")).withWatermark("time", self.disorder)
-        last_instant = F.timestamp_millis(week_deadline(self.days_of_grace, self.rules) - 1)
+        last_instant = F.timestamp_millis(F.col("deadline_ms") - 1)
         counted = (
-            with_week(trips, self.rules)
-            .where(landed_in_time(self.days_of_grace, self.rules))
+            with_deadline(trips, self.days_of_grace, self.rules)
+            .where("on_time")
             .select(last_instant.alias("time"), "week_start", "vehicle_id", "driver_id")
         )
         return (

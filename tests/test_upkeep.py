@@ -78,6 +78,7 @@ def test_a_revised_score_replaces_the_stored_one_even_if_its_period_is_unreadabl
     stored = ScoreTable(spark, folder)
     stored.load(table(schemas.SCORES, [unchanged, unchanged, score("2", [("brake", 1)]), score("3", None)]))
     fetched = table(schemas.SCORES, [unchanged, revised, score("4", [], period=(None, "soon"))])
+    emptied = table(schemas.SCORES, [score("3", [])])
 
     assert [stored.merge(fetched), stored.merge(fetched)] == [2, 0]
     assert rows_of(stored.table.read(), "tag_id", "behaviors.count", "action") == [
@@ -86,6 +87,7 @@ def test_a_revised_score_replaces_the_stored_one_even_if_its_period_is_unreadabl
         ("3", None, "kept"),
         ("4", [], "inserted"),
     ]
+    assert stored.merge(emptied) == 1
 
 
 def test_vehicles_are_compared_exactly_and_can_come_back_from_retirement(spark, folder):
