@@ -12,6 +12,11 @@ from roadtally.operators.skew import TASK_ROWS, hot_keys, salted_join, with_grou
 from roadtally.workspace import materialize_measuring
 
 
+def _step_on(walkers: DataFrame, size: int, onward: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `size` walkers to what lies beyond their nodes. Very many can stand on one node."""
+    return salted_join(walkers, onward, key, hot_keys(walkers, key) if size > TASK_ROWS else [], how)
+
+
 def follow_chains(links: DataFrame, node: str) -> DataFrame:
     """The rows of `links` on the chains that begin at the start nodes. Chains may merge or loop.
 
@@ -22,12 +27,14 @@ def follow_chains(links: DataFrame, node: str) -> DataFrame:
         {"jump": F.nullif("successor", node), "reached": F.col("is_start"), "is_new": F.col("is_start")}
     )
     while True:
-        nodes, found = materialize_measuring(nodes, new=F.count_if("is_new"), open=F.count_if(can_go_on))
+        nodes, found = materialize_measuring(
+            nodes, new=F.count_if("is_new"), open=F.count_if(can_go_on), jumping=F.count("jump")
+        )
         if not (found["new"] and found["open"]):
             return nodes.where("reached").select(links.columns)
         landings = nodes.where(can_go_on).select(F.col("jump").alias(node), F.lit(True).alias("hit"))
         onward = nodes.select(F.col(node).alias("jump"), F.col("jump").alias("double_jump"))
-        jumping = nodes.dropna(subset="jump").join(onward, "jump", "left").drop("jump")
+        jumping = _step_on(nodes.dropna(subset="jump"), found["jumping"], onward, "jump", "left").drop("jump")
         is_new = ~F.col("reached") & F.isnotnull("hit")
         nodes = (
             jumping.withColumnRenamed("double_jump", "jump")
@@ -57,8 +64,7 @@ def ancestry(links: DataFrame) -> DataFrame:
             return paths
         longest = paths.where(is_longest).select("node", F.col("ancestor").alias("via"))
         onward = paths.where(F.col("depth") > 0).withColumnRenamed("node", "via")
-        hot = hot_keys(longest, "via") if found["unfinished"] > TASK_ROWS else []
-        extended = salted_join(longest, onward, "via", hot).select(
+        extended = _step_on(longest, found["unfinished"], onward, "via").select(
             "node", "ancestor", (F.col("depth") + reach).alias("depth")
         )
         paths = paths.union(extended).groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))

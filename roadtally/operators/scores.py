@@ -102,7 +102,7 @@ def event_cells(columns: Mapping[str, str], fill: int | None = None) -> list[Col
 
 
 def quoted(column: str) -> str:
-    """A reference to a column whose name, like an event's, may hold any character."""
+    """A column name in backticks, since that of an event may hold any character."""
     return "`" + column.replace("`", "``") + "`"
 
 

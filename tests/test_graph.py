@@ -24,9 +24,12 @@ def successors():
     return links | {node: rng.randrange(300, 360) for node in range(300, 360)}
 
 
-@pytest.mark.parametrize("task_rows", [0, graph.TASK_ROWS], ids=["salted", "plain"])
-def test_ancestry_equals_a_walk_by_hand(monkeypatch, successors, task_rows):
-    monkeypatch.setattr(graph, "TASK_ROWS", task_rows)
+@pytest.fixture(autouse=True, params=[0, graph.TASK_ROWS], ids=["as if large", "small"])
+def task_rows(request, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_ROWS", request.param)
+
+
+def test_ancestry_equals_a_walk_by_hand(successors):
     expected = [
         (node, ancestor, depth)
         for node in successors
@@ -44,9 +47,7 @@ def test_chains_reach_exactly_what_a_walk_by_hand_reaches(successors):
     assert rows_of(reached, "id") == sorted((node,) for node in expected)
 
 
-@pytest.mark.parametrize("task_rows", [0, graph.TASK_ROWS], ids=["sliced", "whole"])
-def test_components_equal_those_merged_by_hand(monkeypatch, task_rows):
-    monkeypatch.setattr(graph, "TASK_ROWS", task_rows)
+def test_components_equal_those_merged_by_hand():
     rng = random.Random(5)
     scrambled = rng.sample(range(100, 160), 60)
     edges = [(node, node + 1) for node in range(60)] + list(zip(scrambled, scrambled[1:]))
