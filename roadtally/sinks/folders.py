@@ -44,11 +44,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that is either absent or complete."""
         with self.staging() as staging:
             stream = self._files.create(staging._entry(name), False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
             self.publish(f"{staging.path}/{name}", name)

@@ -1,10 +1,15 @@
 """Shared scratch space and lineage cuts that survive the loss of an executor."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +21,8 @@ from roadtally.sinks.parquet import write_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _STEPS_AT_ONCE = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHIPPING = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -62,6 +69,41 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_table(rows, f"{staging.path}/rows")
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+
+    A chain of stored steps then needs the local disk of its largest step instead of their sum.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _modules(package: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in package.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, even on executors where it is not installed."""
+    folder, name = Folder(spark, shared_root(spark)), f"{__package__}.zip"
+    with _SHIPPING:
+        if any(shipped.endswith(f"/{name}") for shipped in spark.sparkContext.listFiles):
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for path, source in _modules(resources.files(__package__), __package__):
+                archive.writestr(path, source)
+        folder.publish_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps of a job at once, so that one's small stages do not idle the cluster.
 
