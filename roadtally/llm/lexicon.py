@@ -14,9 +14,9 @@ from roadtally.llm.text_arrays import SPACE, Letters, letter_table
 
 # Cyrillic and then Greek letters that look like each Latin one, in upper or lower case.
 _HOMOGLYPHS = {
-    "a": "АаΑα", "b": "ВвΒβ", "c": "Сс", "d": "ԁ", "e": "ЕеΕε", "h": "НнһΗ", "i": "ІіΙι", "j": "Јј",
-    "k": "КкΚκ", "m": "МмΜ", "n": "Νη", "o": "ОоΟο", "p": "РрΡρ", "s": "Ѕѕ", "t": "ТтΤτ", "u": "υ",
-    "v": "ν", "w": "ԝ", "x": "ХхΧχ", "y": "УуΥ", "z": "Ζ",
+    "a": "АаΑα", "b": "ВвΒβ", "c": "Сс", "d": "ԁ", "e": "ЕеΕε", "h": "НнһΗ", "i": "ІіΙι",
+    "j": "Јј", "k": "КкΚκ", "m": "МмΜ", "n": "Νη", "o": "ОоΟο", "p": "РрΡρ", "s": "Ѕѕ",
+    "t": "ТтΤτ", "u": "υ", "v": "ν", "w": "ԝ", "x": "ХхΧχ", "y": "УуΥ", "z": "Ζ",
 }
 # Digits and signs, and the letters that they are written for.
 _DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}

@@ -23,13 +23,20 @@ EXCEPTIONS = (
     "guinea pig", "idiot proof", "jerk chicken", "knee jerk", "pussy willow", "soap scum", "trash can",
 )
 
+# A stem has one of these lengths and stands for at least this many words.
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
+_MIN_STEM_WORDS = 3
 # A candidate is this many times commoner in toxic text, by a margin that chance rarely gives.
 _MIN_RATE_RATIO = 4.0
-_MIN_LOG_LIKELIHOOD_RATIO = 7.0
-_FIT_STEPS = 300
+_MIN_LOG_LIKELIHOOD_RATIO = 5.0
+# The odds that a text without any term is toxic, which let a wrong label go unexplained.
 _BASE_ODDS = 0.01
-_PENALTY = 0.01
+_PENALTY = 0.003
+_FIT_STEPS = 100
+# The most that a typical toxic text's odds may be. Clean labels would drive the weights ever higher,
+# until one rude word condemned a long text.
+_TYPICAL_ODDS = 20.0
+_MIN_WEIGHT = 0.001
 
 
 def toxicity(text: Column, lexicon: Lexicon) -> Column:
@@ -84,19 +91,23 @@ def _candidates(examples: DataFrame) -> list[str]:
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
     stems = [F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS]
     terms = (
-        words.select(F.explode(F.array_compact(F.array(word, *stems))).alias("term"), toxic, clean)
+        words.select(F.explode(F.array_compact(F.array(word, *stems))).alias("term"), word, toxic, clean)
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), F.count("*").alias("words"))
+        .agg(F.sum(toxic), F.sum(clean), F.count("*"), F.min(word))
+        .toDF("term", "toxic", "clean", "words", "first_word")
     )
 
     def surprise(count: Column, total: int) -> Column:
         expected = (toxic + clean) * (total / sum(totals.values()))
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
 
-    telling = terms.where(
-        (toxic / totals["toxic"] >= _MIN_RATE_RATIO * clean / totals["clean"])
-        & (surprise(toxic, totals["toxic"]) + surprise(clean, totals["clean"]) >= _MIN_LOG_LIKELIHOOD_RATIO)
-        & ((F.col("words") > 2) | ~F.col("term").endswith("*"))
+    # Of stems that stand for the same words, the longest is the least likely to fit an innocent one.
+    telling = (
+        terms.where(toxic / totals["toxic"] >= _MIN_RATE_RATIO * clean / totals["clean"])
+        .where(surprise(toxic, totals["toxic"]) + surprise(clean, totals["clean"]) >= _MIN_LOG_LIKELIHOOD_RATIO)
+        .where((F.col("words") >= _MIN_STEM_WORDS) | ~F.col("term").endswith("*"))
+        .groupBy("words", "first_word")
+        .agg(F.max_by("term", F.length("term")).alias("term"))
     )
     found = telling.select("term").limit(MAX_TERMS + 1).toArrow()["term"].to_pylist()
     if len(found) > MAX_TERMS:
@@ -112,13 +123,22 @@ def _amounts(lexicon: Broadcast, texts: pa.Array) -> pa.Array:
 
 
 def _fit(example: np.ndarray, term: np.ndarray, amount: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """The weights under which the labels are likeliest, if a text's odds are its weighted amounts of terms.
+
+    A term gains only from toxic examples that other terms leave unexplained, so the ordinary words of
+    a much-copied toxic text get no weight. Multiplying keeps all weights from turning negative.
+    """
+
+    def density(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(example, amount * weights[term], len(is_toxic))
+
     weights = np.ones(term.max() + 1)
     for _ in range(_FIT_STEPS):
-        odds = _BASE_ODDS + np.bincount(example, amount * weights[term], len(is_toxic))
+        odds = _BASE_ODDS + density(weights)
         gain = np.bincount(term, amount * (is_toxic / odds / (1 + odds))[example])
-        cost = np.bincount(term, amount * (~is_toxic / (1 + odds))[example])
-        weights *= np.sqrt(gain / (cost + _PENALTY))
-    return weights
+        cost = np.bincount(term, amount * (~is_toxic / (1 + odds))[example]) + _PENALTY * (weights + _MIN_WEIGHT)
+        weights *= np.sqrt(gain / cost)
+    return weights / max(1, np.median(density(weights)[is_toxic]) / _TYPICAL_ODDS)
 
 
 def learn_lexicon(
@@ -140,4 +160,5 @@ def learn_lexicon(
     if not len(term):
         return Lexicon({}, exceptions)
     weights = _fit(matches.value_parent_indices().to_numpy(), term, amount, is_toxic.to_numpy(zero_copy_only=False))
-    return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight}, exceptions)
+    weighty = {name: weight for name, weight in zip(terms, weights.round(6).tolist()) if weight >= _MIN_WEIGHT}
+    return Lexicon(weighty, exceptions)
