@@ -16,6 +16,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,9 +128,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _search_subtrees(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for rows in _whole_groups(batches):
         start, end = suffix_trees.repeated_parts(rows["words"], rows["lead"].to_numpy(), window)
-        first = rows["first"].to_numpy()
-        spans = pa.record_batch([*rows.select(KEY).columns, first + start, first + end], [*KEY, "start", "end"])
-        yield spans.filter(end > 0)
+        in_document = [pc.add(rows["first"], in_fragment) for in_fragment in (start, end)]
+        yield pa.record_batch([*rows.select(KEY).columns, *in_document], [*KEY, "start", "end"]).filter(end > 0)
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
