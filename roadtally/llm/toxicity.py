@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.llm.batches import lists_of_structs, map_texts
+from roadtally.llm.fingerprints import sketch
 from roadtally.llm.lexicon import Lexicon, fold, per_hundred
+from roadtally.operators.skew import top_rows
 from roadtally.workspace import materialize, materialize_measuring
 
 THRESHOLD = 0.7
@@ -65,15 +67,19 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The distinct folded `text` of up to `max_examples` documents of either label, as `toxic`."""
+    """The folded `text` of up to `max_examples` documents of either label, as `toxic`.
+
+    Texts with the same smallest shingle hash are most likely copies, and only one of them is taken.
+    """
     judged = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     toxic, clean = (
         judged.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         for label in (True, False)
     )
     chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    texts = chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id").distinct()
-    return materialize(texts.withColumn("text", map_texts(fold, "string", F.col("text"))))
+    texts = top_rows(chosen, ["doc_id"], [F.desc("text")], 1).withColumn("family", sketch(F.col("text"), size=1))
+    unlike = top_rows(texts, ["toxic", "family"], ["doc_id"], 1)
+    return materialize(unlike.select("toxic", map_texts(fold, "string", F.col("text")).alias("text")))
 
 
 def _candidates(examples: DataFrame) -> list[str]:
@@ -125,8 +131,8 @@ def _amounts(lexicon: Broadcast, texts: pa.Array) -> pa.Array:
 def _fit(example: np.ndarray, term: np.ndarray, amount: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """The weights under which the labels are likeliest, if a text's odds are its weighted amounts of terms.
 
-    A term gains only from toxic examples that other terms leave unexplained, so the ordinary words of
-    a much-copied toxic text get no weight. Multiplying keeps all weights from turning negative.
+    A term gains only from toxic examples that other terms leave unexplained, so a word that merely
+    keeps bad company gets little weight. Multiplying keeps all weights from turning negative.
     """
 
     def density(weights: np.ndarray) -> np.ndarray:
@@ -136,7 +142,7 @@ def _fit(example: np.ndarray, term: np.ndarray, amount: np.ndarray, is_toxic: np
     for _ in range(_FIT_STEPS):
         odds = _BASE_ODDS + density(weights)
         gain = np.bincount(term, amount * (is_toxic / odds / (1 + odds))[example])
-        cost = np.bincount(term, amount * (~is_toxic / (1 + odds))[example]) + _PENALTY * (weights + _MIN_WEIGHT)
+        cost = np.bincount(term, amount * (~is_toxic / (1 + odds))[example]) + _PENALTY * (1 + weights)
         weights *= np.sqrt(gain / cost)
     return weights / max(1, np.median(density(weights)[is_toxic]) / _TYPICAL_ODDS)
 
@@ -147,7 +153,7 @@ def learn_lexicon(
     """The words and stems, in any language, that explain which documents `labels` (`doc_id`, `toxic`) marks 1.
 
     It is fitted on at most `max_examples` whole documents of either label, drawn by a hash of their
-    ids. Copies of a text count once, and of rows with one id the greatest text is taken. Labels that
+    ids. Near copies count about once, and of rows with one id the greatest text is taken. Labels that
     are null or name no document are ignored, and a document labelled both ways is toxic. Without
     examples of both labels the lexicon is empty and scores everything 0.
     """
