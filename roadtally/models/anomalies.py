@@ -1,109 +1,91 @@
 """Weeks in which a tag's events or speeding depart from what is usual for it.
 
 A signal is a behavior, counted against distance, or the minutes of one speeding type, counted
-against driving time. Each is a column, so a tag's whole history is one window of a row per week.
+against driving time. Every type that occurs is a signal. The usual rate is a median and the usual
+gap a quantile, which no spike can move, however large. A window holds one tag's weeks of one signal,
+so the calendar bounds it.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.functions.nested import behavior_count, other_behavior_count, speeding_ms
 from roadtally.functions.units import MS_PER_MINUTE
-from roadtally.operators.safety import SEVERITY_COLUMNS
-from roadtally.operators.scores import commonest_behaviors, only_weekly
+from roadtally.operators.scores import only_weekly
 from roadtally.operators.skew import lookup
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.workspace import materialize
 
-# The commonest behavior types are a signal each, and all others make one together.
-_OWN_SIGNALS = 16
-# The mean absolute value of a standard normal variable.
-_NORMAL_SCATTER = 0.798
+# The usual gap is the widest one left when this share of the weeks, and at least two, are set aside.
+# A median would call every appearance of a signal odd that comes and goes from week to week.
+_ODD_SHARE, _MIN_ODD_WEEKS = 0.15, 2
+# The size that a standard normal variable exceeds that often.
+_NORMAL_SCATTER = 1.44
 _METERS, _DRIVE_MS = "drive_distance_meters", "drive_time_milliseconds"
 
 
-class _Signal(NamedTuple):
-    name: str
-    observed: Column
-    exposure: str
-
-
-def _signals(behaviors: Sequence[str]) -> list[_Signal]:
-    """A list that is missing altogether says nothing, whereas an empty one says none."""
-    counts = [(name, behavior_count(name)) for name in behaviors]
-    counts.append(("other behaviors", other_behavior_count(*behaviors)))
-    minutes = [(f"{name} speeding minutes", speeding_ms(name) / MS_PER_MINUTE) for name in SEVERITY_COLUMNS]
-    return [
-        _Signal(name, F.when(F.isnotnull(entries), F.greatest(amount, F.lit(0.0))), exposure)
-        for amounts, entries, exposure in ((counts, "behaviors", _METERS), (minutes, "speeding", _DRIVE_MS))
-        for name, amount in amounts
-    ]
+def _lists(weekly: DataFrame) -> DataFrame:
+    """Per tag, week and `list`: its `entries` of signal and amount, and the `exposure` that they arose in."""
 
+    def one(name: str, entries: Column, exposure: str) -> Column:
+        typed = entries.cast("ARRAY<STRUCT<signal: STRING, amount: DOUBLE>>")
+        return F.struct(F.lit(name).alias("list"), typed.alias("entries"), F.col(exposure).alias("exposure"))
 
-def _observations(weekly: DataFrame, signals: Sequence[_Signal]) -> DataFrame:
-    """`observed_<n>` for the n-th signal; null in a week in which no tag at all shows it.
+    def minutes(entry: Column) -> Column:
+        signal = F.concat(entry.speeding_type, F.lit(" speeding minutes"))
+        return F.struct(signal, entry.duration_milliseconds / MS_PER_MINUTE)
 
-    The service begins and ceases to report behaviors, which is no anomaly of any one tag.
-    """
-    values = {f"observed_{n}": signal.observed for n, signal in enumerate(signals)}
-    counted = materialize(
-        weekly.withColumns(values).select("tag_id", "week_start", _METERS, _DRIVE_MS, *values).distinct()
-    )
-    reported = counted.groupBy("week_start").agg(
-        F.array(*(F.max(name) > 0 for name in values)).alias("reported")
-    )
-    return lookup(counted, reported, "week_start").withColumns(
-        {name: F.when(F.col("reported")[n], F.col(name)) for n, name in enumerate(values)}
+    both = F.array(
+        one("behaviors", F.col("behaviors"), _METERS), one("speeding", F.transform("speeding", minutes), _DRIVE_MS)
     )
+    return weekly.select("tag_id", "week_start", F.inline(both)).distinct()
 
 
-def _with_rates(rows: DataFrame, name: str, amounts: Sequence[Column], bases: Sequence[Column]) -> DataFrame:
-    """Add `<name>_<n>`, the n-th amount per base over a tag's other weeks, and that base's total.
+def _observations(lists: DataFrame) -> DataFrame:
+    """What was `observed` of each signal that a tag ever showed, in each of the tag's weeks.
 
-    Weeks with a null amount are left out, and get null.
+    A list that is missing altogether says nothing, whereas an empty one says none. A week in which no
+    tag at all shows a signal is left out: the service begins and ceases to report behaviors, which is
+    no anomaly of any one tag.
     """
-
-    def in_other_weeks(column: str) -> Column:
-        return F.sum(column).over(Window.partitionBy("tag_id")) - F.col(column)
-
-    parts = {}
-    for n, (amount, base) in enumerate(zip(amounts, bases)):
-        parts |= {f"amount_{n}": amount, f"base_{n}": F.when(amount.isNotNull(), base.cast("double"))}
+    series = materialize(
+        lists.select("tag_id", "list", "week_start", F.inline("entries"))
+        .where(F.isnotnull("signal") & (F.col("amount") > 0))
+        .groupBy("tag_id", "list", "signal", "week_start")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy("tag_id", "list", "signal")
+        .agg(F.sort_array(F.collect_list(F.struct("week_start", "amount"))).alias("amounts"))
+    )
+    shown = series.select("signal", F.explode("amounts.week_start").alias("week"))
+    reported = shown.groupBy("signal").agg(F.collect_set("week").alias("reported"))
+    amount = F.try_element_at(F.map_from_entries("amounts"), F.col("week_start"))
     return (
-        rows.withColumns(parts)
-        .withColumns({column: in_other_weeks(column) for column in parts})
-        .withColumns({f"{name}_{n}": F.try_divide(f"amount_{n}", f"base_{n}") for n in range(len(amounts))})
+        lookup(series, reported, "signal")
+        .join(lists.dropna(subset="entries").drop("entries"), ["tag_id", "list"])
+        .where(F.array_contains("reported", F.col("week_start")))
+        .select("tag_id", "list", "signal", "week_start", "exposure", F.coalesce(amount, F.lit(0.0)).alias("observed"))
     )
 
 
-def _findings(observations: DataFrame, signals: Sequence[_Signal], min_weeks: int) -> DataFrame:
+def _findings(observations: DataFrame, min_weeks: int) -> DataFrame:
     """Per tag and week, as `top`, the signal whose gap is largest against its usual gap.
 
     The square roots (Anscombe's transform) give pure counting noise a scatter of 1 at any size.
     """
-    numbers = range(len(signals))
-    observed = [F.col(f"observed_{n}") for n in numbers]
-    exposures = [F.col(signal.exposure) for signal in signals]
-    expected = [F.col(f"rate_{n}") * exposures[n] for n in numbers]
-    gaps = [2 * (F.sqrt(observed[n] + 3 / 8) - F.sqrt(expected[n] + 3 / 8)) for n in numbers]
-
-    def finding(n: int) -> Column:
-        scatter = F.greatest(F.col(f"usual_gap_{n}") / _NORMAL_SCATTER, F.lit(1.0))
-        found = F.struct(
-            F.abs(gaps[n] / scatter).alias("size"),
-            F.lit(signals[n].name).alias("signal"),
-            observed[n].alias("observed"),
-            expected[n].alias("expected"),
-            (gaps[n] / scatter).alias("deviation"),
-        )
-        return F.when(F.col(f"base_{n}") >= max(min_weeks, 1), found)
-
-    rated = _with_rates(observations, "rate", observed, exposures)
-    scattered = _with_rates(rated, "usual_gap", [F.abs(gap) for gap in gaps], [F.lit(1)] * len(gaps))
-    return scattered.select("tag_id", "week_start", F.greatest(*map(finding, numbers)).alias("top"))
+    history = Window.partitionBy("tag_id", "list", "signal")
+    observed, expected, gap = F.col("observed"), F.col("expected"), F.col("gap")
+    widest_first = F.sort_array(F.collect_list(F.abs(gap)).over(history), asc=False)
+    set_aside = F.greatest((F.col("other_weeks") * _ODD_SHARE).cast("int"), F.lit(_MIN_ODD_WEEKS))
+    scatter = F.greatest(F.get(widest_first, set_aside) / _NORMAL_SCATTER, F.lit(1.0))
+    finding = F.struct(F.abs("deviation").alias("size"), "signal", observed, expected, "deviation")
+    return (
+        observations.withColumn("other_weeks", F.count("*").over(history) - 1)
+        .withColumn("expected", F.median(observed / F.col("exposure")).over(history) * F.col("exposure"))
+        .where(F.col("other_weeks") >= max(min_weeks, 1))
+        .withColumn("gap", 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(expected + 3 / 8)))
+        .withColumn("deviation", gap / scatter)
+        .groupBy("tag_id", "week_start")
+        .agg(F.max(finding).alias("top"))
+    )
 
 
 def weekly_anomalies(
@@ -111,14 +93,15 @@ def weekly_anomalies(
 ) -> DataFrame:
     """Per tag and week driven: the signal furthest from its norm, and whether that is an anomaly.
 
-    A week is judged by the tag's other weeks only, so it cannot hide itself. `deviation` is
-    negative for a drop. With fewer than `min_weeks` other weeks the finding is null.
+    `deviation` is negative for a drop. With fewer than `min_weeks` other weeks, or for a tag that never
+    shows any signal, the finding is null.
     """
     moved = (F.col(_METERS) > 0) & (F.col(_DRIVE_MS) > 0)
-    weekly = only_weekly(scores.where(moved), rules)
-    signals = _signals(commonest_behaviors(weekly, _OWN_SIGNALS))
+    lists = materialize(_lists(only_weekly(scores.where(moved), rules)))
     return (
-        _findings(_observations(weekly, signals), signals, min_weeks)
+        lists.select("tag_id", "week_start")
+        .distinct()
+        .join(_findings(_observations(lists), min_weeks), ["tag_id", "week_start"], "left")
         .withColumn("is_anomaly", (F.col("top.size") >= threshold).eqNullSafe(True))
         .select("tag_id", "week_start", "top.*", "is_anomaly")
         .drop("size")

@@ -1,14 +1,28 @@
 """Linear models that are fitted with Spark ML and then scored as plain column expressions."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+# A model's weights go to every task. More features than this are an error; none is ever left out.
+MAX_FEATURES = 1_000_000
+
+
+def _map(entries: Mapping[str, float], value_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(entries)), f"MAP<STRING, {value_type}>")
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.coalesce(value, F.lit(0.0)))
 
 
 @dataclass(frozen=True)
@@ -22,29 +36,50 @@ class LinearModel:
         terms = (weight * features[name].cast("double") for name, weight in self.weights.items())
         return sum(terms, F.lit(self.intercept))
 
+    def apply_sparse(self, features: Column) -> Column:
+        """The estimate for a list of `name` and `value`. Names that the model has not seen add nothing."""
+        weights = _map(self.weights, "DOUBLE")
+        return self.intercept + _total(F.transform(features, lambda one: weights[one["name"]] * one["value"]))
+
 
 def _fit(
-    estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column, weight: Column
+    estimator: Estimator, rows: DataFrame, names: Sequence[str], vector: Column, label: Column, weight: Column
 ) -> LinearModel:
-    values = F.array(*(feature.cast("double") for feature in features.values()))
-    fitted = estimator.fit(
-        rows.select(
-            array_to_vector(values).alias("features"),
-            label.cast("double").alias("label"),
-            weight.cast("double").alias("weight"),
-        )
+    examples = rows.select(vector, label.cast("double"), weight.cast("double")).toDF("features", "label", "weight")
+    fitted = estimator.fit(examples)
+    return LinearModel(fitted.intercept, dict(zip(names, map(float, fitted.coefficients.toArray()))))
+
+
+def _sparse_vector(features: Column, names: Sequence[str]) -> Column:
+    """A vector over the sorted `names`. JSON is the one way to make a sparse one without a Python function."""
+    places, own = _map({name: place for place, name in enumerate(names)}, "INT"), F.array_distinct(features["name"])
+
+    def value(name: Column) -> Column:
+        return _total(F.filter(features, lambda one: one["name"] == name)["value"])
+
+    parts = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(len(names)).alias("size"),
+        F.transform(F.sort_array(own), lambda name: places[name]).alias("indices"),
+        F.transform(F.sort_array(own), value).alias("values"),
     )
-    return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients.toArray()))))
+    return F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))[0]
 
 
-def fit_least_squares(
-    rows: DataFrame, features: Mapping[str, Column], label: Column, weight: Column
-) -> LinearModel:
-    """Fit in one pass, in which tasks send on only their normal equations.
+def fit_least_squares(rows: DataFrame, features: Column, label: Column, weight: Column) -> LinearModel:
+    """Fit a weight for every name in `features`, a list of `name` and `value` in which repeats add up.
 
-    A faint ridge keeps those solvable when a feature is constant or repeats another.
+    A faint ridge keeps the fit solvable when a feature is constant or repeats another.
     """
-    return _fit(GeneralizedLinearRegression(weightCol="weight", regParam=1e-5), rows, features, label, weight)
+    found = rows.select(F.explode(features["name"]).alias("name")).distinct().take(MAX_FEATURES + 1)
+    if len(found) > MAX_FEATURES:
+        raise ValueError(f"a model may have {MAX_FEATURES} features at most")
+    if not found:
+        return LinearModel(rows.agg(F.sum(label * weight) / F.sum(weight)).first()[0], {})
+    names = sorted(row["name"] for row in found)
+    estimator = LinearRegression(weightCol="weight", regParam=1e-5)
+    vector = _sparse_vector(F.col("listed"), names)
+    return _fit(estimator, rows.withColumn("listed", features), names, vector, label, weight)
 
 
 def fit_log_odds(
@@ -56,4 +91,5 @@ def fit_log_odds(
     diverges when rows stand for thousands of examples each.
     """
     estimator = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5)
-    return _fit(estimator, rows, features, label, weight)
+    values = F.array(*(feature.cast("double") for feature in features.values()))
+    return _fit(estimator, rows, list(features), array_to_vector(values), label, weight)

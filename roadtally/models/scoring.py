@@ -4,23 +4,18 @@ Each event per distance and each share of time spent speeding is taken to cost a
 of the score, which makes the logarithm of the score linear in them.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.nested import behavior_count, other_behavior_count, speeding_ms
 from roadtally.functions.units import METERS_PER_KM
 from roadtally.models.linear import LinearModel, fit_least_squares
-from roadtally.operators.safety import SEVERITY_COLUMNS
-from roadtally.operators.scores import SCORE_KEY, commonest_behaviors
+from roadtally.operators.scores import SCORE_KEY
 from roadtally.workspace import materialize_measuring
 
 BEST_SCORE = 100
 
-# The commonest behavior types get a weight each, and all others share one.
-_OWN_WEIGHTS = 32
 # Rates over less distance than this are noisy, and count for less in the fit.
 _RELIABLE_KM = 50
 
@@ -30,23 +25,27 @@ def _driven(scores: DataFrame) -> DataFrame:
     return scores.where(moved).distinct()
 
 
-def _features(behaviors: Sequence[str]) -> dict[str, Column]:
-    thousand_km = F.col("drive_distance_meters") / (1000 * METERS_PER_KM)
-    return {
-        **{f"{name} per 1,000 km": behavior_count(name) / thousand_km for name in behaviors},
-        "other events": other_behavior_count(*behaviors) / thousand_km,
-        **{
-            f"share of {name} speeding": speeding_ms(name) / F.col("drive_time_milliseconds")
-            for name in SEVERITY_COLUMNS
-        },
-    }
+def _features() -> Column:
+    """A named rate for every entry of both lists, whatever its type."""
+
+    def rates(entries: str, kind: str, amount: str, label: str, base: Column) -> Column:
+        def rate(entry: Column) -> Column:
+            name = F.format_string(label, F.coalesce(entry[kind], F.lit("untyped")))
+            return F.struct(name.alias("name"), (entry[amount] / base).alias("value"))
+
+        return F.coalesce(F.transform(entries, rate), F.array())
+
+    thousand_km, drive_ms = F.col("drive_distance_meters") / (1000 * METERS_PER_KM), F.col("drive_time_milliseconds")
+    return F.concat(
+        rates("behaviors", "behavior_type", "count", "%s per 1,000 km", thousand_km),
+        rates("speeding", "speeding_type", "duration_milliseconds", "share of %s speeding", drive_ms),
+    )
 
 
 @dataclass(frozen=True)
 class ScoreModel:
-    """The behavior types that have a weight of their own, and the weights on the log scale."""
+    """A weight on the log scale for each type of behavior and of speeding."""
 
-    behaviors: tuple[str, ...]
     weights: LinearModel
 
     @classmethod
@@ -59,14 +58,13 @@ class ScoreModel:
             typical=F.coalesce(F.avg(log_score), F.log(F.lit(BEST_SCORE))),
         )
         if not found["varies"]:
-            return cls((), LinearModel(found["typical"], {}))
+            return cls(LinearModel(found["typical"], {}))
 
-        behaviors = commonest_behaviors(examples, _OWN_WEIGHTS)
         reliability = F.least(F.col("drive_distance_meters") / (_RELIABLE_KM * METERS_PER_KM), F.lit(1))
         weight = (reliability * F.exp(log_score) / BEST_SCORE) ** 2
-        return cls(behaviors, fit_least_squares(examples, _features(behaviors), log_score, weight))
+        return cls(fit_least_squares(examples, _features(), log_score, weight))
 
     def predict(self, scores: DataFrame) -> DataFrame:
         """A `predicted_score` for each distinct row that has driving time and distance."""
-        estimate = F.least(F.exp(self.weights.apply(_features(self.behaviors))), F.lit(BEST_SCORE))
+        estimate = F.least(F.exp(self.weights.apply_sparse(_features())), F.lit(BEST_SCORE))
         return _driven(scores).select(*SCORE_KEY, "tag_score", estimate.alias("predicted_score"))

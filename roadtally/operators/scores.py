@@ -215,10 +215,3 @@ def weekly_scores(
 ) -> DataFrame:
     """One row per `tag_id` and `week_start`. Only `measures` are carried through the shuffle."""
     return only_weekly(scores, rules).select("tag_id", "week_start", *measures).distinct()
-
-
-def commonest_behaviors(scores: DataFrame, limit: int) -> tuple[str, ...]:
-    """The `limit` behavior types with the most entries, commonest first."""
-    types = scores.select(F.explode("behaviors.behavior_type").alias("name")).dropna()
-    ranked = types.groupBy("name").count().orderBy(F.desc("count"), "name")
-    return tuple(row.name for row in ranked.take(limit))

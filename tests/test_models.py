@@ -92,6 +92,16 @@ def test_the_score_model_recovers_a_known_formula():
     assert model.weights.weights["swerve per 1,000 km"] == pytest.approx(-0.02, rel=0.02)
 
 
+def test_the_score_model_weighs_the_rarest_of_forty_behaviors():
+    rng, rows = np.random.default_rng(0), []
+    for n in range(400):
+        counts = {f"type {kind}": int(rng.integers(0, 3)) for kind in range(39)} | ({"rare": 5} if n % 40 == 0 else {})
+        cost = sum(count * (0.08 if kind == "rare" else 0.01) for kind, count in counts.items())
+        rows.append((str(n), "vehicle", "", "", round(100 * math.exp(-cost)), HOUR, 10**6, list(counts.items())))
+    weights = ScoreModel.fit(table(schemas.SCORES, rows)).weights.weights
+    assert len(weights) == 40 and weights["rare per 1,000 km"] == pytest.approx(-0.08, rel=0.03)
+
+
 def test_clusters_are_tight_and_settled(spark, tables):
     result = predictions.vehicle_usage_clusters(spark, tables)
     found = checked_against(result, tables, predictions.USAGE_PROFILES_SQL)
@@ -157,6 +167,21 @@ def test_planted_anomalies_are_found_and_ordinary_noise_is_not():
     ]
 
 
+def test_a_spike_of_any_size_in_any_of_forty_behaviors_is_flagged_by_name():
+    spikes = {"a": (5, 50), "b": (5, 5_000), "c": (5, 500_000), "d": (0, 100), "e": (5, 5)}
+    rows = []
+    for tag_id, (usual, odd) in spikes.items():
+        for week in WEEKS:
+            rare = odd if week == WEEKS[6] else usual
+            behaviors = [(f"type {kind}", 20) for kind in range(39)] + [("rare", rare)] * (rare > 0)
+            rows.append((tag_id, "vehicle", *bounds_iso(week), 80, HOUR, 10**6, behaviors, []))
+
+    flagged = weekly_anomalies(table(schemas.SCORES, rows)).where("is_anomaly")
+    assert rows_of(flagged, "tag_id", "week_start", "signal", "observed") == [
+        (tag_id, WEEKS[6].first_day, "rare", spikes[tag_id][1]) for tag_id in "abcd"
+    ]
+
+
 def test_every_week_driven_is_judged_once_and_few_are_flagged(spark, tables, learnable):
     result = predictions.safety_anomaly_detection(spark, tables)
     judged = checked_against(result, tables, predictions.WEEKS_DRIVEN_SQL)
