@@ -10,7 +10,7 @@ from roadtally.cli.options import TABLES_HELP, Commands, UsageError, add_rule_op
 from roadtally.operators.periods import Period
 from roadtally.plans.extract import extract
 from roadtally.plans.ingest import PageLoader, page_scorecard_schema
-from roadtally.plans.loads import Loader
+from roadtally.plans.loads import Loader, journal_table
 from roadtally.plans.scorecard import scorecard_schema
 from roadtally.session import build_session
 from roadtally.sinks.jdbc import JdbcTarget
@@ -46,7 +46,9 @@ def add_commands(commands: Commands) -> None:
 
     queue = commands.add_parser("queue", help="publish every pending run of the table report_runs")
     queue.add_argument("--tables", metavar="DIR", required=True, help=TABLES_HELP)
-    queue.add_argument("--rejected", metavar="DIR", required=True, help="table for refused runs")
+    record = queue.add_mutually_exclusive_group(required=True)
+    record.add_argument("--rejected", metavar="DIR", help="table for refused runs")
+    record.add_argument("--journal", metavar="DIR", help="table for the outcome and row counts of every run")
     queue.set_defaults(run=_queue, fetch=None, tolerant=False)
 
     for command in (weekly, one_range, backfill, queue):
@@ -79,6 +81,7 @@ def _add_target(command: argparse.ArgumentParser) -> None:
     target.add_argument("--target", metavar="DIR", help="Parquet table to append to")
     target.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="SQL table to append to")
     command.add_argument("--db-schema", help="schema of the SQL table")
+    command.add_argument("--event-table", metavar="TABLE", help="second SQL table, for every event that occurred")
 
 
 def _weekly(args: argparse.Namespace) -> None:
@@ -100,7 +103,11 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _queue(args: argparse.Namespace) -> None:
     loader = _table_loader(args)
-    _announce(loader.serve(Tables(build_session(), args.tables).report_runs, args.rejected))
+    runs = Tables(build_session(), args.tables).report_runs
+    if args.journal:
+        _announce(loader.serve_journaled(runs, journal_table(runs.sparkSession, args.journal)))
+    else:
+        _announce(loader.serve(runs, args.rejected))
 
 
 def _announce(written: int) -> None:
@@ -112,10 +119,12 @@ def _load(args: argparse.Namespace, period: Period) -> int:
 
 
 def _target(spark: SparkSession, args: argparse.Namespace, schema: str) -> Target:
+    if args.event_table and not args.jdbc:
+        raise UsageError("--event-table needs --jdbc")
     if args.target:
         return ParquetTarget(spark, args.target, schema)
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-    return JdbcTarget(spark, *args.jdbc, schema, args.db_schema, login)
+    return JdbcTarget(spark, *args.jdbc, schema, args.db_schema, login, event_table=args.event_table)
 
 
 def _table_loader(args: argparse.Namespace) -> Loader:
@@ -124,7 +133,7 @@ def _table_loader(args: argparse.Namespace) -> Loader:
     rules = rules_from(args)
     spark = build_session()
     target = _target(spark, args, scorecard_schema(rules))
-    return Loader(Tables(spark, args.tables).fleet, target, rules=rules)
+    return Loader(Tables(spark, args.tables).fleet, target, rules=rules, log_stages=True)
 
 
 def _client(args: argparse.Namespace) -> Client:

@@ -7,18 +7,18 @@ HTTP_OK = 200
 HTTP_THROTTLED = 429
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PAGINATION = "STRUCT<endCursor: STRING, hasNextPage: BOOLEAN, has_next_page: BOOLEAN>"
 
 
 def is_json_object(text: Column) -> Column:
     """Whether `text` is one well-formed JSON object and nothing else. Never null.
 
-    Spark stops reading after the first value, so trailing text would go unnoticed. Inside a list
-    with a second element the parser has to get past the end of the text. No field is asked for,
-    which makes this a pure syntax check.
+    Spark stops reading after the first value, so trailing text would go unnoticed. The text is
+    therefore put in a list before a marker that it cannot forge, its own hash, and the parser has to
+    come out at that marker. No other field is asked for, which makes this a pure syntax check.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "ARRAY<STRUCT<>>", _STRICT_JSON)
-    return F.to_json(wrapped).eqNullSafe("[{},{}]")
+    marker = F.concat(F.lit(',{"_end_of_body":"'), F.xxhash64(text).cast("string"), F.lit('"}]'))
+    wrapped = F.from_json(F.concat(F.lit("["), text, marker), "ARRAY<STRUCT<_end_of_body: STRING>>", _STRICT_JSON)
+    return F.to_json(wrapped).eqNullSafe(F.concat(F.lit("[{}"), marker))
 
 
 def is_good() -> Column:
@@ -61,14 +61,3 @@ def typed_entries(name: str, record_type: str) -> Column:
         body_field(name, f"ARRAY<{record_type}>"),
         F.transform(raw_entries(name), lambda entry: F.from_json(entry, record_type)),
     )
-
-
-def list_envelope() -> Column:
-    """A list response's `pagination` block and its `data` entries as text, from one parse."""
-    return F.from_json("body", f"pagination {_PAGINATION}, data ARRAY<STRING>")
-
-
-def next_cursor(paging: Column) -> Column:
-    """The cursor to ask for after a page; null after the last. The flag has two spellings."""
-    has_next = paging["hasNextPage"] | paging["has_next_page"]
-    return F.when(has_next & (paging["endCursor"] != ""), paging["endCursor"])

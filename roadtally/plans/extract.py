@@ -12,12 +12,12 @@ from roadtally.operators.groups import group_members
 from roadtally.operators.periods import InvalidPeriod, Period, Periods, with_bounds
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sources import lists
-from roadtally.sources.cursors import CursorWalk
+from roadtally.sources.cursors import LIST_REQUEST, CursorWalk
 from roadtally.sources.landing import Landing
 from roadtally.sources.live import SCAN_COLUMNS, fetch_lists, fetch_trips
 from roadtally.sources.service import Client
 from roadtally.sources.trip_responses import outstanding_requests
-from roadtally.workspace import materialize_measuring
+from roadtally.workspace import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -27,26 +27,32 @@ def _next_id(pages: DataFrame, column: str) -> int:
 
 
 def missing_scans(
-    landing: Landing, periods: Sequence[Period], rules: Rules = DEFAULT_RULES
+    landing: Landing, periods: Sequence[Period], slices: DataFrame | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The scans still to make: of the tags, of the vehicles, and of each period's scores.
 
-    A scan that broke off is begun afresh under a new id, because cursors expire.
+    A list is scanned whole unless `slices` or the landing names slices of it, each of which must
+    finish. A scan that broke off is begun afresh under a new id, because cursors expire.
     """
-    score_scans = with_bounds(Periods.of(landing.spark, periods).frame, rules).select(
+    score_lists = with_bounds(Periods.of(landing.spark, periods).frame, rules).select(
         F.lit(lists.SCORES).alias("endpoint"),
         F.lit(rules.score_type).alias("score_type"),
         F.col("start_iso").alias("start_time"),
         F.col("end_iso").alias("end_time"),
     )
-    list_scans = landing.spark.tvf.explode(F.lit([lists.TAGS, lists.VEHICLES])).toDF("endpoint")
-    needed = score_scans.unionByName(list_scans, allowMissingColumns=True)
-    finished = CursorWalk(landing.list_pages).accepted_pages().select(needed.columns)
-    first_id = _next_id(landing.list_pages, "scan_id")
+    other_lists = landing.spark.tvf.explode(F.lit([lists.TAGS, lists.VEHICLES])).toDF("endpoint")
+    needed = score_lists.unionByName(other_lists, allowMissingColumns=True)
+
+    walk = CursorWalk(landing.list_pages)
+    landed = materialize(walk.requests())
+    planned = landed.select(LIST_REQUEST)
+    if slices is not None:
+        planned = planned.unionByName(slices, allowMissingColumns=True).select(LIST_REQUEST)
     return (
-        needed.subtract(finished)
-        .orderBy(needed.columns)
-        .withColumn("scan_id", F.monotonically_increasing_id() + first_id)
+        planned.unionByName(needed.subtract(planned.select(needed.columns)), allowMissingColumns=True)
+        .subtract(landed.where("finished").select(LIST_REQUEST))
+        .orderBy(LIST_REQUEST)
+        .withColumn("scan_id", F.monotonically_increasing_id() + _next_id(walk.pages, "scan_id"))
         .select(SCAN_COLUMNS)
     )
 
@@ -55,18 +61,19 @@ def extract(
     client: Client,
     landing: Landing,
     periods: Sequence[Period],
-    scans: DataFrame | None = None,
+    slices: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> None:
     """Land the lists, and then the trips of just those vehicles that belong to a group.
 
-    A landing holds one extract: run again on it, this asks only for what is still missing. Pass
-    `scans` to walk other lists than `missing_scans`, for instance a long list in several slices.
+    A landing holds one extract: run again on it, this asks only for what is still missing. To walk
+    a long list in parts side by side, pass `slices`: rows of `endpoint` and `slice`, the URL
+    parameters that select a part, and for scores also the type and period.
     """
     for earlier, later in pairwise(sorted(periods)):
         if later.first_day in earlier:
             raise InvalidPeriod(f"{earlier} and {later} overlap, so their trips would land twice")
-    scans = missing_scans(landing, periods, rules) if scans is None else scans
+    scans = materialize(missing_scans(landing, periods, slices, rules))
     landing.add_list_pages(fetch_lists(scans, client, _next_id(landing.list_pages, "response_id")))
 
     pages = lists.accepted_pages(landing.list_pages, lists.TAGS, lists.VEHICLES)

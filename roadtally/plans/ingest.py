@@ -9,7 +9,7 @@ from roadtally.operators.groups import group_members
 from roadtally.operators.periods import Period, Periods, require_recognizable_cutoffs
 from roadtally.operators.scores import is_request_for
 from roadtally.plans.loads import load_once
-from roadtally.plans.scorecard import scorecard, scorecard_schema
+from roadtally.plans.scorecard import scorecard_schema, scorecard_with_events
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import write_table
 from roadtally.sinks.targets import Target
@@ -48,8 +48,8 @@ class PageLoader:
 
     What could not be used is written below `side_path`, in a folder per last day:
     `malformed_responses`, `unfinished_scans` and `skipped_vehicles`. With `strict`, a skipped
-    vehicle or a list without a finished scan fails the job before anything is published.
-    Otherwise the rows are published with the extra column of `page_scorecard_schema`.
+    vehicle, or a list or any slice of one whose latest scan did not finish, fails the job before
+    anything is published. Otherwise the rows have the extra column of `page_scorecard_schema`.
     """
 
     landing: Landing
@@ -74,13 +74,13 @@ class PageLoader:
 
         rows, skipped, *_ = side_by_side(
             self.landing.spark,
-            lambda: scorecard(parsed.fleet, periods, self.rules),
+            lambda: scorecard_with_events(parsed.fleet, periods, self.rules),
             lambda: set_aside(self._unanswered(parsed, period), "skipped_vehicles"),
             lambda: set_aside(parsed.malformed_responses(), "malformed_responses"),
             lambda: set_aside(parsed.unfinished_scans(), "unfinished_scans"),
         )
         if self.strict:
-            self._require_complete(parsed.accepted_pages, skipped, period)
+            self._require_complete(parsed.walk.requests(), skipped, period)
             return rows
         per_group = skipped.groupBy("group_id").agg(F.count("*").alias("skipped_vehicles"))
         return rows.join(per_group, "group_id", "left").fillna(0, ["skipped_vehicles"])
@@ -91,13 +91,12 @@ class PageLoader:
         members = group_members(parsed.fleet.vehicles, parsed.fleet.tags, self.rules)
         return members.join(answered, "vehicle_id", "left_anti")
 
-    def _require_complete(self, pages: DataFrame, skipped: DataFrame, period: Period) -> None:
+    def _require_complete(self, requests: DataFrame, skipped: DataFrame, period: Period) -> None:
         is_needed = (F.col("endpoint") != lists.SCORES) | is_request_for(period, self.rules)
-        gaps = [
-            f"no finished scan of {endpoint}"
-            for endpoint in (lists.TAGS, lists.VEHICLES, lists.SCORES)
-            if pages.where(is_needed & (F.col("endpoint") == endpoint)).isEmpty()
-        ]
+        endpoints = (lists.TAGS, lists.VEHICLES, lists.SCORES)
+        needed = requests.where(is_needed & F.col("endpoint").isin(*endpoints))
+        is_whole = dict(needed.groupBy("endpoint").agg(F.bool_and("finished")).collect())
+        gaps = [f"no finished scan of {endpoint}" for endpoint in endpoints if not is_whole.get(endpoint)]
         if unanswered := skipped.count():
             gaps.append(f"no trips of {unanswered} vehicles")
         if gaps:

@@ -30,6 +30,9 @@ LIST_PAGES = """
     attempt INT, fetched_at TIMESTAMP_NTZ, http_status INT, body STRING
 """
 
+# A landing also notes which slice of a list a scan asked for, as URL parameters; null for a whole list.
+LANDED_LIST_PAGES = f"{LIST_PAGES}, slice STRING"
+
 TRIP_PAGES = """
     request_id BIGINT, vehicle_id STRING, period_start_ms BIGINT, period_end_ms BIGINT,
     attempt INT, fetched_at TIMESTAMP_NTZ, http_status INT, body STRING

@@ -9,33 +9,31 @@ stretches are then walked. The result is exact for any order of arrival.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.functions import responses
-from roadtally.functions.evaluation import once
 from roadtally.operators.graph import follow_chains
-from roadtally.operators.skew import lookup
+from roadtally.operators.scores import REQUEST
+from roadtally.sources.list_responses import parse_pages
 from roadtally.workspace import materialize
 
 SCAN = ["scan_id", "endpoint"]
+# What a scan asks for. A long list can be walked in slices, each named by the parameters that select it.
+LIST_REQUEST = ["endpoint", *REQUEST, "slice"]
 RESPONSES_PER_BLOCK = 100_000
 
 
-def _cursors(list_pages: DataFrame, block_size: int) -> DataFrame:
+def _cursors(pages: DataFrame, block_size: int) -> DataFrame:
     """One row per cursor that a scan sent, with its first good response, if any, and its stretch.
 
-    A stretch is named after its first `response_id`. No body goes through a shuffle.
+    A stretch is named after its first `response_id`.
     """
-    parsed = list_pages.select(
-        *SCAN,
-        "response_id",
-        F.col("after_cursor").alias("cursor"),
-        (~responses.is_good()).alias("failed"),
-        once(envelope=responses.list_envelope()),
-    )
-    onward = F.when(~F.col("failed"), responses.next_cursor(F.col("envelope.pagination")))
-    records = F.coalesce(F.array_size("envelope.data"), F.lit(0))
     chosen = (
-        parsed.withColumns({"next_cursor": onward, "records": records})
-        .drop("envelope")
+        pages.select(
+            *SCAN,
+            "response_id",
+            F.col("after_cursor").alias("cursor"),
+            F.isnotnull("error").alias("failed"),
+            "next_cursor",
+            F.col("record_count").alias("records"),
+        )
         .distinct()
         .groupBy(*SCAN, "cursor")
         .agg(
@@ -85,11 +83,13 @@ class CursorWalk:
     A scan starts with the request that had no cursor and takes each cursor's first good
     response. It is finished unless it comes to a cursor that has none; a cursor that leads back
     to an earlier page ends it like a last page does.
+
+    The bodies are read this one time. `pages` holds them parsed, and no body goes through a shuffle.
     """
 
     def __init__(self, list_pages: DataFrame, block_size: int = RESPONSES_PER_BLOCK):
-        self.list_pages = list_pages
-        self._cursors = materialize(_cursors(list_pages, block_size))
+        self.pages = materialize(parse_pages(list_pages))
+        self._cursors = materialize(_cursors(self.pages, block_size))
         walked = follow_chains(_links(self._cursors.where(~F.col("failed"))), "stretch")
         self._entries = _first_entries(walked)
         self._dead_ends = walked.where(F.isnull("successor") & F.isnotnull("exit_cursor")).select(
@@ -112,8 +112,13 @@ class CursorWalk:
             .select(*SCAN, "finished", "pages", "records", "failed_responses", "resume_cursor")
         )
 
+    def requests(self) -> DataFrame:
+        """Each `LIST_REQUEST` of a landing, and whether its latest scan `finished`."""
+        latest = self.pages.groupBy(*LIST_REQUEST).agg(F.max("scan_id").alias("scan_id"))
+        return latest.join(self.summary(), SCAN).select(*LIST_REQUEST, "finished")
+
     def accepted_pages(self) -> DataFrame:
-        """The rows of `list_pages` on the chains of finished scans. Half a list is never used."""
+        """The `pages` on the chains of finished scans. Half a scan is never used."""
         finished = self._entries.join(self._dead_ends, SCAN, "left_anti").select("stretch", "entry")
         accepted = self._cursors.join(finished, "stretch").where(F.col("response_id") >= F.col("entry"))
-        return lookup(self.list_pages, accepted.select("response_id"), "response_id")
+        return self.pages.join(accepted, "response_id", "left_semi")

@@ -1,6 +1,7 @@
 """The folder in which raw responses land as JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally import schemas
@@ -21,14 +22,16 @@ class Landing:
 
     @property
     def list_pages(self) -> DataFrame:
-        return self._read("list_pages", schemas.LIST_PAGES)
+        return self._read("list_pages", schemas.LANDED_LIST_PAGES)
 
     @property
     def trip_pages(self) -> DataFrame:
         return self._read("trip_pages", schemas.TRIP_PAGES)
 
     def add_list_pages(self, pages: DataFrame) -> None:
-        self._add(pages, "list_pages", schemas.LIST_PAGES)
+        if "slice" not in pages.columns:
+            pages = pages.withColumn("slice", F.lit(None).cast("string"))
+        self._add(pages, "list_pages", schemas.LANDED_LIST_PAGES)
 
     def add_trip_pages(self, pages: DataFrame) -> None:
         self._add(pages, "trip_pages", schemas.TRIP_PAGES)

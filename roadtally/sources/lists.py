@@ -11,57 +11,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally import schemas
-from roadtally.functions.responses import typed_entries
 from roadtally.operators.scores import REQUEST
 from roadtally.operators.skew import greatest_rows
 from roadtally.sources.cursors import CursorWalk
 
 TAGS, VEHICLES, SCORES = "tags", "vehicles", "tag_scores"
 
-# Records as the service spells them, field for field in the order of our tables.
-# Ids are declared as text, which also takes in ids sent as JSON numbers.
-_TAG = "STRUCT<id: STRING, name: STRING, parentTagId: STRING>"
-_VEHICLE = f"STRUCT<id: STRING, name: STRING, tags: ARRAY<{_TAG}>>"
-_SCORE = """STRUCT<
-    tagId: STRING, tagScore: BIGINT, driveTimeMilliseconds: BIGINT, driveDistanceMeters: BIGINT,
-    behaviors: ARRAY<STRUCT<behaviorType: STRING, count: BIGINT>>,
-    speeding: ARRAY<STRUCT<speedingType: STRING, durationMilliseconds: BIGINT>>
->"""
-
 
 def accepted_pages(list_pages: DataFrame, *endpoints: str) -> DataFrame:
-    """The pages of the finished scans of just the given lists."""
+    """The parsed pages of the finished scans of just the given lists."""
     return CursorWalk(list_pages.where(F.col("endpoint").isin(*endpoints))).accepted_pages()
 
 
 def _latest_records(
-    pages: DataFrame, endpoint: str, record_type: str, schema: str, stamps: Sequence[str] = ()
+    pages: DataFrame, endpoint: str, fields: Sequence[str], schema: str, stamps: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per record id, the first column of `schema`, and per `stamps` of its request."""
+    """One row per record id, the first column of `schema`, and per `stamps` of its request.
+
+    `fields` are the service's names for the columns that are no stamps, in their order.
+    """
     table = StructType.fromDDL(schema)
-    renamed = StructType([field for field in table if field.name not in stamps])
-    record_id = table.names[0]
-    entries = F.posexplode(typed_entries("data", record_type)).alias("index", "entry")
+    columns = [
+        F.col("record")[field].cast(column.dataType).alias(column.name)
+        for field, column in zip(fields, (column for column in table if column.name not in stamps), strict=True)
+    ]
     records = (
         pages.where(F.col("endpoint") == endpoint)
-        .select("response_id", *stamps, entries)
-        .withColumn("entry", F.col("entry").cast(renamed))
-        .select("response_id", "index", *stamps, "entry.*")
-        .dropna(subset=record_id)
+        .select("response_id", *stamps, F.posexplode("records").alias("index", "record"))
+        .select("response_id", "index", *stamps, *columns)
+        .dropna(subset=table.names[0])
     )
-    return greatest_rows(records, [record_id, *stamps], ["response_id", "index"]).select(table.names)
+    return greatest_rows(records, [table.names[0], *stamps], ["response_id", "index"]).select(table.names)
 
 
 def parse_tags(pages: DataFrame) -> DataFrame:
     """One row per tag."""
-    return _latest_records(pages, TAGS, _TAG, schemas.TAGS)
+    return _latest_records(pages, TAGS, ("id", "name", "parentTagId"), schemas.TAGS)
 
 
 def parse_vehicles(pages: DataFrame) -> DataFrame:
     """One row per vehicle, with its tags in the order sent."""
-    return _latest_records(pages, VEHICLES, _VEHICLE, schemas.VEHICLES)
+    return _latest_records(pages, VEHICLES, ("id", "name", "tags"), schemas.VEHICLES)
 
 
 def parse_scores(pages: DataFrame) -> DataFrame:
     """One row per tag and request. A measure that is no JSON integer becomes null."""
-    return _latest_records(pages, SCORES, _SCORE, schemas.SCORES, stamps=REQUEST)
+    fields = ("tagId", "tagScore", "driveTimeMilliseconds", "driveDistanceMeters", "behaviors", "speeding")
+    return _latest_records(pages, SCORES, fields, schemas.SCORES, stamps=REQUEST)

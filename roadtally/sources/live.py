@@ -14,16 +14,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadtally import schemas
+from roadtally.sources.cursors import LIST_REQUEST
 from roadtally.sources.service import Client
 from roadtally.sources.trip_responses import REQUEST_KEY
+from roadtally.workspace import ship_library
 
-SCAN_COLUMNS = ["scan_id", "endpoint", "score_type", "start_time", "end_time"]
+SCAN_COLUMNS = ["scan_id", *LIST_REQUEST]
 
 # Bodies run to megabytes, so they are handed over a few at a time.
 _RESPONSES_PER_BATCH = 64
 
 
 def _fetch(requests: DataFrame, answer: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    ship_library(requests.sparkSession)
     row_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(row_type)
 
@@ -42,7 +45,7 @@ def fetch_lists(scans: DataFrame, client: Client, first_id: int = 0) -> DataFram
     numbers follow the order of the scans, not of the answers, so they do not depend on timing.
     """
     dealt = scans.select(SCAN_COLUMNS).repartitionByRange(client.policy.connections, *SCAN_COLUMNS)
-    pages = _fetch(dealt.sortWithinPartitions(SCAN_COLUMNS), client.scan, schemas.LIST_PAGES)
+    pages = _fetch(dealt.sortWithinPartitions(SCAN_COLUMNS), client.scan, schemas.LANDED_LIST_PAGES)
     return pages.withColumn("response_id", F.monotonically_increasing_id() + first_id)
 
 

@@ -1,11 +1,11 @@
 """A whole landing as typed tables, with what could not be used."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions import responses
 from roadtally.sources import lists
 from roadtally.sources.cursors import CursorWalk
 from roadtally.sources.landing import Landing
@@ -22,38 +22,32 @@ class ParsedLanding:
     Attributes:
         fleet: The records of finished scans, and the trips of each request's first good response.
         walk: Where each scan of a list got to.
-        accepted_pages: The list responses that the records come from.
         trip_attempts: Every trip response, as `parse_attempts` gives it.
     """
 
     fleet: Fleet
     walk: CursorWalk
-    accepted_pages: DataFrame
     trip_attempts: DataFrame
 
     @classmethod
     def of(cls, landing: Landing) -> "ParsedLanding":
-        """Parse now whatever later steps read more than once."""
-        attempts, walk = side_by_side(
-            landing.spark,
-            lambda: materialize(parse_attempts(landing.trip_pages)),
-            lambda: CursorWalk(landing.list_pages),
-        )
-        pages = walk.accepted_pages()
-        vehicles, tags = side_by_side(
-            landing.spark,
-            lambda: materialize(lists.parse_vehicles(pages)),
-            lambda: materialize(lists.parse_tags(pages)),
+        """Read each landed file once, and store whatever later steps read more than once."""
+
+        def parse_lists() -> tuple[CursorWalk, DataFrame, DataFrame]:
+            walk = CursorWalk(landing.list_pages)
+            tables = (parse(walk.accepted_pages()) for parse in (lists.parse_vehicles, lists.parse_tags))
+            return walk, *side_by_side(landing.spark, *(partial(materialize, table) for table in tables))
+
+        attempts, (walk, vehicles, tags) = side_by_side(
+            landing.spark, lambda: materialize(parse_attempts(landing.trip_pages)), parse_lists
         )
-        fleet = Fleet(first_good_trips(attempts), vehicles, tags, lists.parse_scores(pages))
-        return cls(fleet, walk, pages, attempts)
+        fleet = Fleet(first_good_trips(attempts), vehicles, tags, lists.parse_scores(walk.accepted_pages()))
+        return cls(fleet, walk, attempts)
 
     def malformed_responses(self) -> DataFrame:
         """The responses of both kinds that have status 200 but no JSON object as their body."""
-        return all_responses(
-            self.walk.list_pages.where(responses.response_error() == "malformed"),
-            self.trip_attempts.where(F.col("error") == "malformed"),
-        )
+        is_malformed = F.col("error") == "malformed"
+        return all_responses(self.walk.pages.where(is_malformed), self.trip_attempts.where(is_malformed))
 
     def unfinished_scans(self) -> DataFrame:
         """The scans that broke off, each with the cursor at which it did."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions import responses
 from roadtally.sources.trip_responses import TRIPS
-from roadtally.workspace import materialize_measuring
+from roadtally.workspace import materialize, materialize_measuring, switched_on
 
 # The JSON type behind each kind of Spark variant; all other kinds are numbers.
 _JSON_TYPES = {
@@ -21,6 +21,9 @@ _JSON_TYPES = {
 _COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
 # A word in a type that is no field name. Quoted names match whole, so nothing inside them does.
 _TYPE_NAME = re.compile(r"`[^`]*`|\b\w+\b(?!:)")
+# Without this, a record that repeats a key at any depth is no variant. With it, the last value counts.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_PLACE = ["source", "id", "attempt", "place"]
 
 
 def all_responses(list_pages: DataFrame, trip_pages: DataFrame) -> DataFrame:
@@ -43,15 +46,14 @@ def _json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
 
 
-def raw_records(all_pages: DataFrame) -> DataFrame:
-    """`source` and `record`, a variant, for each object listed in a good one of `all_responses`."""
+def _listed_records(all_pages: DataFrame) -> DataFrame:
+    """Each object listed in a good one of `all_responses`, as the variant `record`. Copies share a `_PLACE`."""
     entries = F.when(F.col("source") == TRIPS, responses.body_field(TRIPS, "ARRAY<VARIANT>")).otherwise(
         responses.body_field("data", "ARRAY<VARIANT>")
     )
     return (
         all_pages.where(responses.is_good())
-        .dropDuplicates(["source", "id", "attempt"])
-        .select("source", F.explode(entries).alias("record"))
+        .select("source", "id", "attempt", F.posexplode(entries).alias("place", "record"))
         .where(_kind(F.col("record")) == "OBJECT")
     )
 
@@ -59,32 +61,33 @@ def raw_records(all_pages: DataFrame) -> DataFrame:
 def field_profile(all_pages: DataFrame) -> DataFrame:
     """How many of each source's records have each top-level field with each JSON type.
 
-    Counting a record at its first field gives the number of records in the same pass.
+    Of a repeated key the last value counts. Only the shapes of records are shuffled, and counting a
+    shape at its first field gives the number of records in the same pass.
     """
-    fields = F.col("record").cast("MAP<STRING, VARIANT>")
-    records = F.sum("leading").over(Window.partitionBy("source"))
-    return (
-        raw_records(all_pages)
-        .select("source", F.posexplode_outer(fields).alias("index", "field", "value"))
-        .groupBy("source", "field", _json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("leading"),
-        )
-        .withColumn("share", F.col("records") / records)
+    types = F.transform_values(F.col("record").cast("MAP<STRING, VARIANT>"), lambda _, value: _json_type(value))
+    profile = (
+        _listed_records(all_pages)
+        .select(*_PLACE, F.map_entries(types).alias("shape"))
+        .distinct()
+        .select("source", F.posexplode_outer("shape").alias("index", "part"))
+        .groupBy("source", F.col("part.key").alias("field"), F.col("part.value").alias("json_type"))
+        .agg(F.count("*").alias("records"), F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("leading"))
+        .withColumn("share", F.col("records") / F.sum("leading").over(Window.partitionBy("source")))
         .dropna(subset="field")
         .drop("leading")
     )
+    with switched_on(all_pages.sparkSession, _REPEATED_KEYS):
+        return materialize(profile)
 
 
 def inferred_table(all_pages: DataFrame, source: str) -> DataFrame:
     """One source's records with every field that they have, under a schema inferred from them all.
 
-    A field whose type varies, or that is always null, becomes text.
+    A field whose type varies, or that is always null, becomes text. Of a repeated key the last value counts.
     """
-    records, found = materialize_measuring(
-        raw_records(all_pages.where(F.col("source") == source)), records=F.count("*")
-    )
+    distinct = _listed_records(all_pages.where(F.col("source") == source)).dropDuplicates(_PLACE)
+    with switched_on(all_pages.sparkSession, _REPEATED_KEYS):
+        records, found = materialize_measuring(distinct.select("record"), records=F.count("*"))
     merged = records.agg(F.schema_of_variant_agg("record")).first()[0] if found["records"] else "OBJECT<>"
     row_type = _TYPE_NAME.sub(lambda name: _COLUMN_TYPES.get(name[0], name[0]), merged)
     return records.select(F.try_variant_get("record", "$", row_type).alias("row")).select("row.*")

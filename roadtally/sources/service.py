@@ -116,6 +116,7 @@ class Client:
         cursor, sent = None, set()
         while True:
             params = {
+                **dict(urllib.parse.parse_qsl(request.get("slice") or "")),
                 "scoreType": request["score_type"],
                 "startTime": request["start_time"],
                 "endTime": request["end_time"],

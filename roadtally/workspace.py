@@ -7,7 +7,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -70,17 +70,22 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Set a switch of the session for the actions in the block, and then put it back."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.
 
     A chain of stored steps then needs the local disk of its largest step instead of their sum.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return switched_on(spark, _SHUFFLE_CLEANUP)
 
 
 def _modules(package: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -21,7 +21,8 @@ def _records(call: Call) -> list[dict]:
     if call.endpoint == "tags":
         return _tags(TAGS)
     if call.endpoint == "vehicles":
-        return [{"id": int(number), "name": name, "tags": _tags(tags)} for number, name, tags in VEHICLES]
+        vehicles = [{"id": int(number), "name": name, "tags": _tags(tags)} for number, name, tags in VEHICLES]
+        return vehicles[int(call.params["half"]) :: 2] if "half" in call.params else vehicles
     asked = [call.params[name] for name in ("scoreType", "startTime", "endTime")]
     return [
         {
@@ -39,13 +40,14 @@ def _records(call: Call) -> list[dict]:
 
 @dataclass
 class FakeService:
-    """`failures` tells how many attempts fail for a vehicle id, or for a list's later pages."""
+    """`failures` tells how many attempts fail for a vehicle id, or for the later pages of a list or its `half`."""
 
     page_size: int = 4
     failures: dict[str, int] = field(default_factory=dict)
 
     def __call__(self, call: Call, timeout: float) -> tuple[int | None, str | None]:
-        subject = call.params.get("vehicleId") or (call.endpoint if "after" in call.params else None)
+        listing = call.endpoint + call.params.get("half", "")
+        subject = call.params.get("vehicleId") or (listing if "after" in call.params else None)
         if call.attempt <= self.failures.get(subject, 0):
             return [(None, None), (200, '{"data": ['), (503, "busy")][call.attempt - 1]
         if call.endpoint == "trips":

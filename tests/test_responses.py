@@ -7,15 +7,16 @@ from datetime import datetime
 
 import pytest
 
-from roadtally import Tables, schemas
+from roadtally import Tables, schemas, workspace
 from roadtally.functions import responses
 from roadtally.plans.ingest import IncompleteExtract, settle_requests
 from roadtally.queries.ingest import scan_records
-from roadtally.sources import lists
+from roadtally.sources import lists, records
 from roadtally.sources.cursors import CursorWalk
 from roadtally.sources.landing import Landing
+from roadtally.sources.parsed import ParsedLanding
 from roadtally.sources.trip_responses import first_good_trips, parse_attempts
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 FETCHED_AT = datetime(2022, 3, 13, 2, 30, 0, 123456)
 
@@ -30,6 +31,10 @@ def trip_page(request_id, attempt, status, body):
     return (request_id, "101", 0, 1, attempt, FETCHED_AT, status, body)
 
 
+def accepted(*pages):
+    return CursorWalk(table(schemas.LIST_PAGES, pages)).accepted_pages()
+
+
 def walk_by_hand(pages):
     """Whether one scan finishes, the responses that it takes, and its resume cursor."""
     first_good = {row[6]: row for row in sorted(pages, reverse=True) if row[9] == 200}
@@ -45,7 +50,7 @@ def walk_by_hand(pages):
 def test_only_one_whole_json_object_is_a_good_body():
     good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     cut_or_wrong = ["", None, "null", "5", "[{}]", '{"a": [1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
-    trailing = ["{} x", "{}{}", "{},{}", "{}]"]
+    trailing = ["{} x", "{}{}", "{},{}", "{}]", "{},{}]", '{"trips":[{"startMs":1}]},{}] junk']
     bodies = good + cut_or_wrong + trailing
     pages = table(schemas.TRIP_PAGES, [trip_page(n, 1, 200, body) for n, body in enumerate(bodies)])
 
@@ -83,14 +88,14 @@ def test_the_last_copy_of_a_record_wins_and_numeric_ids_become_text():
         page(1, None, "a", [{"id": 1, "name": "old"}, {"name": "no id"}, 7, None, {"id": "2"}]),
         page(2, "a", None, [{"id": "1", "name": "zz"}, {"id": 1, "name": " Ñu ", "parentTagId": 2}]),
     ]
-    tags = lists.parse_tags(table(schemas.LIST_PAGES, pages))
+    tags = lists.parse_tags(accepted(*pages))
     assert rows_of(tags) == [("1", " Ñu ", "2"), ("2", None, None)]
 
 
 def test_a_measure_of_the_wrong_type_is_null_and_its_record_stays():
     values = [85, "85", "n/a", 85.5, True, [85], {"value": 85}, 10**30]
     data = [{"tagId": n, "tagScore": value, "driveDistanceMeters": 5} for n, value in enumerate(values)]
-    pages = table(schemas.LIST_PAGES, [page(1, None, None, data, endpoint="tag_scores")])
+    pages = accepted(page(1, None, None, data, endpoint="tag_scores"))
 
     scores = rows_of(lists.parse_scores(pages), "tag_score", "drive_distance_meters")
     assert scores == [(85, 5)] + [(None, 5)] * 7
@@ -133,16 +138,65 @@ def test_a_very_large_body_lands_and_is_parsed_whole(spark, folder):
 
 
 def test_an_inferred_table_has_every_record_and_every_field(spark, any_tables):
-    records = []
+    sent = []
     for row in set(Tables(spark, any_tables).trip_pages.where("http_status = 200").collect()):
         try:
-            records += [record for record in json.loads(row.body)["trips"] if isinstance(record, dict)]
+            sent += [record for record in json.loads(row.body)["trips"] if isinstance(record, dict)]
         except (ValueError, TypeError, KeyError):
             continue
     inferred = scan_records(spark, any_tables)
 
-    assert set(inferred.columns) == {field for record in records for field in record}
+    assert set(inferred.columns) == {field for record in sent for field in record}
     assert Counter(rows_of(inferred, "startMs", "driverId")) == Counter(
-        (record.get("startMs"), None if record.get("driverId") is None else str(record["driverId"]))
-        for record in records
+        (record.get("startMs"), None if record.get("driverId") is None else str(record["driverId"])) for record in sent
     )
+
+
+def test_a_stray_entry_keeps_its_place_and_spares_the_rest_of_its_list():
+    vehicles = [{"id": 1, "tags": [{"id": 11, "parentTagId": 1}, 12, [], {"id": 13}]}, {"id": 2, "tags": "none"}]
+    behaviors = [{"behaviorType": "a", "count": 3}, 7, {"behaviorType": "b", "count": 4}]
+    scores = [{"tagId": 1, "behaviors": behaviors, "speeding": ["x", {"durationMilliseconds": 5}], "tagScore": 9}]
+    pages = accepted(page(1, None, None, vehicles, 1, "vehicles"), page(2, None, None, scores, 2, "tag_scores"))
+
+    def filled(entries):
+        return entries and [tuple(entry) if entry and any(entry) else None for entry in entries]
+
+    assert [filled(tags) for _, tags in rows_of(lists.parse_vehicles(pages), "id", "tags")] == [
+        [("11", None, "1"), None, None, ("13", None, None)],
+        None,
+    ]
+    score = lists.parse_scores(pages).first()
+    assert filled(score.behaviors) == [("a", 3), None, ("b", 4)]
+    assert filled(score.speeding) == [None, (None, 5)] and score.tag_score == 9
+
+
+def test_a_repeated_key_loses_no_record_and_its_last_value_counts():
+    body = '{"trips": [{"a": 1}, {"b": 1, "b": "2"}, {"a": 3, "c": {"d": 1, "d": 2}}, {}]}'
+    pages = records.all_responses(table(schemas.LIST_PAGES), table(schemas.TRIP_PAGES, [trip_page(1, 1, 200, body)] * 2))
+    assert rows_of(records.field_profile(pages)) == [
+        ("trips", "a", "number", 2, 0.5),
+        ("trips", "b", "string", 1, 0.25),
+        ("trips", "c", "object", 1, 0.25),
+    ]
+    assert rows_of(records.inferred_table(pages, "trips"), "a", "b", "c.d") == [
+        (1, None, None),
+        (3, None, 2),
+        (None, "2", None),
+        (None, None, None),
+    ]
+
+
+def test_each_landed_file_is_read_once_and_no_body_is_shuffled(spark, folder, monkeypatch):
+    landing, write_table, plans = Landing(spark, folder), workspace.write_table, []
+    landing.add_list_pages(table(schemas.LIST_PAGES, [page(1, None)]))
+    landing.add_trip_pages(table(schemas.TRIP_PAGES, [trip_page(1, 1, 200, "{}")]))
+
+    def watched(rows, path):
+        plans.append(plan_of(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(workspace, "write_table", watched)
+    parsed = ParsedLanding.of(landing)
+    plans += map(plan_of, [*vars(parsed.fleet).values(), parsed.malformed_responses(), parsed.unfinished_scans()])
+    assert sum(plan.count("FileScan json") for plan in plans) == 2
+    assert not any("Exchange" in plan and "body#" in plan for plan in plans)
