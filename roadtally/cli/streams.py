@@ -30,7 +30,7 @@ def _week_close(args: argparse.Namespace, incoming: Tables, rules: Rules) -> Wri
     """Publish each week's assignment once after its days of grace, and set later fleet_trips aside."""
     tables = Tables(incoming.spark, args.tables)
     members = group_members(tables.vehicles, tables.tags, rules)
-    return WeekCloser(members, args.out, args.days_of_grace, rules=rules).writers(incoming.trips)
+    return [WeekCloser(members, args.out, args.days_of_grace, args.disorder, rules).writer(incoming.trips)]
 
 
 def _group_moves(args: argparse.Namespace, incoming: Tables, rules: Rules) -> Writers:
@@ -56,7 +56,7 @@ def _running_assignment(args: argparse.Namespace, incoming: Tables, rules: Rules
 
 def _fetch_health(args: argparse.Namespace, incoming: Tables, rules: Rules) -> Writers:
     """Watch failures, retries and throttling per endpoint, from list_pages and trip_pages."""
-    job = FetchHealth(incoming.spark, args.out, forget_after=args.forget_after)
+    job = FetchHealth(incoming.spark, args.out)
     return [job.writer(incoming.list_pages, incoming.trip_pages)]
 
 
@@ -82,7 +82,9 @@ def add_commands(commands: Commands) -> None:
     )
     command.add_argument("--max-files", type=int, metavar="N", help="files per batch; default: all new ones")
     command.add_argument("--days-of-grace", type=int, default=1, metavar="N", help="for week-close")
-    command.add_argument("--forget-after", metavar="INTERVAL", help="for fetch-health, e.g. '2 days'")
+    command.add_argument(
+        "--disorder", default="0 seconds", metavar="INTERVAL", help="for week-close: how far files may lag"
+    )
     add_rule_options(command)
     command.set_defaults(run=_run)
 

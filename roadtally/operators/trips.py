@@ -12,6 +12,8 @@ from roadtally.sources.tables import require_columns
 TRIP_KEY = ("vehicle_id", "start_ms")
 TRIP_FACTS = ("end_ms", "driver_id", "distance_meters")
 TRIP_COLUMNS = (*TRIP_KEY, *TRIP_FACTS, "landed_at")
+# The start leads this key because Spark sorts numbers much faster than ids that begin alike.
+VERSION_KEY, VERSION_ORDER = ("start_ms", "vehicle_id"), ("landed_at", *TRIP_FACTS)
 
 
 def started(trips: DataFrame) -> DataFrame:
@@ -46,9 +48,7 @@ def current_versions(trips: DataFrame, *also: Column) -> DataFrame:
     Deliveries that landed together are ordered by their content, filled-in values first, so the
     choice never depends on row order. `also` are aggregates over all deliveries of a trip.
     """
-    # The start leads the key because Spark sorts numbers much faster than ids that begin alike.
-    key = ("start_ms", "vehicle_id")
-    return greatest_rows(started(trips), key, ("landed_at", *TRIP_FACTS), *also)
+    return greatest_rows(started(trips), VERSION_KEY, VERSION_ORDER, *also)
 
 
 def with_rejection_reason(trips: DataFrame, vehicles: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that keep the stored vehicle list and its history current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +49,22 @@ class VehicleTable:
 
 
 class PlacementHistory:
-    """Each vehicle's first tag and its parent over time, as versions that never overlap."""
+    """Each vehicle's first tag and its parent over time, as versions that never overlap.
+
+    Versions are partitioned by the day on which they ended, with the open ones apart. A pull
+    therefore reads and rewrites only those, and never the versions that ended on earlier days.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, HISTORY)
+        self.table = VersionedTable(spark, path, f"{HISTORY}, ended_on DATE", "ended_on")
 
     def apply(self, snapshots: DataFrame) -> int:
         """Take in one or many pulls; return how many versions were added or changed."""
-        changes = history_changes(self.table.read(), snapshots)
+        never = F.lit(date.max.isoformat()).cast("date")
+        current = self.table.read_beside(self.table.spark.range(1).select(never.alias("ended_on")))
+        ended_on = F.coalesce(F.col("valid_to").cast("date"), never)
+        changes = history_changes(current.drop("ended_on"), snapshots).withColumn("ended_on", ended_on)
         return self.table.upsert(changes, ["vehicle_id", "valid_from"])
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("ended_on")

@@ -14,7 +14,7 @@ from roadtally.queries.fleet import vehicle_groups
 from roadtally.queries.ingest import GOOD_TRIP_PAGES_SQL
 from roadtally.sources.tables import Tables
 from roadtally.streaming.files import Inbox
-from roadtally.streaming.replay import Feed, one_partition_per_core, replay
+from roadtally.streaming.replay import Feed, replay
 from roadtally.streaming.responses import FetchHealth, RunningAssignment
 from roadtally.streaming.scorecards import LiveScorecard, WeekCloser
 from roadtally.streaming.trips import CurrentTrips, UnassignedAlerts
@@ -51,8 +51,7 @@ def stream_week_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's weekly assignment as published a day after the week's end, without late trips."""
     trips = _trip_feed(spark, data_dir)
     job = WeekCloser(vehicle_groups(spark, data_dir), scratch_folder(spark, "closed-weeks"))
-    with one_partition_per_core(spark):
-        replay([trips], *job.writers(trips.inbox.stream()))
+    replay([trips], job.writer(trips.inbox.stream()))
     return job.closed.read()
 
 
@@ -136,8 +135,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = _feed(tables.list_pages, schemas.LIST_PAGES, F.col("fetched_at"))
     trips = _feed(tables.trip_pages, schemas.TRIP_PAGES, F.col("fetched_at"))
     job = FetchHealth(spark, scratch_folder(spark, "fetch-health"))
-    with one_partition_per_core(spark):
-        replay([lists, trips], job.writer(lists.inbox.stream(), trips.inbox.stream()))
+    replay([lists, trips], job.writer(lists.inbox.stream(), trips.inbox.stream()))
     return job.read()
 
 

@@ -137,7 +137,7 @@ def vehicle_group_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = PlacementHistory(spark, scratch_folder(spark, "placements"))
     history.apply(snapshots.where(~is_newest))
     history.apply(snapshots.where(is_newest))
-    return history.table.read().drop("last_pulled_at")
+    return history.read().drop("last_pulled_at")
 
 
 VEHICLE_GROUP_HISTORY_SQL = """

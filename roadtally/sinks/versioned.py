@@ -1,7 +1,7 @@
 """A Parquet table that can be updated while it is being read.
 
 Spark alone cannot swap several partitions at once. Here each change writes the partitions that it
-touches to a fresh folder, and then commits a small file that names the folder of every partition.
+touches to a fresh folder, and then commits a small file that names the folders of every partition.
 Readers follow the newest commit, so they see all of a change or none of it, and a job that dies
 before its commit leaves the table as it was.
 """
@@ -15,22 +15,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadtally.operators.skew import greatest_rows
 from roadtally.sinks.folders import Folder
 from roadtally.sinks.parquet import empty_table, parquet_writer, write_partitions
 from roadtally.workspace import temporary_table
 
 _COMMITS = "_commits"
 _WHOLE_TABLE = ""
+# A partition that has been appended to this often is compacted, which bounds what a reader opens.
+MAX_LAYERS = 48
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: where each partition lies, and the last stream batch in it."""
+    """One version of a table: where the layers of each partition lie, and the last stream batch in it."""
 
     schema: str
     partition_by: str | None
+    key: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
     version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     batch_id: int = -1
 
 
@@ -47,14 +52,24 @@ def _last_commit(commits: Folder) -> Commit | None:
 class VersionedTable:
     """An updatable table, optionally partitioned by a date column that is never null.
 
-    It takes one writer at a time; a writer that has been overtaken fails at its commit.
+    It takes one writer at a time; a writer that has been overtaken fails at its commit. With a `key`,
+    `append` is an upsert: of a key's rows, readers see only the greatest by the columns `newest_by`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        key: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self.key, self.newest_by = key, newest_by
         self._row_type = StructType.fromDDL(schema)
         self._commits = Folder(spark, f"{self.path}/{_COMMITS}")
 
@@ -64,10 +79,10 @@ class VersionedTable:
         commit = _last_commit(Folder(spark, f"{path}/{_COMMITS}"))
         if commit is None:
             raise FileNotFoundError(f"{path} holds no versioned table")
-        return cls(spark, path, commit.schema, commit.partition_by)
+        return cls(spark, path, commit.schema, commit.partition_by, commit.key, commit.newest_by)
 
     def latest(self) -> Commit:
-        return _last_commit(self._commits) or Commit(self.schema, self.partition_by)
+        return _last_commit(self._commits) or Commit(self.schema, self.partition_by, self.key, self.newest_by)
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -90,6 +105,22 @@ class VersionedTable:
         """Replace the partitions that `rows` falls in, or the whole of an unpartitioned table."""
         self._commit(self.latest(), rows)
 
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add `rows` as a new layer of their partitions, at a cost that follows `rows` and not the table.
+
+        A stream passes its `batch_id`, and a batch that was committed before is skipped.
+        """
+        base = self.latest()
+        if batch_id is None or batch_id > base.batch_id:
+            self._commit(base, self._newest(rows), batch_id, on_top=True)
+        self.compact(MAX_LAYERS)
+
+    def compact(self, min_layers: int = 2) -> None:
+        """Rewrite as one layer each partition that has `min_layers` or more."""
+        base = self.latest()
+        if layered := [partition for partition, layers in base.folders.items() if len(layers) >= min_layers]:
+            self._commit(base, self._scan(base, layered))
+
     def fold(
         self,
         rows: DataFrame,
@@ -113,7 +144,7 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Insert `rows`, replacing stored rows of the same key; null equals null in it.
 
-        `rows` has one row per key, and a key must never change partition.
+        `rows` has one row per key. A key may leave its partition only if another of `rows` falls in it.
         """
 
         def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -128,7 +159,7 @@ class VersionedTable:
 
         They stay in place because a running query may still be reading them.
         """
-        in_use = {folder.partition("/")[0] for folder in self.latest().folders.values()}
+        in_use = {folder.partition("/")[0] for layers in self.latest().folders.values() for folder in layers}
         written = Folder(self.spark, self.path).names("write=")
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
@@ -137,18 +168,29 @@ class VersionedTable:
         key = F.col(self.partition_by).cast("string") if self.partition_by else F.lit(_WHOLE_TABLE)
         return dict(rows.groupBy(key.alias("key")).count().collect())
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return greatest_rows(rows, self.key, self.newest_by) if self.key else rows
+
     def _scan(self, commit: Commit, partitions: Iterable[str]) -> DataFrame:
-        folders = [commit.folders[key] for key in partitions if key in commit.folders]
+        """Only partitions of several layers can hold a key twice, so only those are shuffled."""
+        stored = [commit.folders[partition] for partition in partitions if partition in commit.folders]
+        settled = self._read([layers[0] for layers in stored if len(layers) == 1])
+        layered = [folder for layers in stored if len(layers) > 1 for folder in layers]
+        return settled.union(self._newest(self._read(layered))) if layered else settled
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self._row_type).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).to(self._row_type)
 
-    def _commit(self, base: Commit, rows: DataFrame, batch_id: int | None = None) -> None:
+    def _commit(self, base: Commit, rows: DataFrame, batch_id: int | None = None, on_top: bool = False) -> None:
         version = base.version + 1
         written = self._write(rows.to(self._row_type), f"write=v{version}-{uuid.uuid4().hex}")
+        below = base.folders if on_top else {}
+        folders = base.folders | {part: [*below.get(part, []), folder] for part, folder in written.items()}
         last_batch = base.batch_id if batch_id is None else batch_id
-        commit = Commit(self.schema, self.partition_by, version, base.folders | written, last_batch)
+        commit = Commit(self.schema, self.partition_by, self.key, self.newest_by, version, folders, last_batch)
         self._commits.publish_text(f"{version:012d}.json", json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:

@@ -25,7 +25,9 @@ HEALTH = """
     source STRING, window_start TIMESTAMP_NTZ, responses BIGINT, failures BIGINT,
     throttled BIGINT, retries BIGINT, failure_rate DOUBLE, window_date DATE
 """
+SEEN_RESPONSES = "source STRING, id BIGINT, attempt INT, fetch_date DATE"
 
+_RESPONSE_KEY = ["id", "attempt", "source", "fetch_date"]
 _NEWEST = ["fetched_at", "request_id", "attempt"]
 
 
@@ -70,59 +72,47 @@ class RunningAssignment:
 class FetchHealth:
     """Failure, throttling and retry counts per endpoint in sliding windows of UTC time.
 
-    By default no response is too late, so Spark's state keeps every response's id. A job that runs
-    for good should set `forget_after`, such as `"2 days"`, to bound it with a watermark.
+    No response is too late and none counts twice. Each id is remembered once, in the table `seen`,
+    of which a batch reads only the dates that it touches. Spark's state store is not used.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        length: str = "30 minutes",
-        slide: str = "10 minutes",
-        forget_after: str | None = None,
-    ):
-        self.length, self.slide, self.forget_after = length, slide, forget_after
+    def __init__(self, spark: SparkSession, path: str, length: str = "30 minutes", slide: str = "10 minutes"):
+        self.length, self.slide = length, slide
         self.table = VersionedTable(spark, path, HEALTH, "window_date")
+        self.seen = VersionedTable(spark, f"{path}/seen", SEEN_RESPONSES, "fetch_date")
 
     def writer(self, list_pages: DataFrame, trip_pages: DataFrame) -> DataStreamWriter:
-        attempts = all_responses(list_pages, trip_pages).select(
-            "source",
-            "id",
-            "attempt",
-            F.timestamp_millis(localtime.to_ms(F.col("fetched_at"))).alias("time"),
-            "http_status",
-            responses.is_good().alias("good"),
-        )
-        if self.forget_after:
-            attempts = attempts.withWatermark("time", self.forget_after)
-        # Streaming deduplication has no map-side step, so copies first meet per input partition.
-        key = ["source", "id", "attempt", "time"]
-        windows = (
-            attempts.withColumn("salt", F.spark_partition_id())
-            .dropDuplicates([*key, "salt"])
-            .dropDuplicates(key)
-            .groupBy("source", F.window("time", self.length, self.slide))
+        return for_each_batch(all_responses(list_pages, trip_pages), self._absorb, self.table.path)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("window_date")
+
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """The counts are written first: a batch that is run again skips them, or finds the same ids new."""
+        dated = batch.withColumn("fetch_date", F.col("fetched_at").cast("date"))
+        judged = dated.withColumn("good", responses.is_good()).drop("body").dropDuplicates(_RESPONSE_KEY)
+        with temporary_table(judged.join(self.seen.read_beside(dated), _RESPONSE_KEY, "anti")) as new:
+            self.table.fold(self._windows(new), self._add_up, batch_id)
+            self.seen.append(new, batch_id)
+
+    def _windows(self, new: DataFrame) -> DataFrame:
+        start = F.col("window.start")
+        return (
+            new.groupBy("source", F.window("fetched_at", self.length, self.slide))
             .agg(
                 F.count("*").alias("responses"),
                 F.count_if(~F.col("good")).alias("failures"),
                 F.count_if(F.col("http_status") == responses.HTTP_THROTTLED).alias("throttled"),
                 F.count_if(F.col("attempt") > 1).alias("retries"),
             )
+            .withColumns({"window_start": start, "window_date": start.cast("date")})
         )
-        return for_each_batch(windows, self._absorb, self.table.path, mode="update")
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("window_date")
 
-    def _absorb(self, windows: DataFrame, batch_id: int) -> None:
-        """Each row holds a window's whole counts, so writing it again does no harm."""
-        start = localtime.to_timestamp(F.unix_millis("window.start"))
-        rows = windows.withColumns(
-            {
-                "window_start": start,
-                "window_date": start.cast("date"),
-                "failure_rate": F.col("failures") / F.col("responses"),
-            }
+    @staticmethod
+    def _add_up(stored: DataFrame, windows: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(windows, allowMissingColumns=True)
+            .groupBy("source", "window_start", "window_date")
+            .agg(*(F.sum(name).alias(name) for name in ("responses", "failures", "throttled", "retries")))
+            .withColumn("failure_rate", F.col("failures") / F.col("responses"))
         )
-        self.table.upsert(rows, ["source", "window_start"])

@@ -1,13 +1,13 @@
 """Weekly figures from streams: always current, or published once when the week closes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadtally import schemas
 from roadtally.functions import localtime
-from roadtally.functions.assignment import is_assigned, summed_trip_counts, trip_counts
-from roadtally.operators.assignment import roll_up
+from roadtally.functions.assignment import is_assigned, summed_trip_counts
+from roadtally.operators.assignment import per_group
 from roadtally.operators.groups import Groups
 from roadtally.operators.periods import cutoff, is_calendar_week, week_as_period
 from roadtally.operators.trips import TRIP_COLUMNS, with_deadline, with_week
@@ -22,6 +22,8 @@ CLOSED_WEEKS = """
     week_start DATE, group_name STRING,
     assigned_trips BIGINT, total_trips BIGINT, assigned_ratio DOUBLE
 """
+# A row without a week holds the latest landing, which is the job's clock.
+WEEK_TALLY = f"{CLOSED_WEEKS}, deadline_ms BIGINT, landed_at TIMESTAMP_NTZ"
 
 
 class LiveScorecard:
@@ -90,11 +92,11 @@ class LiveScorecard:
 class WeekCloser:
     """Publishes each week's assignment once, `days_of_grace` after it ends, and never changes it.
 
-    Time is told by the trips themselves: a week closes when a row lands at or after its deadline.
-    Until then its counts are Spark's streaming state, one entry per vehicle. Rows that land after
-    their week's deadline go to the table `late`.
+    Time is told by the trips themselves: a week closes with the batch in which a row lands `disorder`
+    or more after its deadline. Until then its counts wait in a tally with one row per group and week.
 
-    Files must arrive in order of `landed_at`, give or take `disorder`, by which closing is put off.
+    Every trip that has a start is either counted or put in the table `late`: if it landed after its
+    week's deadline, or if its file came only after the week had closed.
     """
 
     def __init__(
@@ -110,38 +112,27 @@ class WeekCloser:
         self.days_of_grace, self.disorder = days_of_grace, disorder
         self.closed = AppendOnceTable(spark, f"{path}/closed", CLOSED_WEEKS, "week_start")
         self.late = AppendOnceTable(spark, f"{path}/late", f"{schemas.TRIPS}, batch BIGINT", "batch")
+        self.tally = VersionedTable(spark, f"{path}/tally", WEEK_TALLY)
 
-    def writers(self, trips: DataFrame) -> tuple[DataStreamWriter, DataStreamWriter]:
-        """The query that closes weeks and the one that sets late rows aside."""
-        late = with_deadline(trips, self.days_of_grace, self.rules).where(~F.col("on_time"))
-        return (
-            for_each_batch(self._closing_counts(trips), self._publish, self.closed.path),
-            for_each_batch(late.select(*TRIP_COLUMNS), self.late.append_as, self.late.path),
-        )
+    def writer(self, trips: DataFrame) -> DataStreamWriter:
+        return for_each_batch(trips, self._absorb, self.tally.path)
 
-    def _closing_counts(self, trips: DataFrame) -> DataFrame:
-        """Counts per vehicle and week, which Spark emits when the watermark passes the deadline.
-
-        A row is counted by when it started but moves the clock by when it landed. So the stream
-        is read twice: one copy is dropped once it has moved the watermark, and the other is
-        stamped with the last instant before its deadline.
-        """
-        landing = F.timestamp_millis(localtime.to_ms(F.col("landed_at")))
-        clock = trips.select(landing.alias("time")).withWatermark("time", self.disorder)
-        last_instant = F.timestamp_millis(F.col("deadline_ms") - 1)
-        counted = (
-            with_deadline(trips, self.days_of_grace, self.rules)
-            .where("on_time")
-            .select(last_instant.alias("time"), "week_start", "vehicle_id", "driver_id")
-        )
-        return (
-            clock.where(F.isnull("time"))
-            .unionByName(counted, allowMissingColumns=True)
-            .groupBy(F.window("time", "1 second"), "week_start", "vehicle_id")
-            .agg(*trip_counts(self.rules))
-        )
+    def _is_closed(self) -> Column:
+        clock = self.tally.read().agg(localtime.to_ms(F.max("landed_at") - F.lit(self.disorder).cast("interval")))
+        return (F.col("deadline_ms") <= clock.scalar()).eqNullSafe(True)
 
-    def _publish(self, counts: DataFrame, batch_id: int) -> None:
-        with temporary_table(counts) as closing:
-            if not closing.isEmpty():
-                self.closed.append(roll_up(closing, self.members, "week_start", "group_name"))
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Each step is skipped if it was done before, so a batch that is run again changes nothing."""
+        trips = with_deadline(batch, self.days_of_grace, self.rules)
+        counts = F.col("on_time") & ~self._is_closed()
+        self.late.append_as(trips.where(~counts).select(*TRIP_COLUMNS), batch_id)
+        counted = per_group(trips.where(counts), self.members, "week_start", "deadline_ms", rules=self.rules)
+        clock = batch.agg(F.max("landed_at").alias("landed_at"))
+        with temporary_table(counted.unionByName(clock, allowMissingColumns=True)) as totals:
+            self.tally.fold(totals, self._add_up, batch_id)
+        self.closed.append(self.tally.read().where(self._is_closed()).drop("deadline_ms", "landed_at"))
+
+    @staticmethod
+    def _add_up(stored: DataFrame, totals: DataFrame) -> DataFrame:
+        both = stored.unionByName(totals).groupBy("week_start", "deadline_ms", "group_name")
+        return both.agg(*summed_trip_counts(), F.max("landed_at").alias("landed_at"))

@@ -1,7 +1,7 @@
 """Tables kept from the stream of trip deliveries.
 
 No row is ever too late for these, so their memory cannot expire. It is therefore kept in tables
-partitioned by when trips start, of which a batch reads and rewrites only the part that it touches.
+partitioned by when trips start, to which a batch only appends what it brings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadtally import schemas
-from roadtally.functions import localtime
 from roadtally.functions.assignment import is_unassigned
 from roadtally.operators.skew import top_rows
-from roadtally.operators.trips import current_versions, with_date
+from roadtally.operators.trips import VERSION_KEY, VERSION_ORDER, with_date
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import AppendOnceTable
 from roadtally.sinks.versioned import VersionedTable
 from roadtally.streaming.files import for_each_batch
 from roadtally.workspace import temporary_table
 
-SIGHTINGS = """
-    vehicle_id STRING, trip_date DATE, start_ms BIGINT, landed_at TIMESTAMP_NTZ, place INT, week_start DATE
-"""
+SIGHTINGS = "vehicle_id STRING, trip_date DATE, start_ms BIGINT, landed_at TIMESTAMP_NTZ"
 ALERTS = "vehicle_id STRING, trip_date DATE, alerted_at TIMESTAMP_NTZ, batch BIGINT"
 
 _VEHICLE_DAY = ["vehicle_id", "trip_date"]
@@ -32,17 +29,14 @@ class CurrentTrips:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         self.rules = rules
-        self.table = VersionedTable(spark, path, f"{schemas.TRIPS}, trip_date DATE", "trip_date")
+        schema = f"{schemas.TRIPS}, trip_date DATE"
+        self.table = VersionedTable(spark, path, schema, "trip_date", VERSION_KEY, VERSION_ORDER)
 
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         return for_each_batch(trips, self.absorb, self.table.path)
 
     def absorb(self, deliveries: DataFrame, batch_id: int | None = None) -> None:
-        self.table.fold(
-            with_date(deliveries, self.rules),
-            lambda stored, new: current_versions(stored.unionByName(new)),
-            batch_id,
-        )
+        self.table.append(with_date(deliveries, self.rules), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("trip_date")
@@ -56,13 +50,12 @@ class UnassignedAlerts:
 
     def __init__(self, spark: SparkSession, path: str, threshold: int = 3, rules: Rules = DEFAULT_RULES):
         self.threshold, self.rules = threshold, rules
-        self.sightings = VersionedTable(spark, f"{path}/sightings", SIGHTINGS, "week_start")
+        self.sightings = VersionedTable(spark, f"{path}/sightings", SIGHTINGS, "trip_date")
         self.alerts = AppendOnceTable(spark, f"{path}/alerts", ALERTS, "batch")
 
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         driverless = with_date(trips.where(is_unassigned(self.rules)), self.rules)
-        week_start = localtime.monday_of("trip_date").alias("week_start")
-        narrow = driverless.select(*_VEHICLE_DAY, "start_ms", "landed_at", week_start)
+        narrow = driverless.select(*_VEHICLE_DAY, "start_ms", "landed_at")
         return for_each_batch(narrow, self._absorb, self.sightings.path)
 
     def read(self) -> DataFrame:
@@ -70,17 +63,17 @@ class UnassignedAlerts:
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Alerts are written first: a batch that is run again finds them, or raises the same."""
-        known = self.sightings.read_beside(batch)
+        known = self.sightings.read_beside(batch).join(batch.select(_VEHICLE_DAY).distinct(), _VEHICLE_DAY, "semi")
         first_seen = (
-            known.drop("place")
-            .unionByName(batch)
-            .groupBy(*_VEHICLE_DAY, "start_ms", "week_start")
-            .agg(F.min("landed_at").alias("landed_at"))
+            known.withColumn("known_since", F.col("landed_at"))
+            .unionByName(batch, allowMissingColumns=True)
+            .groupBy(*_VEHICLE_DAY, "start_ms")
+            .agg(F.min("landed_at").alias("landed_at"), F.min("known_since").alias("known_since"))
         )
-        completes = F.col("place") == self.threshold
+        alerted = known.groupBy(*_VEHICLE_DAY).agg(F.count_distinct("start_ms").alias("trips"))
         ranked = top_rows(first_seen, _VEHICLE_DAY, ["landed_at", "start_ms"], self.threshold)
-        with temporary_table(ranked) as earliest:
-            raised = earliest.where(completes).join(known.where(completes), _VEHICLE_DAY, "left_anti")
-            alerts = raised.select(*_VEHICLE_DAY, F.col("landed_at").alias("alerted_at"))
-            self.alerts.append_as(alerts, batch_id)
-            self.sightings.replace(earliest)
+        unsettled = ranked.join(alerted.where(F.col("trips") >= self.threshold), _VEHICLE_DAY, "anti")
+        with temporary_table(unsettled) as earliest:
+            raised = earliest.where(F.col("place") == self.threshold)
+            self.alerts.append_as(raised.select(*_VEHICLE_DAY, F.col("landed_at").alias("alerted_at")), batch_id)
+            self.sightings.append(earliest.where(~F.equal_null("landed_at", "known_since")), batch_id)

@@ -12,6 +12,7 @@ from zoneinfo import ZoneInfo
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -114,6 +115,11 @@ def failing_call(owner: object, method: str, on_call: int = 1, after: bool = Fal
         yield
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows in all Parquet files below `folder`, superseded ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)

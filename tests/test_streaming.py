@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from roadtally import schemas
 from roadtally.operators.groups import group_members
+from roadtally.sinks import versioned
 from roadtally.streaming.files import Inbox, drain, follow, for_each_batch
-from roadtally.streaming.replay import Feed, one_partition_per_core, replay
+from roadtally.streaming.replay import Feed, replay
 from roadtally.streaming.responses import FetchHealth, RunningAssignment
 from roadtally.streaming.scorecards import LiveScorecard, WeekCloser
 from roadtally.streaming.trips import CurrentTrips, UnassignedAlerts
 from roadtally.streaming.vehicles import GroupMoves
 from tests.small_fleet import SCORECARD, SCORES, TRIPS, fleet
-from tests.support import DAY, HOUR, arrow_table, failing_call, ms, rows_of, utc
+from tests.support import DAY, HOUR, arrow_table, failing_call, ms, rows_of, rows_on_disk, table, utc
 
 MONDAY = ms("2024-01-08")
 T0, T1, T2, T3 = (datetime(2024, 1, 9) + timedelta(hours=n) for n in range(4))
@@ -61,13 +62,6 @@ def test_followed_queries_all_stop_when_one_fails(spark, folder, inbox):
     assert not spark.streams.active
 
 
-def test_the_partition_count_is_lowered_only_for_the_block(spark, configure):
-    configure("spark.sql.shuffle.partitions", "9999")
-    with one_partition_per_core(spark):
-        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "9999"
-
-
 def test_the_live_scorecard_counts_a_batch_once_even_if_it_is_run_twice(folder, inbox):
     trips, scores = inbox(schemas.TRIPS), inbox(schemas.SCORES)
     job = LiveScorecard(fleet().vehicles, fleet().tags, f"{folder}/job")
@@ -88,7 +82,7 @@ def test_a_week_closes_at_its_deadline_and_then_never_changes(folder, inbox):
     deadline = ms("2024-01-16")
     trips = inbox(schemas.TRIPS)
     job = WeekCloser(group_members(fleet().vehicles, fleet().tags), f"{folder}/job")
-    writers = job.writers(trips.stream())
+    writers = [job.writer(trips.stream())]
 
     next_year = ("101", MONDAY + 365 * DAY, None, "7", None, T0)
     just_in_time = ("102", MONDAY, None, "0", None, utc(deadline - 1))
@@ -108,6 +102,46 @@ def test_a_week_closes_at_its_deadline_and_then_never_changes(folder, inbox):
     assert rows_of(job.late.read().drop("batch")) == [late]
 
 
+@pytest.mark.parametrize(("disorder", "counted"), [("0 seconds", 1), ("2 hours", 2)])
+def test_a_punctual_row_in_a_belated_file_is_counted_or_set_aside(folder, inbox, disorder, counted):
+    deadline, trips = ms("2024-01-16"), inbox(schemas.TRIPS)
+    job = WeekCloser(group_members(fleet().vehicles, fleet().tags), f"{folder}/job", disorder=disorder)
+    writer = job.writer(trips.stream())
+
+    deliver(trips, ("101", MONDAY, None, "7", None, T0), ("x", None, None, None, None, utc(deadline + HOUR)))
+    drain(writer)
+    belated = ("102", MONDAY, None, "7", None, utc(deadline - 1000))
+    deliver(trips, belated, ("x", None, None, None, None, utc(deadline + 2 * HOUR)))
+    crash_and_resume([writer], job.tally, "fold", after=True)
+
+    assert rows_of(job.closed.read(), "total_trips") == [(counted,)]
+    assert rows_of(job.late.read().drop("batch")) == [belated] * (2 - counted)
+
+
+def test_a_late_correction_writes_one_row_until_its_date_is_compacted(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 3)
+    job = CurrentTrips(spark, folder)
+    job.absorb(table(schemas.TRIPS, [(str(n), MONDAY, None, "0", None, T0) for n in range(5000)]))
+    job.absorb(table(schemas.TRIPS, [("7", MONDAY, None, "ann", None, T2)]))
+    assert rows_on_disk(folder) == 5001
+    assert versioned.VersionedTable.open(spark, folder).read().count() == 5000
+
+    job.absorb(table(schemas.TRIPS, [("7", MONDAY, None, "bo", None, T1)]))
+    assert [len(layers) for layers in job.table.latest().folders.values()] == [1]
+    assert rows_of(job.read().groupBy("driver_id").count()) == [("0", 4999), ("ann", 1)]
+
+
+def test_a_late_driverless_trip_writes_one_sighting(spark, folder, inbox):
+    trips, job = inbox(schemas.TRIPS), UnassignedAlerts(spark, f"{folder}/job")
+    writer = job.writer(trips.stream())
+    deliver(trips, *((str(n // 2), MONDAY + n, None, "0", None, T0) for n in range(5000)))
+    drain(writer)
+    deliver(trips, ("7", MONDAY + HOUR, None, "0", None, T1))
+    drain(writer)
+    assert rows_on_disk(job.sightings.path) == 5001
+    assert rows_of(job.read()) == [("7", date(2024, 1, 8), T1)]
+
+
 def test_an_older_delivery_never_replaces_a_newer_one(spark, folder, inbox):
     trips = inbox(schemas.TRIPS, max_files_per_batch=1)
     job = CurrentTrips(spark, f"{folder}/job")
@@ -116,7 +150,7 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, folder, inbox):
 
     deliver(trips, newest, ("1", None, 5, "7", 1, T3))
     deliver(trips, ("1", MONDAY, 5, "9", 1, T0), ("1", MONDAY, None, None, 9, T1), other)
-    crash_and_resume([writer], job.table, "fold", after=True)
+    crash_and_resume([writer], job.table, "append", after=True)
     assert rows_of(job.read()) == [newest, other]
     assert job.table.latest().version == 2
 
@@ -133,7 +167,7 @@ def test_an_alert_is_raised_once_in_the_batch_that_completes_it(spark, folder, i
     deliver(trips, driverless(1, T0), driverless(2, T0), driverless(2, T1))
     drain(writer)
     deliver(trips, driverless(1, T1), driverless(4, T2), driverless(3, T3))
-    crash_and_resume([writer], job.sightings, "replace", after=state_was_saved)
+    crash_and_resume([writer], job.sightings, "append", after=state_was_saved)
     deliver(trips, driverless(5, T3))
     drain(writer)
 
@@ -177,10 +211,10 @@ def test_a_failed_response_is_set_aside_and_erases_nothing(spark, folder, inbox)
     assert rows_of(job.failed.read(), "request_id", "error") == [(3, "malformed"), (4, "timeout")]
 
 
-@pytest.mark.parametrize(("forget_after", "counted"), [(None, 2), ("1 hour", 1)])
-def test_old_responses_count_unless_a_watermark_was_asked_for(spark, folder, inbox, forget_after, counted):
+@pytest.mark.parametrize("ids_were_saved", [False, True])
+def test_an_old_response_counts_once_and_is_remembered_once(spark, folder, inbox, ids_were_saved):
     lists, pages = inbox(schemas.LIST_PAGES), inbox(schemas.TRIP_PAGES)
-    job = FetchHealth(spark, f"{folder}/job", forget_after=forget_after)
+    job = FetchHealth(spark, f"{folder}/job")
     writer = job.writer(lists.stream(), pages.stream())
 
     def throttled(request_id, fetched_at):
@@ -188,8 +222,9 @@ def test_old_responses_count_unless_a_watermark_was_asked_for(spark, folder, inb
 
     deliver(pages, throttled(1, T0), throttled(2, T3))
     drain(writer)
-    deliver(pages, throttled(1, T0), throttled(3, T0))
-    drain(writer)
+    deliver(pages, throttled(1, T0), throttled(3, T0), throttled(3, T0))
+    crash_and_resume([writer], job.seen, "append", after=ids_were_saved)
 
     windows = rows_of(job.read(), "window_start", "responses", "throttled")
-    assert windows[:3] == [(T0 - timedelta(minutes=back), counted, counted) for back in (20, 10, 0)]
+    assert windows[:3] == [(T0 - timedelta(minutes=back), 2, 2) for back in (20, 10, 0)]
+    assert rows_on_disk(job.seen.path) == 3 and not Path(folder, "job/_checkpoint/state").exists()

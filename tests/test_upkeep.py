@@ -14,7 +14,7 @@ from roadtally.plans.trip_tables import TripTable, compact_trips, validate_trips
 from roadtally.plans.vehicle_tables import PlacementHistory, VehicleTable
 from roadtally.sinks.versioned import VersionedTable
 from tests.small_fleet import WEEK, fleet
-from tests.support import DAY, bounds_iso, ms, rows_of, table, utc
+from tests.support import DAY, bounds_iso, ms, rows_of, rows_on_disk, table, utc
 
 MONDAY = ms("2024-01-08")
 EARLY, LATE = datetime(2024, 1, 10), datetime(2024, 1, 20)
@@ -112,7 +112,7 @@ def test_a_history_built_pull_by_pull_equals_one_built_at_once(spark, folder):
         history.apply(table(schemas.VEHICLE_SNAPSHOTS, part))
 
     everything = table(schemas.VEHICLE_SNAPSHOTS, pulls)
-    stored = history.table.read()
+    stored = history.read()
     assert history.apply(everything) == 0
     assert rows_of(stored) == rows_of(placement_history(everything), *stored.columns)
     assert [row[1:] for row in rows_of(stored, "valid_from", "tag_id", "pulls")] == [
@@ -122,6 +122,14 @@ def test_a_history_built_pull_by_pull_equals_one_built_at_once(spark, folder):
     ]
 
 
+def test_a_pull_does_not_rewrite_the_versions_that_ended_before(spark, folder):
+    pulls = [("1", EARLY + timedelta(weeks=n), "a", [[NORTH], [SOUTH]][n % 2]) for n in range(21)]
+    history = PlacementHistory(spark, folder)
+    history.apply(table(schemas.VEHICLE_SNAPSHOTS, pulls[:20]))
+    history.apply(table(schemas.VEHICLE_SNAPSHOTS, pulls[20:]))
+    assert history.read().count() == 21 and rows_on_disk(folder) == 20 + 2
+
+
 def test_a_restatement_touches_only_the_weeks_that_changed(spark, folder):
     week_end = ms("2024-01-15")
     deliveries = trips(
