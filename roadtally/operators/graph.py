@@ -71,6 +71,23 @@ def ancestry(links: DataFrame) -> DataFrame:
         reach *= 2
 
 
+def loop_members(links: DataFrame) -> DataFrame:
+    """The nodes that are their own ancestors. `links` has one row per `node`, with its `parent`.
+
+    Each pass drops the nodes that no jump reaches or whose jump leads nowhere, and doubles the jumps.
+    Chains so shrink from both ends, and no pass has more than one row per node.
+    """
+    jumps, before = links.select("node", F.col("parent").alias("jump")).dropna(), None
+    while True:
+        jumps, found = materialize_measuring(jumps, nodes=F.count("*"))
+        if found["nodes"] in (0, before):
+            return jumps.select("node")
+        before = found["nodes"]
+        reached = jumps.join(jumps.select(F.col("jump").alias("node")).distinct(), "node", "left_semi")
+        doubled = _step_on(reached, before, jumps.toDF("jump", "double_jump"), "jump")
+        jumps = doubled.select("node", F.col("double_jump").alias("jump"))
+
+
 def _attach_larger_neighbors(edges: DataFrame, large: bool) -> DataFrame:
     """Large-star: hang each node's larger neighbors on the lowest node that it can see."""
     both_ways = F.array(

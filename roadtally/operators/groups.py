@@ -40,7 +40,7 @@ class Groups:
     The tag table grows with the fleet, so Spark cannot foresee how few groups it holds, and would
     shuffle vehicles and scores on a handful of very hot ids. The groups are therefore looked up
     first. Up to `MAX_INLINED_GROUPS` become constants of the plan, which need no shuffle and can
-    be pushed into a scan; any more are joined as a table.
+    be pushed into a scan; any more are joined by `lookup`, which measures them and splits hot ids.
     """
 
     def __init__(self, tags: DataFrame, rules: Rules = DEFAULT_RULES):
@@ -57,7 +57,8 @@ class Groups:
         """Add the `group_id` and `group_name` that `id_column` names, as an inner or left join."""
         tag_id = F.col(id_column)
         if self._names is None:
-            return rows.join(self._table, tag_id == F.col("group_id"), how)
+            keyed = self._table.withColumn(id_column, F.col("group_id"))
+            return lookup(rows, keyed, id_column, how).select(*rows.columns, "group_id", "group_name")
         is_group = tag_id.isin(*self._names)
         return (rows if how == "left" else rows.where(is_group)).withColumns(
             {"group_id": F.when(is_group, tag_id), "group_name": self._name_by_id[tag_id]}
@@ -67,7 +68,7 @@ class Groups:
         """Each of `rows` once for every group."""
         if self._names is None:
             names = F.lit(sorted(set(self.rules.group_names))).cast("array<string>")
-            return rows.withColumn("group_name", F.explode(names)).join(self._table, "group_name")
+            return lookup(rows.withColumn("group_name", F.explode(names)), self._table, "group_name")
         return rows.select("*", F.explode(self._name_by_id).alias("group_id", "group_name"))
 
     def label(self, vehicles: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.assignment import summed_trip_counts
 from roadtally.operators.assignment import per_vehicle
-from roadtally.operators.graph import ancestry
+from roadtally.operators.graph import ancestry, loop_members
 from roadtally.operators.groups import tag_entries
 from roadtally.operators.skew import lookup
 from roadtally.rules import DEFAULT_RULES, Rules
 
 
-def _paths(tags: DataFrame) -> DataFrame:
-    return ancestry(tags.select(F.col("id").alias("node"), F.col("parent_tag_id").alias("parent")))
+def _links(tags: DataFrame) -> DataFrame:
+    return tags.select(F.col("id").alias("node"), F.col("parent_tag_id").alias("parent"))
 
 
 def ancestors(tags: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def ancestors(tags: DataFrame) -> DataFrame:
         F.col("name").alias("ancestor_name"),
         F.isnull("parent_tag_id").alias("is_root"),
     )
-    paths = _paths(tags).withColumnsRenamed({"node": "tag_id", "ancestor": "ancestor_id"})
+    paths = ancestry(_links(tags)).withColumnsRenamed({"node": "tag_id", "ancestor": "ancestor_id"})
     return lookup(paths, listed, "ancestor_id").select(
         "tag_id", "ancestor_id", "ancestor_name", "depth", "is_root"
     )
@@ -61,7 +61,7 @@ def tag_problems(tags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     `shared_name`: a group whose trips are pooled with a namesake's.
     `unlisted_parent`: its parent is no tag. `in_loop`: it is its own ancestor.
     """
-    above_parent = _paths(tags).withColumnsRenamed({"node": "parent_tag_id", "ancestor": "tag_id"})
+    looping = loop_members(_links(tags)).toDF("tag_id")
     tags = tags.withColumnsRenamed({"id": "tag_id", "name": "tag_name"})
     is_group = F.col("tag_name").isin(*rules.group_names)
     resembles_group = _skeleton(F.col("tag_name")).isin(*(_skeleton(F.lit(n)) for n in rules.group_names))
@@ -73,7 +73,7 @@ def tag_problems(tags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "look_alike": tags.where(resembles_group & ~is_group),
         "shared_name": tags.where(is_group).join(namesakes, "tag_name", "left_semi"),
         "unlisted_parent": lookup(tags, unlisted, "parent_tag_id"),
-        "in_loop": tags.join(above_parent, ["tag_id", "parent_tag_id"], "left_semi"),
+        "in_loop": tags.join(looping, "tag_id", "left_semi"),
     }
     parts = (rows.select(*tags.columns, F.lit(problem).alias("problem")) for problem, rows in found.items())
     return reduce(DataFrame.union, parts)

@@ -52,14 +52,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     """An inner or left join for facts that cannot be aggregated first.
 
     The dimension is measured. Up to `BROADCAST_BYTES` it is broadcast and the facts are not
-    shuffled at all. Beyond that, or where the session forbids broadcasts, hot keys are salted.
+    shuffled at all. Beyond that, or where the session forbids broadcasts, hot keys are salted,
+    unless the facts are a stream, whose keys cannot be known beforehand.
     """
     row_bytes = F.octet_length(F.to_json(F.struct(*dimension.columns)))
     dimension, found = materialize_measuring(dimension, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
     forbidden = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     if found["size"] <= BROADCAST_BYTES and not forbidden:
         return facts.join(F.broadcast(dimension), key, how)
-    return salted_join(facts, dimension, key, hot_keys(facts, key), how)
+    return salted_join(facts, dimension, key, [] if facts.isStreaming else hot_keys(facts, key), how)
 
 
 def with_group_totals(

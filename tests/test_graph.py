@@ -1,9 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadtally.operators import graph
-from roadtally.operators.graph import ancestry, component_roots, follow_chains
+from roadtally.operators.graph import ancestry, component_roots, follow_chains, loop_members
 from tests.support import rows_of, table
 
 
@@ -60,3 +61,14 @@ def test_components_equal_those_merged_by_hand():
 
     expected = [(node, min(members)) for node, members in components.items() if node != min(members)]
     assert rows_of(component_roots(table("a INT, b INT", edges * 2))) == sorted(expected)
+
+
+def test_loop_members_are_the_nodes_that_a_walk_returns_to(successors):
+    expected = [(node,) for node in sorted(successors) if node in path_from(successors[node], successors)]
+    assert rows_of(loop_members(table("node BIGINT, parent BIGINT", successors.items()))) == expected
+
+
+def test_a_loop_at_the_end_of_a_very_long_chain_is_found_without_all_ancestors(spark):
+    """Every node with each of its ancestors would be five billion rows."""
+    links = spark.range(100_000).select(F.col("id").alias("node"), F.expr("if(id = 0, 2, id - 1) AS parent"))
+    assert rows_of(loop_members(links)) == [(0,), (1,), (2,)]
