@@ -13,12 +13,14 @@ from roadtally.functions.units import MS_PER_HOUR, hours
 from roadtally.operators.graph import component_roots
 from roadtally.operators.intervals import overlapping_pairs, pause_before, uncovered_length
 from roadtally.operators.periods import Period
-from roadtally.operators.skew import with_group_totals
+from roadtally.operators.skew import lookup, with_group_totals
 from roadtally.operators.trips import started
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.workspace import materialize
 
 _DRIVER_DAY = ["drive_date", "driver_id"]
+# Short enough to split a very busy driver id, and long enough that few trips cross into the next slot.
+_SLOT_MS = 6 * MS_PER_HOUR
 
 
 def idle_members(
@@ -126,23 +128,22 @@ def suggest_drivers(
 
 
 def _driven_spans(trips: DataFrame, *keys: str, rules: Rules) -> DataFrame:
-    """Known drivers' trips, one per start and `keys`, repeated for each `drive_date` touched."""
-    first_day = localtime.local_date("start_ms", rules.zone)
-    last_day = localtime.local_date(F.col("end_ms") - 1, rules.zone)
+    """Known drivers' trips, one per start and `keys`."""
     return (
         trips.where(has_known_driver(rules) & (F.col("end_ms") > F.col("start_ms")))
         .groupBy("driver_id", *keys, "start_ms")
         .agg(F.max("end_ms").alias("end_ms"))
-        .withColumn("drive_date", F.explode(F.sequence(first_day, last_day)))
     )
 
 
 def daily_driving(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Time at the wheel per driver and local day. Trips are cut at midnight; overlaps count once."""
+    days = F.sequence(*(localtime.local_date(instant, rules.zone) for instant in ("start_ms", F.col("end_ms") - 1)))
     midnight = localtime.day_start_ms("drive_date", rules.zone)
     next_midnight = localtime.day_start_ms(F.date_add("drive_date", 1), rules.zone)
     return (
         _driven_spans(trips, rules=rules)
+        .withColumn("drive_date", F.explode(days))
         .withColumns(
             {"start_ms": F.greatest("start_ms", midnight), "end_ms": F.least("end_ms", next_midnight)}
         )
@@ -153,13 +154,27 @@ def daily_driving(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def _in_slots(spans: DataFrame) -> DataFrame:
+    """Each span in the `slot` of its start, and `carried` into each later one in which its driver starts another.
+
+    A span that lasts for centuries therefore costs no more than one that lasts to the driver's last trip.
+    """
+    first, last = (F.expr(f"{instant} div {_SLOT_MS}") for instant in ("start_ms", "(end_ms - 1)"))
+    own = spans.withColumns({"slot": first, "carried": F.lit(False)})
+    busy = own.groupBy("driver_id").agg(F.collect_set("slot").alias("slots"))
+    reached = F.explode(F.filter("slots", lambda slot: (slot > first) & (slot <= last)))
+    carried = lookup(spans.where(last > first), busy, "driver_id").select(*spans.columns, reached, F.lit(True))
+    return own.union(carried)
+
+
 def double_bookings(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Pairs of overlapping trips that name one driver on two vehicles, the lower vehicle first."""
-    spans = _driven_spans(trips, "vehicle_id", rules=rules)
-    pairs = overlapping_pairs(spans, _DRIVER_DAY, "vehicle_id")
-    overlap_begins = localtime.local_date("later.start_ms", rules.zone)
+    """Pairs of overlapping trips that name one driver on two vehicles, the lower vehicle first.
+
+    A pair is made only once, in the time slot of its later start.
+    """
+    spans = _in_slots(materialize(_driven_spans(trips, "vehicle_id", rules=rules)))
     a, b = F.least("earlier", "later"), F.greatest("earlier", "later")
-    return pairs.where(overlap_begins == F.col("drive_date")).select(
+    return overlapping_pairs(spans, ["slot", "driver_id"], "vehicle_id").select(
         "driver_id",
         a["vehicle_id"].alias("vehicle_a"),
         a["start_ms"].alias("start_a_ms"),

@@ -35,18 +35,18 @@ def _numbered(intervals: DataFrame, keys: Sequence[str], owner: str) -> DataFram
     """The intervals, numbered by start.
 
     `seat` counts intervals, and `run` counts stretches of seats with one owner. `last_seat` and
-    `last_run` are what those counters show when the interval ends.
+    `last_run` are what those counters show when the interval ends. Carried intervals are not counted.
     """
-    opens = F.col("opens")
+    opens, sits = F.col("opens"), F.col("opens") & ~F.col("carried")
     moment = F.when(opens, F.col("start_ms")).otherwise(F.col("end_ms"))
     sweep = Window.partitionBy(*keys).orderBy("moment", "opens", owner)
     before = sweep.rowsBetween(Window.unboundedPreceding, -1)
-    previous_owner = F.last(F.when(opens, F.col(owner)), ignorenulls=True).over(before)
+    previous_owner = F.last(F.when(sits, F.col(owner)), ignorenulls=True).over(before)
     return (
         intervals.withColumn("opens", F.explode(F.lit([True, False])))
         .withColumn("moment", moment)
-        .withColumn("begins_run", opens & ~previous_owner.eqNullSafe(F.col(owner)))
-        .withColumn("seat", F.count_if(opens).over(sweep))
+        .withColumn("begins_run", sits & ~previous_owner.eqNullSafe(F.col(owner)))
+        .withColumn("seat", F.count_if(sits).over(sweep))
         .withColumn("run", F.count_if("begins_run").over(sweep))
         .groupBy(*keys, F.struct(owner, "start_ms", "end_ms").alias("interval"))
         .agg(
@@ -61,7 +61,8 @@ def _numbered(intervals: DataFrame, keys: Sequence[str], owner: str) -> DataFram
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
     """The pairs of distinct intervals that share `keys`, differ in `owner` and overlap.
 
-    Returns `keys` and the structs `earlier` and `later`, each of owner, start and end.
+    Returns `keys` and the structs `earlier` and `later`, each of owner, start and end. Intervals
+    marked `carried` began before all others of their key, and are not paired with one another.
 
     An interval overlaps exactly those that start before it ends, which is a range of seats.
     Its own owner's seats are skipped a run at a time. The work therefore follows the number of

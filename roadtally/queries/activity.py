@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import activity
 from roadtally.operators.periods import Period
+from roadtally.operators.utilization import daily_utilization
 from roadtally.queries import sql_parts as sql
 from roadtally.queries.fleet import vehicle_groups
 from roadtally.queries.reports import AS_OF
@@ -109,6 +110,39 @@ FROM swept WHERE running > 0 GROUP BY driver_id, drive_date
 """
 
 
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group and day: the vehicles used, their time under way, and the most that were under way at once."""
+    return daily_utilization(Tables(spark, data_dir).trips, vehicle_groups(spark, data_dir))
+
+
+FLEET_UTILIZATION_SQL = f"""
+WITH {sql.GROUP_TRIPS},
+days AS (
+    SELECT group_name, vehicle_id, start_ms, end_ms, unnest(generate_series(
+        trip_date, {sql.local("epoch_ms(end_ms - 1)")}::DATE, INTERVAL 1 DAY
+    ))::DATE AS use_date
+    FROM group_trips WHERE end_ms - start_ms BETWEEN 1 AND 86400000
+),
+edges AS (
+    SELECT *, greatest(start_ms, epoch_ms({sql.utc("use_date")})) AS ms, 1 AS step FROM days
+    UNION ALL SELECT *, least(end_ms, epoch_ms({sql.utc("use_date + 1")})), -1 FROM days
+),
+states AS (
+    SELECT DISTINCT group_name, use_date, vehicle_id, ms,
+           (sum(step) OVER (PARTITION BY vehicle_id, use_date ORDER BY ms) > 0)::INT AS moving
+    FROM edges
+),
+changes AS (
+    SELECT *, moving - lag(moving, 1, 0) OVER (PARTITION BY vehicle_id, use_date ORDER BY ms) AS change FROM states
+),
+swept AS (SELECT *, sum(change) OVER (PARTITION BY group_name, use_date ORDER BY ms) AS under_way FROM changes)
+SELECT group_name, use_date, (SELECT count(*) FROM members WHERE group_name = swept.group_name) AS listed_vehicles,
+       count(DISTINCT vehicle_id) AS used_vehicles, sum(-change * ms)::BIGINT AS under_way_ms,
+       max(under_way)::BIGINT AS peak_vehicles, first(ms ORDER BY under_way DESC, ms) AS peak_at_ms
+FROM swept GROUP BY group_name, use_date
+"""
+
+
 def shared_driver_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools of vehicles that share drivers, to compare real crews with the tag structure."""
     return activity.driver_pools(Tables(spark, data_dir).trips)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadtally import schemas
 from roadtally.operators import activity
+from roadtally.operators.utilization import daily_utilization
 from tests.support import DAY, HOUR, MINUTE, ms, rows_of, table
 
 NOON = ms("2022-10-29 12:00")
@@ -69,6 +70,37 @@ def test_double_bookings_equal_a_comparison_of_all_pairs():
     assert rows_of(activity.double_bookings(trips(*rows))) == [pair for pair in overlaps if pair[-1] > 0]
 
 
+def test_a_trip_without_a_believable_end_costs_no_row_per_day():
+    far, farthest = ms("9999-01-01"), 2**63 - 1
+    rows = trips(("a", NOON, farthest, "7"), ("b", NOON + DAY, far, "7"), ("c", NOON + 9 * DAY, NOON + 10 * DAY, "7"))
+    assert rows_of(activity.double_bookings(rows), "vehicle_a", "vehicle_b", "overlap_ms") == [
+        ("a", "b", far - NOON - DAY),
+        ("a", "c", DAY),
+        ("b", "c", DAY),
+    ]
+    assert activity._in_slots(rows).count() == 6
+
+
+def test_utilization_merges_a_vehicles_trips_and_splits_them_at_midnight():
+    members = table("vehicle_id STRING, group_name STRING", [(vehicle, "EC-01") for vehicle in "abcd"])
+    rows = trips(
+        ("a", NOON, NOON + 2 * HOUR),
+        ("a", NOON, NOON + 2 * HOUR),
+        ("a", NOON + 90 * MINUTE, NOON + 150 * MINUTE),
+        ("b", NOON + 150 * MINUTE, NOON + 13 * HOUR),
+        ("c", NOON + 200 * MINUTE, NOON + 5 * HOUR),
+        ("c", NOON + 6 * HOUR, NOON + 7 * HOUR),
+        ("d", NOON, NOON + DAY + 1),
+        ("d", NOON, NOON),
+        ("d", -5, 2**63 - 1),
+        ("unlisted", NOON, NOON + HOUR),
+    )
+    assert rows_of(daily_utilization(rows, members)) == [
+        ("EC-01", date(2022, 10, 29), 4, 3, (150 + 570 + 160) * MINUTE, 2, NOON + 200 * MINUTE),
+        ("EC-01", date(2022, 10, 30), 4, 1, HOUR, 1, ms("2022-10-30")),
+    ]
+
+
 def test_overlaps_on_one_vehicle_are_never_paired_up(spark):
     """Pairing these trips with one another would take 20 billion comparisons."""
     count = 200_000
