@@ -20,8 +20,8 @@ _REMEMBERED_WORDS = 2_000_000
 _STRINGS_AT_ONCE = 256
 # Has each kind of place at which a text is cut into words.
 _TRIAL_TEXT = "It's  a Trial, of 12.5 words.\n\tAnd   more...  café \n\n (end) "
-# Stands between the words of one call. Most vocabularies have one token for it, and few texts use it.
-_SEPARATOR = " ¬"
+# Stands between the words of one call. Few texts use it, and it has to be a single token.
+_SEPARATOR = " ♪"
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
@@ -33,26 +33,38 @@ def _lists(counts: np.ndarray, ids: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), ids)
 
 
+def _within(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return data - ord(first) <= ord(last) - ord(first)
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each run of spaces and each word's comma or stop, and each text's first word."""
+    """The texts cut before each run of spaces and each word's comma or stop, and each text's first word.
+
+    Line feeds become spaces and a word's capital a small letter, so that fewer words are distinct.
+    """
     texts = pa.concat_arrays([texts.cast(pa.string())])
     bounds = bounds_of(pc.binary_length(texts).to_numpy())
-    data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
+    data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1]).copy()
+    data[data == ord("\n")] = SPACE
+    capitals = (data[:-2] == SPACE) & _within(data[1:-1], "A", "Z") & _within(data[2:], "a", "z")
+    data[1:-1][capitals] += ord("a") - ord("A")
+
     before, after = data[:-1], data[1:]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = (after == SPACE) & (before > SPACE)
-    cuts[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    cuts[1:-1] |= ((after == ord(".")) | (after == ord(","))) & _within(before, "a", "z")
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), texts.buffers()[2])
+    words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
     return words, np.searchsorted(offsets, bounds)
 
 
 class Encoder:
     """A `tokenizers` file, read where the job starts so that executors need no copy of it.
 
-    A tokenizer that drops white space and parts punctuation from letters, as a trial shows, is run on
-    new words only. Any other gets whole texts. No special tokens are added and nothing is truncated.
+    A tokenizer that ignores case and white space and parts punctuation from letters, as a trial shows,
+    is run on new words only. Any other gets whole texts. No special tokens are added and nothing is
+    truncated.
     """
 
     def __init__(self, path: str):
@@ -91,7 +103,7 @@ class Encoder:
         return _lists(np.diff(ends, prepend=-1) - 1, np.delete(ids, ends))
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. They become the most recently used of the words remembered."""
+        """The ids of distinct words. Once too many words are remembered, all but these are forgotten."""
         asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
         entry = np.full(len(words), -1)
         entry[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
@@ -99,10 +111,12 @@ class Encoder:
         entry[entry < 0] = len(asked) + np.arange(len(new_words))
         new_ids = (self._together(list(some)) for some in batched(new_words.to_pylist(), _STRINGS_AT_ONCE))
 
-        recent = np.append(entry, np.flatnonzero(asked < 0))[: max(len(words), _REMEMBERED_WORDS)]
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids]).take(recent)
-        self._known_words = pa.concat_arrays([self._known_words, new_words]).take(recent)
-        return self._known_ids[: len(words)]
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        ids = self._known_ids.take(entry)
+        if len(self._known_words) > _REMEMBERED_WORDS:
+            self._known_words, self._known_ids = words, ids
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin."""
