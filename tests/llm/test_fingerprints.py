@@ -18,7 +18,8 @@ def estimates(pairs):
     rows = table("n int, a string, b string", [(n, *pair) for n, pair in enumerate(pairs)])
     sketched = rows.select("n", sketch(F.col("a")).alias("a"), sketch(F.col("b")).alias("b"))
     a, b = F.col("a"), F.col("b")
-    return [row[1:] for row in rows_of(sketched.select("n", resemblance(a, b), containment(a, b), distinct_shingles(a)))]
+    figures = sketched.select("n", resemblance(a, b), containment(a, b), distinct_shingles(a))
+    return [row[1:] for row in rows_of(figures)]
 
 
 def truth(first, second):

@@ -92,7 +92,8 @@ def test_pools_pack_almost_as_tightly_as_one_pass_and_repeatably():
 
 
 def test_odd_documents_come_back_from_their_sequences():
-    docs = [(1, None), (2, ""), (3, "a " * 15), (4, "a " * 16), (None, "b"), (5, "c d"), (5, "c d"), (6, prose(1, 30_000))]
+    docs = [(1, None), (2, ""), (3, "a " * 15), (4, "a " * 16), (None, "b"), (5, "c d"), (5, "c d")]
+    docs.append((6, prose(1, 30_000)))
     pieces = cut_into_pieces(with_clashing_columns(documents(docs), "piece", "length"), capacity=16)
     placed = pack(with_clashing_columns(pieces, "sequence_id", "offset"), capacity=16)
     assert_columns_survive(placed, "sequence_id", "offset")

@@ -20,7 +20,8 @@ def awkward_corpus(tmp_path_factory):
     parts = [["http://", "://", ""], ["", "A.", "example.", "www.EXAMPLE.", "not"], ["org", "com", "É"]]
     parts += [["", "/", "/es", "/es/", "/en/12", "/fr/", "/de/ü", ":80/de/"], ["", "?/", "#x://com/de/"]]
     urls = [None, *("".join(map(draw.choice, parts)) for _ in range(600))]
-    return write_corpus(tmp_path_factory.mktemp("corpus"), documents=list(enumerate(texts)), pages=list(enumerate(urls)))
+    folder = tmp_path_factory.mktemp("corpus")
+    return write_corpus(folder, documents=list(enumerate(texts)), pages=list(enumerate(urls)))
 
 
 @pytest.mark.parametrize("name", STATED)

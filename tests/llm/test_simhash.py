@@ -49,7 +49,8 @@ def test_every_link_is_found_however_crowded_the_buckets(max_distance, bucket_si
 
     monkeypatch.setattr(simhash, "_verified_pairs", watched)
     links = near_links(table("fingerprint bigint", zip(signed)), max_distance, bucket_size)
-    assert rows_of(links) == [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & ALL_BITS).bit_count() <= max_distance]
+    near = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & ALL_BITS).bit_count() <= max_distance]
+    assert rows_of(links) == near
     assert max(largest) <= max(bucket_size, 2**max_distance)
 
 

@@ -7,7 +7,12 @@ from roadtally.llm.url_filter import build_index, judge_urls
 from tests.llm.support import assert_columns_survive, with_clashing_columns
 from tests.support import plan_of, rows_of, table
 
-RULES = [("org", "/", "allow"), ("Example.org", "/en/1", "block"), ("ads.test", None, "block"), ("é.test", "/ü", "block")]
+RULES = [
+    ("org", "/", "allow"),
+    ("Example.org", "/en/1", "block"),
+    ("ads.test", None, "block"),
+    ("é.test", "/ü", "block"),
+]
 
 
 def rules(rows):
