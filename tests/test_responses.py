@@ -172,7 +172,8 @@ def test_a_stray_entry_keeps_its_place_and_spares_the_rest_of_its_list():
 
 def test_a_repeated_key_loses_no_record_and_its_last_value_counts():
     body = '{"trips": [{"a": 1}, {"b": 1, "b": "2"}, {"a": 3, "c": {"d": 1, "d": 2}}, {}]}'
-    pages = records.all_responses(table(schemas.LIST_PAGES), table(schemas.TRIP_PAGES, [trip_page(1, 1, 200, body)] * 2))
+    twice = table(schemas.TRIP_PAGES, [trip_page(1, 1, 200, body)] * 2)
+    pages = records.all_responses(table(schemas.LIST_PAGES), twice)
     assert rows_of(records.field_profile(pages)) == [
         ("trips", "a", "number", 2, 0.5),
         ("trips", "b", "string", 1, 0.25),
