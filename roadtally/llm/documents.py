@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.operators.skew import hot_keys, salted_join
+
 # The ASCII white space that separates words, as characters and as a pattern.
 BLANKS = " \t\n\x0b\x0c\r"
 BLANK = r"[\x20\x09-\x0D]"
@@ -57,6 +59,16 @@ def unwrap(rows: DataFrame, /, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus: it is never broadcast, however well its files compress."""
+    return table.hint("merge")
+
+
 def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     """Each document as `row`, beside the one row of `facts` that has its `KEY`."""
-    return docs.select(wrapped(), *document_key()).join(facts, KEY, how)
+    return docs.select(wrapped(), *document_key()).join(growing(facts), KEY, how)
+
+
+def with_totals(occurrences: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """The stored occurrences whose `key` has a row in `totals`, beside that row. The commonest keys are salted."""
+    return salted_join(occurrences, growing(totals), key, hot_keys(occurrences, key))

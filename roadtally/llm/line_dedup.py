@@ -3,8 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.documents import BLANKS, KEY, ascii_lower, document_key, let, unwrap, whole_text, with_facts
-from roadtally.operators.skew import hot_keys, salted_join
+from roadtally.llm.documents import (
+    BLANKS,
+    KEY,
+    ascii_lower,
+    document_key,
+    let,
+    unwrap,
+    whole_text,
+    with_facts,
+    with_totals,
+)
 from roadtally.workspace import materialize
 
 MIN_CHARS = 20
@@ -52,12 +61,12 @@ def drop_common_lines(
     that loses every line becomes empty. Columns named like the results are replaced, and no rows
     give no rows. The work is linear in the length of a text.
 
-    Lines travel as hashes, the commonest ones salted, and texts cross one shuffle at most.
+    Lines travel as hashes, the commonest ones salted, and texts cross one shuffle.
     """
     lines = materialize(_hashed_lines(docs, min_chars))
     common = materialize(_common_lines(lines, min_documents))
     dropped = (
-        salted_join(lines, common, "hash", hot_keys(lines, "hash"))
+        with_totals(lines, common, "hash")
         .where(F.col("second_hash") == F.col("common_hash"))
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(*KEY)
