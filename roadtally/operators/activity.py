@@ -1,6 +1,6 @@
 """What vehicles and drivers did over time.
 
-No window here spans all rows of a vehicle or a driver. Either its key includes the day, or the
+No window here spans all rows of a vehicle or a driver. Either its key includes a time slot, or the
 rows were first merged per time slot, so that the calendar bounds their number.
 """
 
@@ -11,14 +11,13 @@ from roadtally.functions import localtime
 from roadtally.functions.assignment import has_known_driver, is_unassigned
 from roadtally.functions.units import MS_PER_HOUR, hours
 from roadtally.operators.graph import component_roots
-from roadtally.operators.intervals import overlapping_pairs, pause_before, uncovered_length
+from roadtally.operators.intervals import cut_by_day_and_slot, overlapping_pairs, pause_before, uncovered_length
 from roadtally.operators.periods import Period
 from roadtally.operators.skew import lookup, with_group_totals
 from roadtally.operators.trips import started
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.workspace import materialize
 
-_DRIVER_DAY = ["drive_date", "driver_id"]
 # Short enough to split a very busy driver id, and long enough that few trips cross into the next slot.
 _SLOT_MS = 6 * MS_PER_HOUR
 
@@ -77,32 +76,47 @@ def shifts(
     )
 
 
+def _outside_candidates(starts: DataFrame) -> DataFrame:
+    """For each slot that needs a driver, the vehicle's last candidate of earlier slots and its first of later ones."""
+    slots = starts.groupBy("vehicle_id", "slot").agg(
+        F.bool_or("needs_driver").alias("is_needed"),
+        F.min("candidate").alias("earliest"),
+        F.max("candidate").alias("latest"),
+    )
+    in_order = Window.partitionBy("vehicle_id").orderBy("slot")
+    before = F.last("latest", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.expr("lead(earliest) IGNORE NULLS").over(in_order)
+    return (
+        slots.withColumn("outside", F.array_compact(F.array(before, after)))
+        .where("is_needed")
+        .select("vehicle_id", "slot", F.explode("outside").alias("candidate"))
+        .withColumn("start_ms", F.col("candidate.start_ms"))
+    )
+
+
 def suggest_drivers(
     trips: DataFrame, reach_ms: int = 12 * MS_PER_HOUR, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """For each driverless trip, who drove the same vehicle nearest in time, within `reach_ms`.
 
-    Ties go to the earlier start, then to the lowest id. Time is cut into slots, and a candidate
-    near an edge is also shown in the slot next door. One sort of a slot then finds both neighbors
-    of a trip without pairing any rows.
+    Ties go to the earlier start, then to the lowest id. A vehicle's time is cut into hours, and an
+    hour with a driverless trip is also shown the nearest candidate before it and after it. One sort
+    of an hour then finds both neighbors of a trip without pairing any rows.
     """
     start = F.col("start_ms")
-    starts = (
+    starts = materialize(
         started(trips)
         .groupBy("start_ms", "vehicle_id")
         .agg(
             F.bool_or(is_unassigned(rules)).alias("needs_driver"),
-            F.min(F.when(has_known_driver(rules), F.col("driver_id"))).alias("driver_id"),
+            F.min(F.when(has_known_driver(rules), F.struct("start_ms", "driver_id"))).alias("candidate"),
         )
+        .withColumn("slot", F.floor(start / MS_PER_HOUR))
     )
 
-    def slot_of(instant: Column) -> Column:
-        return F.floor(instant / max(4 * reach_ms, 1))
-
     def distance(side: str) -> Column:
         return F.abs(F.col(f"{side}.start_ms") - start)
 
-    margin = F.when(F.isnull("driver_id"), 0).otherwise(reach_ms)
     in_order = Window.partitionBy("slot", "vehicle_id").orderBy("start_ms")
     neighbors = {
         "before": F.last("candidate", ignorenulls=True).over(
@@ -112,10 +126,9 @@ def suggest_drivers(
     }
     nearest = F.when(distance("after") < distance("before"), F.col("after"))
     return (
-        starts.withColumn("slot", F.explode(F.sequence(slot_of(start - margin), slot_of(start + margin))))
-        .withColumn("candidate", F.when(F.isnotnull("driver_id"), F.struct("start_ms", "driver_id")))
+        starts.unionByName(_outside_candidates(starts), allowMissingColumns=True)
         .withColumns(neighbors)
-        .where(F.col("needs_driver") & (F.col("slot") == slot_of(start)))
+        .where("needs_driver")
         .withColumn("nearest", F.coalesce(nearest, "before", "after"))
         .withColumn("nearest", F.when(distance("nearest") <= reach_ms, F.col("nearest")))
         .select(
@@ -138,16 +151,9 @@ def _driven_spans(trips: DataFrame, *keys: str, rules: Rules) -> DataFrame:
 
 def daily_driving(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Time at the wheel per driver and local day. Trips are cut at midnight; overlaps count once."""
-    days = F.sequence(*(localtime.local_date(instant, rules.zone) for instant in ("start_ms", F.col("end_ms") - 1)))
-    midnight = localtime.day_start_ms("drive_date", rules.zone)
-    next_midnight = localtime.day_start_ms(F.date_add("drive_date", 1), rules.zone)
     return (
-        _driven_spans(trips, rules=rules)
-        .withColumn("drive_date", F.explode(days))
-        .withColumns(
-            {"start_ms": F.greatest("start_ms", midnight), "end_ms": F.least("end_ms", next_midnight)}
-        )
-        .withColumn("added_ms", uncovered_length(_DRIVER_DAY))
+        cut_by_day_and_slot(_driven_spans(trips, rules=rules), "drive_date", rules.zone, _SLOT_MS)
+        .withColumn("added_ms", uncovered_length(["slot", "driver_id"]))
         .groupBy("driver_id", "drive_date")
         .agg(F.sum("added_ms").alias("drive_ms"))
         .withColumn("drive_hours", hours(F.col("drive_ms")))

@@ -5,9 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.functions import localtime
 from roadtally.workspace import materialize
 
 
+def cut_by_day_and_slot(intervals: DataFrame, day_column: str, zone: str, slot_ms: int) -> DataFrame:
+    """Each interval's part in every local day and `slot` of time that it touches.
+
+    Slots can be swept one by one, so a key with very many intervals is never sorted in one task.
+    """
+
+    def clipped(begin: Column, end: Column) -> dict[str, Column]:
+        return {"start_ms": F.greatest("start_ms", begin), "end_ms": F.least("end_ms", end)}
+
+    ends, day, slot = (F.col("start_ms"), F.col("end_ms") - 1), F.col(day_column), F.col("slot")
+    return (
+        intervals.withColumn(day_column, F.explode(F.sequence(*(localtime.local_date(end, zone) for end in ends))))
+        .withColumns(clipped(localtime.day_start_ms(day, zone), localtime.day_start_ms(F.date_add(day, 1), zone)))
+        .withColumn("slot", F.explode(F.sequence(*(F.floor(end / slot_ms) for end in ends))))
+        .withColumns(clipped(slot * slot_ms, (slot + 1) * slot_ms))
+    )
+
+
 def _covered_until(keys: Sequence[str]) -> Column:
     by_start = Window.partitionBy(*keys).orderBy("start_ms")
     return F.max("end_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,15 +1,14 @@
 """How many vehicles a group really needs.
 
-Trips are cut at midnight and at every hour after it. Each hour is then swept on its own, so neither a
+Trips are cut at midnight and at every full hour. Each hour is then swept on its own, so neither a
 vehicle with very many trips nor a very large group is ever sorted in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.functions import localtime
 from roadtally.functions.units import MS_PER_HOUR
-from roadtally.operators.intervals import uncovered_length
+from roadtally.operators.intervals import cut_by_day_and_slot, uncovered_length
 from roadtally.operators.skew import lookup
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.workspace import materialize
@@ -20,25 +19,16 @@ LONGEST_TRIP_MS = 24 * MS_PER_HOUR
 _GROUP_DAY = ["group_name", "use_date"]
 
 
-def _clipped(first: Column, last: Column) -> dict[str, Column]:
-    return {"start_ms": F.greatest("start_ms", first), "end_ms": F.least("end_ms", last)}
-
-
 def _stints(trips: DataFrame, members: DataFrame, rules: Rules) -> DataFrame:
-    """The times at which each member was under way, as intervals that do not overlap and lie in one `hour`."""
-    start, end, day, hour = F.col("start_ms"), F.col("end_ms"), F.col("use_date"), F.col("hour")
+    """The times at which each member was under way, as intervals that do not overlap and lie in one `slot`."""
+    start, end = F.col("start_ms"), F.col("end_ms")
     sound = trips.where(F.try_subtract(end, start).between(1, LONGEST_TRIP_MS)).select("vehicle_id", start, end)
-    days = F.sequence(*(localtime.local_date(instant, rules.zone) for instant in (start, end - 1)))
-    hours = F.sequence(*(F.floor(instant / MS_PER_HOUR) for instant in (start, end - 1)))
+    grouped = lookup(sound, members.select("vehicle_id", "group_name"), "vehicle_id")
     return (
-        lookup(sound, members.select("vehicle_id", "group_name"), "vehicle_id")
-        .withColumn("use_date", F.explode(days))
-        .withColumns(_clipped(*(localtime.day_start_ms(date, rules.zone) for date in (day, F.date_add(day, 1)))))
-        .withColumn("hour", F.explode(hours))
-        .withColumns(_clipped(hour * MS_PER_HOUR, (hour + 1) * MS_PER_HOUR))
-        .groupBy("hour", "vehicle_id", *_GROUP_DAY, start)
+        cut_by_day_and_slot(grouped, "use_date", rules.zone, MS_PER_HOUR)
+        .groupBy("slot", "vehicle_id", *_GROUP_DAY, start)
         .agg(F.max(end).alias("end_ms"))
-        .withColumn("start_ms", end - uncovered_length(["hour", "vehicle_id"]))
+        .withColumn("start_ms", end - uncovered_length(["slot", "vehicle_id"]))
         .where(start < end)
     )
 
@@ -49,10 +39,10 @@ def _peaks(stints: DataFrame) -> DataFrame:
         F.struct(F.col("end_ms").alias("at_ms"), F.lit(-1).alias("change")),
     )
     return (
-        stints.select("hour", *_GROUP_DAY, F.inline(edges))
-        .groupBy("hour", *_GROUP_DAY, "at_ms")
+        stints.select("slot", *_GROUP_DAY, F.inline(edges))
+        .groupBy("slot", *_GROUP_DAY, "at_ms")
         .agg(F.sum("change").alias("change"))
-        .withColumn("under_way", F.sum("change").over(Window.partitionBy("hour", *_GROUP_DAY).orderBy("at_ms")))
+        .withColumn("under_way", F.sum("change").over(Window.partitionBy("slot", *_GROUP_DAY).orderBy("at_ms")))
         .groupBy(*_GROUP_DAY)
         .agg(
             F.max("under_way").alias("peak_vehicles"),

@@ -17,7 +17,7 @@ from roadtally.plans.merging import merge_fetched
 from roadtally.rules import DEFAULT_RULES, Rules
 from roadtally.sinks.parquet import AppendOnceTable
 from roadtally.sinks.versioned import VersionedTable
-from roadtally.workspace import materialize, side_by_side
+from roadtally.workspace import materialize_by, side_by_side
 
 SCORE_TABLE = f"{schemas.SCORES}, action STRING, first_day DATE"
 
@@ -89,16 +89,13 @@ class ScoreHistory:
         """Add the weeks that are not stored yet; return the rows written.
 
         Weeks with the same events share a write, so the number of jobs follows the changes of
-        schema and not the length of the history.
+        schema and not the length of the history. Each write reads only its own weeks.
         """
         is_new = ~F.col("week_start").isin(self.table.partitions())
         weekly = weekly_scores(scores, "behaviors", "speeding", rules=self.rules).where(is_new)
         lower_case = F.translate("event", ascii_uppercase, ascii_lowercase)
-        events = materialize(
-            explode_events(weekly, self.rules)
-            .dropna(subset="event")
-            .select(*_KEY, lower_case.alias("event"), "event_count")
-        )
+        named = explode_events(weekly, self.rules).dropna(subset="event")
+        events = materialize_by(named.select(*_KEY, lower_case.alias("event"), "event_count"), "week_start")
         writes = [partial(self._append_alike, events, names, weeks) for names, weeks in _layouts(events)]
         return sum(side_by_side(self.table.spark, *writes))
 

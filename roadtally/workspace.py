@@ -16,7 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from roadtally.sinks.folders import Folder
-from roadtally.sinks.parquet import write_table
+from roadtally.sinks.parquet import write_partitions, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+def materialize_by(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Like `materialize`, for steps that each read only some values of one column."""
+    path = scratch_folder(rows.sparkSession, "step")
+    write_partitions(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also evaluate whole-table aggregates in the same pass."""
     observation = Observation()
