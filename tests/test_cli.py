@@ -98,6 +98,16 @@ def test_the_table_jobs_share_one_target(spark, awkward_tables, folder, run):
     assert stored.count() == stored.select("cutoff_ts", "group_id").distinct().count() == written
 
 
+def test_a_queue_is_journaled_and_its_events_are_published(spark, awkward_tables, folder, run):
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    written = run(f"queue --tables {awkward_tables} --jdbc {url} cards --event-table events --journal {folder}")
+
+    assert rows_of(spark.read.parquet(folder).groupBy().sum("rows_written")) == [(written,)]
+    target = JdbcTarget(spark, url, "cards", scorecard_schema(), event_table="events")
+    assert target.read().count() == written
+    assert rows_of(target.read_events().select("listed").distinct()) == [(False,), (True,)]
+
+
 def test_a_query_can_be_stored_by_name(spark, awkward_tables, folder, run):
     written = run(f"query range_report --tables {awkward_tables} --out {folder}/october")
     assert spark.read.parquet(f"{folder}/october").count() == written > 0
@@ -155,6 +165,7 @@ def test_a_streaming_job_catches_up_and_stops(spark, small_tables, folder, run,
         ("stream current-trips --landing i --out x", "can follow a landing"),
         ("stream scorecard --incoming i --out x", "needs --tables"),
         ("weekly --tables t --target x --tolerant", "need --landing"),
+        ("weekly --tables t --target x --event-table events", "needs --jdbc"),
         ("weekly --landing t --target x --fetch a b c d", publish.TOKEN_VARIABLE),
     ],
 )
