@@ -46,8 +46,11 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token `ids` and its place in a sequence."""
-    return packing.pack(packing.cut_into_pieces(docs))
+    """One row per piece of a document, with its token `ids`, their checksum and its place in a sequence.
+
+    A null or empty text is one piece of one token, and a repeated row is packed each time.
+    """
+    return packing.pack(packing.cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, work_dir: str) -> DataFrame:
