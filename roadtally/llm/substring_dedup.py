@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.llm import suffix_trees
-from roadtally.llm.batches import map_texts, portions
-from roadtally.llm.documents import KEY, document_key, unwrap, with_facts
+from roadtally.llm.batches import lists_of_structs, map_texts, portions
+from roadtally.llm.documents import KEY, document_key, growing, unwrap, with_facts, with_totals
 from roadtally.llm.text_arrays import Words
-from roadtally.operators.skew import hot_keys, salted_join
 from roadtally.workspace import materialize, materialize_measuring, shuffles_released
 
 WINDOW_WORDS = 35
@@ -33,6 +32,7 @@ GROUP_SIZE = 2048
 _PLACE = [*KEY, "first"]
 _FRAGMENTS = "key_id bigint, key_check int, first int, windows int, lead int, crowded boolean, words string"
 _SPANS = "key_id bigint, key_check int, start int, end int"
+_CUT = "struct<words: bigint, repeats: array<struct<start: bigint, end: bigint>>, text: string>"
 _FRAGMENTS_AT_ONCE = 16_384
 
 
@@ -58,11 +58,12 @@ def _shared_fragments(docs: DataFrame, window: int, prefix_words: int, group_siz
     counted = suffixes.groupBy("prefix").count().where(F.col("count") > 1)
     shared = materialize(counted.select("prefix", (F.col("count") > group_size).alias("crowded")))
     wanted = materialize(
-        salted_join(suffixes, shared, "prefix", hot_keys(suffixes, "prefix"))
+        with_totals(suffixes, shared, "prefix")
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("first", "windows", "lead", "crowded")).alias("suffixes"))
     )
-    return materialize(texts.join(wanted, KEY).mapInArrow(partial(_cut_fragments, window=window), _FRAGMENTS))
+    cut = partial(_cut_fragments, window=window)
+    return materialize(texts.join(growing(wanted), KEY).mapInArrow(cut, _FRAGMENTS))
 
 
 def _grouped(fragments: DataFrame, prefix_words: int) -> DataFrame:
@@ -87,27 +88,27 @@ def _halved(fragments: DataFrame, reach: int, window: int) -> DataFrame:
     return fragments.select(*KEY, F.inline(halves)).where(windows > 0)
 
 
+def _collapsed(crowded: DataFrame) -> DataFrame:
+    """Each distinct fragment once. One that has equals loses its place, and is only there to be compared with."""
+    place = [F.when(F.count("*") == 1, F.min(name)).alias(name) for name in _PLACE]
+    return crowded.groupBy("words", "windows", "lead").agg(*place)
+
+
 def _thin_out(
-    crowded: DataFrame, window: int, prefix_words: int, group_size: int
+    distinct: DataFrame, window: int, prefix_words: int, group_size: int
 ) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Crowded fragments in small groups, and those that are repeats from end to end and need no tree.
-
-    Equal fragments end in one node of full depth. Only one of them goes on, without a place, for
-    others to be compared with.
-    """
-    place = [F.when(F.count("*") == 1, F.min(name)).alias(name) for name in _PLACE]
-    distinct = materialize(crowded.groupBy("words", "windows", "lead").agg(*place))
-    small, repeats = [], [crowded.join(distinct, _PLACE, "anti")]
+    """The fragments in small groups, and any that stay crowded under a whole window, which is then a repeat."""
+    small = []
     while True:
         grouped = _grouped(distinct, prefix_words)
         sizes = grouped.groupBy("group").count()
         overfull, found = materialize_measuring(sizes.where(F.col("count") > group_size), groups=F.count("*"))
         if not found["groups"]:
-            return [*small, grouped], repeats
+            return [*small, grouped], []
         small.append(grouped.join(overfull, "group", "anti"))
         rest = grouped.join(overfull, "group", "semi")
         if prefix_words == window:
-            return small, [*repeats, rest]
+            return small, [rest]
         reach = (window - prefix_words + 2) // 2
         distinct, prefix_words = materialize(_halved(rest, reach, window)), window - reach + 1
 
@@ -132,39 +133,49 @@ def _search_subtrees(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
         yield pa.record_batch([*rows.select(KEY).columns, *in_document], [*KEY, "start", "end"]).filter(end > 0)
 
 
-def _maximal(spans: DataFrame) -> DataFrame:
-    """Per document, its `repeats`: spans joined where they touch. None begins later and ends sooner than another."""
-    listed = spans.dropna().groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    spans = F.col("spans")
-    opening = F.filter(spans, lambda span, at: F.coalesce(span.start > F.get(spans, at - 1).end, F.lit(True)))
-    closing = F.filter(spans, lambda span, at: F.coalesce(span.end < F.get(spans, at + 1).start, F.lit(True)))
-    joined = F.zip_with(opening, closing, lambda a, b: F.struct(a.start.alias("start"), b.end.alias("end")))
-    return listed.select(*KEY, joined.alias("repeats"))
+def _claims(docs: DataFrame, window: int, group_size: int) -> DataFrame:
+    """Per document, weighted spans as `claims`. A word is repeated if the weights over it add up to more than 0.
 
-
-def _repeats(docs: DataFrame, window: int, group_size: int) -> DataFrame:
+    Equal fragments end in one node of full depth and need no tree. So every crowded fragment is claimed
+    whole, and the claim is taken back for those that prove to have no equal, which spares a join.
+    """
     prefix_words = max(1, window // 3)
     fragments = _shared_fragments(docs, window, prefix_words, group_size)
     crowded = fragments.where("crowded")
-    small, whole = ([], []) if crowded.isEmpty() else _thin_out(crowded, window, prefix_words, group_size)
+    distinct, found = materialize_measuring(_collapsed(crowded), fragments=F.count("*"))
+    small, whole = _thin_out(distinct, window, prefix_words, group_size) if found["fragments"] else ([], [])
     searched = (
         reduce(DataFrame.unionByName, small, _grouped(fragments.where(~F.col("crowded")), prefix_words))
         .repartition("group")
         .sortWithinPartitions("group")
         .mapInArrow(partial(_search_subtrees, window=window), _SPANS)
     )
-    end = F.col("first") + F.col("windows") + window - 1
-    return _maximal(reduce(DataFrame.union, (part.select(*_PLACE, end) for part in whole), searched))
+
+    def weighted(part: DataFrame, weight: int) -> DataFrame:
+        return part.select(*_PLACE, F.col("first") + F.col("windows") + window - 1, F.lit(weight))
+
+    others = [weighted(crowded, 1), weighted(distinct, -1), *(weighted(part, 2) for part in whole)]
+    claims = reduce(DataFrame.union, others, searched.withColumn("weight", F.lit(2))).dropna()
+    return claims.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", "weight")).alias("claims"))
+
+
+def _maximal_repeats(claims: pa.StructArray, words: int) -> np.ndarray:
+    """A row of first word and end for each run of words that is claimed on balance."""
+    start, end, weight = (field.to_numpy() for field in claims.flatten())
+    balance = np.cumsum(np.bincount(start, weight, words + 1) - np.bincount(end, weight, words + 1))
+    return np.flatnonzero(np.diff(balance > 0, prepend=False)).reshape(-1, 2)
 
 
-def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    """Each text's word count, and what is left of it if it has repeats."""
-    words, left = Words(texts), [None] * len(texts)
-    for row in np.flatnonzero(repeats.is_valid()):
-        source, offsets = texts[row].as_buffer().to_pybytes(), words.source_offsets(row)
-        starts, ends = (offsets[bounds.to_numpy()] for bounds in repeats[row].values.flatten())
+def _cut_out(texts: pa.Array, claims: pa.Array) -> pa.Array:
+    """Each text's word count and repeats, and what is left of it if anything was claimed."""
+    words, left, repeats = Words(texts), [None] * len(texts), [np.empty((0, 2), int)] * len(texts)
+    for row in np.flatnonzero(claims.is_valid()):
+        repeats[row] = _maximal_repeats(claims[row].values, words.counts[row])
+        source, (starts, ends) = texts[row].as_buffer().to_pybytes(), words.source_offsets(row)[repeats[row]].T
         left[row] = b"".join(source[a:b] for a, b in zip([0, *ends], [*starts, len(source)]))
-    return pa.StructArray.from_arrays([words.counts, pa.array(left, pa.string())], ["n_words", "text"])
+    start, end = np.concatenate(repeats).T
+    listed = lists_of_structs(np.array([len(own) for own in repeats]), start=start, end=end)
+    return pa.StructArray.from_arrays([words.counts, listed, pa.array(left, pa.string())], ["words", "repeats", "text"])
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, group_size: int = GROUP_SIZE) -> DataFrame:
@@ -182,13 +193,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, group_si
     if window < 1 or group_size < 1:
         raise ValueError("a window and a group must each hold at least one")
     with shuffles_released(docs.sparkSession):
-        repeats = materialize(_repeats(docs, window, group_size))
-    cut = map_texts(_cut_out, "struct<n_words: bigint, text: string>", F.col("row.text"), F.col("repeats"))
-    spans = F.coalesce("repeats", F.array())
+        claims = materialize(_claims(docs, window, group_size))
+    repeats = F.col("cut.repeats")
     return unwrap(
-        with_facts(docs, repeats).withColumn("cut", cut),
+        with_facts(docs, claims).withColumn("cut", map_texts(_cut_out, _CUT, F.col("row.text"), F.col("claims"))),
         text=F.coalesce("cut.text", "row.text"),
-        n_words=F.col("cut.n_words"),
-        n_removed=F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
-        repeats=spans,
+        n_words=F.col("cut.words"),
+        n_removed=F.aggregate(repeats, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
+        repeats=repeats,
     )
