@@ -48,8 +48,12 @@ def map_texts(
 
     @F.arrow_udf(data_type)
     def in_portions(*columns: pa.Array) -> pa.Array:
-        done = (work(*(column[rows] for column in columns)) for rows in portions(columns[0], limit))
-        return pa.concat_arrays(list(done))
+        done = []
+        for rows in portions(columns[0], limit):
+            done.append(work(*(column[rows] for column in columns)))
+            # Arrow would keep what it freed, out of the reach of NumPy and of the executor.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(done)
 
     return in_portions(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
 
