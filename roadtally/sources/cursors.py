@@ -6,7 +6,7 @@ windows over blocks of responses and shrunk to one node each, and only the few l
 stretches are then walked. The result is exact for any order of arrival.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.operators.graph import follow_chains
@@ -20,45 +20,28 @@ LIST_REQUEST = ["endpoint", *REQUEST, "slice"]
 RESPONSES_PER_BLOCK = 100_000
 
 
-def _cursors(pages: DataFrame, block_size: int) -> DataFrame:
-    """One row per cursor that a scan sent, with its first good response, if any, and its stretch.
-
-    A stretch is named after its first `response_id`.
-    """
+def _first_answers(pages: DataFrame, block_size: int) -> DataFrame:
+    """Each cursor's first good response, with its `stretch`, which is named after its first `response_id`."""
     chosen = (
-        pages.select(
-            *SCAN,
-            "response_id",
-            F.col("after_cursor").alias("cursor"),
-            F.isnotnull("error").alias("failed"),
-            "next_cursor",
-            F.col("record_count").alias("records"),
-        )
-        .distinct()
-        .groupBy(*SCAN, "cursor")
-        .agg(
-            F.min(F.struct("failed", "response_id", "next_cursor", "records")).alias("best"),
-            F.count_if("failed").alias("failed_responses"),
-        )
-        .select(*SCAN, "cursor", "best.*", "failed_responses")
-        .withColumn("block", F.floor(F.col("response_id") / block_size))
+        pages.where(F.isnull("error"))
+        .groupBy(*SCAN, F.col("after_cursor").alias("cursor"))
+        .agg(F.min(F.struct("response_id", "next_cursor", "record_count")).alias("best"))
+        .select(*SCAN, "cursor", "best.*", F.floor(F.col("best.response_id") / block_size).alias("block"))
     )
-    in_order = Window.partitionBy(*SCAN, "block", "failed").orderBy("response_id")
+    in_order = Window.partitionBy(*SCAN, "block").orderBy("response_id")
     continues = (F.lag("next_cursor").over(in_order) == F.col("cursor")).eqNullSafe(True)
-    return (
-        chosen.withColumn("begins", F.when(~continues, F.col("response_id")))
-        .withColumn("stretch", F.max("begins").over(in_order))
-        .drop("block", "begins")
-    )
+    marked = chosen.withColumn("begins", F.when(~continues, F.col("response_id")))
+    return marked.withColumn("stretch", F.max("begins").over(in_order))
 
 
-def _links(pages: DataFrame) -> DataFrame:
-    """One row per stretch, with the page that its last cursor leads to and that page's stretch."""
-    stretches = pages.groupBy("stretch", *SCAN).agg(
+def _links(answers: DataFrame) -> DataFrame:
+    """One row per stretch, with its `pages`, the page that its last cursor leads to and that page's stretch."""
+    stretches = answers.groupBy(*SCAN, "block", "stretch").agg(
         F.bool_or(F.isnull("cursor")).alias("is_start"),
         F.max_by("next_cursor", "response_id").alias("exit_cursor"),
+        F.collect_list(F.struct("response_id", "record_count")).alias("pages"),
     )
-    entrances = pages.select(
+    entrances = answers.select(
         *SCAN,
         F.col("cursor").alias("exit_cursor"),
         F.col("stretch").alias("successor"),
@@ -67,14 +50,20 @@ def _links(pages: DataFrame) -> DataFrame:
     return stretches.join(entrances, [*SCAN, "exit_cursor"], "left")
 
 
-def _first_entries(walked: DataFrame) -> DataFrame:
-    """The first page taken of each stretch on a chain, which a link may enter midway."""
-    entries = F.array(
-        F.when(F.col("is_start"), F.struct("stretch", F.col("stretch").alias("entry"))),
-        F.struct(F.col("successor").alias("stretch"), F.col("next_page").alias("entry")),
+def _pages_taken(walked: DataFrame) -> DataFrame:
+    """The pages of each stretch on a chain, from where the chain first enters it, which may be midway."""
+
+    def visit(stretch: str, entry: Column, pages: Column) -> Column:
+        return F.struct(F.col(stretch).alias("stretch"), entry.alias("entry"), pages.alias("pages"))
+
+    own = visit("stretch", F.when(F.col("is_start"), F.col("stretch")), F.col("pages"))
+    return (
+        walked.select(*SCAN, F.inline(F.array(own, visit("successor", F.col("next_page"), F.lit(None)))))
+        .groupBy(*SCAN, "stretch")
+        .agg(F.min("entry").alias("entry"), F.any_value("pages", ignoreNulls=True).alias("pages"))
+        .select(*SCAN, "entry", F.inline("pages"))
+        .where(F.col("response_id") >= F.col("entry"))
     )
-    entered = walked.select(*SCAN, F.inline(entries)).dropna()
-    return entered.groupBy("stretch", *SCAN).agg(F.min("entry").alias("entry"))
 
 
 class CursorWalk:
@@ -89,24 +78,21 @@ class CursorWalk:
 
     def __init__(self, list_pages: DataFrame, block_size: int = RESPONSES_PER_BLOCK):
         self.pages = materialize(parse_pages(list_pages))
-        self._cursors = materialize(_cursors(self.pages, block_size))
-        walked = follow_chains(_links(self._cursors.where(~F.col("failed"))), "stretch")
-        self._entries = _first_entries(walked)
+        walked = follow_chains(_links(_first_answers(self.pages, block_size)), "stretch")
+        self._taken = _pages_taken(walked)
         self._dead_ends = walked.where(F.isnull("successor") & F.isnotnull("exit_cursor")).select(
             *SCAN, F.col("exit_cursor").alias("resume_cursor")
         )
 
     def summary(self) -> DataFrame:
         """One row per scan: whether it finished, what it holds, and where it can resume."""
-        taken = F.col("response_id") >= F.col("entry")
+        failed = F.count_distinct(F.when(F.isnotnull("error"), F.col("response_id"))).alias("failed_responses")
+        held = self._taken.groupBy(*SCAN).agg(F.count("*").alias("pages"), F.sum("record_count").alias("records"))
         return (
-            self._cursors.join(self._entries, [*SCAN, "stretch"], "left")
-            .groupBy(*SCAN)
-            .agg(
-                F.count_if(taken).alias("pages"),
-                F.sum(F.when(taken, F.col("records")).otherwise(0)).alias("records"),
-                F.sum("failed_responses").alias("failed_responses"),
-            )
+            self.pages.groupBy(*SCAN)
+            .agg(failed)
+            .join(held, SCAN, "left")
+            .fillna(0, ["pages", "records"])
             .join(self._dead_ends, SCAN, "left")
             .withColumn("finished", (F.col("pages") > 0) & F.isnull("resume_cursor"))
             .select(*SCAN, "finished", "pages", "records", "failed_responses", "resume_cursor")
@@ -119,6 +105,5 @@ class CursorWalk:
 
     def accepted_pages(self) -> DataFrame:
         """The `pages` on the chains of finished scans. Half a scan is never used."""
-        finished = self._entries.join(self._dead_ends, SCAN, "left_anti").select("stretch", "entry")
-        accepted = self._cursors.join(finished, "stretch").where(F.col("response_id") >= F.col("entry"))
+        accepted = self._taken.join(self._dead_ends, SCAN, "left_anti")
         return self.pages.join(accepted, "response_id", "left_semi")

@@ -1,7 +1,6 @@
 """A whole landing as typed tables, with what could not be used."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +32,20 @@ class ParsedLanding:
     def of(cls, landing: Landing) -> "ParsedLanding":
         """Read each landed file once, and store whatever later steps read more than once."""
 
-        def parse_lists() -> tuple[CursorWalk, DataFrame, DataFrame]:
+        def parse_lists() -> tuple[CursorWalk, DataFrame, DataFrame, DataFrame]:
             walk = CursorWalk(landing.list_pages)
-            tables = (parse(walk.accepted_pages()) for parse in (lists.parse_vehicles, lists.parse_tags))
-            return walk, *side_by_side(landing.spark, *(partial(materialize, table) for table in tables))
-
-        attempts, (walk, vehicles, tags) = side_by_side(
+            pages = walk.accepted_pages()
+            vehicles, tags = side_by_side(
+                landing.spark,
+                lambda: materialize(lists.parse_vehicles(pages)),
+                lambda: materialize(lists.parse_tags(pages)),
+            )
+            return walk, vehicles, tags, lists.parse_scores(pages)
+
+        attempts, (walk, *listed) = side_by_side(
             landing.spark, lambda: materialize(parse_attempts(landing.trip_pages)), parse_lists
         )
-        fleet = Fleet(first_good_trips(attempts), vehicles, tags, lists.parse_scores(walk.accepted_pages()))
-        return cls(fleet, walk, attempts)
+        return cls(Fleet(first_good_trips(attempts), *listed), walk, attempts)
 
     def malformed_responses(self) -> DataFrame:
         """The responses of both kinds that have status 200 but no JSON object as their body."""
