@@ -73,15 +73,16 @@ def with_group_totals(
 
     Each total is a function that can be applied in two steps (`sum`, `min` or `max`) and its
     input. Groups are cut into slices by `spread_by`; only the slices' subtotals meet. Pass None
-    for a table known to have no more than `TASK_ROWS` rows, which saves two shuffles.
+    for a table known to have no more than about `TASK_ROWS` groups, whose totals are then broadcast.
     """
-    group = Window.partitionBy(key)
+    subtotals = [add(value).alias(name) for name, (add, value) in totals.items()]
     if spread_by is None:
-        return rows.withColumns({name: add(value).over(group) for name, (add, value) in totals.items()})
+        return rows.join(F.broadcast(rows.groupBy(key).agg(*subtotals)), key)
+    group = Window.partitionBy(key)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), _salts(rows)))
     slices = (
         salted.groupBy(key, "salt")
-        .agg(*(add(value).alias(name) for name, (add, value) in totals.items()))
+        .agg(*subtotals)
         .withColumns({name: add(name).over(group) for name, (add, _) in totals.items()})
     )
     return salted.join(slices, [key, "salt"]).drop("salt")
