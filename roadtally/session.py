@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a stream's batch has more generated classes than Spark keeps by default, and runs many times.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark describes a plan anew after every stage, for a page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadtally.operators.graph import follow_chains
 from roadtally.operators.scores import REQUEST
 from roadtally.sources.list_responses import parse_pages
-from roadtally.workspace import materialize
+from roadtally.workspace import materialize_measuring
 
 SCAN = ["scan_id", "endpoint"]
 # What a scan asks for. A long list can be walked in slices, each named by the parameters that select it.
@@ -77,8 +77,14 @@ class CursorWalk:
     """
 
     def __init__(self, list_pages: DataFrame, block_size: int = RESPONSES_PER_BLOCK):
-        self.pages = materialize(parse_pages(list_pages))
-        walked = follow_chains(_links(_first_answers(self.pages, block_size)), "stretch")
+        self.pages, found = materialize_measuring(parse_pages(list_pages), responses=F.count("*"))
+
+        def together_if_few(rows: DataFrame) -> DataFrame:
+            """No more responses than one block holds need no shuffle to be walked."""
+            return rows.coalesce(1) if found["responses"] <= block_size else rows
+
+        links = _links(_first_answers(together_if_few(self.pages), block_size))
+        walked = together_if_few(follow_chains(links, "stretch"))
         self._taken = _pages_taken(walked)
         self._dead_ends = walked.where(F.isnull("successor") & F.isnotnull("exit_cursor")).select(
             *SCAN, F.col("exit_cursor").alias("resume_cursor")
