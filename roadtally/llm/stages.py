@@ -5,6 +5,8 @@ folder. All but `packed_sequences` return the columns that they were given, and
 texts, repeated rows and an empty table as their operators do.
 """
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,13 @@ from roadtally.workspace import shuffles_released
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# A file in each stage's table, which Parquet readers skip, with the table's own `id` and that of its `input`.
+_ORIGIN = "_origin.json"
+
+
+class StaleStage(RuntimeError):
+    """A stage's stored table was not made from the documents that it would be given now."""
+
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a lexicon rejects that is learned from the corpus's training labels. Null texts stay."""
@@ -58,13 +67,19 @@ def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_di
 
     Each result is a Parquet table under its stage's name in `work_dir`, which the next stage reads. A
     table appears only when it is whole, so after a failure the same call goes on from the first stage
-    that has none.
+    that has none. A table made from another corpus folder, or from a stage that has been run again
+    since, raises `StaleStage` and is left as it is.
     """
     docs, results = Corpus(spark, data_dir).documents, Folder(spark, work_dir)
+    source = str(data_dir).rstrip("/")
     for name, stage in stages:
         if not results.has(name):
             with shuffles_released(spark), results.staging() as staging:
                 parquet_writer(stage(spark, docs, data_dir)).parquet(f"{staging.path}/{name}")
+                staging.publish_text(f"{name}/{_ORIGIN}", json.dumps({"id": uuid.uuid4().hex, "input": source}))
                 results.publish(f"{staging.path}/{name}", name)
-        docs = spark.read.parquet(f"{results.path}/{name}")
+        origin = json.loads(results.read_text(f"{name}/{_ORIGIN}"))
+        if origin["input"] != source:
+            raise StaleStage(f"{results.path}/{name} was made from other documents; remove it and the later stages")
+        docs, source = spark.read.parquet(f"{results.path}/{name}"), origin["id"]
     return docs

@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from roadtally.llm import corpus, simhash, toxicity
+from roadtally.llm import corpus, simhash, stages, toxicity
 from tests.llm.support import assert_columns_survive, prose, with_clashing_columns, write_corpus
 from tests.support import failing_call, rows_of, table
 
@@ -43,6 +43,23 @@ def test_each_stage_takes_effect_and_a_failed_run_goes_on(spark, small_corpus, f
     assert rows_of(pieces.where("piece = 1"), "doc_id") == [(76,)]
 
 
+def test_a_table_made_from_other_documents_is_never_taken_for_finished(spark, small_corpus, tmp_path):
+    work = str(tmp_path / "work")
+    low = ("low", lambda spark, docs, data_dir: docs.where("doc_id < 4"))
+    even = ("even", lambda spark, docs, data_dir: docs.where("doc_id % 2 = 0"))
+    assert rows_of(stages.run_stages(spark, [low, even], small_corpus, work), "doc_id") == [(0,), (2,)]
+
+    with pytest.raises(stages.StaleStage, match="/low "):
+        stages.run_stages(spark, [low, even], write_corpus(tmp_path / "other"), work)
+    with pytest.raises(stages.StaleStage, match="/even "):
+        stages.run_stages(spark, [even], small_corpus, work)
+    assert rows_of(stages.run_stages(spark, [low, even], f"{small_corpus}/", work), "doc_id") == [(0,), (2,)]
+
+    (tmp_path / "work/low").rename(tmp_path / "earlier")
+    with pytest.raises(stages.StaleStage, match="/even "):
+        stages.run_stages(spark, [low, even], small_corpus, work)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, small_corpus, name, stage):
     rows = [(1, CLEAN[1]), (1, CLEAN[1]), (None, CLEAN[2]), (2, None), (3, ""), (4, prose(4, 60_000))]
