@@ -18,12 +18,32 @@ from roadtally.llm import (
     url_filter,
 )
 from roadtally.llm.corpus import Corpus
+from roadtally.llm.lexicon import Lexicon
 from roadtally.session import build_session
 from roadtally.sinks.parquet import write_table
 
 
-def _toxicity_scores(corpus: Corpus, args: argparse.Namespace) -> DataFrame:
-    return toxicity.score_toxicity(corpus.documents, toxicity.learn_lexicon(corpus.documents, corpus.training_labels))
+def _lexicon(corpus: Corpus, args: argparse.Namespace) -> Lexicon:
+    if args.lexicon:
+        return toxicity.read_lexicon(corpus.spark.read.parquet(args.lexicon))
+    return toxicity.learn_lexicon(corpus.documents, corpus.training_labels)
+
+
+def _leaks(corpus: Corpus, args: argparse.Namespace) -> DataFrame:
+    return decontamination.find_leaks(corpus.documents, corpus.benchmark, decontamination.Matching(args.error_rate))
+
+
+def _without_common_lines(corpus: Corpus, args: argparse.Namespace) -> DataFrame:
+    return line_dedup.drop_common_lines(corpus.documents, min_documents=args.min_documents)
+
+
+def _without_near_duplicates(corpus: Corpus, args: argparse.Namespace) -> DataFrame:
+    return simhash.drop_near_duplicates(corpus.documents, max_distance=args.max_distance)
+
+
+def _secrets(corpus: Corpus, args: argparse.Namespace) -> DataFrame:
+    ownership = secret_scan.Ownership(args.owner, args.repository)
+    return secret_scan.scan_secrets(corpus.documents, ownership).select("doc_id", "secrets")
 
 
 def _sequences(corpus: Corpus, args: argparse.Namespace) -> DataFrame:
@@ -37,28 +57,55 @@ def _url_verdicts(corpus: Corpus, args: argparse.Namespace) -> DataFrame:
 
 RESULTS = {
     "fingerprint": lambda corpus, _: fingerprints.with_fingerprints(corpus.documents),
-    "find-leaks": lambda corpus, _: decontamination.find_leaks(corpus.documents, corpus.benchmark),
-    "drop-common-lines": lambda corpus, _: line_dedup.drop_common_lines(corpus.documents),
-    "drop-repeated-passages": lambda corpus, _: substring_dedup.drop_repeated_passages(corpus.documents),
-    "score-toxicity": _toxicity_scores,
-    "drop-near-duplicates": lambda corpus, _: simhash.drop_near_duplicates(corpus.documents),
+    "find-leaks": _leaks,
+    "drop-common-lines": _without_common_lines,
+    "drop-repeated-passages": lambda corpus, args: substring_dedup.drop_repeated_passages(corpus.documents, args.words),
+    "learn-lexicon": lambda corpus, args: toxicity.lexicon_table(corpus.spark, _lexicon(corpus, args)),
+    "score-toxicity": lambda corpus, args: toxicity.score_toxicity(corpus.documents, _lexicon(corpus, args)),
+    "drop-near-duplicates": _without_near_duplicates,
     "pack": _sequences,
     "judge-urls": _url_verdicts,
-    "scan-secrets": lambda corpus, _: secret_scan.scan_secrets(corpus.documents).select("doc_id", "secrets"),
+    "scan-secrets": _secrets,
 }
 COMMANDS = [*RESULTS, "shard"]
 
+# By command: each option's name, default and meaning. An option without a default is a path.
+_OPTIONS = {
+    "find-leaks": [("--error-rate", decontamination.Matching.error_rate, "edits allowed per character of an item")],
+    "drop-common-lines": [("--min-documents", line_dedup.MIN_DOCUMENTS, "documents that make a line common")],
+    "drop-repeated-passages": [("--words", substring_dedup.WINDOW_WORDS, "length of the shortest repeat")],
+    "score-toxicity": [("--lexicon", None, "Parquet table of term and weight; else learned from the labels")],
+    "drop-near-duplicates": [("--max-distance", simhash.MAX_DISTANCE, "bits in which linked fingerprints may differ")],
+    "pack": [
+        ("--tokenizer", None, "tokenizer file; else the standard one in $TOKENIZER_DIR"),
+        ("--capacity", packing.CAPACITY, "tokens per sequence"),
+    ],
+    "judge-urls": [("--rules", None, "Parquet table of host, path and verdict")],
+    "scan-secrets": [
+        ("--owner", secret_scan.Ownership.owner, "column that names a document's owner"),
+        ("--repository", secret_scan.Ownership.repository, "column that names its repository"),
+    ],
+    "shard": [("--shards", 16, "number of shards"), ("--seed", 0, "seed of the shuffle")],
+}
+
 
-def main(argv: Sequence[str] | None = None) -> None:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("roadtally.llm", description="Apply one operator to a text corpus.")
     parser.add_argument("command", choices=COMMANDS)
     parser.add_argument("--corpus", metavar="DIR", required=True, help="folder of the corpus's Parquet tables")
     parser.add_argument("--out", metavar="DIR", required=True, help="new Parquet table for the result")
-    parser.add_argument("--shards", type=int, default=16, metavar="N", help="for shard; default: %(default)s")
-    parser.add_argument("--seed", type=int, default=0, metavar="N", help="for shard; default: %(default)s")
-    parser.add_argument("--tokenizer", metavar="FILE", help="for pack; default: the standard one in $TOKENIZER_DIR")
-    parser.add_argument("--capacity", type=int, default=packing.CAPACITY, metavar="N", help="for pack, in tokens")
-    parser.add_argument("--rules", metavar="DIR", help="for judge-urls: Parquet table of host, path and verdict")
+    for command, options in _OPTIONS.items():
+        group = parser.add_argument_group(f"for {command}")
+        for name, default, meaning in options:
+            if default is None:
+                group.add_argument(name, metavar="PATH", help=meaning)
+            else:
+                group.add_argument(name, type=type(default), default=default, help=f"{meaning}; default: {default}")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "judge-urls" and not args.rules:
         parser.error("judge-urls needs --rules")

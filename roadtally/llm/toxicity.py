@@ -1,5 +1,6 @@
 """Toxicity scores from a weighted lexicon, and learning such a lexicon from labelled documents."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,6 +16,8 @@ from roadtally.llm.lexicon import Lexicon, fold, per_hundred
 from roadtally.operators.skew import top_rows
 from roadtally.workspace import materialize, materialize_measuring
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.7
 MAX_EXAMPLES = 10_000
 # A lexicon goes to every task. One with more terms than this is refused, not cut short.
@@ -45,6 +48,8 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
     """A score from 0 up to 1, which rises with the weight of the terms matched per word of the whole text."""
     if len(lexicon.weights) > MAX_TERMS:
         raise ValueError(f"a lexicon may have {MAX_TERMS} terms at most")
+    if not lexicon.weights:
+        log.warning("The lexicon has no terms, so every text scores 0. Label more documents or supply a lexicon.")
     return map_texts(partial(_scores, SparkSession.active().sparkContext.broadcast(lexicon)), "double", text)
 
 
@@ -168,3 +173,28 @@ def learn_lexicon(
     weights = _fit(matches.value_parent_indices().to_numpy(), term, amount, is_toxic.to_numpy(zero_copy_only=False))
     weighty = {name: weight for name, weight in zip(terms, weights.round(6).tolist()) if weight >= _MIN_WEIGHT}
     return Lexicon(weighty, exceptions)
+
+
+def lexicon_table(spark: SparkSession, lexicon: Lexicon) -> DataFrame:
+    """A lexicon as rows of `term` and `weight`, to be stored, read over and edited. Exceptions have no weight."""
+    entries = [*lexicon.weights.items(), *dict.fromkeys(lexicon.exceptions).items()]
+    columns = pa.struct([("term", pa.string()), ("weight", pa.float64())])
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(entries, columns)))
+
+
+def read_lexicon(terms: DataFrame) -> Lexicon:
+    """The lexicon in a table of `term` and `weight`, where a null weight marks an exception phrase.
+
+    A repeated term takes its greatest weight, null terms and other columns are ignored, and no rows
+    give an empty lexicon. A negative weight is an error, as are more than `MAX_TERMS` entries.
+    """
+    entries = (
+        terms.dropna(subset="term")
+        .groupBy("term", F.isnull("weight"))
+        .agg(F.max(F.col("weight").cast("double")))
+        .take(MAX_TERMS + 1)
+    )
+    if len(entries) > MAX_TERMS:
+        raise ValueError(f"a lexicon may have {MAX_TERMS} terms at most")
+    weights = {term: weight for term, is_exception, weight in sorted(entries) if not is_exception}
+    return Lexicon(weights, sorted(term for term, is_exception, _ in entries if is_exception))

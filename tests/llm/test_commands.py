@@ -3,11 +3,12 @@ from pathlib import Path
 import pytest
 
 from roadtally.llm.__main__ import COMMANDS, main
+from roadtally.llm.toxicity import EXCEPTIONS
 from tests.llm.support import prose, write_corpus
-from tests.support import table
+from tests.support import rows_of, table
 
 # The rows that a command writes, where that is not one per document.
-ROWS = {"find-leaks": 1, "drop-near-duplicates": 2, "pack": 1, "judge-urls": 1}
+ROWS = {"find-leaks": 1, "drop-near-duplicates": 2, "pack": 1, "judge-urls": 1, "learn-lexicon": len(EXCEPTIONS)}
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -19,3 +20,33 @@ def test_a_command_stores_its_result_and_is_in_the_readme(command, tmp_path, cap
     main([command, "--corpus", corpus, "--rules", f"{tmp_path}/rules", "--out", f"{tmp_path}/out"])
     assert capsys.readouterr().out == f"{ROWS.get(command, len(docs))} rows written\n"
     assert f"| `{command}` |" in (Path(__file__).parents[2] / "README.md").read_text()
+
+
+def test_a_lexicon_learned_on_one_corpus_scores_another_that_has_no_labels(spark, tmp_path):
+    # "zorp" is a rude word made up for this test.
+    docs = [(n, prose(n, 40) + " zorp" * (n % 2)) for n in range(60)]
+    labelled = write_corpus(tmp_path / "labelled", documents=docs, labels=[(n, 1, n % 2) for n in range(60)])
+    unlabelled = write_corpus(tmp_path / "unlabelled", documents=[(1, "what a z0rp"), (2, "what a day")])
+
+    main(["learn-lexicon", "--corpus", labelled, "--out", f"{tmp_path}/lexicon"])
+    main(["score-toxicity", "--corpus", unlabelled, "--lexicon", f"{tmp_path}/lexicon", "--out", f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").where("score >= 0.7"), "doc_id") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    ("arguments", "condition", "expected"),
+    [
+        ("drop-common-lines --min-documents 2", "n_dropped = 1", [1]),
+        ("drop-repeated-passages --words 5", "n_removed = 7", [1, 2]),
+        ("find-leaks --error-rate 0", "true", []),
+        ("scan-secrets --owner lang", "secrets[0].status = 'shared'", [1, 2]),
+    ],
+)
+def test_an_option_reaches_its_operator(spark, tmp_path, arguments, condition, expected):
+    # The password is made up for this test.
+    text = "log in to the machine with password=k3Jx9Qp2Lm"
+    docs, items = [(1, text, "en", "web"), (2, text, "de", "web")], [(1, text.replace("machine", "machines"))]
+    corpus = write_corpus(tmp_path / "corpus", documents=docs, benchmark=items)
+
+    main([*arguments.split(), "--corpus", corpus, "--out", f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").where(condition), "doc_id") == list(zip(expected))

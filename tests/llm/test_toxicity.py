@@ -6,9 +6,9 @@ import zlib
 import pyarrow as pa
 import pytest
 
-from roadtally.llm import queries
+from roadtally.llm import queries, toxicity
 from roadtally.llm.lexicon import Lexicon, fold
-from roadtally.llm.toxicity import THRESHOLD, drop_toxic, learn_lexicon, score_toxicity
+from roadtally.llm.toxicity import THRESHOLD, drop_toxic, learn_lexicon, lexicon_table, read_lexicon, score_toxicity
 from tests.llm.support import assert_columns_survive, documents, prose, stored_rows, with_clashing_columns, write_corpus
 from tests.support import plan_of, rows_of, table
 
@@ -85,10 +85,25 @@ def test_learning_finds_the_rude_words_and_not_those_of_a_much_copied_text():
 
 
 @pytest.mark.parametrize("judged", [[], [(1, 1), (1, 0)], [(1, None), (None, 1), (2, 0), (9, 1)]])
-def test_nothing_is_learned_without_both_labels(judged):
+def test_nothing_is_learned_without_both_labels(judged, caplog):
     docs = documents([(1, "idiot"), (2, None), (None, "x")])
     lexicon = learn_lexicon(docs, labels(judged))
     assert lexicon.weights == {} and drop_toxic(docs, lexicon).count() == 3
+    assert "The lexicon has no terms" in caplog.text
+
+
+@pytest.mark.parametrize("lexicon", [LEXICON, Lexicon({}, [])])
+def test_a_lexicon_comes_back_from_its_table(spark, lexicon):
+    assert read_lexicon(lexicon_table(spark, lexicon)) == lexicon
+
+
+def test_an_edited_lexicon_may_have_odd_rows_but_is_never_cut_short(monkeypatch):
+    rows = [("zorp", 1), ("zorp", 4), ("zorp", 4), (None, 9), ("zorp can", None), ("zorp can", None)]
+    terms = with_clashing_columns(table("term string, weight int", rows))
+    assert read_lexicon(terms) == Lexicon({"zorp": 4}, ["zorp can"])
+    monkeypatch.setattr(toxicity, "MAX_TERMS", 1)
+    with pytest.raises(ValueError, match="at most"):
+        read_lexicon(terms)
 
 
 def test_held_out_accuracy(spark, sample_tables):
