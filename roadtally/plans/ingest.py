@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.operators.groups import group_members
+from roadtally.operators.groups import Groups
 from roadtally.operators.periods import Period, Periods, require_recognizable_cutoffs
 from roadtally.operators.scores import is_request_for
 from roadtally.plans.loads import load_once
@@ -68,14 +68,15 @@ class PageLoader:
         require_recognizable_cutoffs(periods, self.rules)
         period = periods.span
         parsed = ParsedLanding.of(self.landing)
+        groups = Groups(parsed.fleet.tags, self.rules)
 
         def set_aside(rows: DataFrame, name: str) -> DataFrame:
             return replace_table(rows, f"{self.side_path}/{period.last_day}/{name}")
 
         rows, skipped, *_ = side_by_side(
             self.landing.spark,
-            lambda: scorecard_with_events(parsed.fleet, periods, self.rules),
-            lambda: set_aside(self._unanswered(parsed, period), "skipped_vehicles"),
+            lambda: scorecard_with_events(parsed.fleet, periods, self.rules, groups),
+            lambda: set_aside(self._unanswered(parsed, groups, period), "skipped_vehicles"),
             lambda: set_aside(parsed.malformed_responses(), "malformed_responses"),
             lambda: set_aside(parsed.unfinished_scans(), "unfinished_scans"),
         )
@@ -85,11 +86,10 @@ class PageLoader:
         per_group = skipped.groupBy("group_id").agg(F.count("*").alias("skipped_vehicles"))
         return rows.join(per_group, "group_id", "left").fillna(0, ["skipped_vehicles"])
 
-    def _unanswered(self, parsed: ParsedLanding, period: Period) -> DataFrame:
+    def _unanswered(self, parsed: ParsedLanding, groups: Groups, period: Period) -> DataFrame:
         for_period = F.col("period_start_ms") == period.start_ms(self.rules.zone)
         answered = parsed.trip_attempts.where(for_period & F.isnull("error")).select("vehicle_id").distinct()
-        members = group_members(parsed.fleet.vehicles, parsed.fleet.tags, self.rules)
-        return members.join(answered, "vehicle_id", "left_anti")
+        return groups.members(parsed.fleet.vehicles).join(answered, "vehicle_id", "left_anti")
 
     def _require_complete(self, requests: DataFrame, skipped: DataFrame, period: Period) -> None:
         is_needed = (F.col("endpoint") != lists.SCORES) | is_request_for(period, self.rules)
