@@ -16,8 +16,8 @@ from roadtally.sources.cursors import LIST_REQUEST, CursorWalk
 from roadtally.sources.landing import Landing
 from roadtally.sources.live import SCAN_COLUMNS, fetch_lists, fetch_trips
 from roadtally.sources.service import Client
-from roadtally.sources.trip_responses import outstanding_requests
-from roadtally.workspace import materialize, materialize_measuring
+from roadtally.sources.trip_responses import REQUEST_KEY, outstanding_requests
+from roadtally.workspace import materialize, materialize_by, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -82,11 +82,18 @@ def extract(
 
 
 def _land_trips(client: Client, landing: Landing, requests: DataFrame) -> None:
-    """Make all requests, in installments. They are stored first, so a repeated task keeps their ids."""
+    """Make all requests, in installments. They are stored first, so a repeated task keeps their ids.
+
+    An installment is a range of vehicles and is stored apart, so that it reads only its own requests.
+    """
     request_id = F.monotonically_increasing_id() + _next_id(landing.trip_pages, "request_id")
     numbered, found = materialize_measuring(requests.withColumn("request_id", request_id), total=F.count("*"))
     installments = math.ceil(found["total"] / client.policy.requests_per_installment)
+    shares = numbered.withColumn("installment", F.lit(0))
+    if installments > 1:
+        ranges = numbered.select("request_id", *REQUEST_KEY).repartitionByRange(installments, *REQUEST_KEY)
+        shares = materialize_by(ranges.withColumn("installment", F.spark_partition_id()), "installment")
     for installment in range(installments):
-        share = numbered.where(F.pmod(F.xxhash64("request_id"), installments) == installment)
+        share = shares.where(F.col("installment") == installment)
         landing.add_trip_pages(fetch_trips(share, client))
         log.info("Landed installment %d of %d of the trip responses", installment + 1, installments)

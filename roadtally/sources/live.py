@@ -50,6 +50,10 @@ def fetch_lists(scans: DataFrame, client: Client, first_id: int = 0) -> DataFram
 
 
 def fetch_trips(requests: DataFrame, client: Client) -> DataFrame:
-    """Make each request, given by its `request_id`, vehicle and period, and return all responses."""
-    dealt = requests.select("request_id", *REQUEST_KEY).repartition(client.policy.connections, "request_id")
-    return _fetch(dealt, client.trips, schemas.TRIP_PAGES)
+    """Make each request, given by its `request_id`, vehicle and period, and return all responses.
+
+    Each connection takes a range of vehicles in order, so a vehicle's periods are asked for together.
+    """
+    order = [*REQUEST_KEY, "request_id"]
+    dealt = requests.select(order).repartitionByRange(client.policy.connections, *order)
+    return _fetch(dealt.sortWithinPartitions(order), client.trips, schemas.TRIP_PAGES)
